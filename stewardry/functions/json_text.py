@@ -3,7 +3,7 @@
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from stewardry.functions.text import ColumnOrName, non_empty, render
+from stewardry.functions.text import ColumnOrName, non_empty, once, render
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:
@@ -30,8 +30,7 @@ def parse_strictly(text: ColumnOrName) -> Column:
         intact = (F.array_size(items) == 2) & (F.get(items, 1).try_cast("bigint") == seal)
         return F.when(intact, F.get(items, 0))
 
-    # Passing the items through a lambda parses them once, however often they are used.
-    return F.transform(F.array(enclosed.try_cast("array<variant>")), content)[0]
+    return once(enclosed.try_cast("array<variant>"), content)
 
 
 def member(value: ColumnOrName, path: str, as_type: str = "variant") -> Column:

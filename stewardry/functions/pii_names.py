@@ -3,12 +3,14 @@
 A set of types is an integer with one bit per type, so sets merge by ``bit_or`` in any aggregation.
 """
 
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stewardry.functions.text import ColumnOrName, contains_any, first_label, labels_where
+from stewardry.functions.text import ColumnOrName, contains_any, first_label, labels_where, once
 
 LEVELS = ("Low", "Medium", "High", "Restricted")
 LOW, MEDIUM, HIGH, RESTRICTED = LEVELS
@@ -57,11 +59,14 @@ TYPE_BITS = {pii_type: 1 << position for position, pii_type in enumerate(PII_TYP
 
 def type_bits(name: ColumnOrName) -> Column:
     """The set of types that a name reveals. Word boundaries are ignored, so ``width`` counts as an id."""
-    lowered = F.lower(name)
-    return sum(
-        F.when(contains_any(lowered, keywords), TYPE_BITS[pii_type]).otherwise(0)
-        for pii_type, keywords in NAME_KEYWORDS.items()
-    )
+
+    def bits(lowered: Column) -> Column:
+        return sum(
+            F.when(reduce(or_, map(lowered.contains, keywords)), TYPE_BITS[pii_type]).otherwise(0)
+            for pii_type, keywords in NAME_KEYWORDS.items()
+        )
+
+    return once(F.lower(name), bits)
 
 
 def is_sensitive(name: ColumnOrName) -> Column:

@@ -1,7 +1,7 @@
 """Text and list conventions shared by all jobs."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from string import Formatter
 
 from pyspark.sql import Column
@@ -12,6 +12,11 @@ ColumnOrName = Column | str
 LIST_SEPARATOR = ", "
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed a single time however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def trimmed(text: ColumnOrName) -> Column:
     """The text without spaces, tabs, CR and LF at its ends."""
     return F.btrim(text, F.lit(" \t\r\n"))

@@ -22,6 +22,7 @@ LINE_CLASSES = ("undecodable", "empty", "broken", "unchecked", "long", "short",
 QUARANTINED_CLASSES = ("undecodable", "broken", "long")
 
 _CHUNK_LINES = 2048
+_FILE_HASH = ["file_high", "file_low"]
 
 
 class Measure(NamedTuple):
@@ -36,29 +37,29 @@ def count_where(condition: Column) -> Measure:
     return Measure(F.count_if(condition), lambda name: F.zeroifnull(F.sum(name)))
 
 
-def column_statistics(lines: DataFrame, measures: Mapping[str, Measure]) -> DataFrame:
-    """One row per column of each readable file, with the measures over its data rows.
+def column_statistics(lines: DataFrame, measures: Mapping[str, Measure], sample: DataFrame | None = None) -> DataFrame:
+    """One row per column of each readable file, with the measures over all its data rows, or a ``sample``.
 
     ``value_count`` counts the column's non-missing cells and ``row_count`` the file's data rows.
     """
     counts = {"cell_count": count_where(F.lit(True)), "value_count": count_where(F.col("cell").isNotNull())}
     measures = counts | dict(measures)
     partials = (
-        _cells(lines)
-        .groupBy(*COLUMN_KEY, "width")
+        _cells(_chunked_records(lines) if sample is None else _with_file_hash(sample))
+        .groupBy(*_FILE_HASH, "column_no", "width")
         .agg(*(measure.partial.alias(name) for name, measure in measures.items()))
     )
-    columns = file_schema.header_columns(file_schema.file_headers(lines))
+    columns = file_schema.header_columns(_with_file_hash(file_schema.file_headers(lines)))
     fits = F.col("width") <= F.col("column_count")
     merged = (
-        columns.join(partials, COLUMN_KEY, "left")
+        columns.join(partials, [*_FILE_HASH, "column_no"], "left")
         .withColumns({name: F.when(fits, F.col(name)) for name in measures})
-        .groupBy(*COLUMN_KEY, "column_name")
+        .groupBy(*_FILE_HASH, *COLUMN_KEY, "column_name")
         .agg(*(measure.merge(name).alias(name) for name, measure in measures.items()))
     )
     # Every data row reaches the first column, so that column has seen them all.
-    row_count = F.max("cell_count").over(Window.partitionBy(*OBJECT_KEY))
-    return merged.withColumn("row_count", row_count).drop("cell_count")
+    row_count = F.max("cell_count").over(Window.partitionBy(*_FILE_HASH))
+    return merged.withColumn("row_count", row_count).drop("cell_count", *_FILE_HASH)
 
 
 def profile_columns(lines: DataFrame) -> DataFrame:
@@ -131,17 +132,27 @@ def unusable_lines(lines: DataFrame, shapes: DataFrame) -> DataFrame:
     return skew_join(shaped, reasons, [*OBJECT_KEY, "shape"]).drop("shape")
 
 
-def _cells(lines: DataFrame) -> DataFrame:
-    """One row per field of every record after the header, with the record's ``width``.
+def _with_file_hash(rows: DataFrame) -> DataFrame:
+    """Add 128 bits that stand for the file. Cells are grouped almost twice as fast by them as by two texts."""
+    return rows.withColumns({name: F.xxhash64(F.lit(name), *OBJECT_KEY) for name in _FILE_HASH})
 
-    Lines are first gathered in chunks of one file. However they were scattered, a chunk's cells then
-    collapse into one row per column before the next shuffle, and a huge file spreads over many tasks.
+
+def _chunked_records(lines: DataFrame) -> DataFrame:
+    """The records after each header, gathered in chunks of one file.
+
+    However the lines were scattered, a chunk's cells then collapse into one row per column before the
+    next shuffle, and a huge file spreads over many tasks.
     """
-    records = lines.where((F.col("line_no") > 1) & csv_text.is_record(F.col("line_text")))
-    chunks = records.repartition(*OBJECT_KEY, F.floor(F.col("line_no") / _CHUNK_LINES))
-    split = chunks.select(*OBJECT_KEY, csv_text.raw_fields(F.col("line_text")).alias("fields"))
+    records = _with_file_hash(lines.where((F.col("line_no") > 1) & csv_text.is_record(F.col("line_text"))))
+    chunk = F.floor(F.col("line_no") / _CHUNK_LINES).alias("chunk")
+    return records.select(*_FILE_HASH, chunk, "line_text").repartition(*_FILE_HASH, "chunk")
+
+
+def _cells(records: DataFrame) -> DataFrame:
+    """One row per field of every record, with the record's ``width``."""
+    split = records.withColumn("fields", csv_text.raw_fields(F.col("line_text")))
     cells = explode_numbered(split.withColumn("width", F.size("fields")), "fields", "column_no", "field")
-    values = cells.select(*COLUMN_KEY, "width", csv_text.unquoted(F.col("field")).alias("cell"))
+    values = cells.select(*_FILE_HASH, "column_no", "width", csv_text.unquoted(F.col("field")).alias("cell"))
     return values.withColumn("cell", csv_text.cell_value(F.col("cell")))
 
 

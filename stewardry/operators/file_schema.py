@@ -8,13 +8,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardry.functions import csv_text
-from stewardry.operators.relational import explode_numbered
+from stewardry.operators.relational import explode_numbered, skew_join
 from stewardry.sources.schemas import OBJECT_KEY
+from stewardry.sources.scratch import materialize_counting
 
 # Types are inferred from this many data rows, and this many of their values are kept as examples.
 SAMPLE_ROWS = 5
 SAMPLE_VALUES = 3
 
+# The most bytes of file names that are broadcast.
+BROADCAST_BYTES = 32 << 20
+
+_LEADING_LINES = 8
+_ROW_OVERHEAD_BYTES = 64
+
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per readable file, with its column names as ``header``."""
@@ -29,41 +36,49 @@ def header_columns(headers: DataFrame) -> DataFrame:
     return explode_numbered(counted, "header", "column_no", "column_name").drop("header")
 
 
-def sampled_lines(lines: DataFrame, row_count: int, order: Column) -> DataFrame:
-    """The header of every readable file, and its first ``row_count`` data rows in the given order.
+def random_data_rows(lines: DataFrame, row_count: int) -> DataFrame:
+    """Up to ``row_count`` data rows of every readable file, drawn uniformly and repeatably by a hash.
 
     Whether a line is a data row depends on the header, but joining every line to its header would
-    shuffle all content. So each task first keeps the leading lines *per number of fields*, which are
-    sure to include the answer, and only those are shuffled.
+    shuffle all content. So each task first draws lines *per number of fields*, which are sure to
+    include the sample, and only those are shuffled. The header is always drawn, to tell the width.
     """
-    is_header, line = F.col("line_no") == 1, F.col("line_text")
-    text = F.when(is_header, csv_text.without_byte_order_mark(line)).otherwise(line)
-    measured = lines.where(F.col("line_no") >= 1).withColumn("width", csv_text.field_count(text))
+    is_header = F.col("line_no") == 1
+    measured = lines.where(F.col("line_no") >= 1).withColumns(
+        {"width": csv_text.field_count(_content()), "lot": F.when(~is_header, F.xxhash64(*OBJECT_KEY, "line_no"))}
+    )
 
-    def leading(rows: DataFrame, *group: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*OBJECT_KEY, *group).orderBy(~is_header, order))
-        return rows.withColumn("place", place).where(F.col("place") <= row_count + 1).drop("place")
+    def draw(rows: DataFrame, *group: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*OBJECT_KEY, *group).orderBy(F.asc_nulls_first("lot")))
+        return rows.withColumn("place", place).where(F.col("place") <= row_count + 1)
 
     header_width = F.max(F.when(is_header, F.col("width"))).over(Window.partitionBy(*OBJECT_KEY))
-    candidates = leading(measured, "width").withColumn("fits", F.col("width") <= header_width)
-    return leading(candidates.where("fits")).select(*OBJECT_KEY, "line_no", "line_text")
+    candidates = draw(measured, "width").withColumn("fits", F.col("width") <= header_width)
+    return draw(candidates.where("fits")).where(~is_header).select(*lines.columns)
 
 
-def file_schemas(lines: DataFrame) -> DataFrame:
-    """One row per readable file, inferred from its first five data rows.
+def file_schemas(lines: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """One row per readable file, inferred from its first five data rows, however late they come.
 
     ``header`` lists the column names, ``sample_rows`` counts the rows used, and ``columns`` has one
     ``struct<column_name, inferred_type, samples>`` per column.
+
+    Nearly all files have these rows among their leading lines, so at first only those are parsed and
+    shuffled. The files that are then still short of rows are searched to their end.
     """
-    sample = sampled_lines(lines, SAMPLE_ROWS, F.col("line_no"))
-    texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
-    files = sample.groupBy(*OBJECT_KEY).agg(texts.alias("texts"))
-    parsed = files.select(
-        *OBJECT_KEY,
-        csv_text.fields(csv_text.without_byte_order_mark(F.col("texts")[0])).alias("header"),
-        F.transform(F.slice("texts", 2, SAMPLE_ROWS), csv_text.fields).alias("rows"),
-    )
-    return parsed.select(
+    is_short = F.size("rows") < SAMPLE_ROWS
+    leading, short_bytes = materialize_counting(_leading_rows(lines), F.when(is_short, _key_bytes()))
+    short = leading.where(is_short).select(*OBJECT_KEY, F.size("header").alias("column_count"))
+    later = lines.where(F.col("line_no") > _LEADING_LINES)
+    if short_bytes > broadcast_bytes:
+        # Most short files have simply ended, which their keys tell without reading any text.
+        continued = short.join(later.select(*OBJECT_KEY).distinct(), OBJECT_KEY, "left_semi")
+        short, short_bytes = materialize_counting(continued, _key_bytes())
+    further = _further_rows(later, F.broadcast(short) if short_bytes <= broadcast_bytes else short)
+
+    rows = F.slice(F.concat("rows", F.coalesce("further_rows", F.array())), 1, SAMPLE_ROWS)
+    sampled = leading.join(further, OBJECT_KEY, "left").withColumn("rows", rows)
+    return sampled.select(
         *OBJECT_KEY,
         "header",
         F.size("rows").cast("bigint").alias("sample_rows"),
@@ -87,6 +102,42 @@ def with_schemas(objects: DataFrame, lines: DataFrame) -> DataFrame:
     return objects.join(file_schemas(lines), OBJECT_KEY, "left")
 
 
+def _content() -> Column:
+    line = F.col("line_text")
+    return F.when(F.col("line_no") == 1, csv_text.without_byte_order_mark(line)).otherwise(line)
+
+
+def _key_bytes() -> Column:
+    return sum(map(F.octet_length, OBJECT_KEY), _ROW_OVERHEAD_BYTES)
+
+
+def _records_in_order() -> Column:
+    texts = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
+    return F.transform(texts, csv_text.fields)
+
+
+def _leading_rows(lines: DataFrame) -> DataFrame:
+    """Each readable file's ``header``, and the data ``rows`` among its leading lines."""
+    leading = lines.where(F.col("line_no").between(1, _LEADING_LINES)).withColumn("line_text", _content())
+    files = (
+        leading.where(csv_text.is_record(F.col("line_text")))
+        .groupBy(*OBJECT_KEY)
+        .agg(F.min("line_no").alias("first_line"), _records_in_order().alias("records"))
+    )
+    header = F.col("records")[0]
+    rows = F.filter("records", lambda record, index: (index > 0) & (F.size(record) <= F.size(header)))
+    return files.where(F.col("first_line") == 1).select(*OBJECT_KEY, header.alias("header"), rows.alias("rows"))
+
+
+def _further_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """The first data rows among these lines, for files given with their ``column_count``."""
+    fits = csv_text.field_count(F.col("line_text")) <= F.col("column_count")
+    rows = skew_join(lines, files, OBJECT_KEY).where(fits)
+    placed = rows.withColumn("place", F.row_number().over(Window.partitionBy(*OBJECT_KEY).orderBy("line_no")))
+    first = placed.where(F.col("place") <= SAMPLE_ROWS)
+    return first.groupBy(*OBJECT_KEY).agg(_records_in_order().alias("further_rows"))
+
+
 def _inferred_column(name: Column, index: Column) -> Column:
     cells = F.transform("rows", lambda row: csv_text.cell_value(F.get(row, index)))
     inferred_type = F.aggregate(

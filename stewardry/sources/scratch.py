@@ -39,9 +39,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
-    """Like ``materialize``, and count the rows, or those that meet the condition, while writing them."""
+def materialize_counting(rows: DataFrame, amount: Column | None = None) -> tuple[DataFrame, int]:
+    """Like ``materialize``, and while writing count the rows, or add up a number or truth value over them."""
     observation = Observation()
-    tally = F.count("*") if condition is None else F.count_if(condition)
+    tally = F.count("*") if amount is None else F.zeroifnull(F.sum(amount.cast("bigint")))
     written = materialize(rows.observe(observation, tally.alias("tally")))
     return written, observation.get["tally"]

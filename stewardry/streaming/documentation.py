@@ -29,7 +29,8 @@ def stream_description_edits(spark: SparkSession, data_dir: str, settings: Setti
     edited = KeyedTable(estate.table_folder("edited_columns"), _EDITED, ["column_id"], ["edit_count"])
 
     def apply(batch: DataFrame, label: str) -> None:
-        batch = batch.persist()
+        # Spark only saves the ids of a batch that is computed, even if a replay then skips its writes.
+        batch.persist().count()
         targets = batch.withColumnRenamed("asset_qn", "table_qn")
         columns = touched_by(targets, estate.columns, ["table_qn", "column_name"])
         judged = edits.judge_column_edits(batch, columns).persist()

@@ -29,17 +29,23 @@ def upsert_aggregate(estate: Estate, name: str, totals: DataFrame, key: Sequence
     """Keep a streaming aggregation in a table, and return the table.
 
     Each batch writes only the groups that it changed. ``count`` names a column that grows with every
-    change of a group, and so tells its current row.
+    change of a group, and so tells its current row, however often a batch is written.
     """
     table = KeyedTable(estate.table_folder(name), totals.schema, key, [count])
-    for_each_batch(estate, name, totals, table.upsert)
+    # Spark only saves the state of a batch that is computed, so a replay must be written and not skipped.
+    for_each_batch(estate, name, totals, lambda batch, label: table.upsert(batch, f"{label}-{estate.run_id}"))
     return table.read()
 
 
 def for_each_batch(estate: Estate, name: str, rows: DataFrame, apply: Callable[[DataFrame, str], None]) -> None:
     """Hand each batch to ``apply``, with a label that is the same when the batch is replayed."""
-    writer = rows.writeStream.outputMode("update")
-    _run(estate, name, writer.foreachBatch(lambda batch, batch_id: apply(batch, f"batch{batch_id}")))
+
+    def apply_labelled(batch: DataFrame, batch_id: int) -> None:
+        # Batches are numbered anew for a new checkpoint, which also gives the stream a new id.
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply(batch, f"{stream_id[:8]}-batch{batch_id}")
+
+    _run(estate, name, rows.writeStream.outputMode("update").foreachBatch(apply_labelled))
 
 
 def touched_by(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Helpers for building small estates and for comparing Spark's results with DuckDB's."""
 
+import json
 import os
 from collections import Counter
 from collections.abc import Iterable
@@ -71,6 +72,11 @@ def _comparable(value: object) -> object:
     return pa.scalar(value, pa.float32()).as_py() if isinstance(value, float) else value
 
 
+def json_lines(folder: Path) -> list[dict]:
+    """The documents in a folder that Spark wrote as JSON."""
+    return [json.loads(line) for part in folder.glob("*.json") for line in part.read_bytes().splitlines()]
+
+
 def day(number: float) -> datetime:
     """An instant that many days into 2025."""
     return datetime(2025, 1, 1, tzinfo=UTC) + timedelta(days=number)
