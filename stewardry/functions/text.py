@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
 from string import Formatter
 
 from pyspark.sql import Column
@@ -22,6 +23,11 @@ def trimmed(text: ColumnOrName) -> Column:
     return F.btrim(text, F.lit(" \t\r\n"))
 
 
+def without(text: ColumnOrName, *pieces: str) -> Column:
+    """The text with every occurrence of each piece removed, one piece after the other."""
+    return reduce(F.replace, map(F.lit, pieces), text)
+
+
 def non_empty(text: ColumnOrName) -> Column:
     """The text, with ``''`` as null."""
     return F.nullif(text, F.lit(""))

@@ -1,6 +1,6 @@
 """A matcher, learned from existing column lineage, for source columns that the warehouse has renamed."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardry.functions import names
@@ -23,22 +23,22 @@ _REACH = 64
 class RenamedColumns:
     """The source columns of ``table_pairs`` whose name the warehouse table lacks, and their candidates.
 
-    A warehouse column is a candidate if it has the same words apart from their order and vowels, or
-    if it stands within about 64 places and has a word that starts alike. So the number of candidates
-    grows with a table's width, and not with its square.
+    A warehouse column whose name the source table lacks is a candidate if it has the same words apart
+    from their order and vowels, or if it stands within about 64 such columns and has a word that starts
+    alike. So the number of candidates grows with a table's width, and not with its square.
     """
 
     def __init__(self, pairs: DataFrame, columns: DataFrame) -> None:
-        paired = paired_columns(pairs, columns).select(
-            "table_name", "side", "table_qn", "column_id", "column_name", "column_key", "data_type", "position"
-        )
-        placed = row_numbers(materialize(paired), "table_qn", {"place": F.col("position")})
-        name = ["table_name", "column_key"]
-        sides = placed.groupBy(*name).agg((F.min("side") != F.max("side")).alias("on_both_sides"))
-        described = materialize(placed.join(sides, name).withColumn("words", words("column_name")))
-
-        self._targets = described.where(F.col("side") == "warehouse")
-        self._sources = described.where((F.col("side") == "source") & ~F.col("on_both_sides"))
+        is_source = F.col("side") == "source"
+        namesakes = Window.partitionBy("table_name", "column_key")
+        one_sided = F.min(is_source).over(namesakes) == F.max(is_source).over(namesakes)
+        unmatched = paired_columns(pairs, columns).withColumn("one_sided", one_sided).where("one_sided")
+        kept = ["table_name", "side", "table_qn", "column_id", "column_name", "data_type", "position"]
+        placed = row_numbers(materialize(unmatched.select(*kept)), "table_qn", {"place": F.col("position")})
+        described = materialize(placed.withColumn("words", words("column_name")))
+
+        self._sources = described.where(is_source)
+        self._targets = described.where(~is_source)
         self._candidates = materialize(self._find_candidates())
 
     def links(self, processes: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def _keyed(columns: DataFrame, role: str, places: list[Column]) -> DataFrame:
         joined("words", "").alias("letters"),
         F.lower("data_type").alias("data_type"),
         "place",
-        "on_both_sides",
+        "position.ordinal",
     )
     return outlined.select("table_name", F.explode(keys).alias("key"), traits.alias(role))
 
@@ -127,18 +127,21 @@ def _pair_tokens() -> Column:
 
     def unexplained(one: Column, other: Column) -> Column:
         """How many words on one side are neither a shortening nor a lengthening of a word on the other."""
-        return F.size(F.filter(one, lambda word: ~F.exists(other, lambda it: it.startswith(word) | word.startswith(it))))
+        strange = F.filter(one, lambda word: ~F.exists(other, lambda it: it.startswith(word) | word.startswith(it)))
+        return F.size(strange)
+
+    def distance(one: Column, other: Column) -> Column:
+        return F.floor(F.log2(F.abs(one.cast("bigint") - other) + 1))
 
-    letters, outlines, word_lists, places = map(both, ("letters", "outline", "words", "place"))
+    letters, outlines, word_lists = map(both, ("letters", "outline", "words"))
     edit_share = F.try_divide(F.levenshtein(*letters), F.greatest(*map(F.length, letters)))
     return F.array(
-        token("same_letters", letters[0] == letters[1]),
         token("contains", letters[0].contains(letters[1]), letters[1].contains(letters[0])),
         token("outline_gaps", F.size(F.array_except(*outlines)), F.size(F.array_except(*reversed(outlines)))),
         token("word_gaps", unexplained(*word_lists), unexplained(*reversed(word_lists))),
         token("edits", F.floor(edit_share * 5)),
         token("added", F.array_except(*reversed(word_lists))),
-        token("distance", F.floor(F.log2(F.abs(places[0] - places[1]) + 1))),
+        token("places_apart", distance(*both("place"))),
+        token("ordinals_apart", distance(*both("ordinal"))),
         token("types", *both("data_type")),
-        token("taken", "target.on_both_sides"),
     )

@@ -9,6 +9,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stewardry.operators.relational import skew_join
+
 _FEATURE_COUNT = 1 << 14
 _EXAMPLES_PER_TASK = 100_000
 _ITERATIONS = 20
@@ -49,9 +51,9 @@ class TokenModel:
         return cls(path)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``chances``, the list of each class's probability."""
-        scored = self._regression.transform(_hashed(rows))
-        return scored.select(*rows.columns, vector_to_array("probability").alias("chances"))
+        """Add ``chances``, the list of each class's probability. Rows with equal tokens are scored once."""
+        scored = self._regression.transform(_hashed(rows.select("tokens").distinct()))
+        return skew_join(rows, scored.select("tokens", vector_to_array("probability").alias("chances")), ["tokens"])
 
 
 def _hashed(rows: DataFrame) -> DataFrame:

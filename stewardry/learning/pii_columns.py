@@ -18,12 +18,14 @@ from stewardry.sources.schemas import OBJECT_KEY
 # The labels that can be learned. A model knows them by their position here.
 LABELS = [NOT_PII, "name", "contact", "location", "id", "financial", "other"]
 
-# Forms that cells take, from the specific to the general.
-_CELL_FORMS = {
-    "date": r"\A\d{4}-\d\d-\d\d",
+# Forms that cells take besides those of personal data, from the specific to the general.
+_NUMBER_FORMS = {
     "integer": r"\A-?\d++\z",
     "decimal": r"\A-?\d*+\.\d++\z",
+    "date": r"\A\d{4}-\d\d-\d\d",
     "number_and_words": r"\A\d++ \p{L}",
+}
+_WORD_FORMS = {
     "capitalized_words": r"\A\p{Lu}\p{Ll}++,? \p{Lu}",
     "capitalized_word": r"\A\p{Lu}\p{Ll}",
     "code": r"\A\p{L}++-?\d",
@@ -33,8 +35,10 @@ _CELL_FORMS = {
 def describe_columns(lines: DataFrame) -> DataFrame:
     """One row per file column, with the ``tokens`` of its name and of the form that most of its cells take."""
     cell = F.col("cell")
+    # Digits and signs sort before all letters, which spares each cell half of the patterns.
     forms = {name: has_match(cell, name) for name in VALUE_TYPES}
-    forms |= {name: cell.rlike(pattern) for name, pattern in _CELL_FORMS.items()}
+    forms |= {name: (cell < "A") & cell.rlike(pattern) for name, pattern in _NUMBER_FORMS.items()}
+    forms |= {name: (cell >= "A") & cell.rlike(pattern) for name, pattern in _WORD_FORMS.items()}
     measures = {name: count_where(fits) for name, fits in forms.items()}
     measures["total_length"] = Measure(F.sum(F.length(cell)), F.sum)
 
@@ -51,8 +55,9 @@ def describe_columns(lines: DataFrame) -> DataFrame:
 
 def with_labels(described: DataFrame, labels: DataFrame) -> DataFrame:
     """Add each column's latest ``reviewed_label``, and mark the columns of a fifth of the labelled files."""
-    latest = last_per_key(labels, COLUMN_KEY, ["labeled_at", "label_id"])
-    labelled = described.join(latest.select(*COLUMN_KEY, F.col("pii_label").alias("reviewed_label")), COLUMN_KEY, "left")
+    order = ["labeled_at", "label_id"]
+    latest = last_per_key(labels.withColumnRenamed("pii_label", "reviewed_label"), COLUMN_KEY, order).drop(*order)
+    labelled = described.join(latest, COLUMN_KEY, "left")
     has_labels = F.count("reviewed_label").over(Window.partitionBy(*OBJECT_KEY)) > 0
     return labelled.withColumn("held_out", has_labels & is_held_out(*OBJECT_KEY))
 

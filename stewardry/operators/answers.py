@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions import json_text
-from stewardry.functions.text import first_label, trimmed
+from stewardry.functions.text import first_label, trimmed, without
 from stewardry.operators.relational import explode_numbered, last_per_key, skew_join, union_all
 
 # The tasks that the model is given.
@@ -68,7 +68,7 @@ def column_verdicts(responses: DataFrame) -> DataFrame:
 def description_answers(responses: DataFrame) -> DataFrame:
     """Per ``table_qn``, the map ``texts`` of its latest answer on columns; null if that is no JSON object."""
     json_text.allow_repeated_keys(responses.sparkSession)
-    unfenced = F.replace(F.replace("response_text", F.lit("```json")), F.lit("```"))
+    unfenced = without("response_text", "```json", "```")
     latest = latest_answers(responses, COLUMNS_TASK).withColumn("body", trimmed(unfenced))
     members = json_text.member(json_text.parse_strictly("body"), "$", "map<string, variant>")
     texts = F.transform_values(members, lambda _, value: json_text.json_string(value))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stewardry.functions import names, pii_names
 from stewardry.functions.attributes import TABLE, is_active
-from stewardry.functions.text import first_label, joined
+from stewardry.functions.text import comma_list, first_label, joined
 from stewardry.operators import answers
 from stewardry.operators.file_schema import header_columns
 from stewardry.sources.schemas import OBJECT_KEY
@@ -54,6 +54,21 @@ def classify_tables(assets: DataFrame, columns: DataFrame) -> DataFrame:
     return _with_rule_ratings(tables.select("asset_id", F.zeroifnull("bits").alias("bits")))
 
 
+def understated_tables(assets: DataFrame, columns: DataFrame) -> DataFrame:
+    """The active tables whose stored classification has a lower level, or fewer types, than the rules find."""
+    stated = assets.where(F.col("pii_metadata").isNotNull())
+    level = F.col("pii_metadata.sensitivity_level")
+    compared = stated.join(classify_tables(stated, columns), "asset_id").select(
+        "asset_id",
+        "qualified_name",
+        level.alias("stored_level"),
+        F.col("sensitivity_level").alias("rule_level"),
+        F.array_except("pii_types", comma_list(F.lower("pii_metadata.pii_types"))).alias("unlisted_types"),
+    )
+    stored_rank = F.greatest(pii_names.level_rank(F.col("stored_level")), F.lit(1))
+    return compared.where((pii_names.level_rank(F.col("rule_level")) > stored_rank) | (F.size("unlisted_types") > 0))
+
+
 def classify_by_model(objects: DataFrame, responses: DataFrame, store_suffix: str) -> DataFrame:
     """Add to each object the ``outcome`` of asking the model about it, and the resulting classification.
 

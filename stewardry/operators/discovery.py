@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stewardry.functions import names
 from stewardry.functions.text import last_segment, trimmed
+from stewardry.operators.numbering import serial_number
 from stewardry.operators.relational import last_per_key, skew_join
 from stewardry.sources.schemas import OBJECT_KEY
 
@@ -18,6 +19,26 @@ DEFAULT_LOOKBACK = timedelta(days=30)
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 
+def log_scan(listings: DataFrame | None, files: DataFrame, now: datetime) -> DataFrame:
+    """The listings, if there are any yet, and one more for each file that a scan of the folders found.
+
+    A file system has no etags, so one is made from the file's size and time.
+    """
+    greatest_id = F.lit(0) if listings is None else listings.agg(F.zeroifnull(F.max("listing_id"))).scalar()
+    unknown = F.lit(None).cast("string")
+    seen = files.select(
+        (greatest_id + serial_number(OBJECT_KEY)).alias("listing_id"),
+        F.lit(now).alias("listed_at"),
+        *OBJECT_KEY,
+        "size_bytes",
+        "last_modified",
+        F.hex(F.xxhash64("size_bytes", "last_modified")).alias("etag"),
+        unknown.alias("storage_class"),
+        unknown.alias("content_type"),
+    )
+    return seen if listings is None else listings.unionByName(seen)
+
+
 def csv_objects(listings: DataFrame) -> DataFrame:
     """The bucket and key of every CSV object that was ever listed."""
     return listings.where(names.is_csv()).select(*OBJECT_KEY).distinct()

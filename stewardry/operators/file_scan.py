@@ -37,15 +37,15 @@ def count_where(condition: Column) -> Measure:
     return Measure(F.count_if(condition), lambda name: F.zeroifnull(F.sum(name)))
 
 
-def column_statistics(lines: DataFrame, measures: Mapping[str, Measure], sample: DataFrame | None = None) -> DataFrame:
-    """One row per column of each readable file, with the measures over all its data rows, or a ``sample``.
+def column_statistics(lines: DataFrame, measures: Mapping[str, Measure], sample_rows: int | None = None) -> DataFrame:
+    """One row per column of each readable file, with the measures over all its data rows, or a random sample.
 
-    ``value_count`` counts the column's non-missing cells and ``row_count`` the file's data rows.
+    ``value_count`` counts the column's non-missing cells and ``row_count`` the rows that were measured.
     """
     counts = {"cell_count": count_where(F.lit(True)), "value_count": count_where(F.col("cell").isNotNull())}
     measures = counts | dict(measures)
     partials = (
-        _cells(_chunked_records(lines) if sample is None else _with_file_hash(sample))
+        _cells(_chunked_records(lines) if sample_rows is None else _random_rows(lines, sample_rows))
         .groupBy(*_FILE_HASH, "column_no", "width")
         .agg(*(measure.partial.alias(name) for name, measure in measures.items()))
     )
@@ -148,6 +148,29 @@ def _chunked_records(lines: DataFrame) -> DataFrame:
     return records.select(*_FILE_HASH, chunk, "line_text").repartition(*_FILE_HASH, "chunk")
 
 
+def _random_rows(lines: DataFrame, row_count: int) -> DataFrame:
+    """Up to ``row_count`` data rows of every readable file, drawn uniformly and repeatably by a hash.
+
+    Each task first draws lines *per number of fields*, which are sure to include the sample whatever
+    the header, and only those are shuffled. The header always comes first, to tell which lines fit.
+    """
+    is_header = F.col("line_no") == 1
+    measured = _with_file_hash(lines.where(F.col("line_no") >= 1)).select(
+        *_FILE_HASH,
+        "line_text",
+        csv_text.field_count(file_schema.line_content()).alias("width"),
+        F.when(~is_header, F.xxhash64(*_FILE_HASH, "line_no")).alias("lot"),
+    )
+    lot, width = F.col("lot"), F.col("width")
+    per_width = Window.partitionBy(*_FILE_HASH, width).orderBy(lot.asc_nulls_first())
+    candidates = measured.withColumn("place", F.row_number().over(per_width)).where(F.col("place") <= row_count + 1)
+
+    so_far = Window.partitionBy(*_FILE_HASH).orderBy(lot.asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    is_row = lot.isNotNull() & (width <= F.max(F.when(lot.isNull(), width)).over(so_far))
+    drawn = candidates.withColumn("is_row", is_row).withColumn("place", F.count_if("is_row").over(so_far))
+    return drawn.where(F.col("is_row") & (F.col("place") <= row_count))
+
+
 def _cells(records: DataFrame) -> DataFrame:
     """One row per field of every record, with the record's ``width``."""
     split = records.withColumn("fields", csv_text.raw_fields(F.col("line_text")))

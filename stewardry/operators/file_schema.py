@@ -23,11 +23,16 @@ _LEADING_LINES = 8
 _ROW_OVERHEAD_BYTES = 64
 
 
+def line_content() -> Column:
+    """The text of a line, which for a header leaves out the byte order mark."""
+    line = F.col("line_text")
+    return F.when(F.col("line_no") == 1, csv_text.without_byte_order_mark(line)).otherwise(line)
+
+
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per readable file, with its column names as ``header``."""
-    text = csv_text.without_byte_order_mark(F.col("line_text"))
-    first_lines = lines.where((F.col("line_no") == 1) & csv_text.is_record(text))
-    return first_lines.select(*OBJECT_KEY, csv_text.fields(text).alias("header"))
+    first_lines = lines.where((F.col("line_no") == 1) & csv_text.is_record(line_content()))
+    return first_lines.select(*OBJECT_KEY, csv_text.fields(line_content()).alias("header"))
 
 
 def header_columns(headers: DataFrame) -> DataFrame:
@@ -36,27 +41,6 @@ def header_columns(headers: DataFrame) -> DataFrame:
     return explode_numbered(counted, "header", "column_no", "column_name").drop("header")
 
 
-def random_data_rows(lines: DataFrame, row_count: int) -> DataFrame:
-    """Up to ``row_count`` data rows of every readable file, drawn uniformly and repeatably by a hash.
-
-    Whether a line is a data row depends on the header, but joining every line to its header would
-    shuffle all content. So each task first draws lines *per number of fields*, which are sure to
-    include the sample, and only those are shuffled. The header is always drawn, to tell the width.
-    """
-    is_header = F.col("line_no") == 1
-    measured = lines.where(F.col("line_no") >= 1).withColumns(
-        {"width": csv_text.field_count(_content()), "lot": F.when(~is_header, F.xxhash64(*OBJECT_KEY, "line_no"))}
-    )
-
-    def draw(rows: DataFrame, *group: str) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*OBJECT_KEY, *group).orderBy(F.asc_nulls_first("lot")))
-        return rows.withColumn("place", place).where(F.col("place") <= row_count + 1)
-
-    header_width = F.max(F.when(is_header, F.col("width"))).over(Window.partitionBy(*OBJECT_KEY))
-    candidates = draw(measured, "width").withColumn("fits", F.col("width") <= header_width)
-    return draw(candidates.where("fits")).where(~is_header).select(*lines.columns)
-
-
 def file_schemas(lines: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """One row per readable file, inferred from its first five data rows, however late they come.
 
@@ -92,21 +76,11 @@ def schema_columns(schemas: DataFrame) -> DataFrame:
     return columns.select(*OBJECT_KEY, "column_no", "column.*")
 
 
-def with_headers(objects: DataFrame, lines: DataFrame) -> DataFrame:
-    """The objects with their ``header``, which is null without a readable file."""
-    return objects.join(file_headers(lines), OBJECT_KEY, "left")
-
-
 def with_schemas(objects: DataFrame, lines: DataFrame) -> DataFrame:
     """The objects with the columns of ``file_schemas``, which are null without a readable file."""
     return objects.join(file_schemas(lines), OBJECT_KEY, "left")
 
 
-def _content() -> Column:
-    line = F.col("line_text")
-    return F.when(F.col("line_no") == 1, csv_text.without_byte_order_mark(line)).otherwise(line)
-
-
 def _key_bytes() -> Column:
     return sum(map(F.octet_length, OBJECT_KEY), _ROW_OVERHEAD_BYTES)
 
@@ -118,7 +92,7 @@ def _records_in_order() -> Column:
 
 def _leading_rows(lines: DataFrame) -> DataFrame:
     """Each readable file's ``header``, and the data ``rows`` among its leading lines."""
-    leading = lines.where(F.col("line_no").between(1, _LEADING_LINES)).withColumn("line_text", _content())
+    leading = lines.where(F.col("line_no").between(1, _LEADING_LINES)).withColumn("line_text", line_content())
     files = (
         leading.where(csv_text.is_record(F.col("line_text")))
         .groupBy(*OBJECT_KEY)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.functions.text import ColumnOrName, first_label, item_count
+from stewardry.functions.text import ColumnOrName, first_label, item_count, without
 from stewardry.operators.column_lineage import keyed_columns, with_column_count
 from stewardry.operators.relational import percentage, skew_join, union_all
 from stewardry.operators.substring import aggregate_containing
@@ -66,7 +66,7 @@ class FuzzyMatch:
 
 
 def _squeezed(name: ColumnOrName) -> Column:
-    return F.replace(F.replace(name, F.lit("_")), F.lit("-"))
+    return without(name, "_", "-")
 
 
 def _pair_within_rows(objects: DataFrame, table_columns: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ Every pass of an iteration is written to the shared folder: plans stay short, an
 costs its own tasks. All walks go on until nothing changes.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
@@ -76,7 +77,7 @@ def both_ways(rows: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def edges(process_links: DataFrame, scope: Sequence[str] = (), fan_out_limit: int = FAN_OUT_LIMIT) -> DataFrame:
-    """The distinct edges that ``links`` draw. Each value of the ``scope`` columns is a graph of its own."""
+    """The distinct edges that ``links`` draw, computed once. Each value of ``scope`` is a graph of its own."""
     inputs, outputs = (F.transform(side, lambda name: node(name)) for side in ("inputs", "outputs"))
     junction = F.array(node(F.col("process_id").cast("string"), relay=1))
 
@@ -90,7 +91,7 @@ def edges(process_links: DataFrame, scope: Sequence[str] = (), fan_out_limit: in
         .select(*scope, F.explode("starts").alias("node"), "ends", "length")
         .select(*scope, "node", F.explode("ends").alias("next"), "length")
     )
-    return _split_hubs(drawn.distinct(), scope, fan_out_limit)
+    return materialize(_split_hubs(drawn.distinct(), scope, fan_out_limit))
 
 
 def spread(
@@ -106,7 +107,6 @@ def spread(
     origins apart, whose values are not merged. The result has one row per origin and node reached,
     relays and seeds included. Rows for which ``goes_on`` is false are not followed further.
     """
-    graph = materialize(graph)
     key = [name for name in seeds.columns if name not in flows]
     goes_on = F.lit(True) if goes_on is None else goes_on
     merged = [flow.merge(F.col(name)).alias(name) for name, flow in flows.items()]
@@ -204,13 +204,12 @@ def _split_hubs(graph: DataFrame, scope: Sequence[str], limit: int) -> DataFrame
 
 def _without_dead_ends(graph: DataFrame) -> tuple[DataFrame, int]:
     """Drop edges that nothing leads into or that lead nowhere, as long as that removes a tenth of them."""
-    graph, count = materialize_counting(graph)
-    while count:
-        count_before = count
+    count_before = math.inf
+    while True:
         entered = graph.select(F.col("next").alias("node")).distinct()
         continued = graph.select(F.col("node").alias("next")).distinct()
         inner = skew_join(skew_join(graph, entered, ["node"], "left_semi"), continued, ["next"], "left_semi")
         graph, count = materialize_counting(inner)
-        if count > 0.9 * count_before:
-            break
-    return graph, count
+        if not 0 < count <= 0.9 * count_before:
+            return graph, count
+        count_before = count

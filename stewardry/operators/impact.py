@@ -18,7 +18,10 @@ from stewardry.functions.attributes import (
     is_type,
 )
 from stewardry.operators import graph
+from stewardry.operators.column_lineage import keyed_columns
 from stewardry.operators.relational import skew_join
+from stewardry.sources.schemas import OBJECT_KEY
+from stewardry.sources.scratch import materialize
 
 
 def neighborhoods(assets: DataFrame, processes: DataFrame, depth: int) -> DataFrame:
@@ -39,11 +42,9 @@ def neighborhoods(assets: DataFrame, processes: DataFrame, depth: int) -> DataFr
 def dependant_counts(assets: DataFrame, processes: DataFrame) -> DataFrame:
     """Per active table: how many active assets and dashboards it feeds, and how far away the last one is."""
     tables = assets.where(is_active(TABLE))
-    edges = graph.edges(graph.links(processes, ASSET_PROCESS))
-    reached = graph.named(graph.spread(_seeds(tables), edges, {"hops": graph.hop_count()}), "qualified_name")
     live = assets.where(is_active()).select("qualified_name", "type_name")
     counts = (
-        skew_join(reached.where(F.col("hops") > 0), live, ["qualified_name"])
+        skew_join(_reached(_seeds(tables), processes, ASSET_PROCESS), live, ["qualified_name"])
         .groupBy(F.col("origin").alias("asset_id"))
         .agg(
             F.count("*").alias("downstream_assets"),
@@ -65,7 +66,7 @@ def dashboard_sources(assets: DataFrame, processes: DataFrame, source_connection
         "hops": graph.hop_count(),
         "via_object": graph.Flow(F.bool_or, F.col("via_object") | F.col("enters_object").isNotNull()),
     }
-    reached = graph.spread(_seeds(sources).withColumn("via_object", F.lit(False)), edges, flows)
+    reached = graph.spread(_seeds(sources).withColumn("via_object", F.lit(False)), materialize(edges), flows)
     ends = graph.named(reached, "qualified_name").where(F.col("hops") > 0)
     dashboards = assets.where(is_active(DASHBOARD)).select("qualified_name", "asset_id")
     return skew_join(ends, dashboards, ["qualified_name"]).select(
@@ -76,10 +77,8 @@ def dashboard_sources(assets: DataFrame, processes: DataFrame, source_connection
 def dropped_column_dependants(columns: DataFrame, processes: DataFrame) -> DataFrame:
     """Every pair of a deleted column and an active column that it feeds."""
     located = columns.withColumn("qualified_name", names.column_path())
-    seeds = _seeds(located.where(F.col("status") == DELETED), "column_id")
-    edges = graph.edges(graph.links(processes, COLUMN_PROCESS))
-    reached = graph.named(graph.spread(seeds, edges, {"hops": graph.hop_count()}), "qualified_name")
-    return skew_join(reached.where(F.col("hops") > 0), located.where(is_active()), ["qualified_name"]).select(
+    reached = _reached(_seeds(located.where(F.col("status") == DELETED), "column_id"), processes, COLUMN_PROCESS)
+    return skew_join(reached, located.where(is_active()), ["qualified_name"]).select(
         F.col("origin").alias("dropped_column_id"),
         F.col("column_id").alias("affected_column_id"),
         F.col("table_qn").alias("affected_table_qn"),
@@ -87,6 +86,25 @@ def dropped_column_dependants(columns: DataFrame, processes: DataFrame) -> DataF
     )
 
 
+def drift_dependants(drift: DataFrame, columns: DataFrame, processes: DataFrame) -> DataFrame:
+    """Per removed or retyped file column and warehouse column loaded from it: how much depends on the latter.
+
+    ``drift`` holds rows of ``catalog.schema_drift`` with their object's ``warehouse_qn``.
+    """
+    live = keyed_columns(columns).withColumn("qualified_name", names.column_path())
+    breaking = drift.where(F.col("change_kind") != "added").withColumnRenamed("warehouse_qn", "table_qn")
+    kept = [*OBJECT_KEY, "column_key", "change_kind", "column_id"]
+    loaded = materialize(skew_join(breaking, live, ["table_qn", "column_key"]).select(*kept, "qualified_name"))
+
+    reached = _reached(_seeds(loaded, "column_id").distinct(), processes, COLUMN_PROCESS)
+    counts = (
+        skew_join(reached, live, ["qualified_name"])
+        .groupBy(F.col("origin").alias("column_id"))
+        .agg(F.count("*").alias("dependant_columns"), F.count_distinct("table_qn").alias("dependant_tables"))
+    )
+    return skew_join(loaded.select(*kept), counts, ["column_id"], "left").fillna(0)
+
+
 def components(processes: DataFrame) -> DataFrame:
     """Every name in the table-level lineage, with the smallest name and size of its connected group."""
     groups = graph.connected_groups(graph.links(processes, ASSET_PROCESS))
@@ -117,3 +135,9 @@ def cycles(processes: DataFrame) -> DataFrame:
 def _seeds(rows: DataFrame, id_column: str = "asset_id") -> DataFrame:
     start = graph.node(F.col("qualified_name"))
     return rows.select(F.col(id_column).alias("origin"), start.alias("node"), F.lit(0).alias("hops"))
+
+
+def _reached(seeds: DataFrame, processes: DataFrame, type_name: str) -> DataFrame:
+    """Every other ``qualified_name`` that each ``origin`` feeds, with its distance in ``hops``."""
+    reached = graph.spread(seeds, graph.edges(graph.links(processes, type_name)), {"hops": graph.hop_count()})
+    return graph.named(reached, "qualified_name").where(F.col("hops") > 0)

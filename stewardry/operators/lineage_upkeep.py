@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stewardry.functions import names
 from stewardry.functions.attributes import ACTIVE, ASSET_PROCESS, COLUMN_PROCESS, is_active
-from stewardry.functions.text import contains_any, first_label
+from stewardry.functions.text import contains_any, first_label, joined
 from stewardry.operators.numbering import serial_number, sliced_row_numbers
 from stewardry.operators.relational import skew_join, union_all
 from stewardry.operators.table_lineage import END_TO_END
@@ -54,6 +54,32 @@ def replace_connection_lineage(
     return kept.unionByName(added.select(*kept.columns))
 
 
+def rebuild_changes(
+    processes: DataFrame, table_processes: DataFrame, column_processes: DataFrame, connection_qn: str
+) -> DataFrame:
+    """The flows that a rebuild would add, remove or thin out. A flow is a type with its inputs and outputs."""
+    stored = processes.where(is_replaceable(connection_qn)).select(
+        "type_name", *name_lists(), F.lit(True).alias("is_stored")
+    )
+    derived = [
+        rows.select(F.lit(type_name), "input_qn", "output_qn", F.lit(False)).toDF(*stored.columns)
+        for type_name, rows in ((ASSET_PROCESS, table_processes), (COLUMN_PROCESS, column_processes))
+    ]
+    flows = (
+        union_all(stored, *derived)
+        .groupBy("type_name", "input_list", "output_list")
+        .agg(F.count_if("is_stored").alias("stored_count"), F.count_if(~F.col("is_stored")).alias("derived_count"))
+    )
+    before, after = F.col("stored_count"), F.col("derived_count")
+    change = first_label({"added": before < after, "removed": after == 0}, "merged")
+    return flows.where(before != after).withColumn("change_kind", change)
+
+
+def name_lists() -> list[Column]:
+    """A process's inputs and outputs as the texts ``input_list`` and ``output_list``."""
+    return [joined(f"{side}_qns", "|").alias(f"{side}_list") for side in ("input", "output")]
+
+
 def deletion_batches(processes: DataFrame, batch_size: int = DELETION_BATCH_SIZE) -> DataFrame:
     """Each connection's active processes, cut into consecutive batches by id."""
     active = processes.where(is_active()).select("connection_qn", "process_id")

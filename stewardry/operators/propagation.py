@@ -33,16 +33,20 @@ def neighbors(classified: DataFrame, processes: DataFrame, assets: DataFrame) ->
     return skew_join(judged.fillna(False, ["is_live"]), origins, ["qualified_name"])
 
 
-def inherited_classifications(adjacent: DataFrame, assets: DataFrame) -> DataFrame:
-    """Per active asset among the ``neighbors``: the classification of its last origin by bucket and key.
+def inherited_classifications(adjacent: DataFrame, assets: DataFrame, winner: str = "last") -> DataFrame:
+    """Per active asset among the ``neighbors``: the classification of its ``last`` or ``most_sensitive`` origin.
 
-    That origin need not be the most sensitive one, so ``max_sensitivity`` shows what is at stake.
+    The last origin by bucket and key may be rated lower than another, which ``max_sensitivity`` shows.
     """
-    ordered = adjacent.where("is_live").withColumn("is_fed", F.col("direction") == graph.DOWNSTREAM)
-    per_origin = last_per_key(ordered, ["neighbor_qn", *OBJECT_KEY], ["is_fed"])
-    highest = pii_names.level_name(F.max(pii_names.level_rank(F.col("sensitivity_level"))))
+    ordered = adjacent.where("is_live").withColumns(
+        {"is_fed": F.col("direction") == graph.DOWNSTREAM, "rank": pii_names.level_rank(F.col("sensitivity_level"))}
+    )
     per_name = last_per_key(
-        per_origin, ["neighbor_qn"], OBJECT_KEY, F.count("*").alias("origin_count"), highest.alias("max_sensitivity")
+        last_per_key(ordered, ["neighbor_qn", *OBJECT_KEY], ["is_fed"]),
+        ["neighbor_qn"],
+        {"last": OBJECT_KEY, "most_sensitive": ["rank", *OBJECT_KEY]}[winner],
+        F.count("*").alias("origin_count"),
+        pii_names.level_name(F.max("rank")).alias("max_sensitivity"),
     )
     targets = assets.where(is_active()).select("asset_id", F.col("qualified_name").alias("neighbor_qn"))
     return targets.join(per_name.withColumnRenamed("qualified_name", "origin_qn"), "neighbor_qn").select(

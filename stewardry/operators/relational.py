@@ -29,9 +29,8 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
     lookup that proves small is still broadcast.
     """
     renamed = {name: f"_lookup_{name}" for name in on}
-    same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    keyed = lookup.dropna(subset=list(on)).withColumnsRenamed(renamed)
-    return rows.join(keyed, same_key, how).drop(*renamed.values())
+    same_key = [F.col(name).eqNullSafe(F.col(other)) & F.col(name).isNotNull() for name, other in renamed.items()]
+    return rows.join(lookup.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def changed(name: str) -> Column:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions.attributes import TABLE, is_active
-from stewardry.functions.text import ColumnOrName
+from stewardry.functions.text import ColumnOrName, without
 from stewardry.operators.relational import skew_join
 from stewardry.sources.schemas import OBJECT_KEY
 from stewardry.sources.scratch import materialize
@@ -52,7 +52,7 @@ def suggest_tables(files: DataFrame, assets: DataFrame, columns: DataFrame, conn
 
 
 def _normalized(name: ColumnOrName) -> Column:
-    return F.translate(F.lower(name), "_- ", "")
+    return without(F.lower(name), "_", "-", " ")
 
 
 def _table_sets(assets: DataFrame, columns: DataFrame, connection: str, most_names: Column) -> DataFrame:

@@ -14,16 +14,16 @@ from stewardry.sources.schemas import OBJECT_KEY
 SCAN_SAMPLE_ROWS = 200
 
 
-def scan_columns(lines: DataFrame, sample: DataFrame | None = None) -> DataFrame:
+def scan_columns(lines: DataFrame, sample_rows: int | None = None) -> DataFrame:
     """Per file column: how many cells hold each type of personal data, and the ``flagged_types``."""
     counts = {f"{pii_type}_count": count_where(has_match(F.col("cell"), pii_type)) for pii_type in VALUE_TYPES}
     flags = {pii_type: is_flagged(F.col(f"{pii_type}_count"), F.col("value_count")) for pii_type in VALUE_TYPES}
-    return column_statistics(lines, counts, sample).withColumn("flagged_types", labels_where(flags))
+    return column_statistics(lines, counts, sample_rows).withColumn("flagged_types", labels_where(flags))
 
 
 def scan_sample(lines: DataFrame, rows_per_file: int = SCAN_SAMPLE_ROWS) -> DataFrame:
     """Per file column: the share of each type in a uniform sample of the file's data rows."""
-    scanned = scan_columns(lines, file_schema.random_data_rows(lines, rows_per_file))
+    scanned = scan_columns(lines, rows_per_file)
     shares = [_share(pii_type).alias(f"{pii_type}_share") for pii_type in VALUE_TYPES]
     return scanned.select(*COLUMN_KEY, F.col("row_count").alias("sample_rows"), *shares)
 

@@ -9,9 +9,10 @@ table, where every other job finds them. The model is the given function, or els
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stewardry import views
 from stewardry.functions import names
 from stewardry.functions.text import first_label, trimmed
-from stewardry.operators import answers, browsing, discovery, file_schema, prompts
+from stewardry.operators import answers, browsing, file_schema, prompts
 from stewardry.operators.numbering import serial_number
 from stewardry.operators.relational import last_per_key, union_all
 from stewardry.settings import DEFAULTS, Settings
@@ -34,7 +35,7 @@ def hosted_model_descriptions(
     Returns one row per task and subject, with its ``status`` and the model's ``text``.
     """
     estate = Estate(spark, data_dir, settings)
-    objects = file_schema.with_schemas(discovery.csv_objects(estate.listings), estate.lines)
+    objects = views.object_schemas(estate)
     name = F.col("qualified_name")
     requests = union_all(
         _requests(prompts.file_prompts(objects), answers.ASSET_TASK, names.object_path(settings.store_suffix)),
@@ -61,8 +62,8 @@ def hosted_model_pii_verdicts(
     ``has_pii`` are null where that answer does not name the column.
     """
     estate = Estate(spark, data_dir, settings)
-    schemas = file_schema.file_schemas(estate.lines).join(discovery.csv_objects(estate.listings), OBJECT_KEY)
-    schemas, path = materialize(schemas), names.object_path(settings.store_suffix)
+    schemas = materialize(views.readable_schemas(estate))
+    path = names.object_path(settings.store_suffix)
     _settle(estate, _requests(prompts.pii_prompts(schemas), answers.PII_TASK, path), model)
 
     answered = schemas.join(answers.pii_answers(estate.responses), path == F.col("subject_qn"), "left")

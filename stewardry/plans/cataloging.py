@@ -71,6 +71,25 @@ def scan_listed_files(estate: Estate, listing: DataFrame) -> DataFrame:
     return estate.store("scanned_files", scanned)
 
 
+def ingest_bucket_folders(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Turn the real files under ``{root}/{bucket_name}/`` into the input of all other jobs.
+
+    Adds a listing of every file to the stored ``object_listings``, and stores the content of the CSV
+    files as ``file_lines``. Returns each CSV file's size and number of lines.
+    """
+    return ingest_listed_files(Estate(spark, root, settings), bucket_folders.list_files(spark, root))
+
+
+def ingest_listed_files(estate: Estate, listing: DataFrame) -> DataFrame:
+    """Like ``ingest_bucket_folders``, for a listing of the estate's folder whose keys may have been rewritten."""
+    files = materialize(listing)
+    csv_files = files.where(names.is_csv())
+    lines = estate.store("file_lines", bucket_folders.read_all_lines(csv_files, estate.data_dir))
+    estate.store("object_listings", discovery.log_scan(estate.stored("object_listings"), files, estate.settings.now))
+    counts = lines.groupBy(*OBJECT_KEY).agg(F.max("line_no").alias("line_count"))
+    return csv_files.select(*OBJECT_KEY, "size_bytes").join(counts, OBJECT_KEY, "left").fillna(0)
+
+
 def sync_objects(estate: Estate, bucket: str | None = None) -> DataFrame:
     """Catalog the CSV objects of one bucket or of all, and return them with their action and header.
 

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stewardry import views
 from stewardry.operators import classification, compliance, descriptions, propagation, write_back
 from stewardry.operators.classification import CLASSIFICATION_COLUMNS, RATING_COLUMNS
 from stewardry.operators.relational import lists_as_text
 from stewardry.plans.cataloging import sync_objects
-from stewardry.queries.personal_data import object_headers, sensitive_objects
 from stewardry.settings import DEFAULTS, Settings
 from stewardry.sources.estate import Estate
 from stewardry.sources.schemas import OBJECT_KEY
@@ -35,8 +35,7 @@ def model_classification(spark: SparkSession, data_dir: str, settings: Settings
     Objects without columns, or whose answer holds no JSON, are stored in ``unclassified_objects`` instead.
     """
     estate = Estate(spark, data_dir, settings)
-    by_model = classification.classify_by_model(object_headers(estate), estate.responses, settings.store_suffix)
-    by_model = estate.store("model_classifications", by_model.drop("header"))
+    by_model = estate.store("model_classifications", views.classified_by_model(estate).drop("header"))
     estate.store("unclassified_objects", by_model.where(~F.col("is_classified")).select(*OBJECT_KEY, "outcome"))
     return lists_as_text(by_model.where("is_classified").select(*OBJECT_KEY, "outcome", *CLASSIFICATION_COLUMNS))
 
@@ -47,7 +46,7 @@ def classification_propagation(spark: SparkSession, data_dir: str, settings: Set
     Stores ``catalog_assets``, and the neighbors that are no active asset in ``propagation_failures``.
     """
     estate = Estate(spark, data_dir, settings)
-    _, inherited = propagate(estate, sensitive_objects(estate))
+    _, inherited = propagate(estate, views.sensitive_objects(estate))
     return lists_as_text(inherited.drop("has_pii", "confidence"))
 
 
@@ -84,7 +83,7 @@ def propagate(estate: Estate, classified: DataFrame) -> tuple[DataFrame, DataFra
     adjacent = estate.store("lineage_neighbors", propagation.neighbors(classified, estate.processes, estate.assets))
     failures = adjacent.where(~F.col("is_live")).select(*_IDENTITY, "direction", "neighbor_qn")
     estate.store("propagation_failures", failures)
-    inherited = propagation.inherited_classifications(adjacent, estate.assets)
+    inherited = propagation.inherited_classifications(adjacent, estate.assets, estate.settings.winning_origin)
     inherited = estate.store("inherited_classifications", inherited)
     updated = write_back.with_classifications(estate.assets, inherited, estate.settings.now)
     estate.store("catalog_assets", updated, "propagate")

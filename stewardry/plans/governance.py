@@ -10,6 +10,7 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stewardry import views
 from stewardry.operators import catalog, lineage_upkeep, table_lineage, write_back
 from stewardry.operators.relational import union_all
 from stewardry.plans import classifying
@@ -17,7 +18,6 @@ from stewardry.plans.cataloging import sync_objects
 from stewardry.plans.journal import Journal
 from stewardry.plans.lineage import Rebuild, rebuild_lineage
 from stewardry.plans.reports import write_inventory
-from stewardry.queries.personal_data import object_headers
 from stewardry.settings import DEFAULTS, Settings, SettingsError
 from stewardry.sources.estate import Estate
 from stewardry.sources.schemas import OBJECT_KEY
@@ -74,6 +74,7 @@ def run(estate: Estate, options: RunOptions) -> RunResult:
         estate.run_id = journal.run_id
         with journal.phase("check"):
             estate.check(*inputs)
+        journal.register()
         with journal.phase("catalog"):
             objects = sync_objects(estate, options.bucket)
         with journal.phase("lineage"):
@@ -156,8 +157,7 @@ def _classify(estate: Estate, options: RunOptions, journal: Journal, objects: Da
 
 def _all_cataloged(estate: Estate) -> DataFrame:
     """The listed objects of every bucket that have an asset. A rebuild replaces the lineage of them all."""
-    objects = catalog.reconcile(object_headers(estate), estate.assets, estate.settings.store_suffix)
-    return objects.where(F.col("action") == catalog.EXISTING)
+    return views.named_objects(estate).where(F.col("action") == catalog.EXISTING)
 
 
 def _tally(rows: DataFrame, **counters: Column) -> DataFrame:

@@ -11,6 +11,7 @@ from typing import Self
 
 from stewardry.sources.folder import Folder
 
+_PARAMETERS = "parameters.json"
 _RESULT = "result.json"
 
 _log = logging.getLogger(__name__)
@@ -36,8 +37,6 @@ class Journal:
         self._started = time.monotonic()
 
     def __enter__(self) -> Self:
-        if not self.report["resumed"]:
-            self._folder.write_json("parameters.json", self.report["parameters"])
         return self
 
     def __exit__(self, kind: type | None, error: BaseException | None, traceback: TracebackType | None) -> None:
@@ -48,6 +47,11 @@ class Journal:
             self.report |= {"error_type": kind.__name__, "error": str(error)}
             self._folder.write_json(self._folder.unused("failure", ".json"), self.report)
 
+    def register(self) -> None:
+        """Put the run on record before it stores anything, so that it is resumed even if it is killed."""
+        if not self._folder.has(_PARAMETERS):
+            self._folder.write_json(_PARAMETERS, self.report["parameters"])
+
     @contextmanager
     def phase(self, name: str) -> Iterator[None]:
         """Time one phase, and note whether it came to its end."""

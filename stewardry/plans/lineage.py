@@ -5,10 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stewardry import views
 from stewardry.functions.attributes import is_active
-from stewardry.functions.text import first_label, joined
-from stewardry.operators import catalog, column_lineage, lineage_upkeep, table_lineage
-from stewardry.queries.personal_data import object_headers
+from stewardry.functions.text import first_label
+from stewardry.operators import column_lineage, lineage_upkeep, table_lineage
 from stewardry.settings import DEFAULTS, Settings
 from stewardry.sources.estate import Estate
 from stewardry.sources.schemas import OBJECT_KEY
@@ -29,17 +29,15 @@ def lineage_rebuild(spark: SparkSession, data_dir: str, settings: Settings = DEF
     tables in ``lineage_skipped_objects``. Returns all active processes, as ``kept`` or ``new``.
     """
     estate = Estate(spark, data_dir, settings)
-    objects = catalog.reconcile(object_headers(estate), estate.assets, settings.store_suffix)
     is_new = F.col("connection_qn") == settings.lineage_connection
-    active = rebuild_lineage(estate, objects).processes.where(is_active())
+    active = rebuild_lineage(estate, views.named_objects(estate)).processes.where(is_active())
     return active.select(
         first_label({"new": is_new}, "kept").alias("origin"),
         F.when(~is_new, F.col("process_id")).alias("process_id"),
         "type_name",
         "process_name",
         "connection_qn",
-        joined("input_qns", "|").alias("input_list"),
-        joined("output_qns", "|").alias("output_list"),
+        *lineage_upkeep.name_lists(),
     )
 
 

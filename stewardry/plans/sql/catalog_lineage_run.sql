@@ -1,7 +1,7 @@
 -- uses: catalog_sync, lineage_table_match, rebuilt_asset_processes, end_to_end_column_map
 WITH mentions AS (
     SELECT qualified_name, count(*) AS mention_count
-    FROM (SELECT unnest(list_distinct(list_concat(input_qns, output_qns))) AS qualified_name FROM rebuilt_asset_processes)
+    FROM rebuilt_asset_processes, unnest(list_distinct(list_concat(input_qns, output_qns))) AS names(qualified_name)
     GROUP BY ALL
 ), links AS (
     SELECT bucket_name, object_key, count(*) AS link_count FROM end_to_end_column_map WHERE mapped GROUP BY ALL

@@ -2,23 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stewardry.operators import answers, browsing, descriptions, discovery, file_schema, prompts
+from stewardry import views
+from stewardry.operators import answers, browsing, descriptions, prompts
 from stewardry.settings import DEFAULTS, Settings
 from stewardry.sources.estate import Estate
-from stewardry.sources.schemas import OBJECT_KEY
 
 
 def file_description_prompts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One prompt per CSV object that asks for its business description."""
     estate = Estate(spark, data_dir, settings)
-    return prompts.file_prompts(file_schema.with_schemas(discovery.csv_objects(estate.listings), estate.lines))
+    return prompts.file_prompts(views.object_schemas(estate))
 
 
 def pii_request_payloads(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The JSON table definition and prompt with which a model judges each readable object for personal data."""
     estate = Estate(spark, data_dir, settings)
-    schemas = file_schema.file_schemas(estate.lines).join(discovery.csv_objects(estate.listings), OBJECT_KEY)
-    return prompts.pii_prompts(schemas)
+    return prompts.pii_prompts(views.readable_schemas(estate))
 
 
 def column_description_prompts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stewardry import views
 from stewardry.functions import schema_text
 from stewardry.functions.text import item_count, joined
 from stewardry.operators import catalog, discovery, file_scan, file_schema
@@ -28,7 +29,7 @@ def object_schema_summary(spark: SparkSession, data_dir: str, settings: Settings
     """Each CSV object's schema as a long and a short description. Unreadable objects stay, with an error."""
     estate = Estate(spark, data_dir, settings)
     columns = F.col("columns")
-    return file_schema.with_schemas(discovery.csv_objects(estate.listings), estate.lines).select(
+    return views.object_schemas(estate).select(
         *OBJECT_KEY,
         columns.isNotNull().alias("readable"),
         item_count(columns).alias("column_count"),
@@ -48,8 +49,7 @@ def recorded_schema_parse(spark: SparkSession, data_dir: str, settings: Settings
 def schema_drift_detection(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The columns that were added to, removed from or retyped in files since their schema was recorded."""
     estate = Estate(spark, data_dir, settings)
-    schemas = file_schema.file_schemas(estate.lines).join(discovery.csv_objects(estate.listings), OBJECT_KEY)
-    return catalog.schema_drift(schemas, estate.assets)
+    return catalog.schema_drift(views.readable_schemas(estate), estate.assets)
 
 
 def full_file_type_check(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

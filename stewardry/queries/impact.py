@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stewardry.operators import impact
+from stewardry import views
+from stewardry.operators import catalog, impact, table_lineage
 from stewardry.settings import DEFAULTS, Settings
 from stewardry.sources.estate import Estate
 
@@ -31,6 +32,14 @@ def dropped_column_impact(spark: SparkSession, data_dir: str, settings: Settings
     return impact.dropped_column_dependants(estate.columns, estate.processes)
 
 
+def schema_drift_impact(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each column that a file has lost or retyped: the warehouse column it fed, and how much hangs on that."""
+    estate = Estate(spark, data_dir, settings)
+    drift = catalog.schema_drift(views.readable_schemas(estate), estate.assets)
+    located = table_lineage.match_tables(drift, estate.assets, settings)
+    return impact.drift_dependants(located, estate.columns, estate.processes)
+
+
 def lineage_components(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The lineage split into separate data flows, each of which can be audited or migrated on its own."""
     estate = Estate(spark, data_dir, settings)

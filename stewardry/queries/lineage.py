@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stewardry import views
 from stewardry.operators import catalog, column_lineage, discovery, file_schema, lineage_upkeep, table_lineage
 from stewardry.settings import DEFAULTS, Settings
 from stewardry.sources.estate import Estate
+from stewardry.sources.scratch import materialize
 
 
 def lineage_table_match(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -24,27 +26,38 @@ def table_lineage_processes(spark: SparkSession, data_dir: str, settings: Settin
 def file_column_mapping(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The columns that each file shares with its source and its warehouse table, ignoring case."""
     estate = Estate(spark, data_dir, settings)
-    return column_lineage.map_file_columns(matched_headers(estate), estate.columns)
+    return column_lineage.map_file_columns(views.matched_objects(estate), estate.columns)
 
 
 def end_to_end_column_map(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each source column followed through the file to the warehouse, showing where the trail ends."""
     estate = Estate(spark, data_dir, settings)
-    return column_lineage.end_to_end_map(column_lineage.trace_columns(matched_headers(estate), estate.columns))
+    return column_lineage.end_to_end_map(column_lineage.trace_columns(views.matched_objects(estate), estate.columns))
 
 
 def column_lineage_processes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The processes from source columns to warehouse columns, each naming its parent table process."""
     estate = Estate(spark, data_dir, settings)
-    return column_lineage.column_processes(column_lineage.column_links(matched_headers(estate), estate.columns))
+    return column_lineage.column_processes(column_lineage.column_links(views.matched_objects(estate), estate.columns))
 
 
 def mapping_description_text(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A readable account of each matched object's column mappings, file schema and match rate."""
     estate = Estate(spark, data_dir, settings)
-    objects = file_schema.with_schemas(discovery.csv_objects(estate.listings), estate.lines)
-    matches = table_lineage.match_tables(objects, estate.assets, settings)
-    return column_lineage.describe_mappings(matches, estate.columns)
+    schemas = file_schema.file_schemas(estate.lines)
+    return column_lineage.describe_mappings(views.matched_objects(estate), schemas, estate.columns)
+
+
+def lineage_rebuild_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What rebuilding the lineage would add, remove or merge, so that hand-made lineage is not lost unseen."""
+    estate = Estate(spark, data_dir, settings)
+    matches = materialize(table_lineage.match_tables(views.named_objects(estate), estate.assets, settings))
+    return lineage_upkeep.rebuild_changes(
+        estate.processes,
+        table_lineage.table_processes(matches, settings.lineage_connection),
+        column_lineage.column_processes(column_lineage.column_links(matches, estate.columns)),
+        settings.lineage_connection,
+    )
 
 
 def process_deletion_batches(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -63,9 +76,3 @@ def dangling_lineage_references(spark: SparkSession, data_dir: str, settings: Se
     """The stored lineage that points at assets or columns which are deleted or unknown."""
     estate = Estate(spark, data_dir, settings)
     return lineage_upkeep.dangling_names(estate.processes, estate.assets, estate.columns)
-
-
-def matched_headers(estate: Estate) -> DataFrame:
-    """Every CSV object with its header and its tables."""
-    objects = file_schema.with_headers(discovery.csv_objects(estate.listings), estate.lines)
-    return table_lineage.match_tables(objects, estate.assets, estate.settings)

@@ -3,21 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stewardry.operators import (
-    answers,
-    catalog,
-    classification,
-    discovery,
-    file_schema,
-    inventory,
-    propagation,
-    value_scan,
-)
+from stewardry import views
+from stewardry.operators import answers, classification, file_schema, inventory, propagation, value_scan
 from stewardry.operators.relational import lists_as_text, union_all
 from stewardry.settings import DEFAULTS, Settings
 from stewardry.sources.estate import Estate
 from stewardry.sources.schemas import OBJECT_KEY
-from stewardry.sources.scratch import materialize
 
 # The tables with long texts, each with the column that identifies a record and the one with the text.
 FREE_TEXT_COLUMNS = {
@@ -36,10 +27,16 @@ def column_pii_types(spark: SparkSession, data_dir: str, settings: Settings = DE
 def rule_classification(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each CSV object's types of personal data, sensitivity and ratings, judged by its column names."""
     estate = Estate(spark, data_dir, settings)
-    classified = classification.classify_by_rules(object_headers(estate))
+    classified = classification.classify_by_rules(views.object_headers(estate))
     return lists_as_text(classified.select(*OBJECT_KEY, *classification.CLASSIFICATION_COLUMNS))
 
 
+def understated_classifications(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The tables whose hand-entered classification claims less than their column names reveal."""
+    estate = Estate(spark, data_dir, settings)
+    return lists_as_text(classification.understated_tables(estate.assets, estate.columns))
+
+
 def model_column_verdicts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The verdict on each column, taken out of the language model's latest free-text answers."""
     estate = Estate(spark, data_dir, settings)
@@ -49,8 +46,7 @@ def model_column_verdicts(spark: SparkSession, data_dir: str, settings: Settings
 def rule_model_agreement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Per column name, how often the name rules and the language model agree, to show which rules mislead."""
     estate = Estate(spark, data_dir, settings)
-    by_model = classification.classify_by_model(object_headers(estate), estate.responses, settings.store_suffix)
-    return classification.agreement_by_name(by_model)
+    return classification.agreement_by_name(views.classified_by_model(estate))
 
 
 def column_value_scan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -84,7 +80,7 @@ def free_text_pii_scan(spark: SparkSession, data_dir: str, settings: Settings =
 def propagation_counters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each sensitive object, how many lineage neighbors can take its classification and how many cannot."""
     estate = Estate(spark, data_dir, settings)
-    origins = sensitive_objects(estate)
+    origins = views.sensitive_objects(estate)
     return propagation.neighbor_counts(origins, propagation.neighbors(origins, estate.processes, estate.assets))
 
 
@@ -104,14 +100,3 @@ def inventory_dashboard(spark: SparkSession, data_dir: str, settings: Settings =
     """The inventory of personal data as chart series by source, type and sensitivity band."""
     estate = Estate(spark, data_dir, settings)
     return inventory.chart_series(inventory.count_assets(estate.assets))
-
-
-def object_headers(estate: Estate) -> DataFrame:
-    """Every CSV object with its header."""
-    return file_schema.with_headers(discovery.csv_objects(estate.listings), estate.lines)
-
-
-def sensitive_objects(estate: Estate) -> DataFrame:
-    """The objects in which the rules find personal data, under their catalog names, computed once."""
-    named = catalog.reconcile(object_headers(estate), estate.assets, estate.settings.store_suffix)
-    return materialize(classification.classify_by_rules(named).where("has_pii").drop("header"))

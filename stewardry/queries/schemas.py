@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stewardry import views
 from stewardry.operators import schema_comparison, schema_similarity, table_lineage
 from stewardry.operators.fuzzy_match import FuzzyMatch
-from stewardry.queries.lineage import matched_headers
 from stewardry.settings import DEFAULTS, Settings
 from stewardry.sources.estate import Estate
 
@@ -19,17 +19,17 @@ def schema_column_diff(spark: SparkSession, data_dir: str, settings: Settings =
 def fuzzy_column_mapping(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """File columns paired with warehouse columns by equal or similar name, and what is left on each side."""
     estate = Estate(spark, data_dir, settings)
-    return FuzzyMatch(matched_headers(estate), estate.columns).pairs()
+    return FuzzyMatch(views.matched_objects(estate), estate.columns).pairs()
 
 
 def mapping_match_statistics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How well each file's columns fit its warehouse table. Only exact matches raise the percentage."""
     estate = Estate(spark, data_dir, settings)
-    return FuzzyMatch(matched_headers(estate), estate.columns).statistics()
+    return FuzzyMatch(views.matched_objects(estate), estate.columns).statistics()
 
 
 def similar_schema_candidates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A warehouse table with much the same column names, for each readable file whose name matches none."""
     estate = Estate(spark, data_dir, settings)
-    strays = matched_headers(estate).where(F.col("warehouse_qn").isNull() & F.col("header").isNotNull())
+    strays = views.matched_objects(estate).where(F.col("warehouse_qn").isNull() & F.col("header").isNotNull())
     return schema_similarity.suggest_tables(strays, estate.assets, estate.columns, settings.warehouse_connection)

@@ -11,7 +11,8 @@ WITH trails AS (
         (SELECT count(*) FROM active_columns WHERE table_qn = warehouse_qn) AS in_warehouse,
         (
             SELECT count(*) FROM file_column_mapping AS mapping
-            WHERE side = 'source' AND mapping.bucket_name = matches.bucket_name AND mapping.object_key = matches.object_key
+            WHERE side = 'source'
+                AND mapping.bucket_name = matches.bucket_name AND mapping.object_key = matches.object_key
         ) AS mapped
     FROM lineage_table_match AS matches
     WHERE outcome = 'matched'

@@ -9,7 +9,10 @@ WITH last_columns AS (
     FROM named_tables JOIN last_columns ON table_qn = warehouse_qn AND source_qn IS NOT NULL
 )
 SELECT table_name, column_key,
-    CASE WHEN source_column IS NULL THEN 'warehouse_only' WHEN warehouse_column IS NULL THEN 'source_only' ELSE 'both' END
-        AS presence,
+    CASE
+        WHEN source_column IS NULL THEN 'warehouse_only'
+        WHEN warehouse_column IS NULL THEN 'source_only'
+        ELSE 'both'
+    END AS presence,
     source_column, source_type, warehouse_column, warehouse_type
 FROM in_source FULL JOIN in_warehouse USING (table_name, column_key)

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stewardry import views
 from stewardry.functions.text import item_count, joined
 from stewardry.operators import answers, classification, compliance
 from stewardry.operators.relational import lists_as_text
-from stewardry.queries.personal_data import object_headers
 from stewardry.settings import DEFAULTS, Settings
 from stewardry.sources.estate import Estate
 from stewardry.sources.schemas import OBJECT_KEY
@@ -15,27 +15,26 @@ from stewardry.sources.schemas import OBJECT_KEY
 def rule_compliance_tags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each object's regulatory tags, with display names, from its classification by rules."""
     estate = Estate(spark, data_dir, settings)
-    return compliance.list_rule_tags(classification.classify_by_rules(object_headers(estate)))
+    return compliance.list_rule_tags(classification.classify_by_rules(views.object_headers(estate)))
 
 
 def model_compliance_tags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The catalog tags of each object on which the language model gave a verdict."""
     estate = Estate(spark, data_dir, settings)
-    by_model = classification.classify_by_model(object_headers(estate), estate.responses, settings.store_suffix)
+    by_model = views.classified_by_model(estate)
     return _tag_lists(by_model.where(F.col("outcome") == answers.PARSED), compliance.tags_by_model())
 
 
 def keyword_compliance_tags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each object's tags from keywords in its column names and key, for when no classification is at hand."""
     estate = Estate(spark, data_dir, settings)
-    return _tag_lists(object_headers(estate), compliance.tags_by_keywords())
+    return _tag_lists(views.object_headers(estate), compliance.tags_by_keywords())
 
 
 def compliance_tag_assignment(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each object's final tags: the model's where it gave a verdict, else those that ``fallback_tags`` names."""
     estate = Estate(spark, data_dir, settings)
-    by_model = classification.classify_by_model(object_headers(estate), estate.responses, settings.store_suffix)
-    settled = compliance.settle_tags(by_model, settings.fallback_tags)
+    settled = compliance.settle_tags(views.classified_by_model(estate), settings.fallback_tags)
     return lists_as_text(settled.select(*OBJECT_KEY, "tag_source", "raw_tags", "catalog_tags"))
 
 

@@ -4,6 +4,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 _REQUIRED = ("source_connection", "warehouse_connection", "source_path", "store_suffix")
+_CHOICES = {"fallback_tags": ("rules", "keywords"), "winning_origin": ("last", "most_sensitive")}
 
 
 class SettingsError(ValueError):
@@ -24,6 +25,8 @@ class Settings:
         source_path: The qualified name of the source connection, or of anything inside it.
         store_suffix: Tells this object store's connection and buckets from others in the catalog.
         fallback_tags: ``rules`` or ``keywords``: the tags of objects without a model verdict.
+        winning_origin: Whose classification an asset takes if several objects border on it: that of
+            the ``last`` by bucket and key, or that of the ``most_sensitive``.
         lineage_depth: How many steps a lineage neighbourhood spans.
         model_url: A chat-completions endpoint. Unset, no language model is called.
         model_name: The model to ask for at that endpoint.
@@ -39,6 +42,7 @@ class Settings:
     source_path: str = "default/postgres/1700000101"
     store_suffix: str = "main"
     fallback_tags: str = "rules"
+    winning_origin: str = "last"
     lineage_depth: int = 3
     model_url: str | None = None
     model_name: str | None = None
@@ -53,8 +57,9 @@ class Settings:
             raise SettingsError(f"missing required settings: {', '.join(missing)}")
         if self.now.tzinfo is None:
             raise SettingsError("now must carry a time zone")
-        if self.fallback_tags not in ("rules", "keywords"):
-            raise SettingsError(f"fallback_tags must be 'rules' or 'keywords', not {self.fallback_tags!r}")
+        for name, choices in _CHOICES.items():
+            if getattr(self, name) not in choices:
+                raise SettingsError(f"{name} must be one of {choices}, not {getattr(self, name)!r}")
         if self.lineage_depth < 1 or self.files_per_batch < 1:
             raise SettingsError("lineage_depth and files_per_batch must be positive")
 

@@ -1,7 +1,8 @@
 """Real CSV files in bucket folders, ``{root}/{bucket_name}/{object_key}``, listed and read by the executors.
 
 Spark's file sources do not fit this job: they gather the whole listing in one place, leave out empty
-and hidden files, and read every file to its end. ``root`` is any path or URI that ``pyarrow.fs`` opens.
+and hidden files, cannot stop early and do not number lines. ``root`` is an absolute path, or any URI
+that ``pyarrow.fs`` opens.
 """
 
 import io
@@ -13,22 +14,26 @@ from itertools import islice
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from stewardry.functions.csv_text import BYTE_ORDER_MARK, FIELD_WITH_COMMA, WELL_FORMED_WITH_COMMA
 from stewardry.sources.schemas import OBJECT_KEY, SCHEMAS
+from stewardry.sources.scratch import materialize
 
 # Tasks get this module's code along with their closures, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+SPLIT_BYTES = 128 << 20
+
 _ENTRIES = "path string, is_folder boolean, size_bytes bigint, last_modified timestamp"
 
 # Below this many levels of folders, each folder's whole tree is listed by one task.
 _SPREAD_LEVELS = 3
 _BATCH_ROWS = 4096
+_BUFFER_BYTES = 1 << 20
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
@@ -70,32 +75,61 @@ def read_leading_rows(listing: DataFrame, root: str, row_count: int) -> DataFram
     return _flat_map(_spread(listing.select(*OBJECT_KEY, "path")), root, leading, SCHEMAS["file_lines"])
 
 
+def read_all_lines(listing: DataFrame, root: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
+    """The whole content of the listed files as ``file_lines``. A read that fails is retried by Spark, or raised.
+
+    Files are read in splits of ``split_bytes``, each of which owns the lines that start within it. A
+    line's number is its place in its split plus the number of lines in the file's earlier splits.
+    """
+
+    def lines_of(files: fs.FileSystem, bucket: str, key: str, path: str, start: int) -> Iterator[tuple]:
+        with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as stream:
+            position = stream.seek(start - 1) + len(stream.readline()) if start else 0
+            for place, raw_line in enumerate(stream, 1):
+                if position >= start + split_bytes:
+                    break
+                position += len(raw_line)
+                yield bucket, key, place, _decoded(raw_line), start
+
+    starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes))
+    splits = listing.where(F.col("size_bytes") > 0).select(*OBJECT_KEY, "path", F.explode(starts).alias("start"))
+    total_bytes = listing.agg(F.zeroifnull(F.sum("size_bytes"))).first()[0]
+    schema = f"{SCHEMAS['file_lines']}, start bigint"
+    placed = materialize(_flat_map(_spread(splits, total_bytes // SPLIT_BYTES), root, lines_of, schema))
+
+    split = [*OBJECT_KEY, "start"]
+    lines_before = F.sum("count").over(Window.partitionBy(*OBJECT_KEY).orderBy("start")) - F.col("count")
+    shifts = placed.groupBy(*split).count().select(*split, lines_before.alias("shift")).where(F.col("shift") > 0)
+    line_no = (F.col("line_no") + F.zeroifnull("shift")).alias("line_no")
+    return placed.join(materialize(shifts), split, "left").select(*OBJECT_KEY, line_no, "line_text")
+
+
 def _header_and_rows(raw_lines: Iterable[bytes]) -> Iterator[tuple[int, str]]:
     lines = map(_decoded, raw_lines)
-    header = next(lines, "")
+    header = next(lines, None) or ""
     width = _field_count(header.removeprefix(BYTE_ORDER_MARK))
     if width:
         yield 1, header
         yield from ((number, line) for number, line in enumerate(lines, 2) if 0 < _field_count(line) <= width)
 
 
-def _decoded(raw_line: bytes) -> str:
+def _decoded(raw_line: bytes) -> str | None:
     try:
         return raw_line.removesuffix(b"\r\n").removesuffix(b"\n").decode()
     except UnicodeDecodeError:
-        return ""
+        return None
 
 
-def _field_count(line: str) -> int:
-    """Like ``csv_text.field_count``, with 0 for a line that is empty or broken."""
+def _field_count(line: str | None) -> int:
+    """Like ``csv_text.field_count``, with 0 for a line that is null, empty or broken."""
     is_record = line and re.match(WELL_FORMED_WITH_COMMA, f"{line},")
     return len(re.findall(FIELD_WITH_COMMA, f"{line},")) if is_record else 0
 
 
-def _spread(entries: DataFrame) -> DataFrame:
+def _spread(entries: DataFrame, least_tasks: int = 1) -> DataFrame:
     """Deal the entries out to all cores. Their few bytes would otherwise be taken for little work."""
-    spark = entries.sparkSession
-    return entries.repartition(spark.sparkContext.defaultParallelism, "path")
+    cores = entries.sparkSession.sparkContext.defaultParallelism
+    return entries.repartition(max(cores, least_tasks), *entries.columns)
 
 
 def _flat_map(rows: DataFrame, root: str, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:

@@ -62,9 +62,10 @@ class Estate:
         return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", self._input_path(table)))
 
     def check(self, *tables: str) -> None:
-        """Raise ``SchemaError`` if one of these inputs departs from its declared schema."""
+        """Raise ``SchemaError`` if one of these inputs is in use and departs from its declared schema."""
         for table in tables:
-            check_schema(table, self.spark.read.parquet(self._input_path(table)).schema)
+            if self.stored(table) is None:
+                check_schema(table, self.spark.read.parquet(self._input_path(table)).schema)
 
     def table_folder(self, table: str) -> Folder:
         """Where the stored table of this name lies."""

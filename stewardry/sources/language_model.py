@@ -59,8 +59,8 @@ def ask(requests: DataFrame, model: Model, calls_per_task: int = 8, attempts: in
     def answer_batches(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(calls_per_task) as pool:
             for batch in batches:
-                answers = pd.DataFrame(pool.map(answer, batch.pop("prompt")), columns=["response_text", "error_message"])
-                yield batch.join(answers)
+                answers = pool.map(answer, batch.pop("prompt"))
+                yield batch.join(pd.DataFrame(answers, columns=["response_text", "error_message"]))
 
     cores = requests.sparkSession.sparkContext.defaultParallelism
     spread = requests.select("task_name", "subject_qn", "prompt").repartition(cores, "task_name", "subject_qn")

@@ -56,7 +56,8 @@ def _files(estate: SmallEstate) -> None:
     estate.listing("people.csv", listed_at=day(2), last_modified=day(175), content_type="text/plain")
     estate.listing("people.csv", "other", listed_at=day(170), last_modified=day(151))
     estate.listing("new.csv", "third", last_modified=day(152))
-    for bucket, last_run in {"lake": " 2025-01-01T00:00:00.000001\n", "other": "2025-02-30T00:00:00", "gone": None}.items():
+    marks = {"lake": " 2025-01-01T00:00:00.000001\n", "other": "2025-02-30T00:00:00", "gone": None}
+    for bucket, last_run in marks.items():
         estate.add("scan_state", bucket_name=bucket, last_run=last_run)
 
 
@@ -69,7 +70,8 @@ def _objects(estate: SmallEstate) -> None:
     estate.object_asset("archive/bare.csv.bak", description="Schema: a (b)", owner_groups=["g", None, ""])
     estate.object_asset("EMPTY.csv", announcement={"title": "t", "message": None}, create_time_ms=0)
     estate.object_asset("100%_ЗАЯВКИ 1.CSV", tag_names=["PII", "gdpr_equivalent"])
-    for name, type_name, category in [("", "Glossary", ""), ("Money", "GlossaryCategory", "x"), ("Net", "BusinessTerm", "x")]:
+    glossary = [("", "Glossary", ""), ("Money", "GlossaryCategory", "x"), ("Net", "BusinessTerm", "x")]
+    for name, type_name, category in glossary:
         estate.asset(name, type_name, qualified_name=f"glossary/{name}", category_qn=category, user_description=name)
 
 
@@ -80,9 +82,8 @@ def _tables(estate: SmallEstate) -> None:
         "PEOPLE", SOURCE, "id", "Id", "note", "flag", "city", pii_metadata=marked | {"sensitivity_level": "High"}
     )
     estate.table("PEOPLE", SOURCE, "id", qualified_name="younger/PEOPLE")
-    warehouse = estate.table(
-        "PEOPLE", WAREHOUSE, "ID", "iD", "NOTE", "CITY", "SIGNUP_DATE", "CUSTOMER_NAME", pii_metadata=marked, cia_rating={}
-    )
+    loaded = ["ID", "iD", "NOTE", "CITY", "SIGNUP_DATE", "CUSTOMER_NAME"]
+    warehouse = estate.table("PEOPLE", WAREHOUSE, *loaded, pii_metadata=marked, cia_rating={})
     estate.column(warehouse, "FLAG", status="DELETED", description="kept")
     estate.column(warehouse, "Note", user_description=" ")
     estate.column(source, "ssn", status="DELETED")
@@ -104,8 +105,9 @@ def _tables(estate: SmallEstate) -> None:
 def _lineage(estate: SmallEstate) -> None:
     source, warehouse, people = f"{SOURCE}/PEOPLE", f"{WAREHOUSE}/PEOPLE", path_of("people.csv")
     now_ms = Settings().now_ms
+    derived = {"connection_qn": _OWN_CONNECTION, "process_name": "x Load:"}
     for created in (None, 0, now_ms - 300_000, now_ms - 299_999, now_ms + 5):
-        estate.process([source], [people], connection_qn=_OWN_CONNECTION, process_name="x Load:", create_time_ms=created)
+        estate.process([source], [people], create_time_ms=created, **derived)
     estate.process([people, people, None], [warehouse, people, "unknown"], connection_qn=f"{_OWN_CONNECTION}/CORE")
     estate.process([path_of("people.2025-01.csv")], [warehouse, "deleted/PEOPLE"])
     estate.process([warehouse], [people, "mart"])
@@ -122,7 +124,9 @@ def _lineage(estate: SmallEstate) -> None:
 
 
 def _answers(estate: SmallEstate) -> None:
-    good = pii_answer(("ID", "id", True), ("Customer, Name", "name", True), ("note", "not_pii", True), ("x", "id", True))
+    good = pii_answer(
+        ("ID", "id", True), ("Customer, Name", "name", True), ("note", "not_pii", True), ("x", "id", True)
+    )
     estate.response("pii", path_of("people.csv"), f"Here it is:\n```json\n{good}\n```")
     estate.response("pii", path_of("people.csv"), None, responded_at=day(0))
     estate.response("pii", path_of("people.csv", "other"), good)
@@ -178,12 +182,13 @@ def _logs(estate: SmallEstate) -> None:
     requests += [("details", kind, f"{SOURCE}/PEOPLE") for kind in (None, "s3", "S3")]
     requests += [("search", None, text) for text in ("a/PEOPLE", "people", "%_з", ".", "*", "x/", None, "e.c")]
     for kind, asset_type, name in requests:
-        request = estate.add("lookup_requests", requested_at=day(1), request_kind=kind, asset_type=asset_type, asset_qn=name)
-        estate.add("lookup_requests", **request)
+        request = {"requested_at": day(1), "request_kind": kind, "asset_type": asset_type, "asset_qn": name}
+        estate.add("lookup_requests", **estate.add("lookup_requests", **request))
     estate.add("run_metrics", **estate.metric("scan", day(1), 2.5))
     estate.metric("scan", day(0.99), 0.0, succeeded=False)
     estate.metric("", day(1), 7.0)
-    estate.add("column_labels", labeled_at=day(1), bucket_name="lake", object_key="people.csv", column_no=1, pii_label="id")
+    column = {"bucket_name": "lake", "object_key": "people.csv", "column_no": 1}
+    estate.add("column_labels", labeled_at=day(1), pii_label="id", **column)
     estate.add("documents", text="a@example.com,b@example.com@example.org +1 (415) 555-0100 0000 1111 2222 33334")
     estate.add("documents", text=None)
     estate.add("pages", html="<p>0000-1111-2222-3333</p>")

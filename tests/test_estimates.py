@@ -113,7 +113,8 @@ def test_the_column_classifier_is_accurate_on_held_out_files(spark, settings):
 
 def test_the_column_matcher_is_accurate_on_held_out_tables(spark, settings):
     data_dir = shared_tables("sf0.01")
-    paths = {row["column_id"]: f"{row['table_qn']}/{row['column_name']}" for row in run_sql("FROM catalog_columns", data_dir)}
+    columns = run_sql("SELECT * FROM catalog_columns", data_dir)
+    paths = {row["column_id"]: f"{row['table_qn']}/{row['column_name']}" for row in columns}
     edges = {(edge["input"], edge["output"]) for edge in defined_rows("lineage_edges", data_dir)}
     tested = [
         (paths[row["source_column_id"]], paths.get(row["predicted_column_id"])) in edges

@@ -75,7 +75,8 @@ def test_a_run_that_stops_again_and_again_ends_like_an_unbroken_one(spark, odd_d
     assert_same_rows(rows_of(governance_run(spark, odd_dir, settings)), buckets)
     for table in KEPT_TABLES:
         assert_same_rows(rows_of(Estate(spark, odd_dir, settings).stored(table)), rows_of(estate.stored(table)))
-    assert [(failure["success"], failure["error"]) for failure in run_files(settings, "failure*")] == [(False, "stopped")] * 3
+    failures = [(failure["success"], failure["error"]) for failure in run_files(settings, "failure*")]
+    assert failures == [(False, "stopped")] * 3
     assert [result["resumed"] for result in run_files(settings, "result.json")] == [True]
 
 

@@ -110,7 +110,8 @@ def test_rebuild_links_columns_to_their_parent_and_is_repeatable(run, estate, se
     first = run(lineage.lineage_rebuild)
     once = rows_of(estate.processes)
     by_id = {process["process_id"]: process for process in once}
-    new = [row for row in once if row["type_name"] == "ColumnProcess" and row["connection_qn"] == settings.lineage_connection]
+    kind = ("ColumnProcess", settings.lineage_connection)
+    new = [process for process in once if (process["type_name"], process["connection_qn"]) == kind]
     assert len(by_id) == len(once)
     assert {by_id[process["parent_id"]]["process_name"] for process in new} == {"ETL: PEOPLE → PEOPLE"}
     assert [process["status"] for process in once].count("DELETED") == 1
@@ -125,7 +126,8 @@ def test_insights_add_tags_to_those_an_asset_has(run, estate):
     written = {row["qualified_name"]: row for row in run(classifying.insight_write_back)}
     assets = by_name(estate.assets)
     assert all(assets[name]["user_description"] == row["user_description"] for name, row in written.items())
-    held, added = ["indonesia_pp71", None, "hr_restricted", "pii"], ["PII", "PDPA", "GDPR", "Customer Data", "Sensitive"]
+    held = ["indonesia_pp71", None, "hr_restricted", "pii"]
+    added = ["PII", "PDPA", "GDPR", "Customer Data", "Sensitive"]
     assert assets[path_of("people.csv")]["tag_names"] == held + added
 
 
@@ -148,6 +150,15 @@ def test_propagation_stores_the_winner_and_reports_dead_neighbors(run, estate):
     assert tuples_of(estate.stored("propagation_failures"), "neighbor_qn") == [("deleted/PEOPLE",), ("unknown",)]
 
 
+def test_the_most_sensitive_origin_can_be_made_to_win(run):
+    def outranked(winner):
+        rows = run(classifying.classification_propagation, winning_origin=winner)
+        return [row["asset_id"] for row in rows if row["sensitivity_level"] != row["max_sensitivity"]]
+
+    assert outranked("last")
+    assert not outranked("most_sensitive")
+
+
 def test_the_inventory_sees_stored_table_classifications(run):
     def biometric_assets():
         return {row["item"]: row["asset_count"] for row in run(reports.inventory_report_json)}["biometric"]

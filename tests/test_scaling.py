@@ -5,13 +5,12 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from stewardry import Estate
+from stewardry import Estate, views
 from stewardry.cli import commands
 from stewardry.operators import file_schema, numbering
 from stewardry.operators.fuzzy_match import FuzzyMatch
 from stewardry.operators.relational import skew_join
 from stewardry.operators.substring import aggregate_containing
-from stewardry.queries.lineage import matched_headers
 from tests.support import assert_same_rows, defined_rows, rows_of, shared_tables, tuples_of
 
 QUERIES = {name: query for name, query in commands().items() if ".queries." in query.__module__}
@@ -54,7 +53,8 @@ def test_row_numbers_are_the_same_in_slices_and_in_windows(spark, configure, win
     values = random.Random(2).sample(range(-1000, 1000), 400)
     rows = [("hot" if place < 300 else f"group {place % 30}", value) for place, value in enumerate(values)]
     orders = {"up": F.col("value"), "down": F.struct(-F.col("value"))}
-    numbered = numbering.row_numbers(spark.createDataFrame(rows, "name string, value int"), "name", orders, window_limit)
+    table = spark.createDataFrame(rows, "name string, value int")
+    numbered = numbering.row_numbers(table, "name", orders, window_limit)
 
     def place(name, value, sign):
         return sum(other == name and sign * peer <= sign * value for other, peer in rows)
@@ -76,7 +76,8 @@ def test_the_substring_join_finds_what_comparing_all_pairs_finds(spark):
     chance = random.Random(3)
 
     def scoped_texts(count, longest):
-        return [(chance.randrange(2), "".join(chance.choices("ab😀", [8, 3, 1], k=chance.randrange(longest)))) for _ in range(count)]
+        lengths = chance.choices(range(longest), k=count)
+        return [(chance.randrange(2), "".join(chance.choices("ab😀", [8, 3, 1], k=length))) for length in lengths]
 
     needles, texts = scoped_texts(300, 13), scoped_texts(300, 40)
     found = aggregate_containing(
@@ -85,7 +86,9 @@ def test_the_substring_join_finds_what_comparing_all_pairs_finds(spark):
         F.count("*"),
         scope=["scope"],
     )
-    counts = {(scope, needle, sum(place == scope and needle in text for place, text in texts)) for scope, needle in needles}
+    counts = {
+        (scope, needle, sum(place == scope and needle in text for place, text in texts)) for scope, needle in needles
+    }
     assert tuples_of(found) == sorted((row for row in counts if row[2]), key=repr)
 
 
@@ -93,7 +96,7 @@ def test_the_substring_join_finds_what_comparing_all_pairs_finds(spark):
 def test_wide_tables_are_matched_like_narrow_ones(spark, odd_dir, list_limit):
     for data_dir in (odd_dir, shared_tables("sf0.001")):
         estate = Estate(spark, data_dir)
-        pairs = FuzzyMatch(matched_headers(estate), estate.columns, list_limit).pairs()
+        pairs = FuzzyMatch(views.matched_objects(estate), estate.columns, list_limit).pairs()
         assert_same_rows(rows_of(pairs), defined_rows("fuzzy_column_mapping", data_dir))
 
 
@@ -108,7 +111,8 @@ def test_late_sample_rows_are_found_without_a_broadcast(spark, odd_dir, configur
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_query_pairs_all_rows_or_leaves_the_jvm(spark, odd_dir, plan_of, name):
     plan = plan_of(QUERIES[name](spark, odd_dir))
-    assert [step for step in ("CartesianProduct", "NestedLoopJoin", "Python", "InPandas", "InArrow") if step in plan] == []
+    unwanted = ("CartesianProduct", "NestedLoopJoin", "Python", "InPandas", "InArrow")
+    assert [step for step in unwanted if step in plan] == []
 
 
 def test_headers_are_read_with_a_pushed_filter(spark, odd_dir, plan_of):

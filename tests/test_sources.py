@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stewardry import Estate, Settings
-from stewardry.plans.cataloging import scan_bucket_folders, scan_listed_files
+from stewardry.plans.cataloging import catalog_sync, ingest_bucket_folders, scan_bucket_folders, scan_listed_files
 from stewardry.settings import SettingsError
 from stewardry.sources import bucket_folders
 from stewardry.sources.folder import Folder
@@ -80,6 +80,7 @@ def test_upserts_keep_the_last_row_per_key_across_compaction(spark, tmp_path):
 
 @pytest.fixture
 def buckets(tmp_path):
+    # Made-up files, some with deliberately undecodable bytes.
     contents = {
         "one/plain.csv": b"id,name\n1,a\n2,b",
         "one/a/b/c/d/deep file.csv": b"\xef\xbb\xbfn\r\n1\r\n",
@@ -107,6 +108,27 @@ def test_real_files_are_listed_and_their_schemas_inferred(spark, buckets):
 
 
 def test_files_that_cannot_be_opened_do_not_stop_the_scan(spark, buckets):
-    listing = bucket_folders.list_files(spark, buckets).withColumn("path", F.replace("path", F.lit("plain.csv"), F.lit("gone")))
+    one_gone = F.replace("path", F.lit("plain.csv"), F.lit("gone"))
+    listing = bucket_folders.list_files(spark, buckets).withColumn("path", one_gone)
     readable = dict(tuples_of(scan_listed_files(Estate(spark, buckets), listing), "object_key", "readable"))
     assert (readable["plain.csv"], readable["_hidden.csv"]) == (False, True)
+
+
+@pytest.mark.parametrize("split_bytes", [1, 4, 1000])
+def test_lines_are_numbered_across_splits(spark, tmp_path, split_bytes):
+    (tmp_path / "bucket").mkdir()
+    (tmp_path / "bucket" / "t.csv").write_bytes(b"a,b\n\n\xff\r\na rather long line\n\xc3\xa9\r\nend")
+    listing = bucket_folders.list_files(spark, str(tmp_path))
+    lines = bucket_folders.read_all_lines(listing, str(tmp_path), split_bytes)
+    expected = ["a,b", "", None, "a rather long line", "é", "end"]
+    assert tuples_of(lines, "line_no", "line_text") == list(enumerate(expected, 1))
+
+
+def test_ingested_folders_can_be_cataloged(spark, buckets, empty_dir, settings):
+    for _ in range(2):
+        counts = dict(tuples_of(ingest_bucket_folders(spark, buckets, settings), "object_key", "line_count"))
+    assert (counts["_hidden.csv"], counts["empty.csv"]) == (10_002, 0)
+    assert Estate(spark, empty_dir, settings).listings.select("listing_id").distinct().count() == 12
+    descriptions = dict(tuples_of(catalog_sync(spark, empty_dir, settings), "object_key", "description"))
+    assert descriptions.keys() == counts.keys()
+    assert descriptions["_hidden.csv"] == "Data for table _HIDDEN\n\nSchema: 1 columns - n (float64) [e.g., 1.5]"
