@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stewardry.functions import names, schema_text
 from stewardry.functions.attributes import ACTIVE, BUCKET, OBJECT, is_active, is_type
 from stewardry.functions.text import first_label, render, trimmed
-from stewardry.operators.numbering import serial_number
+from stewardry.operators.numbering import greatest_id, serial_number
 from stewardry.operators.relational import explode_numbered, last_per_key, skew_join, union_all
 from stewardry.settings import Settings
 from stewardry.sources.schemas import OBJECT_KEY
@@ -73,10 +73,9 @@ def insert_new_assets(assets: DataFrame, plan: DataFrame, settings: Settings) ->
         objects.join(assets.where(is_type(OBJECT)), identity, "left_anti"),
         buckets.distinct().join(assets.where(is_type(BUCKET)), "asset_name", "left_anti"),
     )
-    greatest_id = assets.agg(F.zeroifnull(F.max("asset_id"))).scalar()
     created = missing.withColumns(
         {
-            "asset_id": greatest_id + serial_number(identity),
+            "asset_id": greatest_id(assets, "asset_id") + serial_number(identity),
             "connection_name": render("s3-{suffix}", suffix=suffix),
             "status": F.lit(ACTIVE),
             "create_time_ms": F.lit(settings.now_ms),

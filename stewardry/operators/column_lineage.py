@@ -89,8 +89,8 @@ def column_processes(links: DataFrame) -> DataFrame:
     return last_per_key(links, ["source_column_id"], OBJECT_KEY).select("source_column_id", *attributes)
 
 
-def describe_mappings(matches: DataFrame, schemas: DataFrame, columns: DataFrame) -> DataFrame:
-    """A readable ``mapping_text`` per matched object, with its trails, its schema and their counts."""
+def describe_mappings(matches: DataFrame, columns: DataFrame) -> DataFrame:
+    """A readable ``mapping_text`` per matched object. ``matches`` must carry the file's whole schema."""
     trail = render("{source_column} → {file_column} → {end}", end=_trail_end())
     placed_trail = F.when(F.col("source_column").isNotNull(), F.struct("source_position", trail.alias("text")))
     trails = (
@@ -111,8 +111,7 @@ def describe_mappings(matches: DataFrame, schemas: DataFrame, columns: DataFrame
         _schema_section(),
         _statistics_section(),
     )
-    described = objects.join(trails, OBJECT_KEY, "left").join(schemas.drop("header"), OBJECT_KEY, "left")
-    return described.select(*OBJECT_KEY, text.alias("mapping_text"))
+    return objects.join(trails, OBJECT_KEY, "left").select(*OBJECT_KEY, text.alias("mapping_text"))
 
 
 def _file_columns(matches: DataFrame) -> DataFrame:

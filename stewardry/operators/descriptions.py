@@ -10,11 +10,10 @@ from stewardry.operators import answers
 from stewardry.operators.classification import metadata_texts
 from stewardry.operators.relational import skew_join, union_all
 from stewardry.operators.table_lineage import by_side
+from stewardry.sources.schemas import COLUMN_NAME
 
 FILLED = "filled"
 
-_COLUMN_NAME = ["table_qn", "column_name"]
-
 _FALLBACK_README = """\
 # {asset_name}
 
@@ -48,11 +47,11 @@ def fill_missing(columns: DataFrame, responses: DataFrame) -> DataFrame:
     table_answers = answers.description_answers(responses)
     suggestions = answers.suggested_descriptions(table_answers).where(has_text(trimmed("description")))
     failures = table_answers.where(F.col("texts").isNull()).select("table_qn", F.lit(True).alias("failed"))
-    lacking = columns.where(~has_description()).select("column_id", *_COLUMN_NAME)
-    answered = skew_join(lacking.join(suggestions, _COLUMN_NAME, "left"), failures, ["table_qn"], "left")
+    lacking = columns.where(~has_description()).select("column_id", *COLUMN_NAME)
+    answered = skew_join(lacking.join(suggestions, COLUMN_NAME, "left"), failures, ["table_qn"], "left")
     outcome = first_label({"failed": F.col("failed"), FILLED: F.col("description").isNotNull()}, "unanswered")
     return answered.select(
-        "column_id", *_COLUMN_NAME, outcome.alias("outcome"), F.col("description").alias("user_description")
+        "column_id", *COLUMN_NAME, outcome.alias("outcome"), F.col("description").alias("user_description")
     )
 
 
@@ -71,13 +70,13 @@ def repairs(pairs: DataFrame, columns: DataFrame, dictionary: DataFrame, respons
         suggestions.withColumnRenamed("table_qn", "subject").withColumn("origin", F.lit("model")),
     )
     subject = F.when(F.col("origin") == "dictionary", F.col("table_name")).otherwise(F.col("table_qn"))
-    current = columns.select("column_id", *_COLUMN_NAME, F.col("user_description").alias("old_user_description"))
+    current = columns.select("column_id", *COLUMN_NAME, F.col("user_description").alias("old_user_description"))
     in_scope = skew_join(current, tables, ["table_qn"]).withColumn("subject", subject)
     return in_scope.join(texts, ["origin", "subject", "column_name"]).select(
         "side",
         "table_name",
         "column_id",
-        *_COLUMN_NAME,
+        *COLUMN_NAME,
         "origin",
         "old_user_description",
         F.col("description").alias("user_description"),

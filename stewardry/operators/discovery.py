@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stewardry.functions import names
 from stewardry.functions.text import last_segment, trimmed
-from stewardry.operators.numbering import serial_number
+from stewardry.operators.numbering import greatest_id, serial_number
 from stewardry.operators.relational import last_per_key, skew_join
 from stewardry.sources.schemas import OBJECT_KEY
 
@@ -24,10 +24,10 @@ def log_scan(listings: DataFrame | None, files: DataFrame, now: datetime) -> Dat
 
     A file system has no etags, so one is made from the file's size and time.
     """
-    greatest_id = F.lit(0) if listings is None else listings.agg(F.zeroifnull(F.max("listing_id"))).scalar()
+    last_id = 0 if listings is None else greatest_id(listings, "listing_id")
     unknown = F.lit(None).cast("string")
     seen = files.select(
-        (greatest_id + serial_number(OBJECT_KEY)).alias("listing_id"),
+        (last_id + serial_number(OBJECT_KEY)).alias("listing_id"),
         F.lit(now).alias("listed_at"),
         *OBJECT_KEY,
         "size_bytes",

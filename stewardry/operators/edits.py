@@ -5,18 +5,19 @@ from pyspark.sql import functions as F
 
 from stewardry.functions.text import first_label, has_text, trimmed
 from stewardry.operators.relational import last_per_key, skew_join
+from stewardry.sources.schemas import COLUMN_NAME
 
 EDIT_ORDER = ["edited_at", "edit_id"]
 
 
 def column_edits(edits: DataFrame) -> DataFrame:
-    """Each edit of a column description once. Works on streams."""
-    return edits.where(F.col("edit_kind") == "column_description").dropDuplicates(["edit_id"])
+    """Each edit of a column description once, with its asset as ``table_qn``. Works on streams."""
+    of_columns = edits.where(F.col("edit_kind") == "column_description")
+    return of_columns.dropDuplicates(["edit_id"]).withColumnRenamed("asset_qn", "table_qn")
 
 
 def judge_column_edits(of_columns: DataFrame, columns: DataFrame) -> DataFrame:
     """The rows of ``column_edits`` with their ``column_id`` and, if they are refused, a ``reason``."""
-    name = ["table_qn", "column_name"]
     reason = first_label(
         {
             "unchanged": ~F.col("has_changes").eqNullSafe(True),
@@ -24,8 +25,8 @@ def judge_column_edits(of_columns: DataFrame, columns: DataFrame) -> DataFrame:
             "unknown_column": F.col("column_id").isNull(),
         }
     )
-    named = of_columns.withColumnRenamed("asset_qn", "table_qn")
-    return skew_join(named, columns.select(*name, "column_id"), name, "left").withColumn("reason", reason)
+    located = skew_join(of_columns, columns.select(*COLUMN_NAME, "column_id"), COLUMN_NAME, "left")
+    return located.withColumn("reason", reason)
 
 
 def winning_column_edits(judged: DataFrame) -> DataFrame:

@@ -37,11 +37,19 @@ def count_where(condition: Column) -> Measure:
     return Measure(F.count_if(condition), lambda name: F.zeroifnull(F.sum(name)))
 
 
-def column_statistics(lines: DataFrame, measures: Mapping[str, Measure], sample_rows: int | None = None) -> DataFrame:
+def column_statistics(
+    lines: DataFrame,
+    measures: Mapping[str, Measure],
+    *,
+    sample_rows: int | None = None,
+    headers: DataFrame | None = None,
+) -> DataFrame:
     """One row per column of each readable file, with the measures over all its data rows, or a random sample.
 
     ``value_count`` counts the column's non-missing cells and ``row_count`` the rows that were measured.
+    Passing the files' ``headers``, if they are at hand, saves a scan of the lines.
     """
+    headers = file_schema.file_headers(lines) if headers is None else headers
     counts = {"cell_count": count_where(F.lit(True)), "value_count": count_where(F.col("cell").isNotNull())}
     measures = counts | dict(measures)
     partials = (
@@ -49,7 +57,7 @@ def column_statistics(lines: DataFrame, measures: Mapping[str, Measure], sample_
         .groupBy(*_FILE_HASH, "column_no", "width")
         .agg(*(measure.partial.alias(name) for name, measure in measures.items()))
     )
-    columns = file_schema.header_columns(_with_file_hash(file_schema.file_headers(lines)))
+    columns = file_schema.header_columns(_with_file_hash(headers))
     fits = F.col("width") <= F.col("column_count")
     merged = (
         columns.join(partials, [*_FILE_HASH, "column_no"], "left")
@@ -81,9 +89,10 @@ def profile_columns(lines: DataFrame) -> DataFrame:
 def misjudged_types(lines: DataFrame) -> DataFrame:
     """The columns whose type over the whole file is not the one inferred from its first rows."""
     kind = F.when(F.col("cell").isNotNull(), csv_text.cell_kind(F.col("cell")))
-    statistics = column_statistics(lines, {"kinds": Measure(F.bit_or(kind), F.bit_or)})
+    schemas = file_schema.file_schemas(lines)
+    statistics = column_statistics(lines, {"kinds": Measure(F.bit_or(kind), F.bit_or)}, headers=schemas)
     gaps = F.when(_missing_count() > 0, csv_text.MISSING).otherwise(0)
-    sampled = file_schema.schema_columns(file_schema.file_schemas(lines)).select(*COLUMN_KEY, "inferred_type")
+    sampled = file_schema.schema_columns(schemas).select(*COLUMN_KEY, "inferred_type")
     compared = statistics.join(sampled, COLUMN_KEY).select(
         *COLUMN_KEY,
         "column_name",
@@ -100,13 +109,18 @@ def line_shapes(lines: DataFrame) -> DataFrame:
 
     Headers are not counted, but a file with nothing else keeps a row.
     """
-    tallies = lines.groupBy(*OBJECT_KEY, _line_shape()).agg(F.count_if(F.col("line_no") > 1).alias("line_count"))
-    widths = file_schema.file_headers(lines).select(*OBJECT_KEY, F.size("header").alias("column_count"))
-    width, column_count = F.col("shape").try_cast("int"), F.col("column_count")
+    tallies = lines.groupBy(*OBJECT_KEY, _line_shape()).agg(
+        F.count_if(F.col("line_no") > 1).alias("line_count"), F.bool_or(F.col("line_no") == 1).alias("has_header")
+    )
+    width = F.col("shape").try_cast("int")
+    sized = tallies.withColumn(
+        "column_count", F.max(F.when(F.col("has_header"), width)).over(Window.partitionBy(*OBJECT_KEY))
+    )
+    column_count = F.col("column_count")
     by_width = first_label(
         {"unchecked": column_count.isNull(), "long": width > column_count, "short": width < column_count}, "good"
     )
-    return tallies.join(widths, OBJECT_KEY, "left").select(
+    return sized.select(
         *OBJECT_KEY,
         "shape",
         column_count.isNotNull().alias("readable"),
@@ -183,7 +197,7 @@ def _line_shape() -> Column:
     """All that a line's class needs to know of it: what is wrong with it, or else its number of fields."""
     text = F.col("line_text")
     fault = first_label({"undecodable": text.isNull(), "empty": text == ""}, "broken")
-    return F.coalesce(csv_text.field_count(text).cast("string"), fault).alias("shape")
+    return F.coalesce(csv_text.field_count(file_schema.line_content()).cast("string"), fault).alias("shape")
 
 
 def _missing_count() -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stewardry.functions import csv_text
 from stewardry.operators.relational import explode_numbered, skew_join
 from stewardry.sources.schemas import OBJECT_KEY
-from stewardry.sources.scratch import materialize_counting
+from stewardry.sources.scratch import materialize, materialize_counting
 
 # Types are inferred from this many data rows, and this many of their values are kept as examples.
 SAMPLE_ROWS = 5
@@ -58,7 +58,7 @@ def file_schemas(lines: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> Da
         # Most short files have simply ended, which their keys tell without reading any text.
         continued = short.join(later.select(*OBJECT_KEY).distinct(), OBJECT_KEY, "left_semi")
         short, short_bytes = materialize_counting(continued, _key_bytes())
-    further = _further_rows(later, F.broadcast(short) if short_bytes <= broadcast_bytes else short)
+    further = materialize(_further_rows(later, F.broadcast(short) if short_bytes <= broadcast_bytes else short))
 
     rows = F.slice(F.concat("rows", F.coalesce("further_rows", F.array())), 1, SAMPLE_ROWS)
     sampled = leading.join(further, OBJECT_KEY, "left").withColumn("rows", rows)

@@ -8,7 +8,7 @@ from stewardry.operators.column_lineage import keyed_columns, with_column_count
 from stewardry.operators.relational import percentage, skew_join, union_all
 from stewardry.operators.substring import aggregate_containing
 from stewardry.sources.schemas import OBJECT_KEY
-from stewardry.sources.scratch import materialize_counting
+from stewardry.sources.scratch import materialize, materialize_counting
 
 MATCH_TYPES = ("exact", "similar", "file_only", "table_only")
 
@@ -91,7 +91,8 @@ def _pair_within_rows(objects: DataFrame, table_columns: DataFrame) -> DataFrame
 
 def _pair_by_joins(objects: DataFrame, table_columns: DataFrame) -> DataFrame:
     file_columns = objects.select(*OBJECT_KEY, "table_qn", F.explode("file_names").alias("file_column"))
-    table_names = table_columns.groupBy("table_qn", "table_column").agg(F.min("position").alias("position"))
+    first_positions = table_columns.groupBy("table_qn", "table_column").agg(F.min("position").alias("position"))
+    table_names = materialize(first_positions)
     partners = _first_partners(file_columns.select("table_qn", "file_column").distinct(), table_names)
     taken = skew_join(file_columns, partners, ["table_qn", "file_column"], "left").drop("table_qn")
     offered = skew_join(table_names, objects.select(*OBJECT_KEY, "table_qn"), ["table_qn"])

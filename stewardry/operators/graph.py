@@ -5,7 +5,8 @@ an asset or column. The other nodes are *relays*, reached over edges of ``length
 graph small and even:
 
 * A process with many inputs and many outputs becomes a relay, so it costs their sum, not their product.
-* A node with very many successors hands them to several relays, so no one task follows them all.
+* A hub, a node with very many successors, leads to one relay that deals them out to further relays,
+  so that no one task follows them all.
 
 Every pass of an iteration is written to the shared folder: plans stay short, and a lost executor only
 costs its own tasks. All walks go on until nothing changes.
@@ -53,9 +54,14 @@ def node(name: Column, relay: Column | int = 0) -> Column:
     return F.struct(F.lit(relay).cast("bigint").alias("relay"), name.alias("name"))
 
 
+def is_relay() -> Column:
+    """Whether a row's ``node`` is a relay."""
+    return F.col("node.relay") != 0
+
+
 def named(rows: DataFrame, name: str) -> DataFrame:
     """The rows that are not at a relay, with the node's qualified name in place of the node."""
-    return rows.where(F.col("node.relay") == 0).withColumn(name, F.col("node.name")).drop("node")
+    return rows.where(~is_relay()).withColumn(name, F.col("node.name")).drop("node")
 
 
 def links(processes: DataFrame, type_name: str) -> DataFrame:
@@ -189,15 +195,18 @@ def loops(graph: DataFrame) -> DataFrame:
 
 
 def _split_hubs(graph: DataFrame, scope: Sequence[str], limit: int) -> DataFrame:
-    def relay(lane: Column) -> Column:
+    def relay(lane: Column | int) -> Column:
+        """Lane 0 leads to the others. Steps of two keep the relays of names and of processes apart."""
         return node(F.col("node.name"), F.col("node.relay") + (lane + 1) * 2)
 
-    degrees = graph.groupBy(*scope, "node").agg(F.ceil(F.count("*") / limit).alias("lanes"))
-    hubs = degrees.where(F.col("lanes") > 1)
-    start = F.when(F.col("lanes").isNull(), F.col("node")).otherwise(relay(F.pmod(F.xxhash64("next"), "lanes")))
+    lanes = F.col("lanes")
+    hubs = graph.groupBy(*scope, "node").agg(F.ceil(F.count("*") / limit).alias("lanes")).where(lanes > 1)
+    start = F.when(lanes.isNull(), F.col("node")).otherwise(relay(F.pmod(F.xxhash64("next"), lanes) + 1))
     handed_over = skew_join(graph, hubs, [*scope, "node"], "left").withColumn("node", start)
-    to_relays = hubs.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))).withColumns(
-        {"next": relay(F.col("lane")), "length": F.lit(0)}
+
+    lane = F.col("lane")
+    to_relays = hubs.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes))).withColumns(
+        {"node": F.when(lane == 0, F.col("node")).otherwise(relay(0)), "next": relay(lane), "length": F.lit(0)}
     )
     return union_all(handed_over, to_relays).select(*graph.columns)
 

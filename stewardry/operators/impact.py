@@ -3,7 +3,7 @@
 Paths run through deleted and uncataloged names as through any other, and may contain cycles.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions import names
@@ -19,7 +19,7 @@ from stewardry.functions.attributes import (
 )
 from stewardry.operators import graph
 from stewardry.operators.column_lineage import keyed_columns
-from stewardry.operators.relational import skew_join
+from stewardry.operators.relational import skew_join, union_all
 from stewardry.sources.schemas import OBJECT_KEY
 from stewardry.sources.scratch import materialize
 
@@ -39,16 +39,26 @@ def neighborhoods(assets: DataFrame, processes: DataFrame, depth: int) -> DataFr
     return related.select(F.col("origin").alias("asset_id"), "direction", "related_qn", "hops")
 
 
-def dependant_counts(assets: DataFrame, processes: DataFrame) -> DataFrame:
-    """Per active table: how many active assets and dashboards it feeds, and how far away the last one is."""
+def dependant_counts(assets: DataFrame, processes: DataFrame, fan_out_limit: int = graph.FAN_OUT_LIMIT) -> DataFrame:
+    """Per active table: how many active assets and dashboards it feeds, and how far away the last one is.
+
+    A table's own walk ends at hubs and wide processes. What lies beyond them is counted once for all
+    tables that come in the same way, so a hub's feeders are never paired with its dependants.
+    """
     tables = assets.where(is_active(TABLE))
-    live = assets.where(is_active()).select("qualified_name", "type_name")
+    live = assets.where(is_active()).select(_node().alias("node"), is_type(DASHBOARD).alias("is_dashboard"))
+    edges = graph.edges(graph.links(processes, ASSET_PROCESS), fan_out_limit=fan_out_limit)
+    walked = graph.spread(_seeds(tables), edges, {"hops": graph.hop_count()}, goes_on=~graph.is_relay())
+    tallies = skew_join(walked, live, ["node"]).withColumn("count", F.lit(1))
+    gates = walked.where(graph.is_relay())
+    if not gates.isEmpty():
+        tallies = _with_tallies_beyond(tallies, gates, edges, live)
     counts = (
-        skew_join(_reached(_seeds(tables), processes, ASSET_PROCESS), live, ["qualified_name"])
+        tallies.where(F.col("hops") > 0)
         .groupBy(F.col("origin").alias("asset_id"))
         .agg(
-            F.count("*").alias("downstream_assets"),
-            F.count_if(is_type(DASHBOARD)).alias("downstream_dashboards"),
+            F.sum("count").alias("downstream_assets"),
+            F.sum(F.when(F.col("is_dashboard"), F.col("count"))).alias("downstream_dashboards"),
             F.max("hops").alias("max_hops"),
         )
     )
@@ -58,9 +68,7 @@ def dependant_counts(assets: DataFrame, processes: DataFrame) -> DataFrame:
 def dashboard_sources(assets: DataFrame, processes: DataFrame, source_connection: str) -> DataFrame:
     """Every pair of a dashboard and a source table that feeds it, and whether some path passes an object."""
     sources = assets.where(is_active(TABLE) & (F.col("connection_name") == source_connection))
-    objects = assets.where(is_type(OBJECT)).select(
-        graph.node(F.col("qualified_name")).alias("next"), F.lit(True).alias("enters_object")
-    )
+    objects = assets.where(is_type(OBJECT)).select(_node().alias("next"), F.lit(True).alias("enters_object"))
     edges = skew_join(graph.edges(graph.links(processes, ASSET_PROCESS)), objects.distinct(), ["next"], "left")
     flows = {
         "hops": graph.hop_count(),
@@ -132,12 +140,35 @@ def cycles(processes: DataFrame) -> DataFrame:
     )
 
 
+def _node() -> Column:
+    return graph.node(F.col("qualified_name"))
+
+
 def _seeds(rows: DataFrame, id_column: str = "asset_id") -> DataFrame:
-    start = graph.node(F.col("qualified_name"))
-    return rows.select(F.col(id_column).alias("origin"), start.alias("node"), F.lit(0).alias("hops"))
+    return rows.select(F.col(id_column).alias("origin"), _node().alias("node"), F.lit(0).alias("hops"))
 
 
 def _reached(seeds: DataFrame, processes: DataFrame, type_name: str) -> DataFrame:
     """Every other ``qualified_name`` that each ``origin`` feeds, with its distance in ``hops``."""
     reached = graph.spread(seeds, graph.edges(graph.links(processes, type_name)), {"hops": graph.hop_count()})
     return graph.named(reached, "qualified_name").where(F.col("hops") > 0)
+
+
+def _with_tallies_beyond(near: DataFrame, gates: DataFrame, edges: DataFrame, live: DataFrame) -> DataFrame:
+    """Per origin, distance and kind of asset: the ``count`` of those ``near`` it and of those beyond its gates.
+
+    Origins that reach the same gates at the same distances share a *route*, which is walked once. An
+    asset that is found both near and on the route is taken off again at the longer distance.
+    """
+    entries = gates.groupBy("origin").agg(F.sort_array(F.collect_list(F.struct("node", "hops"))).alias("gates"))
+    routes = entries.groupBy("gates").agg(F.min("origin").alias("route"))
+    route_of = materialize(skew_join(entries, routes, ["gates"]).drop("gates"))
+    beyond = graph.spread(routes.select("route", F.inline("gates")), edges, {"hops": graph.hop_count()})
+
+    per_route = skew_join(beyond, live, ["node"]).groupBy("route", "hops", "is_dashboard").count()
+    on_route = beyond.withColumnRenamed("hops", "route_hops")
+    found_twice = skew_join(skew_join(near, route_of, ["origin"]), on_route, ["route", "node"])
+    taken_off = found_twice.withColumns({"hops": F.greatest("hops", "route_hops"), "count": F.lit(-1)})
+    tallies = union_all(near, skew_join(route_of, per_route, ["route"]), taken_off)
+    netted = tallies.groupBy("origin", "hops", "is_dashboard").agg(F.sum("count").alias("count"))
+    return netted.where(F.col("count") > 0)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stewardry.functions import names
 from stewardry.functions.attributes import ACTIVE, ASSET_PROCESS, COLUMN_PROCESS, is_active
 from stewardry.functions.text import contains_any, first_label, joined
-from stewardry.operators.numbering import serial_number, sliced_row_numbers
+from stewardry.operators.numbering import greatest_id, serial_number, sliced_row_numbers
 from stewardry.operators.relational import skew_join, union_all
 from stewardry.operators.table_lineage import END_TO_END
 from stewardry.settings import Settings
@@ -32,10 +32,10 @@ def replace_connection_lineage(
     the new processes. So rebuilding twice stores the same rows as rebuilding once.
     """
     kept = processes.where(~is_replaceable(settings.lineage_connection))
-    greatest_id = kept.agg(F.zeroifnull(F.max(F.greatest("process_id", "parent_id")))).scalar()
+    last_id = greatest_id(kept, F.greatest("process_id", "parent_id"))
     # Table processes take the even numbers and column processes the odd ones.
-    table_id = greatest_id + serial_number(["process_kind", "input_qn", "output_qn", "process_name"]) * 2
-    column_id = greatest_id + serial_number(["source_column_id"]) * 2 - 1
+    table_id = last_id + serial_number(["process_kind", "input_qn", "output_qn", "process_name"]) * 2
+    column_id = last_id + serial_number(["source_column_id"]) * 2 - 1
 
     tables = table_processes.withColumns({"process_id": table_id, "type_name": F.lit(ASSET_PROCESS)})
     parents = tables.where(F.col("process_kind") == END_TO_END).select(

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stewardry.functions.text import ColumnOrName
 from stewardry.operators.relational import skew_join
 from stewardry.sources.scratch import materialize
 
@@ -60,3 +61,8 @@ def serial_number(key: Sequence[str]) -> Column:
     stripe = F.pmod(F.xxhash64(*key), F.lit(_ID_STRIPES))
     place = F.row_number().over(Window.partitionBy(stripe).orderBy(*key)).cast("bigint")
     return (place - 1) * _ID_STRIPES + stripe + 1
+
+
+def greatest_id(table: DataFrame, id_column: ColumnOrName) -> Column:
+    """The greatest id in the table, or 0. Adding a ``serial_number`` to it gives unused ids."""
+    return table.agg(F.zeroifnull(F.max(id_column))).scalar()

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.operators.relational import skew_join
+from stewardry.sources.scratch import materialize
 
 _ANCHOR_WIDTHS = (8, 4, 2, 1, 0)
 
@@ -24,16 +25,15 @@ def aggregate_containing(
     out, aggregated and joined to the needles by equality. The work per text thus depends on its own
     length alone, however many needles share an anchor and however many texts share a needle.
     """
-    needles = needles.select(*scope, "needle").distinct()
+    needles = materialize(needles.select(*scope, "needle").distinct())
     length = F.length("needle")
     anchor_width = F.coalesce(*(F.when(length >= width, width) for width in _ANCHOR_WIDTHS))
-    anchors = needles.groupBy(*scope, F.right("needle", anchor_width).alias("_anchor")).agg(
-        F.collect_set(length).alias("_lengths")
-    )
+    anchored = needles.withColumn("_anchor", F.right("needle", anchor_width))
+    anchors = anchored.groupBy(*scope, "_anchor").agg(F.collect_set(length).alias("_lengths"))
 
     start = F.col("_end") - F.col("_length") + 1
     pieces = (
-        skew_join(_possible_anchors(texts, anchors), anchors, [*scope, "_anchor"])
+        skew_join(_possible_anchors(texts, anchored), anchors, [*scope, "_anchor"])
         .withColumn("_length", F.explode("_lengths"))
         .where(start >= 1)
         .withColumn("needle", F.substr("text", start, "_length"))

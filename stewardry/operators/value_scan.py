@@ -1,12 +1,11 @@
 """Finding e-mail addresses, phone and card numbers in the data itself. Only counts leave the scan."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardry.functions import pii_names
 from stewardry.functions.pii_values import VALUE_TYPES, has_match, is_flagged, match_count
-from stewardry.functions.text import joined, labels_where
-from stewardry.operators import file_schema
+from stewardry.functions.text import labels_where
 from stewardry.operators.file_scan import COLUMN_KEY, column_statistics, count_where
 from stewardry.sources.schemas import OBJECT_KEY
 
@@ -18,7 +17,7 @@ def scan_columns(lines: DataFrame, sample_rows: int | None = None) -> DataFrame:
     """Per file column: how many cells hold each type of personal data, and the ``flagged_types``."""
     counts = {f"{pii_type}_count": count_where(has_match(F.col("cell"), pii_type)) for pii_type in VALUE_TYPES}
     flags = {pii_type: is_flagged(F.col(f"{pii_type}_count"), F.col("value_count")) for pii_type in VALUE_TYPES}
-    return column_statistics(lines, counts, sample_rows).withColumn("flagged_types", labels_where(flags))
+    return column_statistics(lines, counts, sample_rows=sample_rows).withColumn("flagged_types", labels_where(flags))
 
 
 def scan_sample(lines: DataFrame, rows_per_file: int = SCAN_SAMPLE_ROWS) -> DataFrame:
@@ -30,14 +29,11 @@ def scan_sample(lines: DataFrame, rows_per_file: int = SCAN_SAMPLE_ROWS) -> Data
 
 def hidden_pii(lines: DataFrame) -> DataFrame:
     """One row per file column and type that its values hold but its name does not reveal."""
-    file_types = file_schema.file_headers(lines).select(
-        *OBJECT_KEY, pii_names.type_bits(joined("header")).alias("file_bits")
-    )
+    named = scan_columns(lines).withColumn("name_bits", pii_names.type_bits("column_name"))
+    in_files = named.withColumn("file_bits", F.bit_or("name_bits").over(Window.partitionBy(*OBJECT_KEY)))
     shares = F.create_map(*(part for name in VALUE_TYPES for part in (F.lit(name), _share(name))))
-    flagged = scan_columns(lines).withColumn("pii_type", F.explode("flagged_types"))
-    named = flagged.withColumn("name_bits", pii_names.type_bits("column_name")).join(file_types, OBJECT_KEY)
     pii_type = F.col("pii_type")
-    findings = named.select(
+    findings = in_files.withColumn("pii_type", F.explode("flagged_types")).select(
         *COLUMN_KEY,
         pii_type,
         "column_name",

@@ -13,7 +13,7 @@ from stewardry import views
 from stewardry.functions import names
 from stewardry.functions.text import first_label, trimmed
 from stewardry.operators import answers, browsing, file_schema, prompts
-from stewardry.operators.numbering import serial_number
+from stewardry.operators.numbering import greatest_id, serial_number
 from stewardry.operators.relational import last_per_key, union_all
 from stewardry.settings import DEFAULTS, Settings
 from stewardry.sources import language_model
@@ -97,8 +97,6 @@ def _settle(estate: Estate, requests: DataFrame, model: Model | None) -> None:
         estate.store("pending_model_requests", unanswered)
         return
     received = estate.store("received_model_answers", language_model.ask(unanswered, model))
-    greatest_id = estate.responses.agg(F.zeroifnull(F.max("response_id"))).scalar()
-    logged = received.withColumns(
-        {"response_id": greatest_id + serial_number(_REQUEST_KEY), "responded_at": F.lit(settings.now)}
-    )
+    response_id = greatest_id(estate.responses, "response_id") + serial_number(_REQUEST_KEY)
+    logged = received.withColumns({"response_id": response_id, "responded_at": F.lit(settings.now)})
     estate.store("model_responses", estate.responses.unionByName(logged))

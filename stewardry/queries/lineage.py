@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stewardry import views
-from stewardry.operators import catalog, column_lineage, discovery, file_schema, lineage_upkeep, table_lineage
+from stewardry.operators import catalog, column_lineage, discovery, lineage_upkeep, table_lineage
 from stewardry.settings import DEFAULTS, Settings
 from stewardry.sources.estate import Estate
 from stewardry.sources.scratch import materialize
@@ -44,8 +44,8 @@ def column_lineage_processes(spark: SparkSession, data_dir: str, settings: Setti
 def mapping_description_text(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """A readable account of each matched object's column mappings, file schema and match rate."""
     estate = Estate(spark, data_dir, settings)
-    schemas = file_schema.file_schemas(estate.lines)
-    return column_lineage.describe_mappings(views.matched_objects(estate), schemas, estate.columns)
+    matches = table_lineage.match_tables(views.object_schemas(estate), estate.assets, settings)
+    return column_lineage.describe_mappings(matches, estate.columns)
 
 
 def lineage_rebuild_preview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

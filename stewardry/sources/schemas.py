@@ -5,6 +5,9 @@ from pyspark.sql.types import StructType
 # An object in a bucket, and the file that is its content, are both identified by these columns.
 OBJECT_KEY = ["bucket_name", "object_key"]
 
+# Edits and the model's answers point to a catalog column by these.
+COLUMN_NAME = ["table_qn", "column_name"]
+
 SCHEMAS = {
     "object_listings": """
         listing_id bigint, listed_at timestamp, bucket_name string, object_key string, size_bytes bigint,

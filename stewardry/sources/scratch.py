@@ -24,8 +24,8 @@ def shared_folder(spark: SparkSession) -> Folder:
 
 
 @cache
-def _scratch_path(spark: SparkSession) -> str:
-    return shared_folder(spark).make_temporary(f"stewardry-scratch-{uuid4().hex}").path
+def _scratch_path(spark: SparkSession, shared_path: str) -> str:
+    return Folder(spark, shared_path).make_temporary(f"stewardry-scratch-{uuid4().hex}").path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -34,9 +34,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts their lineage, and lets later joins be planned from their true size, where estimates
     would compound from one pass of an iteration to the next.
     """
-    path = f"{_scratch_path(rows.sparkSession)}/{uuid4().hex}"
+    spark = rows.sparkSession
+    path = f"{_scratch_path(spark, shared_folder(spark).path)}/{uuid4().hex}"
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_counting(rows: DataFrame, amount: Column | None = None) -> tuple[DataFrame, int]:

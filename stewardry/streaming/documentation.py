@@ -7,6 +7,7 @@ from stewardry.operators import edits
 from stewardry.operators.relational import last_per_key
 from stewardry.settings import DEFAULTS, Settings
 from stewardry.sources.estate import Estate
+from stewardry.sources.schemas import COLUMN_NAME
 from stewardry.sources.stored import KeyedTable
 from stewardry.streaming.runner import for_each_batch, touched_by
 
@@ -22,18 +23,18 @@ _REJECTED = """
 def stream_description_edits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Apply edits of column descriptions to ``edited_columns`` as they arrive, the latest edit winning.
 
-    An older edit that arrives late is counted, but changes no text. Refused edits are kept with their
-    reason; see ``rejected_edits``.
+    An older edit that arrives late is counted, but changes no text. Every batch is kept in
+    ``received_column_edits``, and refused edits with their reason in ``rejected_column_edits``.
     """
     estate = Estate(spark, data_dir, settings)
+    arriving = edits.column_edits(estate.stream("description_edits"))
     edited = KeyedTable(estate.table_folder("edited_columns"), _EDITED, ["column_id"], ["edit_count"])
 
     def apply(batch: DataFrame, label: str) -> None:
-        # Spark only saves the ids of a batch that is computed, even if a replay then skips its writes.
-        batch.persist().count()
-        targets = batch.withColumnRenamed("asset_qn", "table_qn")
-        columns = touched_by(targets, estate.columns, ["table_qn", "column_name"])
-        judged = edits.judge_column_edits(batch, columns).persist()
+        # Storing the batch makes Spark save its ids even in a replay, and takes the joins out of the
+        # stateful stream, where adaptive execution could not split a much-edited column.
+        received = estate.store("received_column_edits", batch, label)
+        judged = edits.judge_column_edits(received, touched_by(received, estate.columns, COLUMN_NAME)).persist()
         try:
             rejected_edits(estate).upsert(edits.refused(judged), label)
             winners = edits.winning_column_edits(judged)
@@ -42,9 +43,8 @@ def stream_description_edits(spark: SparkSession, data_dir: str, settings: Setti
             edited.upsert(merged.drop("edit_count").withColumnRenamed("total", "edit_count"), label)
         finally:
             judged.unpersist()
-            batch.unpersist()
 
-    for_each_batch(estate, "edited_columns", edits.column_edits(estate.stream("description_edits")), apply)
+    for_each_batch(estate, "edited_columns", arriving, apply)
     return edited.read()
 
 

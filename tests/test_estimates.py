@@ -11,7 +11,7 @@ from stewardry.queries.files import approx_column_profile
 from stewardry.queries.operations import approx_run_duration_quantiles
 from stewardry.queries.personal_data import sampled_value_scan
 from stewardry.queries.schemas import similar_schema_candidates
-from tests.support import WAREHOUSE, assert_same_rows, defined_rows, json_lines, rows_of, run_sql, shared_tables
+from tests.support import WAREHOUSE, assert_same_rows, day, defined_rows, json_lines, rows_of, run_sql, shared_tables
 
 
 @pytest.fixture(params=["shared", "odd"])
@@ -140,3 +140,12 @@ def test_models_cope_with_next_to_nothing_to_learn_from(spark, odd_dir):
     assert_same_rows(rows_of(columns.select(columns.columns[:4])), defined_rows("file_columns", odd_dir))
     assert all(row["predicted_label"] and 0 <= row["confidence"] <= 1 for row in rows_of(columns))
     assert {row["predicted_column_id"] for row in rows_of(learned_column_matcher(spark, odd_dir))} == {None}
+
+
+def test_a_classifier_that_has_seen_no_personal_data_flags_none(spark, small):
+    for number in range(10):
+        small.file(f"{number}.csv", "amount", "1")
+        column = {"bucket_name": "lake", "object_key": f"{number}.csv", "column_no": 1}
+        small.add("column_labels", labeled_at=day(1), pii_label="not_pii", **column)
+    rows = rows_of(learned_column_pii_classifier(spark, small.write()))
+    assert {(row["predicted_label"], row["confidence"]) for row in rows} == {("not_pii", 1.0)}

@@ -54,6 +54,21 @@ def test_relays_change_no_distance(spark, tangle, depth):
     )
 
 
+@pytest.mark.parametrize("fan_out_limit", [1, 3])
+def test_sharing_the_walks_beyond_hubs_changes_no_count(spark, small, tangle, fan_out_limit):
+    processes, pairs = tangle
+    reach = distances(pairs)
+    kinds = {name: ("Table", "Table", "Dashboard", None)[int(name[1:]) % 4] for name in reach}
+    ids = {name: small.asset(name, kind)["asset_id"] for name, kind in kinds.items() if kind}
+
+    def expected(table):
+        fed = {name: hops for name, hops in reach[table].items() if hops and kinds[name]}
+        return ids[table], len(fed), sum(kinds[name] == "Dashboard" for name in fed), max(fed.values(), default=0)
+
+    counts = impact.dependant_counts(Estate(spark, small.write()).assets, processes, fan_out_limit)
+    assert sorted(tuples_of(counts)) == sorted(expected(name) for name, kind in kinds.items() if kind == "Table")
+
+
 def test_cycles_are_the_groups_that_reach_each_other(tangle):
     processes, pairs = tangle
     reach = distances(pairs)
