@@ -15,7 +15,19 @@ from stewardry.sources.schemas import OBJECT_KEY
 
 NO_MAPPING = "❌ No mapping"
 
+# The attributes of a column process, as templates over the columns of a link.
+_PROCESS_TEMPLATES = {
+    "input_qn": "{source_qn}/{source_column}",
+    "output_qn": "{warehouse_qn}/{warehouse_column}",
+    "process_name": "{source_column} → {warehouse_column}",
+    "parent_name": END_TO_END_NAME,
+    "description": "Direct column lineage: {table_name}.{source_column} → {table_name}.{warehouse_column}"
+    " (via S3 {object_key})",
+    "sql_text": "-- Column mapping: {source_column} -> {warehouse_column} via S3 column {file_column}",
+}
+
 _SCHEMA_COLUMNS_SHOWN = 5
+_MATCHED_OBJECT = [*OBJECT_KEY, "table_name", "source_qn", "warehouse_qn"]
 
 
 def keyed_columns(columns: DataFrame) -> DataFrame:
@@ -32,88 +44,78 @@ def with_column_count(rows: DataFrame, columns: DataFrame, side: str) -> DataFra
 
 def map_file_columns(matches: DataFrame, columns: DataFrame) -> DataFrame:
     """One row per matched object and column of either table that its file has too."""
-    file_columns = by_side(_file_columns(matches))
-    return skew_join(file_columns, keyed_columns(columns), ["table_qn", "column_key"]).select(
+    return _shared_columns(matches, columns).select(
         *OBJECT_KEY, "column_id", "side", F.col("column_name").alias("table_column"), "file_column", "column_no"
     )
 
 
 def trace_columns(matches: DataFrame, columns: DataFrame) -> DataFrame:
-    """One row per file column of a matched object and source column of that name, or none.
+    """One row per matched object and source column that its file has too.
 
-    ``warehouse_column`` is the last warehouse column of that name, or null.
+    ``warehouse_column`` is the last warehouse column of that name, or null, and ``is_loaded`` tells
+    whether the warehouse table has any column of the file.
     """
-    keyed = keyed_columns(columns)
-    source = keyed.select(
-        F.col("table_qn").alias("source_qn"),
-        "column_key",
+    in_warehouse = F.col("side") == "warehouse"
+    last_in_warehouse = F.max_by("column_name", F.when(in_warehouse, F.col("position")))
+    # One shuffle by object serves both windows, each of which spans no more than a header.
+    shared = _shared_columns(matches, columns).repartition(*OBJECT_KEY)
+    traced = shared.withColumns(
+        {
+            "warehouse_column": last_in_warehouse.over(Window.partitionBy(*OBJECT_KEY, "column_no")),
+            "is_loaded": F.bool_or(in_warehouse).over(Window.partitionBy(*OBJECT_KEY)),
+        }
+    )
+    return traced.where(~in_warehouse).select(
+        *_MATCHED_OBJECT,
         F.col("column_id").alias("source_column_id"),
         F.col("column_name").alias("source_column"),
-        F.col("position").alias("source_position"),
+        "position",
+        "file_column",
+        "warehouse_column",
+        "is_loaded",
     )
-    warehouse = keyed.groupBy(F.col("table_qn").alias("warehouse_qn"), "column_key").agg(
-        F.max_by("column_name", "position").alias("warehouse_column")
-    )
-    from_source = skew_join(_file_columns(matches), source, ["source_qn", "column_key"], "left")
-    return skew_join(from_source, warehouse, ["warehouse_qn", "column_key"], "left")
 
 
 def column_links(matches: DataFrame, columns: DataFrame) -> DataFrame:
     """The rows of ``trace_columns`` that lead all the way from the source to the warehouse."""
-    traces = trace_columns(matches, columns)
-    complete = traces.where(F.col("source_column").isNotNull() & F.col("warehouse_column").isNotNull())
-    return complete.drop("column_key", "column_no", "source_position")
+    return trace_columns(matches, columns).where(F.col("warehouse_column").isNotNull()).drop("position", "is_loaded")
 
 
-def end_to_end_map(traces: DataFrame) -> DataFrame:
+def end_to_end_map(matches: DataFrame, columns: DataFrame) -> DataFrame:
     """Where each source column ends up, for the objects that share a column with both of their tables."""
-    mapped = F.col("warehouse_column").isNotNull()
-    judged = traces.withColumn("is_loaded", F.bool_or(mapped).over(Window.partitionBy(*OBJECT_KEY)))
-    return judged.where(F.col("is_loaded") & F.col("source_column").isNotNull()).select(
-        *OBJECT_KEY, "source_column_id", "source_column", "file_column", _trail_end(), mapped.alias("mapped")
-    )
+    mapped = F.col("warehouse_column").isNotNull().alias("mapped")
+    loaded = trace_columns(matches, columns).where("is_loaded")
+    return loaded.select(*OBJECT_KEY, "source_column_id", "source_column", "file_column", _trail_end(), mapped)
 
 
 def column_processes(links: DataFrame) -> DataFrame:
     """One process per source column of ``column_links``, described by the last object that carries it."""
-    templates = {
-        "input_qn": "{source_qn}/{source_column}",
-        "output_qn": "{warehouse_qn}/{warehouse_column}",
-        "process_name": "{source_column} → {warehouse_column}",
-        "parent_name": END_TO_END_NAME,
-        "description": "Direct column lineage: {table_name}.{source_column} → {table_name}.{warehouse_column}"
-        " (via S3 {object_key})",
-        "sql_text": "-- Column mapping: {source_column} -> {warehouse_column} via S3 column {file_column}",
-    }
-    attributes = [render(template).alias(name) for name, template in templates.items()]
+    attributes = [render(template).alias(name) for name, template in _PROCESS_TEMPLATES.items()]
     return last_per_key(links, ["source_column_id"], OBJECT_KEY).select("source_column_id", *attributes)
 
 
 def describe_mappings(matches: DataFrame, columns: DataFrame) -> DataFrame:
     """A readable ``mapping_text`` per matched object. ``matches`` must carry the file's whole schema."""
     trail = render("{source_column} → {file_column} → {end}", end=_trail_end())
-    placed_trail = F.when(F.col("source_column").isNotNull(), F.struct("source_position", trail.alias("text")))
-    trails = (
-        trace_columns(matches, columns)
-        .groupBy(*OBJECT_KEY)
-        .agg(
-            F.sort_array(F.collect_list(placed_trail))["text"].alias("trails"),
-            F.bool_or(F.col("warehouse_column").isNotNull()).alias("is_loaded"),
-        )
-    )
+    in_order = F.sort_array(F.collect_list(F.struct("position", trail.alias("text"))))["text"]
+    trails = trace_columns(matches, columns).groupBy(*OBJECT_KEY, "is_loaded").agg(in_order.alias("trails"))
     objects = matches.where(has_both_tables())
     for side in SIDES:
         objects = with_column_count(objects, columns, side)
     text = F.concat_ws(
         "\n\n",
         render("Data lineage for {table_name} with detailed column mappings:"),
-        F.when(F.col("is_loaded") & (item_count("trails") > 0), _section(F.lit("📊 COLUMN MAPPINGS:"), "trails")),
+        F.when(F.col("is_loaded"), _section(F.lit("📊 COLUMN MAPPINGS:"), "trails")),
         _schema_section(),
         _statistics_section(),
     )
     return objects.join(trails, OBJECT_KEY, "left").select(*OBJECT_KEY, text.alias("mapping_text"))
 
 
+def _shared_columns(matches: DataFrame, columns: DataFrame) -> DataFrame:
+    return skew_join(by_side(_file_columns(matches)), keyed_columns(columns), ["table_qn", "column_key"])
+
+
 def _file_columns(matches: DataFrame) -> DataFrame:
     """One row per matched object and distinct ``column_key`` of its header; of equal keys the last counts."""
 
@@ -123,9 +125,8 @@ def _file_columns(matches: DataFrame) -> DataFrame:
     def ends_its_run(entry: Column, index: Column) -> Column:
         return ~entry["column_key"].eqNullSafe(F.get("by_key", index + 1)["column_key"])
 
-    kept = [*OBJECT_KEY, "table_name", "source_qn", "warehouse_qn"]
     ordered = matches.where(has_both_tables()).withColumn("by_key", F.sort_array(F.transform("header", field)))
-    return ordered.select(*kept, F.inline(F.filter("by_key", ends_its_run)))
+    return ordered.select(*_MATCHED_OBJECT, F.inline(F.filter("by_key", ends_its_run)))
 
 
 def _trail_end() -> Column:

@@ -14,6 +14,7 @@ from stewardry.sources.schemas import COLUMN_NAME
 
 FILLED = "filled"
 
+# The page that stands in for a readme which the model did not write.
 _FALLBACK_README = """\
 # {asset_name}
 
@@ -28,6 +29,7 @@ README generation failed. Please manually update this content.
 **Error:** {error}
 """
 
+# The text that follows the description of a classified object.
 _CLASSIFICATION_BLOCK = """
 
 PII Classification:
@@ -44,14 +46,15 @@ CIA Rating:
 
 def fill_missing(columns: DataFrame, responses: DataFrame) -> DataFrame:
     """One row per column without a description: the model's text for it, or why there is none."""
-    table_answers = answers.description_answers(responses)
-    suggestions = answers.suggested_descriptions(table_answers).where(has_text(trimmed("description")))
-    failures = table_answers.where(F.col("texts").isNull()).select("table_qn", F.lit(True).alias("failed"))
-    lacking = columns.where(~has_description()).select("column_id", *COLUMN_NAME)
-    answered = skew_join(lacking.join(suggestions, COLUMN_NAME, "left"), failures, ["table_qn"], "left")
-    outcome = first_label({"failed": F.col("failed"), FILLED: F.col("description").isNotNull()}, "unanswered")
-    return answered.select(
-        "column_id", *COLUMN_NAME, outcome.alias("outcome"), F.col("description").alias("user_description")
+    table_answers = answers.description_answers(responses).withColumn("failed", F.col("texts").isNull())
+    answered = skew_join(columns.where(~has_description()), table_answers, ["table_qn"], "left")
+    suggested = answered.withColumn("text", F.try_element_at("texts", "column_name"))
+    is_usable = has_text(trimmed("text"))
+    return suggested.select(
+        "column_id",
+        *COLUMN_NAME,
+        first_label({"failed": F.col("failed"), FILLED: is_usable}, "unanswered").alias("outcome"),
+        F.when(is_usable, F.col("text")).alias("user_description"),
     )
 
 

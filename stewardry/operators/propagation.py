@@ -9,6 +9,7 @@ from stewardry.operators import graph
 from stewardry.operators.classification import RATING_COLUMNS
 from stewardry.operators.relational import last_per_key, skew_join
 from stewardry.sources.schemas import OBJECT_KEY
+from stewardry.sources.scratch import materialize
 
 _INHERITED = ["has_pii", "pii_types", *RATING_COLUMNS, "confidence"]
 
@@ -93,18 +94,17 @@ def effective_sensitivity(assets: DataFrame, processes: DataFrame) -> DataFrame:
 
 def inherited_column_types(columns: DataFrame, processes: DataFrame) -> DataFrame:
     """The active columns that are fed a type of personal data which their own name does not reveal."""
-    typed = columns.where(is_active()).withColumns(
-        {"qualified_name": names.column_path(), "own_bits": pii_names.type_bits("column_name")}
-    )
-    seeds = typed.where(pii_names.is_sensitive("column_name")).select(
-        graph.node(F.col("qualified_name")).alias("node"), F.col("own_bits").alias("bits")
+    live = columns.where(is_active()).withColumn("qualified_name", names.column_path())
+    own_bits = pii_names.type_bits("column_name")
+    seeds = live.where(pii_names.is_sensitive("column_name")).select(
+        graph.node(F.col("qualified_name")).alias("node"), own_bits.alias("bits")
     )
     edges = graph.edges(graph.links(processes, COLUMN_PROCESS))
-    reached = graph.spread(seeds, edges, {"bits": graph.Flow(F.bit_or, F.col("bits"))})
+    reached = graph.spread(materialize(seeds), edges, {"bits": graph.Flow(F.bit_or, F.col("bits"))})
 
     inherited = F.col("bits").bitwiseAND(F.bitwise_not("own_bits"))
-    gaining = typed.join(graph.named(reached, "qualified_name"), "qualified_name").where(inherited != 0)
-    return gaining.select(
+    fed = live.join(graph.named(reached, "qualified_name"), "qualified_name").withColumn("own_bits", own_bits)
+    return fed.where(inherited != 0).select(
         "column_id",
         "table_qn",
         "column_name",

@@ -60,7 +60,7 @@ def scan_bucket_folders(spark: SparkSession, root: str, settings: Settings = DEF
 def scan_listed_files(estate: Estate, listing: DataFrame) -> DataFrame:
     """Like ``scan_bucket_folders``, for a listing of the estate's folder whose keys may have been rewritten."""
     files = materialize(listing.where(names.is_csv()))
-    lines = bucket_folders.read_leading_rows(files, estate.data_dir, file_schema.SAMPLE_ROWS)
+    lines = materialize(bucket_folders.read_leading_rows(files, estate.data_dir, file_schema.SAMPLE_ROWS))
     scanned = file_schema.with_schemas(files, lines).select(
         *OBJECT_KEY,
         "size_bytes",

@@ -32,7 +32,7 @@ def file_column_mapping(spark: SparkSession, data_dir: str, settings: Settings =
 def end_to_end_column_map(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each source column followed through the file to the warehouse, showing where the trail ends."""
     estate = Estate(spark, data_dir, settings)
-    return column_lineage.end_to_end_map(column_lineage.trace_columns(views.matched_objects(estate), estate.columns))
+    return column_lineage.end_to_end_map(views.matched_objects(estate), estate.columns)
 
 
 def column_lineage_processes(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

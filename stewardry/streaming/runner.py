@@ -60,7 +60,9 @@ def touched_by(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFr
 def _run(estate: Estate, name: str, writer: DataStreamWriter) -> None:
     interval = estate.settings.trigger_interval
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _unless_set(estate.spark, _STATE_DEFAULTS):
+    # State is split once and for all when a stream first starts: by default, into one part per core.
+    partitions = {"spark.sql.shuffle.partitions": str(estate.spark.sparkContext.defaultParallelism)}
+    with _unless_set(estate.spark, _STATE_DEFAULTS | partitions):
         query = writer.option("checkpointLocation", f"{estate.output.path}/checkpoints/{name}").start()
     try:
         query.awaitTermination()
