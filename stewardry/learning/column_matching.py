@@ -70,7 +70,8 @@ class RenamedColumns:
         )
         linked = links.select("source_column_id", F.lit(True).alias("has_link")).distinct()
         return (
-            self._sources.select(_source_id(), "table_name")
+            self._sources.groupBy(_source_id())
+            .agg(F.min("table_name").alias("table_name"))
             .join(linked, "source_column_id", "left")
             .fillna(False, ["has_link"])
             .withColumn("held_out", is_held_out("table_name"))

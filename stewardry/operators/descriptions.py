@@ -8,7 +8,7 @@ from stewardry.functions.attributes import OBJECT, TABLE, effective_description,
 from stewardry.functions.text import first_label, has_text, item_count, joined, non_empty, or_empty, render, trimmed
 from stewardry.operators import answers
 from stewardry.operators.classification import metadata_texts
-from stewardry.operators.relational import skew_join, union_all
+from stewardry.operators.relational import last_per_key, skew_join, union_all
 from stewardry.operators.table_lineage import by_side
 from stewardry.sources.schemas import COLUMN_NAME
 
@@ -65,7 +65,9 @@ def repairs(pairs: DataFrame, columns: DataFrame, dictionary: DataFrame, respons
     """
     curated = dictionary.select("table_name", F.lit(True).alias("is_curated")).distinct()
     origin = first_label({"dictionary": F.col("is_curated") & (F.col("side") == "warehouse")}, "model")
-    tables = by_side(pairs.join(curated, "table_name", "left")).withColumn("origin", origin)
+    sides = by_side(pairs.join(curated, "table_name", "left")).withColumn("origin", origin)
+    # Should two tables bear one qualified name, its columns must still get a single text.
+    tables = last_per_key(sides.drop("source_qn", "warehouse_qn"), ["table_qn"], ["side", "table_name"])
     suggestions = answers.suggested_descriptions(answers.description_answers(responses)).dropna()
     # Dictionary entries go by the table's name, the model's answers by its qualified name.
     texts = union_all(

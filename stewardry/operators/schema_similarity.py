@@ -1,8 +1,13 @@
 """Finding, for files, the table with the most similar set of column names.
 
 Similarity is the Jaccard index. MinHash bands propose pairs and every proposed pair is then measured
-exactly, so a suggestion is never wrong, but one can be missed: with a chance of 1% at the threshold,
-and of 0.02% at a similarity of 0.7.
+exactly, so a suggestion is never wrong, but one can be missed: with a chance of at most 1.2% at the
+threshold, and of 0.02% at a similarity of 0.7.
+
+Families of near-copies would crowd the bands, so they are folded first, without changing any result.
+A name that only one side has can add to a set's size but to no overlap, so sets are cut down to their
+*shared* names. Files that then look the same are searched once, of such tables only the smallest can
+win, and a file that has a table of just its shared names needs no search at all.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -21,64 +26,76 @@ _HASHES_PER_BAND = 4
 
 
 def suggest_tables(files: DataFrame, assets: DataFrame, columns: DataFrame, connection: str) -> DataFrame:
-    """Per file with a ``header``: the connection's most similar active table, if one is similar enough.
-
-    Files with equal name sets are searched once, and tables with equal sets stand as their oldest.
-    """
-    names = F.sort_array(F.array_except(F.transform("header", _normalized), F.array(F.lit(""))))
-    named_files = materialize(files.select(*OBJECT_KEY, names.alias("names")))
-    file_sets = named_files.select("names").where(F.size("names") > 0).distinct()
-    file_sets = file_sets.withColumn("set_hash", F.xxhash64("names"))
-    widest_file = named_files.agg(F.max(F.size("names"))).scalar()
-    table_sets = materialize(_table_sets(assets, columns, connection, widest_file / MIN_SIMILARITY + 1))
-
-    proposed = (
-        skew_join(_bands(table_sets, "asset_id", "table_size"), _bands(file_sets, "set_hash", "file_size"), ["band"])
-        .where(F.least("file_size", "table_size") / F.greatest("file_size", "table_size") >= MIN_SIMILARITY)
-        .select("set_hash", "asset_id")
-        .distinct()
-    )
-    shared = F.size(F.array_intersect("names", "table_names"))
-    measured = (
-        proposed.join(table_sets.withColumnRenamed("names", "table_names"), "asset_id")
-        .join(file_sets, "set_hash")
-        .withColumn("similarity", shared / (F.size("names") + F.size("table_names") - shared))
-    )
-    best = measured.groupBy("names").agg(
-        F.max_by("asset_id", F.struct("similarity", F.bitwise_not("asset_id"))).alias("candidate_asset_id"),
-        F.max("similarity").alias("similarity"),
-    )
-    return skew_join(named_files, best.where(F.col("similarity") >= MIN_SIMILARITY), ["names"], "left").drop("names")
+    """Per file with a ``header``: the connection's most similar active table, if one is similar enough."""
+    names = F.array_except(F.transform("header", _normalized), F.array(F.lit("")))
+    files = materialize(files.select(*OBJECT_KEY, names.alias("names")))
+    in_files = files.select(*OBJECT_KEY, F.size("names").alias("file_size"), F.explode("names").alias("name"))
+    in_tables = materialize(_table_names(assets, columns, connection))
+
+    file_sets = materialize(_shared_sets(in_files, in_tables, "file_size"))
+    table_sets = materialize(_table_sets(in_tables, in_files))
+    best = _best_tables(file_sets.drop(*OBJECT_KEY).distinct(), table_sets)
+    suggested = skew_join(file_sets, best, ["shared", "file_size"])
+    return files.join(suggested, OBJECT_KEY, "left").select(*OBJECT_KEY, "candidate_asset_id", "similarity")
 
 
 def _normalized(name: ColumnOrName) -> Column:
     return without(F.lower(name), "_", "-", " ")
 
 
-def _table_sets(assets: DataFrame, columns: DataFrame, connection: str, most_names: Column) -> DataFrame:
-    """The distinct name sets of the tables. One too wide to resemble any file is never gathered."""
+def _table_names(assets: DataFrame, columns: DataFrame, connection: str) -> DataFrame:
     tables = assets.where(is_active(TABLE) & (F.col("connection_name") == connection))
     ids = tables.select(F.col("qualified_name").alias("table_qn"), "asset_id")
     named = skew_join(columns.where(is_active()), ids, ["table_qn"]).withColumn("name", _normalized("column_name"))
-    names = named.where(F.col("name") != "").select("asset_id", "name").distinct()
-    too_wide = names.groupBy("asset_id").count().where(F.col("count") > most_names).select("asset_id")
-    sets = (
-        skew_join(names, too_wide, ["asset_id"], "left_anti")
-        .groupBy("asset_id")
-        .agg(F.sort_array(F.collect_list("name")).alias("names"))
+    return named.where(F.col("name") != "").select("asset_id", "name").distinct()
+
+
+def _shared_sets(names: DataFrame, other_side: DataFrame, size: str) -> DataFrame:
+    """Each set's ``shared`` names, for the sets that have enough of them to reach the threshold."""
+    shared = skew_join(names, other_side.select("name").distinct(), ["name"], "left_semi")
+    sets = shared.groupBy(names.drop("name").columns).agg(F.sort_array(F.collect_list("name")).alias("shared"))
+    return sets.where(F.size("shared") / F.col(size) >= MIN_SIMILARITY)
+
+
+def _table_sets(in_tables: DataFrame, in_files: DataFrame) -> DataFrame:
+    """The smallest, then oldest, table per set of shared names. One too wide for any file is never gathered."""
+    widest_file = in_files.agg(F.max("file_size")).scalar()
+    sizes = in_tables.groupBy("asset_id").agg(F.count("*").alias("table_size"))
+    narrow = skew_join(in_tables, sizes.where(widest_file / F.col("table_size") >= MIN_SIMILARITY), ["asset_id"])
+    sets = _shared_sets(narrow, in_files, "table_size").groupBy("shared")
+    return sets.agg(F.min(F.struct("table_size", "asset_id")).alias("table")).select("shared", "table.*")
+
+
+def _best_tables(searches: DataFrame, table_sets: DataFrame) -> DataFrame:
+    searches = searches.withColumn("search", F.xxhash64("shared", "file_size"))
+    unbeatable = table_sets.where(F.col("table_size") == F.size("shared"))
+    open_bands = _bands(searches.join(unbeatable, "shared", "left_anti"))
+    banded = skew_join(_bands(table_sets), open_bands, ["band"]).where(
+        F.least("file_size", "table_size") / F.greatest("file_size", "table_size") >= MIN_SIMILARITY
     )
-    return sets.groupBy("names").agg(F.min("asset_id").alias("asset_id"))
+    pair = ["search", "asset_id"]
+    proposed = banded.select(*pair).union(searches.join(unbeatable, "shared").select(*pair)).distinct()
 
+    overlap = F.size(F.array_intersect("shared", "table_names"))
+    measured = (
+        proposed.join(table_sets.withColumnRenamed("shared", "table_names"), "asset_id")
+        .join(searches, "search")
+        .withColumn("similarity", overlap / (F.col("file_size") + F.col("table_size") - overlap))
+    )
+    best = measured.groupBy("shared", "file_size").agg(
+        F.min_by("asset_id", F.struct(-F.col("similarity"), "asset_id")).alias("candidate_asset_id"),
+        F.max("similarity").alias("similarity"),
+    )
+    return best.where(F.col("similarity") >= MIN_SIMILARITY)
 
-def _bands(sets: DataFrame, id_column: str, size_column: str) -> DataFrame:
+
+def _bands(sets: DataFrame) -> DataFrame:
     """One row per set and band. Two sets agree on a band with their similarity to the fourth power."""
 
     def least_hash(seed: int) -> Column:
         return F.array_min(F.transform("hashes", lambda name: F.xxhash64(name, "band_no", F.lit(seed))))
 
-    hashed = sets.select(id_column, F.transform("names", lambda name: F.xxhash64(name)).alias("hashes"))
-    return hashed.withColumn("band_no", F.explode(F.sequence(F.lit(1), F.lit(_BANDS)))).select(
-        id_column,
-        F.size("hashes").alias(size_column),
-        F.xxhash64(*map(least_hash, range(_HASHES_PER_BAND))).alias("band"),
-    )
+    hashed = sets.withColumn("hashes", F.transform("shared", lambda name: F.xxhash64(name)))
+    numbered = hashed.withColumn("band_no", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+    band = F.xxhash64(*map(least_hash, range(_HASHES_PER_BAND)))
+    return numbered.select(*sets.drop("shared").columns, band.alias("band"))

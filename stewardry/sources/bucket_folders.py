@@ -1,15 +1,17 @@
 """Real CSV files in bucket folders, ``{root}/{bucket_name}/{object_key}``, listed and read by the executors.
 
 Spark's file sources do not fit this job: they gather the whole listing in one place, leave out empty
-and hidden files, cannot stop early and do not number lines. ``root`` is an absolute path, or any URI
+and hidden files, cannot stop early and do not number lines. ``root`` is a path, or any URI
 that ``pyarrow.fs`` opens.
 """
 
 import io
+import os
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -38,21 +40,11 @@ _BUFFER_BYTES = 1 << 20
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file in the buckets, with its ``path``, ``size_bytes`` and ``last_modified``."""
-    base = fs.FileSystem.from_uri(root)[1].rstrip("/")
-
-    def opened(recursive: bool) -> Callable[..., Iterator[tuple]]:
-        def entries(files: fs.FileSystem, path: str, is_folder: bool, *details: object) -> Iterator[tuple]:
-            if not is_folder:
-                yield path, is_folder, *details
-                return
-            for entry in files.get_file_info(fs.FileSelector(path, recursive=recursive)):
-                yield entry.path, not entry.is_file, entry.size, entry.mtime
-
-        return entries
-
-    listed = _flat_map(spark.range(1, numPartitions=1).select(F.lit(base), F.lit(True)), root, opened(False), _ENTRIES)
+    base = fs.FileSystem.from_uri(_absolute(root))[1].rstrip("/")
+    top = spark.range(1, numPartitions=1).select(F.lit(base).alias("path"), F.lit(True).alias("is_folder"))
+    listed = _flat_map(top, root, partial(_entries, recursive=False), _ENTRIES)
     for level in range(2, _SPREAD_LEVELS + 1):
-        listed = _flat_map(_spread(listed), root, opened(level == _SPREAD_LEVELS), _ENTRIES)
+        listed = _flat_map(_spread(listed), root, partial(_entries, recursive=level == _SPREAD_LEVELS), _ENTRIES)
     parts = F.split(F.substr("path", F.lit(len(base) + 2)), "/", 2)
     return listed.where(~F.col("is_folder") & (F.size(parts) == 2)).select(
         parts[0].alias("bucket_name"), F.get(parts, 1).alias("object_key"), "path", "size_bytes", "last_modified"
@@ -104,6 +96,19 @@ def read_all_lines(listing: DataFrame, root: str, split_bytes: int = SPLIT_BYTES
     return placed.join(materialize(shifts), split, "left").select(*OBJECT_KEY, line_no, "line_text")
 
 
+def _absolute(root: str) -> str:
+    return root if urlsplit(root).scheme else os.path.abspath(root)
+
+
+def _entries(files: fs.FileSystem, path: str, is_folder: bool, *details: object, recursive: bool) -> Iterator[tuple]:
+    """What a folder holds, or a file as it is."""
+    if is_folder:
+        for entry in files.get_file_info(fs.FileSelector(path, recursive=recursive)):
+            yield entry.path, not entry.is_file, entry.size, entry.mtime
+    else:
+        yield path, is_folder, *details
+
+
 def _header_and_rows(raw_lines: Iterable[bytes]) -> Iterator[tuple[int, str]]:
     lines = map(_decoded, raw_lines)
     header = next(lines, None) or ""
@@ -134,10 +139,11 @@ def _spread(entries: DataFrame, least_tasks: int = 1) -> DataFrame:
 
 def _flat_map(rows: DataFrame, root: str, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Call ``expand`` with the file system and each row's values, and pass on what it yields in batches."""
+    location = _absolute(root)
     record = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
 
     def expand_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files = fs.FileSystem.from_uri(root)[0]
+        files = fs.FileSystem.from_uri(location)[0]
         results = (result for batch in batches for row in batch.to_pylist() for result in expand(files, *row.values()))
         while chunk := list(islice(results, _BATCH_ROWS)):
             yield pa.RecordBatch.from_struct_array(pa.array(chunk, record))

@@ -11,7 +11,17 @@ from stewardry.queries.files import approx_column_profile
 from stewardry.queries.operations import approx_run_duration_quantiles
 from stewardry.queries.personal_data import sampled_value_scan
 from stewardry.queries.schemas import similar_schema_candidates
-from tests.support import WAREHOUSE, assert_same_rows, day, defined_rows, json_lines, rows_of, run_sql, shared_tables
+from tests.support import (
+    WAREHOUSE,
+    assert_same_rows,
+    day,
+    defined_rows,
+    json_lines,
+    rows_of,
+    run_sql,
+    shared_tables,
+    tuples_of,
+)
 
 
 @pytest.fixture(params=["shared", "odd"])
@@ -86,14 +96,16 @@ def test_suggested_tables_are_truly_similar_and_nearly_always_the_best(spark, da
     assert found >= 0.95 * len(similarities) > 0
 
 
-def test_copies_of_a_schema_are_suggested_as_their_oldest(spark, small):
-    oldest = small.asset("FIRST", connection_name=WAREHOUSE)
-    small.column("FIRST", "A_B")
-    for number in range(50):
-        small.table(f"COPY{number}", WAREHOUSE, "AB")
-        small.file(f"file{number}.csv", "a b,_")
-    suggested = rows_of(similar_schema_candidates(spark, small.write()))
-    assert [(row["candidate_asset_id"], row["similarity"]) for row in suggested] == [(oldest["asset_id"], 1.0)] * 50
+def test_of_a_family_of_near_copies_the_smallest_and_oldest_is_suggested(spark, small):
+    core = list("abcdefgh")
+    small.table("WIDER", WAREHOUSE, *core, "y", "z")
+    for number in range(100):
+        small.table(f"COPY{number}", WAREHOUSE, *core, f"TABLE_{number}")
+        small.file(f"file{number}.csv", ",".join([*core, f"file {number}", "_"]))
+    data_dir = small.write()
+    (oldest,) = run_sql("SELECT asset_id FROM catalog_assets WHERE asset_name = 'COPY0'", data_dir)
+    suggested = tuples_of(similar_schema_candidates(spark, data_dir), "candidate_asset_id", "similarity")
+    assert suggested == [(oldest["asset_id"], 0.8)] * 100
 
 
 def test_the_column_classifier_is_accurate_on_held_out_files(spark, settings):
