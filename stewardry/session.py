@@ -8,6 +8,8 @@ RECOMMENDED = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Qualified names share long prefixes and sort slowly, so hash them where a partition proves small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A run is many short queries, so the time to build and compile each plan counts.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
