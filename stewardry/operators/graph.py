@@ -13,14 +13,15 @@ costs its own tasks. All walks go on until nothing changes.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import repeat
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions.attributes import is_active
-from stewardry.operators.relational import skew_join, union_all
+from stewardry.operators.relational import last_per_key, skew_join, union_all
 from stewardry.sources.scratch import materialize, materialize_counting
 
 DOWNSTREAM = "downstream"
@@ -31,6 +32,8 @@ FAN_OUT_LIMIT = 10_000
 
 _EDGES_PER_NAME = 4
 _HOPS_PER_PASS = 3
+_PASSES_BEFORE_SHORTCUTS = 5
+_SHORTCUT_DOUBLINGS = 20
 
 
 class Flow(NamedTuple):
@@ -111,7 +114,8 @@ def spread(
 
     ``seeds`` has a ``node``, the ``scope`` columns and one column per flow. Any further columns tell
     origins apart, whose values are not merged. The result has one row per origin and node reached,
-    relays and seeds included. Rows for which ``goes_on`` is false are not followed further.
+    relays and seeds included. Rows for which ``goes_on`` is false are not followed further, though a
+    shortcut may pass them by.
     """
     key = [name for name in seeds.columns if name not in flows]
     goes_on = F.lit(True) if goes_on is None else goes_on
@@ -120,21 +124,22 @@ def spread(
     passed_on = F.struct(*(flow.merge(F.when(F.col("left"), F.col(name))).alias(name) for name, flow in flows.items()))
     is_open = (F.struct(*flows) != F.col("passed_on")) & goes_on
 
-    def hop(rows: DataFrame) -> DataFrame:
-        return rows.where(goes_on).join(graph, [*scope, "node"]).withColumns(carried).select(*seeds.columns)
+    def hop(rows: DataFrame, along: DataFrame) -> DataFrame:
+        return rows.where(goes_on).join(along, [*scope, "node"]).withColumns(carried).select(*seeds.columns)
 
     reached = frontier = seeds
-    while True:
+    for usable in _with_growing_shortcuts(graph, scope):
         for _ in range(_HOPS_PER_PASS - 1):
-            frontier = hop(frontier).groupBy(*key).agg(*merged)
+            frontier = hop(frontier, usable).groupBy(*key).agg(*merged)
             reached = reached.unionByName(frontier)
         # A node stays open only if the last hop brought it something that has not left it yet.
-        arrivals = union_all(reached.withColumn("left", F.lit(True)), hop(frontier))
+        arrivals = union_all(reached.withColumn("left", F.lit(True)), hop(frontier, usable))
         totals = arrivals.groupBy(*key).agg(*merged, passed_on.alias("passed_on"))
         state, open_count = materialize_counting(totals.select(*seeds.columns, is_open.alias("open")), F.col("open"))
         reached, frontier = state.drop("open"), state.where("open").drop("open")
         if not open_count:
-            return reached
+            break
+    return reached
 
 
 def connected_groups(process_links: DataFrame) -> DataFrame:
@@ -175,8 +180,8 @@ def loops(graph: DataFrame) -> DataFrame:
     are the same node, that is its root. Other nodes can only share a cycle if they agree on both, so
     the search repeats on the edges between such nodes.
     """
-    remaining = graph.where(F.col("node") != F.col("next")).select("node", "next")
-    found = [remaining.limit(0).withColumnRenamed("next", "root")]
+    remaining = graph.where(F.col("node") != F.col("next"))
+    found = [graph.select("node", F.col("next").alias("root")).limit(0)]
     while True:
         remaining, edge_count = _without_dead_ends(remaining)
         if not edge_count:
@@ -191,7 +196,7 @@ def loops(graph: DataFrame) -> DataFrame:
         unsettled = bounds.where(~is_settled)
         leaving = skew_join(remaining, unsettled, ["node"])
         targets = unsettled.withColumnRenamed("node", "next")
-        remaining = skew_join(leaving, targets, ["next", DOWNSTREAM, UPSTREAM]).select("node", "next")
+        remaining = skew_join(leaving, targets, ["next", DOWNSTREAM, UPSTREAM]).select(*graph.columns)
 
 
 def _split_hubs(graph: DataFrame, scope: Sequence[str], limit: int) -> DataFrame:
@@ -211,6 +216,26 @@ def _split_hubs(graph: DataFrame, scope: Sequence[str], limit: int) -> DataFrame
     return union_all(handed_over, to_relays).select(*graph.columns)
 
 
+def _with_growing_shortcuts(graph: DataFrame, scope: Sequence[str]) -> Iterator[DataFrame]:
+    """The edges for each pass, without end. A walk that proves deep gets shortcuts of doubling length.
+
+    Each node picks one predecessor, and then again and again that one's pick. A shortcut stands for a
+    real path, so it changes no result, but a chain is crossed in a logarithmic number of passes.
+    """
+    yield from repeat(graph, _PASSES_BEFORE_SHORTCUTS)
+    steps = graph.where(F.col("node") != F.col("next")).select(*scope, "node", "next", "length")
+    jumps = last_per_key(steps, [*scope, "next"], ["node"])
+    for _ in range(_SHORTCUT_DOUBLINGS):
+        earlier = jumps.select(*scope, F.col("next").alias("node"), F.struct("node", "length").alias("earlier"))
+        doubled = skew_join(jumps, earlier, [*scope, "node"]).select(
+            *scope, "earlier.node", "next", (F.col("earlier.length") + F.col("length")).alias("length")
+        )
+        jumps = materialize(doubled)
+        graph = union_all(graph, jumps)
+        yield graph
+    yield from repeat(graph)
+
+
 def _without_dead_ends(graph: DataFrame) -> tuple[DataFrame, int]:
     """Drop edges that nothing leads into or that lead nowhere, as long as that removes a tenth of them."""
     count_before = math.inf

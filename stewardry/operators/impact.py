@@ -35,7 +35,7 @@ def neighborhoods(assets: DataFrame, processes: DataFrame, depth: int) -> DataFr
         scope=["direction"],
         goes_on=F.col("hops") < depth,
     )
-    related = graph.named(reached, "related_qn").where(F.col("hops") > 0)
+    related = graph.named(reached, "related_qn").where(F.col("hops").between(1, depth))
     return related.select(F.col("origin").alias("asset_id"), "direction", "related_qn", "hops")
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stewardry import Estate
 from stewardry.operators import graph, impact
-from tests.support import tuples_of
+from tests.support import SOURCE, tuples_of
 
 
 @pytest.fixture(params=[1, 2])
@@ -87,11 +87,29 @@ def test_components_ignore_direction(tangle):
     assert sorted(tuples_of(impact.components(processes))) == sorted(expected)
 
 
-def test_a_long_chain_is_one_component(spark, small):
-    for number in range(500):
-        small.process([f"n{number:03}"], [f"n{number + 1:03}"])
-    groups = impact.components(Estate(spark, small.write()).processes)
-    assert set(tuples_of(groups, "component_qn", "component_size")) == {("n000", 501)}
+@pytest.fixture
+def long_chain(spark, small):
+    """An estate whose 600 names form one chain, the last 400 of them closed into a ring."""
+    names = [f"n{number:03}" for number in range(600)]
+    for start, end in zip(names, [*names[1:], names[200]], strict=True):
+        small.process([start], [end])
+    small.asset(names[0], connection_name=SOURCE)
+    small.asset(names[100], "S3Object")
+    small.asset(names[-1], "Dashboard")
+    return Estate(spark, small.write())
+
+
+def test_a_long_chain_is_one_component_with_one_cycle(long_chain):
+    assert set(tuples_of(impact.components(long_chain.processes), "component_qn", "component_size")) == {("n000", 600)}
+    assert tuples_of(impact.cycles(long_chain.processes), "cycle_qn", "cycle_size") == [("n200", 400)] * 400
+
+
+def test_shortcuts_keep_distances_and_depth_limits_exact(long_chain):
+    traced = impact.dashboard_sources(long_chain.assets, long_chain.processes, SOURCE)
+    assert tuples_of(traced, "hops", "via_object") == [(599, True)]
+    near = impact.neighborhoods(long_chain.assets, long_chain.processes, depth=30)
+    expected = [(f"n{100 + step:03}", abs(step)) for step in range(-30, 31) if step]
+    assert tuples_of(near, "related_qn", "hops") == expected
 
 
 def test_a_wide_process_costs_the_sum_of_its_sides(spark, small):
