@@ -42,14 +42,15 @@ def column_statistics(
     measures: Mapping[str, Measure],
     *,
     sample_rows: int | None = None,
-    headers: DataFrame | None = None,
+    columns: DataFrame | None = None,
 ) -> DataFrame:
     """One row per column of each readable file, with the measures over all its data rows, or a random sample.
 
     ``value_count`` counts the column's non-missing cells and ``row_count`` the rows that were measured.
-    Passing the files' ``headers``, if they are at hand, saves a scan of the lines.
+    If the ``header_columns`` are at hand, passing them saves a scan, and their other values are kept.
     """
-    headers = file_schema.file_headers(lines) if headers is None else headers
+    if columns is None:
+        columns = file_schema.header_columns(file_schema.file_headers(lines))
     counts = {"cell_count": count_where(F.lit(True)), "value_count": count_where(F.col("cell").isNotNull())}
     measures = counts | dict(measures)
     partials = (
@@ -57,17 +58,17 @@ def column_statistics(
         .groupBy(*_FILE_HASH, "column_no", "width")
         .agg(*(measure.partial.alias(name) for name, measure in measures.items()))
     )
-    columns = file_schema.header_columns(_with_file_hash(headers))
     fits = F.col("width") <= F.col("column_count")
     merged = (
-        columns.join(partials, [*_FILE_HASH, "column_no"], "left")
+        _with_file_hash(columns)
+        .join(partials, [*_FILE_HASH, "column_no"], "left")
         .withColumns({name: F.when(fits, F.col(name)) for name in measures})
-        .groupBy(*_FILE_HASH, *COLUMN_KEY, "column_name")
+        .groupBy(*_FILE_HASH, *columns.columns)
         .agg(*(measure.merge(name).alias(name) for name, measure in measures.items()))
     )
     # Every data row reaches the first column, so that column has seen them all.
     row_count = F.max("cell_count").over(Window.partitionBy(*_FILE_HASH))
-    return merged.withColumn("row_count", row_count).drop("cell_count", *_FILE_HASH)
+    return merged.withColumn("row_count", row_count).drop("cell_count", "column_count", *_FILE_HASH)
 
 
 def profile_columns(lines: DataFrame) -> DataFrame:
@@ -89,11 +90,10 @@ def profile_columns(lines: DataFrame) -> DataFrame:
 def misjudged_types(lines: DataFrame) -> DataFrame:
     """The columns whose type over the whole file is not the one inferred from its first rows."""
     kind = F.when(F.col("cell").isNotNull(), csv_text.cell_kind(F.col("cell")))
-    schemas = file_schema.file_schemas(lines)
-    statistics = column_statistics(lines, {"kinds": Measure(F.bit_or(kind), F.bit_or)}, headers=schemas)
+    sampled = file_schema.schema_columns(file_schema.file_schemas(lines)).drop("samples")
+    statistics = column_statistics(lines, {"kinds": Measure(F.bit_or(kind), F.bit_or)}, columns=sampled)
     gaps = F.when(_missing_count() > 0, csv_text.MISSING).otherwise(0)
-    sampled = file_schema.schema_columns(schemas).select(*COLUMN_KEY, "inferred_type")
-    compared = statistics.join(sampled, COLUMN_KEY).select(
+    compared = statistics.select(
         *COLUMN_KEY,
         "column_name",
         F.col("inferred_type").alias("sample_type"),

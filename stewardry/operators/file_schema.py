@@ -71,9 +71,10 @@ def file_schemas(lines: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> Da
 
 
 def schema_columns(schemas: DataFrame) -> DataFrame:
-    """One row per column of ``file_schemas``."""
-    columns = explode_numbered(schemas, "columns", "column_no", "column")
-    return columns.select(*OBJECT_KEY, "column_no", "column.*")
+    """One row per column of ``file_schemas``, with the file's ``column_count``."""
+    counted = schemas.withColumn("column_count", F.array_size("header"))
+    columns = explode_numbered(counted, "columns", "column_no", "column")
+    return columns.select(*OBJECT_KEY, "column_count", "column_no", "column.*")
 
 
 def with_schemas(objects: DataFrame, lines: DataFrame) -> DataFrame:

@@ -1,11 +1,12 @@
 """Finding e-mail addresses, phone and card numbers in the data itself. Only counts leave the scan."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions import pii_names
 from stewardry.functions.pii_values import VALUE_TYPES, has_match, is_flagged, match_count
-from stewardry.functions.text import labels_where
+from stewardry.functions.text import joined, labels_where
+from stewardry.operators import file_schema
 from stewardry.operators.file_scan import COLUMN_KEY, column_statistics, count_where
 from stewardry.sources.schemas import OBJECT_KEY
 
@@ -13,27 +14,29 @@ from stewardry.sources.schemas import OBJECT_KEY
 SCAN_SAMPLE_ROWS = 200
 
 
-def scan_columns(lines: DataFrame, sample_rows: int | None = None) -> DataFrame:
-    """Per file column: how many cells hold each type of personal data, and the ``flagged_types``."""
+def scan_columns(lines: DataFrame, *, sample_rows: int | None = None, columns: DataFrame | None = None) -> DataFrame:
+    """The ``column_statistics`` of how many cells hold each type of personal data, with the ``flagged_types``."""
     counts = {f"{pii_type}_count": count_where(has_match(F.col("cell"), pii_type)) for pii_type in VALUE_TYPES}
     flags = {pii_type: is_flagged(F.col(f"{pii_type}_count"), F.col("value_count")) for pii_type in VALUE_TYPES}
-    return column_statistics(lines, counts, sample_rows=sample_rows).withColumn("flagged_types", labels_where(flags))
+    counted = column_statistics(lines, counts, sample_rows=sample_rows, columns=columns)
+    return counted.withColumn("flagged_types", labels_where(flags))
 
 
 def scan_sample(lines: DataFrame, rows_per_file: int = SCAN_SAMPLE_ROWS) -> DataFrame:
     """Per file column: the share of each type in a uniform sample of the file's data rows."""
-    scanned = scan_columns(lines, rows_per_file)
+    scanned = scan_columns(lines, sample_rows=rows_per_file)
     shares = [_share(pii_type).alias(f"{pii_type}_share") for pii_type in VALUE_TYPES]
     return scanned.select(*COLUMN_KEY, F.col("row_count").alias("sample_rows"), *shares)
 
 
 def hidden_pii(lines: DataFrame) -> DataFrame:
     """One row per file column and type that its values hold but its name does not reveal."""
-    named = scan_columns(lines).withColumn("name_bits", pii_names.type_bits("column_name"))
-    in_files = named.withColumn("file_bits", F.bit_or("name_bits").over(Window.partitionBy(*OBJECT_KEY)))
+    headers = file_schema.file_headers(lines).withColumn("file_bits", pii_names.type_bits(joined("header")))
+    scanned = scan_columns(lines, columns=file_schema.header_columns(headers))
+    flagged = scanned.withColumn("pii_type", F.explode("flagged_types"))
     shares = F.create_map(*(part for name in VALUE_TYPES for part in (F.lit(name), _share(name))))
     pii_type = F.col("pii_type")
-    findings = in_files.withColumn("pii_type", F.explode("flagged_types")).select(
+    findings = flagged.withColumn("name_bits", pii_names.type_bits("column_name")).select(
         *COLUMN_KEY,
         pii_type,
         "column_name",

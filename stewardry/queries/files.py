@@ -22,7 +22,7 @@ def csv_schema_inference(spark: SparkSession, data_dir: str, settings: Settings
     """Every file column's name, type and first three values, inferred from the first five data rows."""
     estate = Estate(spark, data_dir, settings)
     columns = file_schema.schema_columns(file_schema.file_schemas(estate.lines))
-    return columns.withColumn("sample_values", joined("samples")).drop("samples")
+    return columns.withColumn("sample_values", joined("samples")).drop("samples", "column_count")
 
 
 def object_schema_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
