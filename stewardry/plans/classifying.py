@@ -4,10 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry import views
-from stewardry.operators import classification, compliance, descriptions, propagation, write_back
+from stewardry.operators import (
+    catalog,
+    classification,
+    compliance,
+    descriptions,
+    discovery,
+    file_schema,
+    propagation,
+    write_back,
+)
 from stewardry.operators.classification import CLASSIFICATION_COLUMNS, RATING_COLUMNS
 from stewardry.operators.relational import lists_as_text
-from stewardry.plans.cataloging import sync_objects
 from stewardry.settings import DEFAULTS, Settings
 from stewardry.sources.estate import Estate
 from stewardry.sources.schemas import OBJECT_KEY
@@ -53,26 +61,28 @@ def classification_propagation(spark: SparkSession, data_dir: str, settings: Set
 def insight_write_back(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Write the model's descriptions, a classification text and compliance tags onto the cataloged objects.
 
-    Objects are cataloged first where needed. Descriptions are replaced and tags only added, so a rerun
+    Objects without an asset get one. Descriptions are replaced and tags only added, so a rerun
     changes nothing in the stored ``catalog_assets``.
     """
     estate = Estate(spark, data_dir, settings)
-    insights = model_insights(estate, sync_objects(estate))
-    estate.store("catalog_assets", write_back.with_insights(estate.assets, insights, DESCRIPTIONS), "describe")
+    records = file_schema.with_headers(discovery.object_records(estate.listings, settings.store_suffix), estate.lines)
+    insights = model_insights(estate, catalog.reconcile(records, estate.assets, settings.store_suffix))
+    assets = catalog.insert_new_assets(estate.assets, insights, settings)
+    estate.store("catalog_assets", write_back.with_insights(assets, insights, DESCRIPTIONS))
     written = insights.select(*_IDENTITY, "description", "used_fallback", "user_description", "catalog_tags")
     return lists_as_text(written)
 
 
 def rule_insights(estate: Estate, objects: DataFrame) -> DataFrame:
-    """Classify and tag synced objects by the rules."""
-    classified = classification.classify_by_rules(objects.select(*_IDENTITY, "header"))
+    """Classify and tag reconciled objects, given with their headers, by the rules."""
+    classified = classification.classify_by_rules(objects)
     return estate.store("object_insights", compliance.tag_by_rules(classified).drop("header"))
 
 
 def model_insights(estate: Estate, objects: DataFrame) -> DataFrame:
-    """Describe, classify and tag synced objects from the model's answers."""
+    """Describe, classify and tag reconciled objects, given with their headers, from the model's answers."""
     suffix = estate.settings.store_suffix
-    classified = classification.classify_by_model(objects.select(*_IDENTITY, "header"), estate.responses, suffix)
+    classified = classification.classify_by_model(objects, estate.responses, suffix)
     described = descriptions.describe_objects(classified, estate.responses, suffix)
     tagged = compliance.settle_tags(described, estate.settings.fallback_tags)
     return estate.store("object_insights", tagged.drop("header"))

@@ -85,7 +85,7 @@ def run(estate: Estate, options: RunOptions) -> RunResult:
             _tally(lineage.links, column_links=F.lit(True)),
         ]
         if options.classifier:
-            tallies += _classify(estate, options, journal, objects)
+            tallies += _classify(estate, options, journal, objects.select(*OBJECT_KEY, "qualified_name", "header"))
         with journal.phase("count"):
             buckets = estate.store("run_counters", _sums(union_all(*tallies), "bucket_name"))
             journal.report["counters"] = _sums(buckets.drop("bucket_name")).first().asDict()
