@@ -2,6 +2,7 @@
 
 import random
 from dataclasses import replace
+from functools import partialmethod
 from pathlib import Path
 
 import pyarrow as pa
@@ -74,6 +75,15 @@ def test_a_batch_replayed_after_a_stop_changes_nothing(spark, tmp_path, settings
     assert_same_rows(rows_of(commands()[name](spark, data_dir, settings)), defined_rows(name, shared_tables("sf0.001")))
 
 
+@pytest.mark.parametrize("name", ["stream_catalog_upsert", "stream_description_edits", "stream_value_scan"])
+def test_compacting_between_batches_changes_nothing(spark, tmp_path, settings, monkeypatch, name):
+    *_, data_dir = deliveries(STREAMED_TABLES[name], tmp_path / "input")
+    monkeypatch.setattr(KeyedTable, "__init__", partialmethod(KeyedTable.__init__, compact_every=2))
+    result = commands()[name](spark, data_dir, replace(settings, files_per_batch=1))
+    assert list(Path(settings.output_dir).glob("tables/*/*snapshot*batch1*"))
+    assert_same_rows(rows_of(result), defined_rows(name, shared_tables("sf0.001")))
+
+
 def test_an_object_is_announced_once_however_late_it_returns(spark, small, settings):
     small.object_asset("known.csv", status="DELETED")
     small.listing("known.csv")
