@@ -143,14 +143,21 @@ def spread(
 
 
 def connected_groups(process_links: DataFrame) -> DataFrame:
-    """Each ``name`` with the smallest name, ``root``, that any chain of edges joins it to.
-
-    Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). The number of passes grows with the logarithm of a chain's length.
-    """
+    """Each ``name`` with the smallest name, ``root``, that any chain of edges joins it to."""
     members = F.array_union("inputs", "outputs")
     grouped = process_links.select(F.array_min(members).alias("root"), members.alias("members"))
     ties = grouped.select(F.explode("members").alias("name"), "root")
+    rooted = ties.select("name").distinct().join(smallest_tied(ties), "name", "left")
+    return rooted.select("name", F.coalesce("root", "name").alias("root"))
+
+
+def smallest_tied(ties: DataFrame) -> DataFrame:
+    """From ties of a ``name`` to a smaller ``root``, each name with the smallest that a chain of them reaches.
+
+    Names may be of any ordered type, and the smallest of a group gets no row. Alternates the large-star
+    and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The
+    number of passes grows with the logarithm of a chain's length.
+    """
     name, root, least = F.col("name"), F.col("root"), F.col("least")
 
     def least_roots(rows: DataFrame, under: str) -> DataFrame:
@@ -168,8 +175,7 @@ def connected_groups(process_links: DataFrame) -> DataFrame:
         )
         distinct = gathered.groupBy("name", "root").agg(F.bool_or("moved").alias("moved"))
         stars, moved_count = materialize_counting(distinct, F.col("moved"))
-    rooted = ties.select("name").distinct().join(stars, "name", "left")
-    return rooted.select("name", F.coalesce("root", "name").alias("root"))
+    return stars
 
 
 def loops(graph: DataFrame) -> DataFrame:

@@ -34,9 +34,13 @@ class Folder:
 
     def write_json(self, name: str, content: dict) -> None:
         """Create a JSON file."""
+        self.write_bytes(name, json.dumps(content, indent=2, default=str).encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
+        """Create a file."""
         stream = self._files.create(self._hadoop_path(self.path, name), False)
         try:
-            stream.write(json.dumps(content, indent=2, default=str).encode())
+            stream.write(content)
         finally:
             stream.close()
 

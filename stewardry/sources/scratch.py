@@ -7,9 +7,12 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stewardry.session import session_option
 from stewardry.settings import SettingsError
 from stewardry.sources.folder import Folder
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -28,15 +31,22 @@ def _scratch_path(spark: SparkSession, shared_path: str) -> str:
     return Folder(spark, shared_path).make_temporary(f"stewardry-scratch-{uuid4().hex}").path
 
 
+def scratch_folder(spark: SparkSession) -> Folder:
+    """This application's own part of the shared folder, which is removed when it ends."""
+    return Folder(spark, _scratch_path(spark, shared_folder(spark).path))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Write the rows and read them back.
 
     This cuts their lineage, and lets later joins be planned from their true size, where estimates
-    would compound from one pass of an iteration to the next.
+    would compound from one pass of an iteration to the next. The shuffles that led to the rows are no
+    longer needed for recovery, so the executors' disks are freed of them at once.
     """
     spark = rows.sparkSession
-    path = f"{_scratch_path(spark, shared_folder(spark).path)}/{uuid4().hex}"
-    rows.write.parquet(path)
+    path = f"{scratch_folder(spark).path}/{uuid4().hex}"
+    with session_option(spark, _RELEASE_SHUFFLES, "true"):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
