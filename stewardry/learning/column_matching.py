@@ -1,6 +1,8 @@
 """A matcher, learned from existing column lineage, for source columns that the warehouse has renamed."""
 
-from pyspark.sql import Column, DataFrame, Window
+from typing import NamedTuple, Self
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stewardry.functions import names
@@ -9,7 +11,6 @@ from stewardry.functions.text import joined
 from stewardry.learning.model import TokenModel, is_held_out
 from stewardry.learning.tokens import token, words
 from stewardry.operators import graph
-from stewardry.operators.numbering import row_numbers
 from stewardry.operators.relational import skew_join
 from stewardry.operators.schema_comparison import paired_columns
 from stewardry.sources.scratch import materialize
@@ -17,60 +18,91 @@ from stewardry.sources.scratch import materialize
 # A counterpart is plausible from this probability on.
 MIN_SCORE = 0.25
 
-_REACH = 64
+# About the most columns of each side that one task weighs against each other. It changes no prediction.
+BLOCK_COLUMNS = 256
+
+# A word counts as standing for another if it replaced it in so many tables, and in this share of its renamings.
+_SYNONYM_TABLES = 2
+_SYNONYM_SHARE = 0.1
+
+
+class Matcher(NamedTuple):
+    """The ``synonyms`` that each ``word`` was seen to turn into, and the model that weighs a pair of columns."""
+
+    synonyms: DataFrame
+    model: TokenModel
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        """The matcher that ``RenamedColumns.train`` saved in this folder."""
+        return cls(spark.read.parquet(f"{folder}/synonyms"), TokenModel(f"{folder}/model"))
 
 
 class RenamedColumns:
-    """The source columns of ``table_pairs`` whose name the warehouse table lacks, and their candidates.
+    """The source columns of ``table_pairs`` whose name the warehouse table lacks.
 
-    A warehouse column whose name the source table lacks is a candidate if it has the same words apart
-    from their order and vowels, or if it stands within about 64 such columns and has a word that starts
-    alike. So the number of candidates grows with a table's width, and not with its square.
+    Each is weighed against every column of its warehouse table. A wide pair of tables is cut into a grid
+    of blocks that spreads over tasks, and only the best column of each block is shuffled.
     """
 
-    def __init__(self, pairs: DataFrame, columns: DataFrame) -> None:
+    def __init__(self, pairs: DataFrame, columns: DataFrame, block_columns: int = BLOCK_COLUMNS) -> None:
         is_source = F.col("side") == "source"
         namesakes = Window.partitionBy("table_name", "column_key")
-        one_sided = F.min(is_source).over(namesakes) == F.max(is_source).over(namesakes)
-        unmatched = paired_columns(pairs, columns).withColumn("one_sided", one_sided).where("one_sided")
-        kept = ["table_name", "side", "table_qn", "column_id", "column_name", "data_type", "position"]
-        placed = row_numbers(materialize(unmatched.select(*kept)), "table_qn", {"place": F.col("position")})
-        described = materialize(placed.withColumn("words", words("column_name")))
-
+        has_namesake = F.min(is_source).over(namesakes) != F.max(is_source).over(namesakes)
+        described = paired_columns(pairs, columns).select(
+            *("table_name", "side", "column_id", "position.ordinal"),
+            names.column_path().alias("path"),
+            F.lower("data_type").alias("data_type"),
+            words("column_name").alias("words"),
+            has_namesake.alias("has_namesake"),
+        )
+        consonants = F.transform("words", lambda word: F.regexp_replace(word, r"(?<=.)[aeiou]", ""))
+        described = described.where(~is_source | ~F.col("has_namesake"))
+        described = materialize(described.withColumns({"outline": consonants, "letters": joined("words", "")}))
         self._sources = described.where(is_source)
         self._targets = described.where(~is_source)
-        self._candidates = materialize(self._find_candidates())
+        self._grid = described.groupBy("table_name").agg(
+            F.ceil(F.count_if(is_source) / block_columns).alias("source_blocks"),
+            F.ceil(F.count_if(~is_source) / block_columns).alias("target_blocks"),
+        )
 
     def links(self, processes: DataFrame) -> DataFrame:
         """The pairs of ``source_column_id`` and warehouse ``column_id`` that the stored lineage joins."""
-        path = names.column_path()
-        drawn = graph.links(processes, COLUMN_PROCESS).select(F.explode("inputs").alias("input"), "outputs")
-        sources = self._sources.select(path.alias("input"), "table_name", _source_id())
-        targets = self._targets.select(path.alias("output"), "table_name", "column_id")
-        leaving = skew_join(drawn, sources, ["input"]).withColumn("output", F.explode("outputs"))
-        linked = skew_join(leaving, targets, ["table_name", "output"])
-        return linked.select("table_name", "source_column_id", "column_id").distinct()
+        drawn = graph.links(processes, COLUMN_PROCESS)
+
+        def ends(side: str, columns: DataFrame) -> DataFrame:
+            named = drawn.select("process_id", F.explode(side).alias("path"))
+            return named.join(columns, "path").select("process_id", "table_name", "column_id")
 
-    def train(self, links: DataFrame, path: str) -> TokenModel | None:
-        """Learn to tell linked candidates from others in the tables not held out, and save the model."""
-        known = links.where(~is_held_out("table_name")).withColumn("label", F.lit(1))
-        taught = self._candidates.join(known, "source_column_id", "left_semi")
-        examples = taught.join(known, ["source_column_id", "column_id"], "left").fillna(0, ["label"])
-        return TokenModel.fit(examples, path)
+        starts = ends("inputs", self._sources).withColumnRenamed("column_id", "source_column_id")
+        linked = starts.join(ends("outputs", self._targets), ["process_id", "table_name"])
+        return linked.select("table_name", "source_column_id", "column_id").distinct()
 
-    def predict(self, model: TokenModel | None, links: DataFrame) -> DataFrame:
+    def train(self, links: DataFrame, folder: str) -> Matcher | None:
+        """Learn to tell linked columns from others in the tables not held out, and save the matcher."""
+        known = links.where(~is_held_out("table_name"))
+        self._synonyms(known).write.parquet(f"{folder}/synonyms")
+        synonyms = links.sparkSession.read.parquet(f"{folder}/synonyms")
+        taught = self._sources.join(known.select(F.col("source_column_id").alias("column_id")), "column_id", "semi")
+        labels = known.withColumn("label", F.lit(1))
+        examples = self._pairs(taught, synonyms).join(labels, ["source_column_id", "column_id"], "left")
+        model = TokenModel.fit(examples.fillna(0, ["label"]), f"{folder}/model")
+        return model and Matcher(synonyms, model)
+
+    def predict(self, matcher: Matcher | None, links: DataFrame) -> DataFrame:
         """One row per source column, with its likeliest plausible counterpart. Links only fill ``has_link``."""
-        if model is None:
-            scored = self._candidates.withColumn("score", F.lit(0.0))
+        if matcher is None:
+            scored = links.limit(0).withColumn("score", F.lit(0.0))
         else:
-            scored = model.score(self._candidates).withColumn("score", 1 - F.col("chances")[0])
+            weighed = matcher.model.score(self._pairs(self._sources, matcher.synonyms))
+            scored = weighed.withColumn("score", 1 - F.col("chances")[0])
         best = scored.groupBy("source_column_id").agg(
             F.max_by("column_id", F.struct("score", "column_id")).alias("predicted_column_id"),
             F.max("score").alias("score"),
         )
         linked = links.select("source_column_id", F.lit(True).alias("has_link")).distinct()
         return (
-            self._sources.groupBy(_source_id())
+            self._sources.groupBy(F.col("column_id").alias("source_column_id"))
             .agg(F.min("table_name").alias("table_name"))
             .join(linked, "source_column_id", "left")
             .fillna(False, ["has_link"])
@@ -78,11 +110,37 @@ class RenamedColumns:
             .join(best.where(F.col("score") >= MIN_SCORE), "source_column_id", "left")
         )
 
-    def _find_candidates(self) -> DataFrame:
-        place = F.col("place")
-        sources = _keyed(self._sources, "source", [place])
-        targets = _keyed(self._targets, "target", [place - _REACH, place + _REACH])
-        pairs = skew_join(sources, targets, ["table_name", "key"]).select("source", "target").distinct()
+    def _synonyms(self, known: DataFrame) -> DataFrame:
+        before = self._sources.select(F.col("column_id").alias("source_column_id"), F.col("words").alias("before"))
+        renamings = known.join(before, "source_column_id").join(self._targets.select("column_id", "words"), "column_id")
+        lost = renamings.withColumn("word", F.explode(F.array_except("before", "words")))
+        tables = F.count_distinct("table_name")
+        swaps = lost.withColumn("synonym", F.explode(F.array_except("words", "before")))
+        swaps = swaps.groupBy("word", "synonym").agg(tables.alias("tables"))
+        usual = skew_join(swaps, lost.groupBy("word").agg(tables.alias("all_tables")), ["word"]).where(
+            F.col("tables") >= F.greatest(F.col("all_tables") * _SYNONYM_SHARE, F.lit(_SYNONYM_TABLES))
+        )
+        return usual.groupBy("word").agg(F.collect_set("synonym").alias("synonyms"))
+
+    def _pairs(self, sources: DataFrame, synonyms: DataFrame) -> DataFrame:
+        """The ``tokens`` of each of these source columns with each column of its warehouse table."""
+        translated = sources.select("column_id", F.explode("words").alias("word")).join(synonyms, "word")
+        expected = translated.groupBy("column_id").agg(
+            F.flatten(F.collect_set("synonyms")).alias("synonyms"), F.collect_set("word").alias("replaceable")
+        )
+        grid = self._grid.where(F.least("source_blocks", "target_blocks") > 0)
+
+        def in_blocks(columns: DataFrame, role: str, facing: str) -> DataFrame:
+            return skew_join(columns, grid, ["table_name"]).select(
+                "table_name",
+                F.pmod(F.xxhash64("column_id"), f"{role}_blocks").alias(f"{role}_block"),
+                F.explode(F.sequence(F.lit(0), F.col(f"{facing}_blocks") - 1)).alias(f"{facing}_block"),
+                F.struct(*columns.drop("table_name", "side", "path").columns).alias(role),
+            )
+
+        pairs = in_blocks(sources.join(expected, "column_id", "left"), "source", "target").join(
+            in_blocks(self._targets, "target", "source"), ["table_name", "source_block", "target_block"]
+        )
         return pairs.select(
             F.col("source.column_id").alias("source_column_id"), "target.column_id", _pair_tokens().alias("tokens")
         )
@@ -96,53 +154,28 @@ def held_out_accuracy(predictions: DataFrame, links: DataFrame) -> DataFrame:
     return judged.agg(F.count("*").alias("held_out_columns"), F.avg(F.zeroifnull("right")).alias("accuracy"))
 
 
-def _source_id() -> Column:
-    return F.col("column_id").alias("source_column_id")
-
-
-def _keyed(columns: DataFrame, role: str, places: list[Column]) -> DataFrame:
-    """One row per column and key under which it meets candidates, with its traits in a struct named ``role``."""
-    consonants = F.transform("words", lambda word: F.regexp_replace(word, r"(?<=.)[aeiou]", ""))
-    outlined = columns.withColumn("outline", F.sort_array(consonants))
-
-    def starts_near(place: Column) -> Column:
-        stretch = F.floor(place / (2 * _REACH))
-        return F.transform("outline", lambda word: token("start", F.left(word, F.lit(2)), stretch))
-
-    keys = F.array_distinct(F.concat(F.array(token("outline", "outline")), *map(starts_near, places)))
-    traits = F.struct(
-        "column_id",
-        "words",
-        "outline",
-        joined("words", "").alias("letters"),
-        F.lower("data_type").alias("data_type"),
-        "place",
-        "position.ordinal",
-    )
-    return outlined.select("table_name", F.explode(keys).alias("key"), traits.alias(role))
-
-
 def _pair_tokens() -> Column:
     def both(trait: str) -> tuple[Column, Column]:
         return F.col(f"source.{trait}"), F.col(f"target.{trait}")
 
     def unexplained(one: Column, other: Column) -> Column:
-        """How many words on one side are neither a shortening nor a lengthening of a word on the other."""
-        strange = F.filter(one, lambda word: ~F.exists(other, lambda it: it.startswith(word) | word.startswith(it)))
-        return F.size(strange)
+        """The words on one side that are neither a shortening nor a lengthening of a word on the other."""
+        return F.filter(one, lambda word: ~F.exists(other, lambda it: it.startswith(word) | word.startswith(it)))
 
-    def distance(one: Column, other: Column) -> Column:
-        return F.floor(F.log2(F.abs(one.cast("bigint") - other) + 1))
+    def left_by(learned: str, strange: Column) -> Column:
+        return F.size(F.array_except(strange, F.coalesce(f"source.{learned}", F.array())))
 
-    letters, outlines, word_lists = map(both, ("letters", "outline", "words"))
+    letters, outlines, word_lists, ordinals = map(both, ("letters", "outline", "words", "ordinal"))
+    lost, gained = unexplained(*word_lists), unexplained(*reversed(word_lists))
     edit_share = F.try_divide(F.levenshtein(*letters), F.greatest(*map(F.length, letters)))
     return F.array(
         token("contains", letters[0].contains(letters[1]), letters[1].contains(letters[0])),
         token("outline_gaps", F.size(F.array_except(*outlines)), F.size(F.array_except(*reversed(outlines)))),
-        token("word_gaps", unexplained(*word_lists), unexplained(*reversed(word_lists))),
+        token("word_gaps", F.size(lost), F.size(gained)),
+        token("synonym_gaps", left_by("replaceable", lost), left_by("synonyms", gained)),
+        token("has_synonym", F.arrays_overlap("source.synonyms", "target.words")),
         token("edits", F.floor(edit_share * 5)),
-        token("added", F.array_except(*reversed(word_lists))),
-        token("places_apart", distance(*both("place"))),
-        token("ordinals_apart", distance(*both("ordinal"))),
+        token("ordinals_apart", F.least(F.floor(F.log2(F.abs(ordinals[0].cast("bigint") - ordinals[1]) + 1)), F.lit(3))),
         token("types", *both("data_type")),
+        token("taken", "target.has_namesake"),
     )

@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stewardry.operators.relational import skew_join
+from stewardry.sources.scratch import materialize_counting
 
 _FEATURE_COUNT = 1 << 14
 _EXAMPLES_PER_TASK = 100_000
@@ -37,12 +37,10 @@ class TokenModel:
         The model returned is the saved one, which unlike the fitted one does not drag its training
         data into every task. Without examples there is no model.
         """
-        examples = examples.select("tokens", "label")
-        count = examples.count()
+        weighted, count = materialize_counting(examples.groupBy("tokens", "label").count())
         if not count:
             return None
         # A layout that depends only on the examples makes the sums, and so the model, repeatable.
-        weighted = examples.groupBy("tokens", "label").count()
         laid_out = weighted.repartition(math.ceil(count / _EXAMPLES_PER_TASK), "tokens")
         regression = LogisticRegression(
             family="multinomial", weightCol="count", maxIter=_ITERATIONS, regParam=_REGULARIZATION
@@ -51,9 +49,9 @@ class TokenModel:
         return cls(path)
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``chances``, the list of each class's probability. Rows with equal tokens are scored once."""
-        scored = self._regression.transform(_hashed(rows.select("tokens").distinct()))
-        return skew_join(rows, scored.select("tokens", vector_to_array("probability").alias("chances")), ["tokens"])
+        """Add ``chances``, the list of each class's probability. Nothing is shuffled."""
+        scored = self._regression.transform(_hashed(rows))
+        return scored.select(*rows.columns, vector_to_array("probability").alias("chances"))
 
 
 def _hashed(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 It sees only a column's name and a summary of all its cells.
 """
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,12 +13,15 @@ from stewardry.functions.text import first_label, joined
 from stewardry.learning.model import TokenModel, is_held_out
 from stewardry.learning.tokens import token, words
 from stewardry.operators.answers import NOT_PII
-from stewardry.operators.file_scan import COLUMN_KEY, Measure, column_statistics, count_where
+from stewardry.operators.file_scan import COLUMN_KEY, Measure, column_statistics, count_flags, flag_bits
 from stewardry.operators.relational import last_per_key, union_all
+from stewardry.sources.folder import Folder
 from stewardry.sources.schemas import OBJECT_KEY
 
-# The labels that can be learned. A model knows them by their position here.
-LABELS = [NOT_PII, "name", "contact", "location", "id", "financial", "other"]
+# The model has weights for every label, so labels that are free text must be refused.
+MAX_LABELS = 500
+
+_LABELS_FILE = "labels.json"
 
 # Forms that cells take besides those of personal data, from the specific to the general.
 _NUMBER_FORMS = {
@@ -32,18 +37,32 @@ _WORD_FORMS = {
 }
 
 
+class Classifier(NamedTuple):
+    """The labels that were learned, and the model that knows each by its position among them."""
+
+    labels: list[str]
+    model: TokenModel
+
+    @classmethod
+    def load(cls, folder: Folder) -> Self:
+        """The classifier that ``train`` saved in this folder."""
+        return cls(folder.read_json(_LABELS_FILE)["labels"], TokenModel(f"{folder.path}/model"))
+
+
 def describe_columns(lines: DataFrame) -> DataFrame:
     """One row per file column, with the ``tokens`` of its name and of the form that most of its cells take."""
-    cell = F.col("cell")
-    # Digits and signs sort before all letters, which spares each cell half of the patterns.
-    forms = {name: has_match(cell, name) for name in VALUE_TYPES}
-    forms |= {name: (cell < "A") & cell.rlike(pattern) for name, pattern in _NUMBER_FORMS.items()}
-    forms |= {name: (cell >= "A") & cell.rlike(pattern) for name, pattern in _WORD_FORMS.items()}
-    measures = {name: count_where(fits) for name, fits in forms.items()}
-    measures["total_length"] = Measure(F.sum(F.length(cell)), F.sum)
+    forms = [*VALUE_TYPES, *_NUMBER_FORMS, *_WORD_FORMS]
+
+    def length_and_forms(cell: Column) -> Column:
+        # Digits and signs sort before all letters, which spares each cell half of the patterns.
+        fits = [has_match(cell, name) for name in VALUE_TYPES]
+        fits += [(cell < "A") & cell.rlike(pattern) for pattern in _NUMBER_FORMS.values()]
+        fits += [(cell >= "A") & cell.rlike(pattern) for pattern in _WORD_FORMS.values()]
+        return F.shiftleft(F.length(cell).cast("bigint"), len(forms)) + flag_bits(fits)
 
+    measures = count_flags(forms) | {"total_length": Measure(F.sum(F.shiftright("digest", len(forms))), F.sum)}
     values = F.col("value_count")
-    described = column_statistics(lines, measures).select(
+    described = column_statistics(lines, length_and_forms, measures).select(
         *COLUMN_KEY,
         "column_name",
         F.filter(words("column_name"), lambda word: ~word.rlike(r"\A\d")).alias("words"),
@@ -62,19 +81,26 @@ def with_labels(described: DataFrame, labels: DataFrame) -> DataFrame:
     return labelled.withColumn("held_out", has_labels & is_held_out(*OBJECT_KEY))
 
 
-def train(labelled: DataFrame, path: str) -> TokenModel | None:
-    """Learn from the rows of ``with_labels`` that are not held out, and save the model at the path."""
-    numbered = labelled.withColumn("label", F.array_position(F.lit(LABELS), F.col("reviewed_label")) - 1)
-    return TokenModel.fit(numbered.where(~F.col("held_out") & (F.col("label") >= 0)), path)
+def train(labelled: DataFrame, folder: Folder) -> Classifier | None:
+    """Learn whatever labels the rows of ``with_labels`` have that are not held out, and save the classifier."""
+    examples = labelled.where(~F.col("held_out") & F.col("reviewed_label").isNotNull())
+    labels = sorted(label for (label,) in examples.select("reviewed_label").distinct().take(MAX_LABELS + 1))
+    if len(labels) > MAX_LABELS:
+        raise ValueError(f"column_labels has more than {MAX_LABELS} different labels")
+    if not labels:
+        return None
+    numbered = examples.withColumn("label", F.array_position(F.lit(labels), F.col("reviewed_label")) - 1)
+    folder.write_json(_LABELS_FILE, {"labels": labels})
+    return Classifier(labels, TokenModel.fit(numbered, f"{folder.path}/model"))
 
 
-def predict(described: DataFrame, model: TokenModel | None) -> DataFrame:
+def predict(described: DataFrame, classifier: Classifier | None) -> DataFrame:
     """Put a ``predicted_label`` and ``confidence`` in place of the tokens. Without a model, nothing is flagged."""
-    if model is None:
+    if classifier is None:
         return described.drop("tokens").withColumns({"predicted_label": F.lit(NOT_PII), "confidence": F.lit(0.0)})
     confidence = F.array_max("chances")
-    label = F.element_at(F.lit(LABELS), F.array_position("chances", confidence).cast("int"))
-    predicted = model.score(described).withColumns({"predicted_label": label, "confidence": confidence})
+    label = F.element_at(F.lit(classifier.labels), F.array_position("chances", confidence).cast("int"))
+    predicted = classifier.model.score(described).withColumns({"predicted_label": label, "confidence": confidence})
     return predicted.drop("tokens", "chances")
 
 

@@ -1,10 +1,13 @@
 """Scans over the whole content of files: line checks and column profiles.
 
 No line is joined to its header. Lines are tallied by their own number of fields, and the tallies of
-lines that are wider than the header are left out afterwards, when little data remains.
+lines that are wider than the header are left out afterwards, when little data remains. Cells are tested
+where they are read, and only the small number that each comes down to, its ``digest``, is shuffled.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
+from operator import add
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,7 +29,7 @@ _FILE_HASH = ["file_high", "file_low"]
 
 
 class Measure(NamedTuple):
-    """An aggregate over a column's ``cell`` values, and the aggregate that merges partial results of it."""
+    """An aggregate over the ``digest`` of a column's cells, and the aggregate that merges partial results of it."""
 
     partial: Column
     merge: Callable[[str], Column]
@@ -37,8 +40,19 @@ def count_where(condition: Column) -> Measure:
     return Measure(F.count_if(condition), lambda name: F.zeroifnull(F.sum(name)))
 
 
+def flag_bits(conditions: Iterable[Column]) -> Column:
+    """One number with a bit for each condition, the first lowest."""
+    return reduce(add, (F.when(holds, 1 << place).otherwise(0) for place, holds in enumerate(conditions)))
+
+
+def count_flags(names: Iterable[str]) -> dict[str, Measure]:
+    """For a digest that ends in ``flag_bits``: the measures that count each flag."""
+    return {name: count_where(F.bit_get("digest", F.lit(place)) == 1) for place, name in enumerate(names)}
+
+
 def column_statistics(
     lines: DataFrame,
+    digest: Callable[[Column], Column],
     measures: Mapping[str, Measure],
     *,
     sample_rows: int | None = None,
@@ -46,15 +60,21 @@ def column_statistics(
 ) -> DataFrame:
     """One row per column of each readable file, with the measures over all its data rows, or a random sample.
 
+    The measures see ``digest(cell)``, or null for a missing cell.
     ``value_count`` counts the column's non-missing cells and ``row_count`` the rows that were measured.
     If the ``header_columns`` are at hand, passing them saves a scan, and their other values are kept.
     """
     if columns is None:
         columns = file_schema.header_columns(file_schema.file_headers(lines))
-    counts = {"cell_count": count_where(F.lit(True)), "value_count": count_where(F.col("cell").isNotNull())}
+    counts = {"cell_count": count_where(F.lit(True)), "value_count": count_where(F.col("digest").isNotNull())}
     measures = counts | dict(measures)
+    digests = _cell_digests(digest).alias("digests")
+    if sample_rows is None:
+        records = _chunked_records(lines, digests)
+    else:
+        records = _random_rows(lines, sample_rows).select(*_FILE_HASH, digests)
     partials = (
-        _cells(_chunked_records(lines) if sample_rows is None else _random_rows(lines, sample_rows))
+        explode_numbered(records.withColumn("width", F.size("digests")), "digests", "column_no", "digest")
         .groupBy(*_FILE_HASH, "column_no", "width")
         .agg(*(measure.partial.alias(name) for name, measure in measures.items()))
     )
@@ -74,10 +94,11 @@ def column_statistics(
 def profile_columns(lines: DataFrame) -> DataFrame:
     """Per column: exact counts and greatest length, and a HyperLogLog estimate of its distinct values."""
     measures = {
-        "max_length": Measure(F.max(F.length("cell")), F.max),
-        "sketch": Measure(F.hll_sketch_agg("cell"), F.hll_union_agg),
+        "max_length": Measure(F.max(F.length("digest")), F.max),
+        "sketch": Measure(F.hll_sketch_agg("digest"), F.hll_union_agg),
     }
-    return column_statistics(lines, measures).select(
+    # A hash of each cell would be no shorter than most cells are, so here they stand for themselves.
+    return column_statistics(lines, lambda cell: cell, measures).select(
         *COLUMN_KEY,
         "column_name",
         "value_count",
@@ -89,9 +110,9 @@ def profile_columns(lines: DataFrame) -> DataFrame:
 
 def misjudged_types(lines: DataFrame) -> DataFrame:
     """The columns whose type over the whole file is not the one inferred from its first rows."""
-    kind = F.when(F.col("cell").isNotNull(), csv_text.cell_kind(F.col("cell")))
     sampled = file_schema.schema_columns(file_schema.file_schemas(lines)).drop("samples")
-    statistics = column_statistics(lines, {"kinds": Measure(F.bit_or(kind), F.bit_or)}, columns=sampled)
+    kinds = {"kinds": Measure(F.bit_or("digest"), F.bit_or)}
+    statistics = column_statistics(lines, lambda cell: csv_text.cell_kind(cell).cast("byte"), kinds, columns=sampled)
     gaps = F.when(_missing_count() > 0, csv_text.MISSING).otherwise(0)
     compared = statistics.select(
         *COLUMN_KEY,
@@ -151,15 +172,15 @@ def _with_file_hash(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: F.xxhash64(F.lit(name), *OBJECT_KEY) for name in _FILE_HASH})
 
 
-def _chunked_records(lines: DataFrame) -> DataFrame:
-    """The records after each header, gathered in chunks of one file.
+def _chunked_records(lines: DataFrame, digests: Column) -> DataFrame:
+    """The digests of the records after each header, gathered in chunks of one file.
 
     However the lines were scattered, a chunk's cells then collapse into one row per column before the
     next shuffle, and a huge file spreads over many tasks.
     """
     records = _with_file_hash(lines.where((F.col("line_no") > 1) & csv_text.is_record(F.col("line_text"))))
     chunk = F.floor(F.col("line_no") / _CHUNK_LINES).alias("chunk")
-    return records.select(*_FILE_HASH, chunk, "line_text").repartition(*_FILE_HASH, "chunk")
+    return records.select(*_FILE_HASH, chunk, digests).repartition(*_FILE_HASH, "chunk")
 
 
 def _random_rows(lines: DataFrame, row_count: int) -> DataFrame:
@@ -185,12 +206,9 @@ def _random_rows(lines: DataFrame, row_count: int) -> DataFrame:
     return drawn.where(F.col("is_row") & (F.col("place") <= row_count))
 
 
-def _cells(records: DataFrame) -> DataFrame:
-    """One row per field of every record, with the record's ``width``."""
-    split = records.withColumn("fields", csv_text.raw_fields(F.col("line_text")))
-    cells = explode_numbered(split.withColumn("width", F.size("fields")), "fields", "column_no", "field")
-    values = cells.select(*_FILE_HASH, "column_no", "width", csv_text.unquoted(F.col("field")).alias("cell"))
-    return values.withColumn("cell", csv_text.cell_value(F.col("cell")))
+def _cell_digests(digest: Callable[[Column], Column]) -> Column:
+    cells = F.transform(csv_text.fields(F.col("line_text")), csv_text.cell_value)
+    return F.transform(cells, lambda cell: F.when(cell.isNotNull(), digest(cell)))
 
 
 def _line_shape() -> Column:

@@ -7,7 +7,7 @@ from stewardry.functions import pii_names
 from stewardry.functions.pii_values import VALUE_TYPES, has_match, is_flagged, match_count
 from stewardry.functions.text import joined, labels_where
 from stewardry.operators import file_schema
-from stewardry.operators.file_scan import COLUMN_KEY, column_statistics, count_where
+from stewardry.operators.file_scan import COLUMN_KEY, column_statistics, count_flags, flag_bits
 from stewardry.sources.schemas import OBJECT_KEY
 
 # The number of data rows that a sampled scan draws from each file.
@@ -16,9 +16,13 @@ SCAN_SAMPLE_ROWS = 200
 
 def scan_columns(lines: DataFrame, *, sample_rows: int | None = None, columns: DataFrame | None = None) -> DataFrame:
     """The ``column_statistics`` of how many cells hold each type of personal data, with the ``flagged_types``."""
-    counts = {f"{pii_type}_count": count_where(has_match(F.col("cell"), pii_type)) for pii_type in VALUE_TYPES}
+
+    def matches(cell: Column) -> Column:
+        return flag_bits(has_match(cell, pii_type) for pii_type in VALUE_TYPES).cast("byte")
+
+    counts = count_flags(f"{pii_type}_count" for pii_type in VALUE_TYPES)
     flags = {pii_type: is_flagged(F.col(f"{pii_type}_count"), F.col("value_count")) for pii_type in VALUE_TYPES}
-    counted = column_statistics(lines, counts, sample_rows=sample_rows, columns=columns)
+    counted = column_statistics(lines, matches, counts, sample_rows=sample_rows, columns=columns)
     return counted.withColumn("flagged_types", labels_where(flags))
 
 

@@ -1,16 +1,16 @@
 """Jobs that learn a model from the estate, save it under ``models``, and apply it.
 
-A model's folder holds ``model`` and, as JSON, its ``held_out_quality``. Given that folder as
+A model's folder holds all that was learned and, as JSON, its ``held_out_quality``. Given that folder as
 ``saved_model``, a later run applies the model without training.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stewardry.learning import column_matching, pii_columns
-from stewardry.learning.model import TokenModel
 from stewardry.operators import table_lineage
 from stewardry.settings import DEFAULTS, Settings
 from stewardry.sources.estate import Estate
+from stewardry.sources.folder import Folder
 from stewardry.sources.scratch import materialize
 
 
@@ -25,10 +25,10 @@ def learned_column_pii_classifier(
     described = pii_columns.describe_columns(estate.lines)
     labelled = materialize(pii_columns.with_labels(described, estate.read("column_labels")))
     if saved_model:
-        return pii_columns.predict(labelled, TokenModel(f"{saved_model}/model"))
-    folder = estate.stamped_folder("models", "column_pii_classifier").path
-    predictions = pii_columns.predict(labelled, pii_columns.train(labelled, f"{folder}/model"))
-    pii_columns.held_out_quality(predictions).write.json(f"{folder}/held_out_quality")
+        return pii_columns.predict(labelled, pii_columns.Classifier.load(Folder(spark, saved_model)))
+    folder = estate.stamped_folder("models", "column_pii_classifier")
+    predictions = pii_columns.predict(labelled, pii_columns.train(labelled, folder))
+    pii_columns.held_out_quality(predictions).write.json(f"{folder.path}/held_out_quality")
     return predictions
 
 
@@ -43,8 +43,8 @@ def learned_column_matcher(
     renamed = column_matching.RenamedColumns(table_lineage.table_pairs(estate.assets, settings), estate.columns)
     links = materialize(renamed.links(estate.processes))
     if saved_model:
-        return renamed.predict(TokenModel(f"{saved_model}/model"), links)
+        return renamed.predict(column_matching.Matcher.load(spark, saved_model), links)
     folder = estate.stamped_folder("models", "column_matcher").path
-    predictions = materialize(renamed.predict(renamed.train(links, f"{folder}/model"), links))
+    predictions = materialize(renamed.predict(renamed.train(links, folder), links))
     column_matching.held_out_accuracy(predictions, links).write.json(f"{folder}/held_out_quality")
     return predictions

@@ -1,7 +1,10 @@
 """Small bookkeeping files and folders, on any file system that Spark can reach."""
 
 import json
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import count
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -32,17 +35,38 @@ class Folder:
         numbered = (f"{name}-{number}" if number > 1 else name for number in count(1))
         return next(stem + extension for stem in numbered if not self.has(stem + extension))
 
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
+
+    def read_json(self, name: str) -> dict:
+        """The content of a JSON file."""
+        stream = self._files.open(self._hadoop_path(self.path, name))
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
     def write_json(self, name: str, content: dict) -> None:
         """Create a JSON file."""
         self.write_bytes(name, json.dumps(content, indent=2, default=str).encode())
 
     def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file."""
-        stream = self._files.create(self._hadoop_path(self.path, name), False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+        with self.publishing(name) as draft:
+            stream = self._files.create(self._hadoop_path(draft), False)
+            try:
+                stream.write(content)
+            finally:
+                stream.close()
+
+    @contextmanager
+    def publishing(self, name: str) -> Iterator[str]:
+        """A hidden path to write to, which gets the name once the block ends, so that nobody reads half of it."""
+        draft = f"{self.path}/_draft-{uuid4().hex}"
+        yield draft
+        if self.has(name) or not self._files.rename(self._hadoop_path(draft), self._hadoop_path(self.path, name)):
+            raise FileExistsError(f"{self.path}/{name}")
 
     def make_temporary(self, name: str) -> "Folder":
         """Create a new subfolder, which is removed when the application ends."""
