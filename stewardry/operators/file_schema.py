@@ -4,6 +4,9 @@ A file is *readable* if its line 1, the header, is neither missing, empty nor br
 later line that is neither empty nor broken, and has no more fields than the header.
 """
 
+import sys
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +22,12 @@ SAMPLE_VALUES = 3
 # The most bytes of file names that are broadcast.
 BROADCAST_BYTES = 32 << 20
 
-_LEADING_LINES = 8
+# The lines of a file are searched up to each of these numbers in turn, and then to its end.
+_SEARCH_DEPTHS = (8, 1024)
+
+# The most object keys that are spelled out in a filter, where the reader can use them to skip data.
+_PUSHED_KEYS = 500
+
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -48,20 +56,30 @@ def file_schemas(lines: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> Da
     ``struct<column_name, inferred_type, samples>`` per column.
 
     Nearly all files have these rows among their leading lines, so at first only those are parsed and
-    shuffled. The files that are then still short of rows are searched to their end.
+    shuffled. Most files that are then short of rows have simply ended, which their keys tell without any
+    text being read. Only the others are searched further, until their rows are found.
     """
     is_short = F.size("rows") < SAMPLE_ROWS
-    leading, short_bytes = materialize_counting(_leading_rows(lines), F.when(is_short, _key_bytes()))
-    short = leading.where(is_short).select(*OBJECT_KEY, F.size("header").alias("column_count"))
-    later = lines.where(F.col("line_no") > _LEADING_LINES)
-    if short_bytes > broadcast_bytes:
-        # Most short files have simply ended, which their keys tell without reading any text.
-        continued = short.join(later.select(*OBJECT_KEY).distinct(), OBJECT_KEY, "left_semi")
-        short, short_bytes = materialize_counting(continued, _key_bytes())
-    further = materialize(_further_rows(later, F.broadcast(short) if short_bytes <= broadcast_bytes else short))
-
-    rows = F.slice(F.concat("rows", F.coalesce("further_rows", F.array())), 1, SAMPLE_ROWS)
-    sampled = leading.join(further, OBJECT_KEY, "left").withColumn("rows", rows)
+    sampled, short_bytes = materialize_counting(_leading_rows(lines), F.when(is_short, _key_bytes()))
+
+    def within_reach(files: DataFrame) -> DataFrame:
+        return F.broadcast(files) if short_bytes <= broadcast_bytes else files
+
+    for searched, depth in pairwise([*_SEARCH_DEPTHS, sys.maxsize]):
+        if not short_bytes:
+            break
+        short = sampled.where(is_short).select(*OBJECT_KEY, F.size("header").alias("column_count"))
+        later = lines.where(F.col("line_no") > searched)
+        continued = later.select(*OBJECT_KEY).join(within_reach(short), OBJECT_KEY).distinct()
+        continued, file_count = materialize_counting(continued)
+        if not file_count:
+            break
+        if file_count <= _PUSHED_KEYS:
+            later = later.where(F.col("object_key").isin([file.object_key for file in continued.collect()]))
+        further = _further_rows(later.where(F.col("line_no") <= depth), within_reach(continued))
+        rows = F.slice(F.concat("rows", F.coalesce("further_rows", F.array())), 1, SAMPLE_ROWS)
+        extended = sampled.join(further, OBJECT_KEY, "left").withColumn("rows", rows).drop("further_rows")
+        sampled, short_bytes = materialize_counting(extended, F.when(is_short, _key_bytes()))
     return sampled.select(
         *OBJECT_KEY,
         "header",
@@ -98,7 +116,7 @@ def _records_in_order() -> Column:
 
 def _leading_rows(lines: DataFrame) -> DataFrame:
     """Each readable file's ``header``, and the data ``rows`` among its leading lines."""
-    leading = lines.where(F.col("line_no").between(1, _LEADING_LINES)).withColumn("line_text", line_content())
+    leading = lines.where(F.col("line_no").between(1, _SEARCH_DEPTHS[0])).withColumn("line_text", line_content())
     files = (
         leading.where(csv_text.is_record(F.col("line_text")))
         .groupBy(*OBJECT_KEY)
@@ -106,7 +124,8 @@ def _leading_rows(lines: DataFrame) -> DataFrame:
     )
     header = F.col("records")[0]
     rows = F.filter("records", lambda record, index: (index > 0) & (F.size(record) <= F.size(header)))
-    return files.where(F.col("first_line") == 1).select(*OBJECT_KEY, header.alias("header"), rows.alias("rows"))
+    sample = F.slice(rows, 1, SAMPLE_ROWS).alias("rows")
+    return files.where(F.col("first_line") == 1).select(*OBJECT_KEY, header.alias("header"), sample)
 
 
 def _further_rows(lines: DataFrame, files: DataFrame) -> DataFrame:

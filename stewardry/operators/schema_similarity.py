@@ -1,28 +1,31 @@
 """Finding, for files, the table with the most similar set of column names.
 
-Similarity is the Jaccard index. MinHash bands propose pairs and every proposed pair is then measured
-exactly, so a suggestion is never wrong, but one can be missed: with a chance of at most 1.2% at the
-threshold, and of 0.02% at a similarity of 0.7.
+Similarity is the Jaccard index, and the search is exact. Each set's names are put in order of rarity.
+Where two sets first meet in that order bounds their similarity, so a name that comes late in both, as
+common ones do, is never joined on. The meetings with the highest bounds are tried first, and a file
+drops out as soon as none that is left can beat what it has.
 
-Families of near-copies would crowd the bands, so they are folded first, without changing any result.
+Families of near-copies are folded first, without changing any result.
 A name that only one side has can add to a set's size but to no overlap, so sets are cut down to their
 *shared* names. Files that then look the same are searched once, of such tables only the smallest can
 win, and a file that has a table of just its shared names needs no search at all.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions.attributes import TABLE, is_active
 from stewardry.functions.text import ColumnOrName, without
-from stewardry.operators.relational import skew_join
+from stewardry.operators.relational import explode_numbered, skew_join
 from stewardry.sources.schemas import OBJECT_KEY
 from stewardry.sources.scratch import materialize
 
 MIN_SIMILARITY = 0.6
 
-_BANDS = 32
-_HASHES_PER_BAND = 4
+# Each pass tries the meetings whose bound lies between two neighbors in this list.
+_BOUNDS = (2.0, 0.85, 0.7, MIN_SIMILARITY)
 
 
 def suggest_tables(files: DataFrame, assets: DataFrame, columns: DataFrame, connection: str) -> DataFrame:
@@ -68,34 +71,39 @@ def _table_sets(in_tables: DataFrame, in_files: DataFrame) -> DataFrame:
 
 def _best_tables(searches: DataFrame, table_sets: DataFrame) -> DataFrame:
     searches = searches.withColumn("search", F.xxhash64("shared", "file_size"))
-    unbeatable = table_sets.where(F.col("table_size") == F.size("shared"))
-    open_bands = _bands(searches.join(unbeatable, "shared", "left_anti"))
-    banded = skew_join(_bands(table_sets), open_bands, ["band"]).where(
-        F.least("file_size", "table_size") / F.greatest("file_size", "table_size") >= MIN_SIMILARITY
-    )
-    pair = ["search", "asset_id"]
-    proposed = banded.select(*pair).union(searches.join(unbeatable, "shared").select(*pair)).distinct()
-
-    overlap = F.size(F.array_intersect("shared", "table_names"))
-    measured = (
-        proposed.join(table_sets.withColumnRenamed("shared", "table_names"), "asset_id")
-        .join(searches, "search")
-        .withColumn("similarity", overlap / (F.col("file_size") + F.col("table_size") - overlap))
-    )
-    best = measured.groupBy("shared", "file_size").agg(
-        F.min_by("asset_id", F.struct(-F.col("similarity"), "asset_id")).alias("candidate_asset_id"),
-        F.max("similarity").alias("similarity"),
-    )
-    return best.where(F.col("similarity") >= MIN_SIMILARITY)
-
-
-def _bands(sets: DataFrame) -> DataFrame:
-    """One row per set and band. Two sets agree on a band with their similarity to the fourth power."""
-
-    def least_hash(seed: int) -> Column:
-        return F.array_min(F.transform("hashes", lambda name: F.xxhash64(name, "band_no", F.lit(seed))))
-
-    hashed = sets.withColumn("hashes", F.transform("shared", lambda name: F.xxhash64(name)))
-    numbered = hashed.withColumn("band_no", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
-    band = F.xxhash64(*map(least_hash, range(_HASHES_PER_BAND)))
-    return numbered.select(*sets.drop("shared").columns, band.alias("band"))
+
+    def measured(pairs: DataFrame) -> DataFrame:
+        both = pairs.select("search", "asset_id").distinct().join(searches, "search")
+        both = both.join(table_sets.withColumnRenamed("shared", "table_names"), "asset_id")
+        similarity = _similarity(F.size(F.array_intersect("shared", "table_names")))
+        return both.select("search", "asset_id", similarity.alias("similarity"))
+
+    rarity = table_sets.select(F.explode("shared").alias("name")).groupBy("name").count()
+    offers = materialize(_by_rarity(table_sets, rarity, "table_rest"))
+    meeting = ["name", "table_size", "table_rest"]
+    meetings = skew_join(_by_rarity(searches, rarity, "file_rest"), offers.select(*meeting).distinct(), ["name"])
+    meetings = meetings.withColumn("bound", _similarity(F.least("file_rest", "table_rest")))
+    meetings = materialize(meetings.where(F.col("bound") >= MIN_SIMILARITY))
+
+    best = measured(searches.join(table_sets.where(F.col("table_size") == F.size("shared")), "shared"))
+    for above, least in pairwise(_BOUNDS):
+        due = meetings.where((F.col("bound") >= least) & (F.col("bound") < above))
+        promising = due.join(best.drop("asset_id"), "search", "left").where(F.col("bound") > F.zeroifnull("similarity"))
+        found = best.union(measured(promising.join(offers, meeting))).groupBy("search")
+        winner = F.min_by("asset_id", F.struct(-F.col("similarity"), "asset_id"))
+        best = materialize(found.agg(winner.alias("asset_id"), F.max("similarity").alias("similarity")))
+    suggested = best.where(F.col("similarity") >= MIN_SIMILARITY).withColumnRenamed("asset_id", "candidate_asset_id")
+    return searches.join(suggested, "search").drop("search")
+
+
+def _similarity(overlap: Column) -> Column:
+    return overlap / (F.col("file_size") + F.col("table_size") - overlap)
+
+
+def _by_rarity(sets: DataFrame, rarity: DataFrame, rest: str) -> DataFrame:
+    """One row per set and name, with the number of its names from that one on, the rarest coming first."""
+    identity = sets.drop("shared").columns
+    rated = skew_join(sets.select(*identity, F.explode("shared").alias("name")), rarity, ["name"])
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "name")), asc=False)["name"]
+    ordered = rated.groupBy(*identity).agg(commonest_first.alias("names"))
+    return explode_numbered(ordered, "names", rest, "name").drop("names")

@@ -3,7 +3,8 @@
 import json
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from functools import cache
 from pathlib import Path
@@ -12,7 +13,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -27,6 +28,8 @@ statements = cache(sql_definitions.statements)
 
 def shared_tables(scale: str) -> str:
     """The folder of the shared test tables at one scale."""
+    if not os.getenv("TEST_DATA_DIR"):
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -72,6 +75,23 @@ def _comparable(value: object) -> object:
     return pa.scalar(value, pa.float32()).as_py() if isinstance(value, float) else value
 
 
+@contextmanager
+def rows_moved(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the rows which each of its stages shuffled or wrote."""
+    context, tag, moved = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield moved
+    finally:
+        context.removeJobTag(tag)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    for job in core.statusTracker().getJobIdsForTag(tag):
+        recorded = filter(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)
+        stages = map(core.statusStore().lastStageAttempt, recorded)
+        moved += [stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages]
+
+
 def json_lines(folder: Path) -> list[dict]:
     """The documents in a folder that Spark wrote as JSON."""
     return [json.loads(line) for part in folder.glob("*.json") for line in part.read_bytes().splitlines()]

@@ -1,5 +1,6 @@
 """Estimates and learned models, held to their stated error against exact results and held-out data."""
 
+import random
 from collections import defaultdict
 from pathlib import Path
 from statistics import mean
@@ -12,11 +13,13 @@ from stewardry.queries.operations import approx_run_duration_quantiles
 from stewardry.queries.personal_data import sampled_value_scan
 from stewardry.queries.schemas import similar_schema_candidates
 from tests.support import (
+    SOURCE,
     WAREHOUSE,
     assert_same_rows,
     day,
     defined_rows,
     json_lines,
+    rows_moved,
     rows_of,
     run_sql,
     shared_tables,
@@ -161,3 +164,51 @@ def test_a_classifier_that_has_seen_no_personal_data_flags_none(spark, small):
         small.add("column_labels", labeled_at=day(1), pii_label="not_pii", **column)
     rows = rows_of(learned_column_pii_classifier(spark, small.write()))
     assert {(row["predicted_label"], row["confidence"]) for row in rows} == {("not_pii", 1.0)}
+
+
+def test_labels_are_learned_from_the_data_and_saved_with_the_model(spark, small, settings):
+    for number in range(150):
+        # The diagnoses are made up for the test.
+        small.file(f"{number}.csv", "diagnosis,amount", f"made-up illness {number},{number}")
+        for column_no, label in enumerate(["health", "not_pii"], 1):
+            column = {"bucket_name": "lake", "object_key": f"{number}.csv", "column_no": column_no}
+            small.add("column_labels", labeled_at=day(1), pii_label=label, **column)
+    data_dir = small.write()
+    trained = learned_column_pii_classifier(spark, data_dir, settings)
+    (saved,) = Path(settings.output_dir, "models").iterdir()
+    for result in (trained, learned_column_pii_classifier(spark, data_dir, saved_model=str(saved))):
+        outcomes = set(tuples_of(result.where("held_out"), "reviewed_label", "predicted_label"))
+        assert outcomes == {("health", "health"), ("not_pii", "not_pii")}
+
+
+def test_every_warehouse_column_can_be_linked_and_matched(spark, small):
+    renamings = {"zip": "POSTAL_CODE", "dob": "BIRTH_DATE", "customer_name": "CUST_NM", "email_old": "EMAIL"}
+    chance = random.Random(1)
+    for number in range(60):
+        ahead = [f"NEW_{place}" for place in range(300 if number < 2 else 2)]
+        source = small.table(f"T{number}", SOURCE, "email", "unlinked", *chance.sample(list(renamings), 4))
+        target = small.table(f"T{number}", WAREHOUSE, *ahead, *chance.sample(list(renamings.values()), 4))
+        for old, new in renamings.items() if number else ():
+            small.process([f"{source}/{old}"], [f"{target}/{new}"], type_name="ColumnProcess")
+    data_dir = small.write()
+    name_of = {row["column_id"]: row["column_name"] for row in run_sql("SELECT * FROM catalog_columns", data_dir)}
+    rows = rows_of(learned_column_matcher(spark, data_dir))
+    assert len(rows) == 300 and any(row["held_out"] for row in rows)
+    for row in rows:
+        name = name_of[row["source_column_id"]]
+        assert row["has_link"] == (name in renamings and row["table_name"] != "T0")
+        assert name_of.get(row["predicted_column_id"]) == renamings.get(name)
+
+
+def test_schemas_with_a_common_core_are_not_all_compared(spark, small):
+    chance = random.Random(2)
+    sets = [{*"abcdefgh", *(f"v{number}" for number in chance.sample(range(500), 4))} for _ in range(2000)]
+    for number in range(1000):
+        small.file(f"file{number:03}.csv", ",".join(sorted(sets[number])))
+        small.table(f"TABLE{number}", WAREHOUSE, *sorted(sets[1000 + number]))
+    data_dir = small.write()
+    with rows_moved(spark) as moved:
+        found = tuples_of(similar_schema_candidates(spark, data_dir), "object_key", "similarity")
+    best = [max(len(names & table) / len(names | table) for table in sets[1000:]) for names in sets[:1000]]
+    assert [similarity for _, similarity in found] == best
+    assert 0 < max(moved) < 50_000
