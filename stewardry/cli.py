@@ -7,7 +7,7 @@ import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
@@ -18,7 +18,7 @@ from stewardry.sources.schemas import SchemaError
 
 Command = Callable[..., DataFrame]
 
-_OPTION_TYPES = {datetime: datetime.fromisoformat, int: int, str: str, str | None: str}
+_OPTION_TYPES = {datetime | None: datetime.fromisoformat, int: int, int | None: int, str: str, str | None: str}
 
 
 def commands() -> dict[str, Command]:
@@ -56,7 +56,7 @@ def _parser() -> argparse.ArgumentParser:
     shared.add_argument("data_dir", help="the folder of the input")
     shared.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
     for field in fields(Settings):
-        _add_option(shared, field.name, field.type, datetime.now(UTC) if field.name == "now" else field.default)
+        _add_option(shared, field.name, field.type, field.default)
 
     parser = argparse.ArgumentParser(prog="stewardry", description=__doc__)
     choices = parser.add_subparsers(metavar="COMMAND", required=True)

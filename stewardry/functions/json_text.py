@@ -1,14 +1,17 @@
 """Strict reading of JSON whose shape cannot be trusted, through Spark's variant type."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry.functions.text import ColumnOrName, non_empty, once, render
+from stewardry.session import session_option
 
 
-def allow_repeated_keys(spark: SparkSession) -> None:
-    """Let the last value of a repeated key count. Spark otherwise refuses the whole document."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+def repeated_keys_allowed(spark: SparkSession) -> AbstractContextManager:
+    """For plans built and run in this block a repeated key's last value counts. Spark otherwise refuses the text."""
+    return session_option(spark, "spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def braced_part(text: ColumnOrName) -> Column:

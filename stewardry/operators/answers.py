@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stewardry.functions import json_text
 from stewardry.functions.text import first_label, trimmed, without
 from stewardry.operators.relational import explode_numbered, last_per_key, skew_join, union_all
+from stewardry.sources.scratch import materialize
 
 # The tasks that the model is given.
 PII_TASK = "pii"
@@ -32,7 +33,12 @@ def pii_answers(responses: DataFrame) -> DataFrame:
 
     ``has_pii``, ``pii_types`` and ``sensitive_columns`` sum up what the verdicts that count have found.
     """
-    json_text.allow_repeated_keys(responses.sparkSession)
+    with json_text.repeated_keys_allowed(responses.sparkSession):
+        return materialize(parse_pii_answers(responses))
+
+
+def parse_pii_answers(responses: DataFrame) -> DataFrame:
+    """The plan of ``pii_answers``, for callers that build and run it where ``json_text.repeated_keys_allowed``."""
     latest = latest_answers(responses, PII_TASK).withColumn("body", json_text.braced_part("response_text"))
     parsed = latest.withColumn("document", json_text.parse_strictly("body"))
     outcome = first_label(
@@ -67,12 +73,12 @@ def column_verdicts(responses: DataFrame) -> DataFrame:
 
 def description_answers(responses: DataFrame) -> DataFrame:
     """Per ``table_qn``, the map ``texts`` of its latest answer on columns; null if that is no JSON object."""
-    json_text.allow_repeated_keys(responses.sparkSession)
     unfenced = without("response_text", "```json", "```")
     latest = latest_answers(responses, COLUMNS_TASK).withColumn("body", trimmed(unfenced))
     members = json_text.member(json_text.parse_strictly("body"), "$", "map<string, variant>")
     texts = F.transform_values(members, lambda _, value: json_text.json_string(value))
-    return latest.select(F.col("subject_qn").alias("table_qn"), texts.alias("texts"))
+    with json_text.repeated_keys_allowed(responses.sparkSession):
+        return materialize(latest.select(F.col("subject_qn").alias("table_qn"), texts.alias("texts")))
 
 
 def suggested_descriptions(answers: DataFrame) -> DataFrame:

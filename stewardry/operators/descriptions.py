@@ -4,15 +4,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions import names
-from stewardry.functions.attributes import OBJECT, TABLE, effective_description, has_description, is_active, is_type
-from stewardry.functions.text import first_label, has_text, item_count, joined, non_empty, or_empty, render, trimmed
+from stewardry.functions.attributes import (
+    OBJECT,
+    TABLE,
+    column_order,
+    effective_description,
+    has_description,
+    is_active,
+    is_type,
+)
+from stewardry.functions.text import (
+    first_label,
+    first_text,
+    has_text,
+    item_count,
+    joined,
+    non_empty,
+    or_empty,
+    render,
+    trimmed,
+)
 from stewardry.operators import answers
+from stewardry.operators.browsing import list_glossary
 from stewardry.operators.classification import metadata_texts
+from stewardry.operators.column_lineage import map_file_columns
+from stewardry.operators.file_scan import COLUMN_KEY
+from stewardry.operators.file_schema import header_columns
 from stewardry.operators.relational import last_per_key, skew_join, union_all
-from stewardry.operators.table_lineage import by_side
+from stewardry.operators.table_lineage import SIDES, by_side
 from stewardry.sources.schemas import COLUMN_NAME
 
 FILLED = "filled"
+MODEL, MISSING = "model", "missing"
 
 # The page that stands in for a readme which the model did not write.
 _FALLBACK_README = """\
@@ -126,6 +149,51 @@ def describe_objects(by_model: DataFrame, responses: DataFrame, store_suffix: st
     return drafted.withColumns({"description": F.col("draft"), "user_description": user_description}).drop("draft")
 
 
+def describe_file_columns(matches: DataFrame, columns: DataFrame, responses: DataFrame, store_suffix: str) -> DataFrame:
+    """Each file column's ``description`` and its ``origin``: the model, else the source or warehouse column it maps to.
+
+    ``matches`` are rows of ``table_lineage.match_tables`` that carry the file's ``header``.
+    """
+    documented = columns.select("column_id", effective_description().alias("text"), column_order().alias("position"))
+    mapped = map_file_columns(matches, columns).join(documented, "column_id")
+    last_texts = (F.max_by("text", F.when(F.col("side") == side, F.col("position"))).alias(side) for side in SIDES)
+    suggested = answers.suggested_descriptions(answers.description_answers(responses))
+    offered = (
+        header_columns(matches)
+        .withColumn("table_qn", names.object_path(store_suffix))
+        .join(suggested.withColumnRenamed("description", MODEL), COLUMN_NAME, "left")
+        .join(mapped.groupBy(*COLUMN_KEY).agg(*last_texts), COLUMN_KEY, "left")
+    )
+    usable = {origin: has_text(trimmed(origin)) for origin in (MODEL, *SIDES)}
+    text = F.coalesce(*(F.when(holds, F.col(origin)) for origin, holds in usable.items())).alias("description")
+    return offered.select(*COLUMN_KEY, "column_name", first_label(usable, MISSING).alias("origin"), text)
+
+
+def complete_texts(assets: DataFrame, columns: DataFrame, responses: DataFrame) -> DataFrame:
+    """The ``final_text`` of every table, object, glossary item and column, and whether the model ``filled`` it in.
+
+    A text that is there stays. Fallback texts, error texts and empty answers fill nothing.
+    """
+
+    def items(rows: DataFrame, kind: str, id_column: str, text: Column, draft: Column) -> DataFrame:
+        return rows.select(
+            F.lit(kind).alias("item_kind"),
+            F.col(id_column).alias("item_id"),
+            (~has_text(text) & has_text(draft)).alias("filled"),
+            first_text(text, draft).alias("final_text"),
+        )
+
+    draft = F.when(~F.col("used_fallback"), F.col("draft"))
+    glossary = list_glossary(assets)
+    readmes = glossary.join(draft_readmes(glossary, responses), "asset_id")
+    fills = fill_missing(columns, responses).select("column_id", F.col("user_description").alias("draft"))
+    return union_all(
+        items(draft_asset_descriptions(assets, responses), "asset", "asset_id", F.col("current_description"), draft),
+        items(readmes, "glossary", "asset_id", F.col("readme"), draft),
+        items(columns.join(fills, "column_id", "left"), "column", "column_id", effective_description(), F.col("draft")),
+    )
+
+
 def _with_draft(rows: DataFrame, subject: Column, responses: DataFrame, task: str, fallback: Column) -> DataFrame:
     latest = answers.latest_answers(responses, task)
     return rows.join(latest, subject == F.col("subject_qn"), "left").select(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stewardry.functions import names
 from stewardry.functions.text import last_segment, trimmed
-from stewardry.operators.numbering import greatest_id, serial_number
+from stewardry.operators.numbering import last_appended_id, serial_number
 from stewardry.operators.relational import last_per_key, skew_join
 from stewardry.sources.schemas import OBJECT_KEY
 
@@ -19,15 +19,14 @@ DEFAULT_LOOKBACK = timedelta(days=30)
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?\z"
 
 
-def log_scan(listings: DataFrame | None, files: DataFrame, now: datetime) -> DataFrame:
-    """The listings, if there are any yet, and one more for each file that a scan of the folders found.
+def log_scan(listings: DataFrame, files: DataFrame, now: datetime) -> DataFrame:
+    """The rows to add to the listings: one for each file that a scan of the folders found.
 
     A file system has no etags, so one is made from the file's size and time.
     """
-    last_id = 0 if listings is None else greatest_id(listings, "listing_id")
     unknown = F.lit(None).cast("string")
-    seen = files.select(
-        (last_id + serial_number(OBJECT_KEY)).alias("listing_id"),
+    return files.select(
+        (last_appended_id(listings, "listing_id") + serial_number(OBJECT_KEY)).alias("listing_id"),
         F.lit(now).alias("listed_at"),
         *OBJECT_KEY,
         "size_bytes",
@@ -36,7 +35,6 @@ def log_scan(listings: DataFrame | None, files: DataFrame, now: datetime) -> Dat
         unknown.alias("storage_class"),
         unknown.alias("content_type"),
     )
-    return seen if listings is None else listings.unionByName(seen)
 
 
 def csv_objects(listings: DataFrame) -> DataFrame:

@@ -103,6 +103,26 @@ def edges(process_links: DataFrame, scope: Sequence[str] = (), fan_out_limit: in
     return materialize(_split_hubs(drawn.distinct(), scope, fan_out_limit))
 
 
+def with_gates(graph: DataFrame, pair_limit: int) -> DataFrame:
+    """The same paths, with a relay behind every name whose predecessors times successors exceed the limit."""
+    ends = graph.select(F.posexplode(F.array("node", "next")).alias("enters", "node"))
+    pairs = F.sum("enters") * F.sum(1 - F.col("enters"))
+    busy = ends.where(~is_relay()).groupBy("node").agg(pairs.alias("pairs"))
+    busy, busy_count = materialize_counting(busy.where(F.col("pairs") > pair_limit))
+    if not busy_count:
+        return graph
+    gate = node(F.col("node.name"), relay=-1)
+    start = F.when(F.col("pairs").isNull(), F.col("node")).otherwise(gate)
+    behind = graph.join(busy, "node", "left").withColumn("node", start)
+    return materialize(union_all(behind, busy.withColumns({"next": gate, "length": F.lit(0)})).select(*graph.columns))
+
+
+def reachable(starts: DataFrame, graph: DataFrame) -> DataFrame:
+    """Each ``node`` that any of the starts leads to, once, and the starts themselves."""
+    seen = spread(starts.select("node", F.lit(True).alias("seen")), graph, {"seen": Flow(F.bool_or, F.col("seen"))})
+    return seen.drop("seen")
+
+
 def spread(
     seeds: DataFrame,
     graph: DataFrame,

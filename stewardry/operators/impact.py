@@ -17,12 +17,17 @@ from stewardry.functions.attributes import (
     is_active,
     is_type,
 )
+from stewardry.functions.text import first_label, trimmed
 from stewardry.operators import graph
 from stewardry.operators.column_lineage import keyed_columns
+from stewardry.operators.fuzzy_match import FuzzyMatch
 from stewardry.operators.relational import skew_join, union_all
 from stewardry.sources.schemas import OBJECT_KEY
 from stewardry.sources.scratch import materialize
 
+# Walks are shared beyond a name that joins more than this many pairs of a predecessor and a successor.
+GATE_PAIRS = 256
+
 
 def neighborhoods(assets: DataFrame, processes: DataFrame, depth: int) -> DataFrame:
     """The names up to ``depth`` steps upstream and downstream of every active object."""
@@ -39,26 +44,19 @@ def neighborhoods(assets: DataFrame, processes: DataFrame, depth: int) -> DataFr
     return related.select(F.col("origin").alias("asset_id"), "direction", "related_qn", "hops")
 
 
-def dependant_counts(assets: DataFrame, processes: DataFrame, fan_out_limit: int = graph.FAN_OUT_LIMIT) -> DataFrame:
-    """Per active table: how many active assets and dashboards it feeds, and how far away the last one is.
-
-    A table's own walk ends at hubs and wide processes. What lies beyond them is counted once for all
-    tables that come in the same way, so a hub's feeders are never paired with its dependants.
-    """
+def dependant_counts(
+    assets: DataFrame, processes: DataFrame, fan_out_limit: int = graph.FAN_OUT_LIMIT, gate_pairs: int = GATE_PAIRS
+) -> DataFrame:
+    """Per active table: how many active assets and dashboards it feeds, and how far away the last one is."""
     tables = assets.where(is_active(TABLE))
-    live = assets.where(is_active()).select(_node().alias("node"), is_type(DASHBOARD).alias("is_dashboard"))
+    live = assets.where(is_active()).select(_node().alias("node"), F.col("type_name").alias("kind"))
     edges = graph.edges(graph.links(processes, ASSET_PROCESS), fan_out_limit=fan_out_limit)
-    walked = graph.spread(_seeds(tables), edges, {"hops": graph.hop_count()}, goes_on=~graph.is_relay())
-    tallies = skew_join(walked, live, ["node"]).withColumn("count", F.lit(1))
-    gates = walked.where(graph.is_relay())
-    if not gates.isEmpty():
-        tallies = _with_tallies_beyond(tallies, gates, edges, live)
     counts = (
-        tallies.where(F.col("hops") > 0)
+        _tallies(_seeds(tables), graph.with_gates(edges, gate_pairs), live)
         .groupBy(F.col("origin").alias("asset_id"))
         .agg(
             F.sum("count").alias("downstream_assets"),
-            F.sum(F.when(F.col("is_dashboard"), F.col("count"))).alias("downstream_dashboards"),
+            _count_of(DASHBOARD).alias("downstream_dashboards"),
             F.max("hops").alias("max_hops"),
         )
     )
@@ -66,20 +64,31 @@ def dependant_counts(assets: DataFrame, processes: DataFrame, fan_out_limit: int
 
 
 def dashboard_sources(assets: DataFrame, processes: DataFrame, source_connection: str) -> DataFrame:
-    """Every pair of a dashboard and a source table that feeds it, and whether some path passes an object."""
-    sources = assets.where(is_active(TABLE) & (F.col("connection_name") == source_connection))
+    """Every pair of a dashboard and a source table that feeds it, and whether some path passes an object.
+
+    The walks start from whichever of the two there are fewer of, and enter only names that lead to the other.
+    """
+    ends = {
+        "source_asset_id": is_active(TABLE) & (F.col("connection_name") == source_connection),
+        "dashboard_id": is_active(DASHBOARD),
+    }
+    sizes = assets.agg(*(F.count_if(holds).alias(name) for name, holds in ends.items())).first()
+    start, goal = sorted(ends, key=lambda name: sizes[name])
+    links = graph.links(processes, ASSET_PROCESS)
+    edges = graph.edges(links.toDF("process_id", "outputs", "inputs") if start == "dashboard_id" else links)
+    goals = assets.where(ends[goal]).select(_node().alias("node"), F.col("asset_id").alias(goal))
+    useful = graph.reachable(goals, edges.select(F.col("next").alias("node"), F.col("node").alias("next"), "length"))
+
     objects = assets.where(is_type(OBJECT)).select(_node().alias("next"), F.lit(True).alias("enters_object"))
-    edges = skew_join(graph.edges(graph.links(processes, ASSET_PROCESS)), objects.distinct(), ["next"], "left")
+    edges = skew_join(edges.join(useful.toDF("next"), "next"), objects.distinct(), ["next"], "left")
     flows = {
         "hops": graph.hop_count(),
         "via_object": graph.Flow(F.bool_or, F.col("via_object") | F.col("enters_object").isNotNull()),
     }
-    reached = graph.spread(_seeds(sources).withColumn("via_object", F.lit(False)), materialize(edges), flows)
-    ends = graph.named(reached, "qualified_name").where(F.col("hops") > 0)
-    dashboards = assets.where(is_active(DASHBOARD)).select("qualified_name", "asset_id")
-    return skew_join(ends, dashboards, ["qualified_name"]).select(
-        F.col("asset_id").alias("dashboard_id"), F.col("origin").alias("source_asset_id"), "hops", "via_object"
-    )
+    seeds = _seeds(assets.where(ends[start])).withColumn("via_object", F.lit(False))
+    reached = graph.spread(seeds, materialize(edges), flows).where(F.col("hops") > 0)
+    traced = reached.withColumnRenamed("origin", start).join(goals, "node")
+    return traced.select("dashboard_id", "source_asset_id", "hops", "via_object")
 
 
 def dropped_column_dependants(columns: DataFrame, processes: DataFrame) -> DataFrame:
@@ -95,22 +104,40 @@ def dropped_column_dependants(columns: DataFrame, processes: DataFrame) -> DataF
 
 
 def drift_dependants(drift: DataFrame, columns: DataFrame, processes: DataFrame) -> DataFrame:
-    """Per removed or retyped file column and warehouse column loaded from it: how much depends on the latter.
+    """Per removed or retyped file column: the warehouse column it fed, and the columns and other tables behind that.
 
-    ``drift`` holds rows of ``catalog.schema_drift`` with their object's ``warehouse_qn``.
+    ``drift`` holds rows of ``catalog.schema_drift`` with their object's ``warehouse_qn``. ``match_kind`` tells
+    how the warehouse column was found, by ``exact`` or ``similar`` trimmed name, or that there is ``no_table``
+    or ``no_column``.
     """
-    live = keyed_columns(columns).withColumn("qualified_name", names.column_path())
-    breaking = drift.where(F.col("change_kind") != "added").withColumnRenamed("warehouse_qn", "table_qn")
-    kept = [*OBJECT_KEY, "column_key", "change_kind", "column_id"]
-    loaded = materialize(skew_join(breaking, live, ["table_qn", "column_key"]).select(*kept, "qualified_name"))
-
-    reached = _reached(_seeds(loaded, "column_id").distinct(), processes, COLUMN_PROCESS)
-    counts = (
-        skew_join(reached, live, ["qualified_name"])
-        .groupBy(F.col("origin").alias("column_id"))
-        .agg(F.count("*").alias("dependant_columns"), F.count_distinct("table_qn").alias("dependant_tables"))
+    breaking = materialize(drift.where(F.col("change_kind") != "added"))
+    live = columns.where(is_active()).withColumn("qualified_name", names.column_path())
+    tidy = live.withColumns({"warehouse_column": F.col("column_name"), "column_name": trimmed("column_name")})
+    headers = breaking.groupBy(*OBJECT_KEY, "warehouse_qn").agg(F.collect_list("column_key").alias("header"))
+    partners = FuzzyMatch(headers, tidy).pairs().withColumnRenamed("file_column", "column_key")
+    first = F.min_by(F.struct("column_id", "warehouse_column", "qualified_name"), "position")
+    named = keyed_columns(tidy).groupBy("table_qn", "column_key").agg(first).toDF("warehouse_qn", "table_column", "fed")
+    matched = breaking.join(partners, [*OBJECT_KEY, "column_key"], "left")
+    unmatched = {"no_table": F.col("warehouse_qn").isNull(), "no_column": F.col("table_column").isNull()}
+    match_kind = F.coalesce(first_label(unmatched), "match_type").alias("match_kind")
+    loaded = skew_join(matched, named, ["warehouse_qn", "table_column"], "left")
+    loaded = materialize(loaded.select(*OBJECT_KEY, "column_key", "change_kind", match_kind, "fed.*"))
+
+    # A column leads to its table at no distance, so tables are counted once each like all other nodes.
+    table = graph.node(F.col("table_qn"))
+    edges = graph.edges(graph.links(processes, COLUMN_PROCESS))
+    to_tables = live.select(_node().alias("node"), table.alias("next"), F.lit(0).alias("length"))
+    counted = union_all(
+        live.select(_node().alias("node"), F.lit("column").alias("kind")),
+        live.select(table.alias("node"), F.lit(TABLE).alias("kind")).distinct(),
     )
-    return skew_join(loaded.select(*kept), counts, ["column_id"], "left").fillna(0)
+    seeds = _seeds(loaded.dropna(subset="column_id"), "column_id").distinct()
+    tallies = _tallies(seeds, materialize(union_all(graph.with_gates(edges, GATE_PAIRS), to_tables)), counted)
+    counts = tallies.groupBy(F.col("origin").alias("column_id")).agg(
+        _count_of("column").alias("dependant_columns"), _count_of(TABLE).alias("dependant_tables")
+    )
+    judged = skew_join(loaded.drop("qualified_name"), counts, ["column_id"], "left")
+    return judged.fillna(0, ["dependant_columns", "dependant_tables"])
 
 
 def components(processes: DataFrame) -> DataFrame:
@@ -154,6 +181,24 @@ def _reached(seeds: DataFrame, processes: DataFrame, type_name: str) -> DataFram
     return graph.named(reached, "qualified_name").where(F.col("hops") > 0)
 
 
+def _count_of(kind: str) -> Column:
+    return F.sum(F.when(F.col("kind") == kind, F.col("count")))
+
+
+def _tallies(seeds: DataFrame, edges: DataFrame, live: DataFrame) -> DataFrame:
+    """Rows that ``count``, by ``hops`` and ``kind``, the live nodes that each ``origin`` feeds.
+
+    An origin's own walk ends at the first relays, its *gates*. What lies beyond them is counted once for all
+    origins that come in the same way, so a hub's feeders are never paired with its dependants.
+    """
+    walked = graph.spread(seeds, edges, {"hops": graph.hop_count()}, goes_on=~graph.is_relay())
+    tallies = skew_join(walked, live, ["node"]).withColumn("count", F.lit(1))
+    gates = walked.where(graph.is_relay())
+    if not gates.isEmpty():
+        tallies = _with_tallies_beyond(tallies, gates, edges, live)
+    return tallies.where(F.col("hops") > 0)
+
+
 def _with_tallies_beyond(near: DataFrame, gates: DataFrame, edges: DataFrame, live: DataFrame) -> DataFrame:
     """Per origin, distance and kind of asset: the ``count`` of those ``near`` it and of those beyond its gates.
 
@@ -165,10 +210,10 @@ def _with_tallies_beyond(near: DataFrame, gates: DataFrame, edges: DataFrame, li
     route_of = materialize(skew_join(entries, routes, ["gates"]).drop("gates"))
     beyond = graph.spread(routes.select("route", F.inline("gates")), edges, {"hops": graph.hop_count()})
 
-    per_route = skew_join(beyond, live, ["node"]).groupBy("route", "hops", "is_dashboard").count()
+    per_route = skew_join(beyond, live, ["node"]).groupBy("route", "hops", "kind").count()
     on_route = beyond.withColumnRenamed("hops", "route_hops")
     found_twice = skew_join(skew_join(near, route_of, ["origin"]), on_route, ["route", "node"])
     taken_off = found_twice.withColumns({"hops": F.greatest("hops", "route_hops"), "count": F.lit(-1)})
     tallies = union_all(near, skew_join(route_of, per_route, ["route"]), taken_off)
-    netted = tallies.groupBy("origin", "hops", "is_dashboard").agg(F.sum("count").alias("count"))
+    netted = tallies.groupBy("origin", "hops", "kind").agg(F.sum("count").alias("count"))
     return netted.where(F.col("count") > 0)

@@ -13,6 +13,7 @@ from stewardry.sources.scratch import materialize
 WINDOW_LIMIT = 100_000
 
 _ID_STRIPES = 1 << 16
+_APPENDED_IDS = 1 << 52
 
 
 def sliced_row_numbers(rows: DataFrame, group: str, order: Column, name: str) -> DataFrame:
@@ -66,3 +67,8 @@ def serial_number(key: Sequence[str]) -> Column:
 def greatest_id(table: DataFrame, id_column: ColumnOrName) -> Column:
     """The greatest id in the table, or 0. Adding a ``serial_number`` to it gives unused ids."""
     return table.agg(F.zeroifnull(F.max(id_column))).scalar()
+
+
+def last_appended_id(log: DataFrame, id_column: str) -> Column:
+    """Like ``greatest_id``, but far above the ids that the log's other writer will go on to use."""
+    return F.greatest(greatest_id(log, id_column), F.lit(_APPENDED_IDS))

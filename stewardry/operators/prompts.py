@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.functions import schema_text
-from stewardry.functions.attributes import TABLE, effective_description, has_description, is_active
+from stewardry.functions.attributes import DASHBOARD, TABLE, VIEW, effective_description, has_description, is_active
 from stewardry.functions.text import has_text, item_count, joined, last_segment, non_empty, render, translated
 from stewardry.sources.schemas import OBJECT_KEY
 
@@ -21,11 +21,11 @@ Columns: {column_count}
 In a few plain sentences for analysts, give a business description of the data, its likely use cases, \
 and any data-quality observations that the examples allow."""
 
-_TABLE_PROMPT = """\
-A data catalog needs an entry for the database table {asset_name} ({qualified_name}).
+_ASSET_PROMPT = """\
+A data catalog needs an entry for the {kind} {asset_name} ({qualified_name}).
 What it says so far: {current}
 
-In a few plain sentences for analysts, describe what the table holds and what it is used for."""
+In a few plain sentences for analysts, describe what the {kind} holds and what it is used for."""
 
 _PII_PROMPT = """\
 Decide for every column of the table defined below whether it holds personal data. Judge by its name \
@@ -91,10 +91,10 @@ def pii_prompts(schemas: DataFrame) -> DataFrame:
     return defined.withColumn("prompt", render(_PII_PROMPT))
 
 
-def table_prompts(assets: DataFrame) -> DataFrame:
-    """Ask for a description of each active table."""
-    prompt = render(_TABLE_PROMPT, current=_or_no_description(effective_description()))
-    return assets.where(is_active(TABLE)).select("qualified_name", prompt.alias("prompt"))
+def asset_prompts(assets: DataFrame) -> DataFrame:
+    """Ask for a description of each active table, view and dashboard."""
+    prompt = render(_ASSET_PROMPT, kind=F.lower("type_name"), current=_or_no_description(effective_description()))
+    return assets.where(is_active(TABLE, VIEW, DASHBOARD)).select("qualified_name", prompt.alias("prompt"))
 
 
 def column_prompts(columns: DataFrame) -> DataFrame:
@@ -110,6 +110,12 @@ def column_prompts(columns: DataFrame) -> DataFrame:
     return listed.withColumn("prompt", render(_COLUMNS_PROMPT))
 
 
+def file_column_prompts(objects: DataFrame) -> DataFrame:
+    """Ask, per object with a ``header``, for descriptions of all its columns."""
+    prompt = render(_COLUMNS_PROMPT, table_name=last_segment("object_key"), column_list=joined("header"))
+    return objects.where(F.col("header").isNotNull()).select(*OBJECT_KEY, prompt.alias("prompt"))
+
+
 def readme_prompts(glossary: DataFrame) -> DataFrame:
     """Ask for a readme for each named row of ``browsing.list_glossary``."""
     context = render(

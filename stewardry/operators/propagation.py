@@ -1,70 +1,114 @@
 """Carrying classifications along the lineage."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stewardry.functions import names, pii_names
 from stewardry.functions.attributes import ASSET_PROCESS, COLUMN_PROCESS, is_active
 from stewardry.operators import graph
 from stewardry.operators.classification import RATING_COLUMNS
-from stewardry.operators.relational import last_per_key, skew_join
+from stewardry.operators.relational import last_per_key, skew_join, union_all
 from stewardry.sources.schemas import OBJECT_KEY
-from stewardry.sources.scratch import materialize
-
-_INHERITED = ["has_pii", "pii_types", *RATING_COLUMNS, "confidence"]
-
+from stewardry.sources.scratch import materialize, materialize_counting
 
-def neighbors(classified: DataFrame, processes: DataFrame, assets: DataFrame) -> DataFrame:
-    """One row per object with personal data, ``direction``, and ``neighbor_qn`` one step that way.
+# A process with more than this many names on both sides is *wide*, and is never multiplied out.
+WIDE_LIMIT = 16
 
-    ``classified`` holds classified objects with their ``qualified_name``. The rows carry the object's
-    classification, and ``is_live`` tells whether the neighbor is an active asset that can take it.
-    """
-    origins = classified.where("has_pii").select(*OBJECT_KEY, "qualified_name", *_INHERITED)
-    two_way = graph.both_ways(graph.links(processes, ASSET_PROCESS), "inputs", "outputs")
-    touching = two_way.select("direction", F.explode("inputs").alias("qualified_name"), "outputs")
-    adjacent = (
-        skew_join(touching, origins.select("qualified_name"), ["qualified_name"], "left_semi")
-        .select("qualified_name", "direction", F.explode("outputs").alias("neighbor_qn"))
-        .where(F.col("neighbor_qn") != F.col("qualified_name"))
-        .distinct()
-    )
-    live = assets.where(is_active()).select(F.col("qualified_name").alias("neighbor_qn")).distinct()
-    judged = skew_join(adjacent, live.withColumn("is_live", F.lit(True)), ["neighbor_qn"], "left")
-    return skew_join(judged.fillna(False, ["is_live"]), origins, ["qualified_name"])
+_INHERITED = ["has_pii", "pii_types", *RATING_COLUMNS, "confidence"]
+_ENDS = ("inputs", "outputs")
+_ORDERS = {"last": OBJECT_KEY, "most_sensitive": ["rank", *OBJECT_KEY]}
 
 
-def inherited_classifications(adjacent: DataFrame, assets: DataFrame, winner: str = "last") -> DataFrame:
-    """Per active asset among the ``neighbors``: the classification of its ``last`` or ``most_sensitive`` origin.
+class Neighbors:
+    """The names one lineage step away from the objects with personal data, the *origins*.
 
-    The last origin by bucket and key may be rated lower than another, which ``max_sensitivity`` shows.
+    ``classified`` holds classified objects with their ``qualified_name``. Of the origins that enter a wide
+    process, only the two that lead in each order are paired with its other side, which is enough to find
+    every winner. All others only add to counts, and these are taken once for all names that enter the same
+    wide processes. So the work grows with the names in the processes, not with their products.
     """
-    ordered = adjacent.where("is_live").withColumns(
-        {"is_fed": F.col("direction") == graph.DOWNSTREAM, "rank": pii_names.level_rank(F.col("sensitivity_level"))}
-    )
-    per_name = last_per_key(
-        last_per_key(ordered, ["neighbor_qn", *OBJECT_KEY], ["is_fed"]),
-        ["neighbor_qn"],
-        {"last": OBJECT_KEY, "most_sensitive": ["rank", *OBJECT_KEY]}[winner],
-        F.count("*").alias("origin_count"),
-        pii_names.level_name(F.max("rank")).alias("max_sensitivity"),
-    )
-    targets = assets.where(is_active()).select("asset_id", F.col("qualified_name").alias("neighbor_qn"))
-    return targets.join(per_name.withColumnRenamed("qualified_name", "origin_qn"), "neighbor_qn").select(
-        "asset_id", "origin_qn", "direction", *_INHERITED, "origin_count", "max_sensitivity"
-    )
 
-
-def neighbor_counts(classified: DataFrame, adjacent: DataFrame) -> DataFrame:
-    """Per object with personal data: its ``neighbors`` by direction, and by whether they can be updated."""
-    counts = adjacent.groupBy(*OBJECT_KEY).agg(
-        F.count_if(F.col("direction") == graph.UPSTREAM).alias("upstream_count"),
-        F.count_if(F.col("direction") == graph.DOWNSTREAM).alias("downstream_count"),
-        F.count_if("is_live").alias("propagated_to"),
-        F.count_if(~F.col("is_live")).alias("failed"),
-    )
-    origins = classified.where("has_pii").select(*OBJECT_KEY, "qualified_name")
-    return origins.join(counts, OBJECT_KEY, "left").fillna(0)
+    def __init__(
+        self, classified: DataFrame, processes: DataFrame, assets: DataFrame, wide_limit: int = WIDE_LIMIT
+    ) -> None:
+        rank = pii_names.level_rank(F.col("sensitivity_level")).alias("rank")
+        name = F.col("qualified_name").alias("name")
+        self._origins = classified.where("has_pii").select(*OBJECT_KEY, name, rank, *_INHERITED)
+        self._targets = assets.where(is_active()).select("asset_id", F.col("qualified_name").alias("other"))
+        self._live = self._targets.select("other", F.lit(True).alias("is_live")).distinct()
+
+        links, is_wide = graph.links(processes, ASSET_PROCESS), F.least(*map(F.size, _ENDS)) > wide_limit
+        wide, self._wide_count = materialize_counting(links.where(is_wide))
+        self._wide = graph.both_ways(wide, *_ENDS).withColumn("passage", F.struct("process_id", "direction"))
+        narrow = graph.both_ways(links.where(~is_wide), *_ENDS).withColumn("name", F.explode("inputs"))
+        pairs = skew_join(narrow, self._origins, ["name"], "left_semi").withColumn("other", F.explode("outputs"))
+        pair = ["name", "direction", "other"]
+        if self._wide_count:
+            pairs = pairs.select(*pair).union(self._leaders().join(self._side("outputs", "other"), "passage")[pair])
+        distinct = pairs.select(*pair).where(F.col("name") != F.col("other")).distinct()
+        self._pairs = materialize(self._with_liveness(distinct))
+
+    def failures(self) -> DataFrame:
+        """The neighbors that are no active asset, each with its origins or, across a wide process, the leading ones."""
+        failed = self._pairs.where(~F.col("is_live")).join(self._origins, "name")
+        names_as_given = {"name": "qualified_name", "other": "neighbor_qn"}
+        return failed.select(*OBJECT_KEY, "name", "direction", "other").withColumnsRenamed(names_as_given)
+
+    def inherited(self, winner: str = "last") -> DataFrame:
+        """Per active asset among the neighbors: the classification of its ``last`` or ``most_sensitive`` origin.
+
+        The last origin by bucket and key may be rated lower than another, which ``max_sensitivity`` shows.
+        """
+        is_fed = F.col("direction") == graph.DOWNSTREAM
+        offers = self._pairs.where("is_live").join(self._origins, "name").withColumn("is_fed", is_fed)
+        won = last_per_key(
+            last_per_key(offers, ["other", *OBJECT_KEY], ["is_fed"]),
+            ["other"],
+            _ORDERS[winner],
+            F.count("*").alias("origin_count"),
+            pii_names.level_name(F.max("rank")).alias("max_sensitivity"),
+        )
+        if self._wide_count:
+            entering = self._side("inputs", "name").join(self._origins.select("name", *OBJECT_KEY), "name")
+            unpaired = _unpaired(self._side("outputs", "other"), entering, offers, "other", ["name", *OBJECT_KEY], [])
+            total = F.col("origin_count") + F.zeroifnull("count")
+            won = won.join(unpaired, "other", "left").withColumn("origin_count", total)
+        return self._targets.join(won.withColumnRenamed("name", "origin_qn"), "other").select(
+            "asset_id", "origin_qn", "direction", *_INHERITED, "origin_count", "max_sensitivity"
+        )
+
+    def counts(self) -> DataFrame:
+        """Per origin: its neighbors by direction, and by whether they can be updated."""
+        kinds = ["direction", "is_live"]
+        tallies = self._pairs.select("name", *kinds, F.lit(1).alias("count"))
+        if self._wide_count:
+            entering, leaving = self._side("inputs", "name"), self._with_liveness(self._side("outputs", "other"))
+            tallies = union_all(tallies, _unpaired(entering, leaving, self._pairs, "name", ["other", *kinds], kinds))
+        conditions = {
+            "upstream_count": F.col("direction") == graph.UPSTREAM,
+            "downstream_count": F.col("direction") == graph.DOWNSTREAM,
+            "propagated_to": F.col("is_live"),
+            "failed": ~F.col("is_live"),
+        }
+        sums = (F.sum(F.when(holds, F.col("count"))).alias(name) for name, holds in conditions.items())
+        counted = self._origins.join(tallies.groupBy("name").agg(*sums), "name", "left")
+        return counted.select(*OBJECT_KEY, F.col("name").alias("qualified_name"), *conditions).fillna(0)
+
+    def _side(self, side: str, name: str) -> DataFrame:
+        """The names on one side of each ``passage``, a wide process crossed in one direction."""
+        return self._wide.select("passage", "direction", F.explode(side).alias(name))
+
+    def _leaders(self) -> DataFrame:
+        """Two names for each order, since the first may itself be the neighbor."""
+        entering = self._side("inputs", "name").join(self._origins, "name").groupBy("passage", "name")
+        best = entering.agg(*(F.max(F.struct(*order)).alias(name) for name, order in _ORDERS.items()))
+        places = (F.row_number().over(Window.partitionBy("passage").orderBy(F.desc(name))) for name in _ORDERS)
+        return best.withColumn("place", F.least(*places)).where(F.col("place") <= 2).select("passage", "name")
+
+    def _with_liveness(self, rows: DataFrame) -> DataFrame:
+        return skew_join(rows, self._live, ["other"], "left").fillna(False, ["is_live"])
 
 
 def effective_sensitivity(assets: DataFrame, processes: DataFrame) -> DataFrame:
@@ -111,3 +155,24 @@ def inherited_column_types(columns: DataFrame, processes: DataFrame) -> DataFram
         pii_names.type_names(F.col("own_bits")).alias("own_types"),
         pii_names.type_names(inherited).alias("inherited_types"),
     )
+
+
+def _unpaired(
+    near: DataFrame, far: DataFrame, paired: DataFrame, own: str, partner: list[str], kinds: Sequence[str]
+) -> DataFrame:
+    """For each ``own`` name on the near side of passages: the ``count``, by kind, of its distinct far partners.
+
+    Those that it is ``paired`` with are left out, and so is the name itself. Names that enter the same
+    passages share a *route*, whose partners are gathered once.
+    """
+    entered = near.groupBy(own).agg(F.sort_array(F.collect_set("passage")).alias("passages"))
+    routes = entered.groupBy("passages").agg(F.min(own).alias("route"))
+    route_of = materialize(skew_join(entered, routes, ["passages"]).drop("passages"))
+    crossings = routes.select("route", F.explode("passages").alias("passage"))
+    beyond = materialize(crossings.join(far, "passage").select("route", *partner).distinct())
+
+    whole = skew_join(route_of, beyond.groupBy("route", *kinds).count(), ["route"])
+    known = paired.select(own, *partner).distinct().join(route_of, own).join(beyond, ["route", *partner])
+    itself = route_of.withColumn(partner[0], F.col(own)).join(beyond, ["route", partner[0]])
+    tallies = union_all(whole, union_all(known, itself).withColumn("count", F.lit(-1)))
+    return tallies.groupBy(own, *kinds).agg(F.sum("count").alias("count"))

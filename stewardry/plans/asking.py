@@ -1,9 +1,9 @@
 """Jobs that have a hosted language model describe the estate and judge it for personal data.
 
-The model is only asked what ``model_responses`` has no answer to, and its answers are added to that
-table, where every other job finds them. The model is the given function, or else the one behind
-``settings.model_url``. With neither, nothing is called: the open prompts are stored in
-``pending_model_requests`` for a batch run elsewhere, and show as ``pending``.
+The model is only asked what ``model_responses`` has no usable answer to, or an answer to a prompt that
+has changed since. Its answers are added to that log, where every other job finds them. The model is the
+given function, or else the one behind ``settings.model_url``. With neither, nothing is called: the open
+prompts are stored in ``pending_model_requests`` for a batch run elsewhere.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from stewardry import views
 from stewardry.functions import names
-from stewardry.functions.text import first_label, trimmed
+from stewardry.functions.text import first_label, has_text, trimmed
 from stewardry.operators import answers, browsing, file_schema, prompts
-from stewardry.operators.numbering import greatest_id, serial_number
+from stewardry.operators.numbering import last_appended_id, serial_number
 from stewardry.operators.relational import last_per_key, union_all
 from stewardry.settings import DEFAULTS, Settings
 from stewardry.sources import language_model
@@ -30,25 +30,26 @@ _REQUEST_KEY = ["task_name", "subject_qn"]
 def hosted_model_descriptions(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, model: Model | None = None
 ) -> DataFrame:
-    """Have the model write descriptions of all objects, tables and undescribed columns, and glossary readmes.
+    """Have the model describe all objects, tables, views, dashboards and their columns, and write glossary readmes.
 
-    Returns one row per task and subject, with its ``status`` and the model's ``text``.
+    Table columns are asked about only if they lack a description. Returns one row per task and subject, with
+    the model's ``text`` and a ``status``: ``answered``, ``failed`` if that is unusable, or ``pending``.
     """
     estate = Estate(spark, data_dir, settings)
-    objects = views.object_schemas(estate)
-    name = F.col("qualified_name")
+    objects = materialize(views.object_schemas(estate))
+    name, path = F.col("qualified_name"), names.object_path(settings.store_suffix)
     requests = union_all(
-        _requests(prompts.file_prompts(objects), answers.ASSET_TASK, names.object_path(settings.store_suffix)),
-        _requests(prompts.table_prompts(estate.assets), answers.ASSET_TASK, name),
+        _requests(prompts.file_prompts(objects), answers.ASSET_TASK, path),
+        _requests(prompts.file_column_prompts(objects), answers.COLUMNS_TASK, path),
+        _requests(prompts.asset_prompts(estate.assets), answers.ASSET_TASK, name),
         _requests(prompts.column_prompts(estate.columns), answers.COLUMNS_TASK, F.col("table_qn")),
         _requests(prompts.readme_prompts(browsing.list_glossary(estate.assets)), answers.README_TASK, name),
     )
     requests = materialize(requests)
-    _settle(estate, requests, model)
-    status = first_label(
-        {PENDING: F.col("response_id").isNull(), answers.FAILED: F.col("response_text").isNull()}, "answered"
-    )
-    return requests.join(_latest(estate), _REQUEST_KEY, "left").select(
+    _settle(estate, requests.join(_descriptions(estate), _REQUEST_KEY, "left"), model)
+    is_pending = F.col("response_id").isNull() | _is_outdated()
+    status = first_label({PENDING: is_pending, "answered": F.col("is_usable")}, answers.FAILED)
+    return requests.join(_descriptions(estate), _REQUEST_KEY, "left").select(
         *_REQUEST_KEY, status.alias("status"), trimmed("response_text").alias("text"), "error_message"
     )
 
@@ -64,7 +65,15 @@ def hosted_model_pii_verdicts(
     estate = Estate(spark, data_dir, settings)
     schemas = materialize(views.readable_schemas(estate))
     path = names.object_path(settings.store_suffix)
-    _settle(estate, _requests(prompts.pii_prompts(schemas), answers.PII_TASK, path), model)
+    requests = _requests(prompts.pii_prompts(schemas), answers.PII_TASK, path)
+    # Of an answer from elsewhere the prompt is unknown, but one that leaves out a column cannot be up to date.
+    is_complete = F.col("prompt_hash").isNotNull() | (F.size(F.array_except("header", "verdicts.column_name")) == 0)
+    judged = (
+        requests.join(schemas.select(path.alias("subject_qn"), "header"), "subject_qn")
+        .join(_latest(estate), _REQUEST_KEY, "left")
+        .join(answers.pii_answers(estate.responses).select("subject_qn", "outcome", "verdicts"), "subject_qn", "left")
+    )
+    _settle(estate, judged.withColumn("is_usable", (F.col("outcome") == answers.PARSED) & is_complete), model)
 
     answered = schemas.join(answers.pii_answers(estate.responses), path == F.col("subject_qn"), "left")
     own_verdicts = F.filter("verdicts", lambda verdict: verdict["column_name"] == F.col("column_name"))
@@ -87,16 +96,34 @@ def _latest(estate: Estate) -> DataFrame:
     return last_per_key(estate.responses, _REQUEST_KEY, answers.RESPONSE_ORDER)
 
 
-def _settle(estate: Estate, requests: DataFrame, model: Model | None) -> None:
-    """Put the requests whose latest answer is missing or failed to the model, or else store them."""
+def _descriptions(estate: Estate) -> DataFrame:
+    """The latest answers. One ``is_usable`` if it has text, which for columns must be a JSON object."""
+    parsed = answers.description_answers(estate.responses).withColumnRenamed("table_qn", "subject_qn")
+    on_columns = F.col("task_name") == answers.COLUMNS_TASK
+    is_usable = F.when(on_columns, F.col("texts").isNotNull()).otherwise(has_text(trimmed("response_text")))
+    return _latest(estate).join(parsed, "subject_qn", "left").withColumn("is_usable", is_usable)
+
+
+def _is_outdated() -> Column:
+    return (F.col("prompt_hash") != F.xxhash64("prompt")).eqNullSafe(True)
+
+
+def _settle(estate: Estate, judged: DataFrame, model: Model | None) -> None:
+    """Of requests joined to their latest answer, put those that need a new one to the model, or else store them."""
     settings = estate.settings
-    unanswered = requests.join(_latest(estate).where(F.col("response_text").isNotNull()), _REQUEST_KEY, "left_anti")
+    unanswered = judged.where(~F.col("is_usable").eqNullSafe(True) | _is_outdated())
     if model is None and settings.model_url:
         model = language_model.chat_endpoint(settings.model_url, settings.model_name)
     if model is None:
-        estate.store("pending_model_requests", unanswered)
+        estate.store("pending_model_requests", unanswered.select(*_REQUEST_KEY, "prompt"))
         return
+    unanswered = materialize(last_per_key(unanswered, _REQUEST_KEY, ["prompt"]))
     received = estate.store("received_model_answers", language_model.ask(unanswered, model))
-    response_id = greatest_id(estate.responses, "response_id") + serial_number(_REQUEST_KEY)
-    logged = received.withColumns({"response_id": response_id, "responded_at": F.lit(settings.now)})
-    estate.store("model_responses", estate.responses.unionByName(logged))
+    asked = unanswered.select(
+        *_REQUEST_KEY,
+        F.xxhash64("prompt").alias("prompt_hash"),
+        # Whatever the run's time, the new answer must come after the one that it replaces.
+        F.greatest(F.lit(settings.now), "responded_at").alias("responded_at"),
+    )
+    response_id = last_appended_id(estate.responses, "response_id") + serial_number(_REQUEST_KEY)
+    estate.append("model_responses", received.join(asked, _REQUEST_KEY).withColumn("response_id", response_id))

@@ -32,9 +32,9 @@ def incremental_discovery(spark: SparkSession, data_dir: str, settings: Settings
     Stores ``changed_objects`` and only then ``scan_state``, so a run that stops loses no change.
     """
     estate = Estate(spark, data_dir, settings)
-    state = estate.read("scan_state")
-    changed = estate.store("changed_objects", discovery.changed_objects(estate.listings, state, settings.now))
-    estate.store("scan_state", discovery.advance_scan_state(estate.listings, state, settings.now))
+    state, now = estate.read("scan_state"), estate.settings.now
+    changed = estate.store("changed_objects", discovery.changed_objects(estate.listings, state, now))
+    estate.store("scan_state", discovery.advance_scan_state(estate.listings, state, now))
     return changed
 
 
@@ -52,7 +52,8 @@ def csv_line_validation(spark: SparkSession, data_dir: str, settings: Settings =
 def scan_bucket_folders(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the real CSV files under ``{root}/{bucket_name}/``, and infer the schema of each.
 
-    Stores and returns ``scanned_files``. A file that cannot be read is listed with ``readable`` false.
+    Stores and returns ``scanned_files``. A file that cannot be read is listed with ``readable`` false, and
+    the reason is stored in ``unreadable_files``.
     """
     return scan_listed_files(Estate(spark, root, settings), bucket_folders.list_files(spark, root))
 
@@ -60,7 +61,8 @@ def scan_bucket_folders(spark: SparkSession, root: str, settings: Settings = DEF
 def scan_listed_files(estate: Estate, listing: DataFrame) -> DataFrame:
     """Like ``scan_bucket_folders``, for a listing of the estate's folder whose keys may have been rewritten."""
     files = materialize(listing.where(names.is_csv()))
-    lines = materialize(bucket_folders.read_leading_rows(files, estate.data_dir, file_schema.SAMPLE_ROWS))
+    lines, failures = bucket_folders.read_heads(files, estate.data_dir, file_schema.SAMPLE_ROWS)
+    estate.store("unreadable_files", failures)
     scanned = file_schema.with_schemas(files, lines).select(
         *OBJECT_KEY,
         "size_bytes",
@@ -74,8 +76,9 @@ def scan_listed_files(estate: Estate, listing: DataFrame) -> DataFrame:
 def ingest_bucket_folders(spark: SparkSession, root: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Turn the real files under ``{root}/{bucket_name}/`` into the input of all other jobs.
 
-    Adds a listing of every file to the stored ``object_listings``, and stores the content of the CSV
-    files as ``file_lines``. Returns each CSV file's size and number of lines.
+    Adds a listing of every file to ``object_listings``, stores the content of the CSV files as
+    ``file_lines``, and in ``unreadable_files`` why some have no schema. Streams get the lines beyond those
+    that a file had at the last ingest. Returns each CSV file's size and number of lines.
     """
     return ingest_listed_files(Estate(spark, root, settings), bucket_folders.list_files(spark, root))
 
@@ -84,10 +87,32 @@ def ingest_listed_files(estate: Estate, listing: DataFrame) -> DataFrame:
     """Like ``ingest_bucket_folders``, for a listing of the estate's folder whose keys may have been rewritten."""
     files = materialize(listing)
     csv_files = files.where(names.is_csv())
-    lines = estate.store("file_lines", bucket_folders.read_all_lines(csv_files, estate.data_dir))
-    estate.store("object_listings", discovery.log_scan(estate.stored("object_listings"), files, estate.settings.now))
-    counts = lines.groupBy(*OBJECT_KEY).agg(F.max("line_no").alias("line_count"))
-    return csv_files.select(*OBJECT_KEY, "size_bytes").join(counts, OBJECT_KEY, "left").fillna(0)
+    failures = estate.store("unreadable_files", bucket_folders.read_heads(csv_files, estate.data_dir, 0)[1])
+    opened = csv_files.join(failures.where(F.col("reason") == bucket_folders.NOT_OPENED), OBJECT_KEY, "left_anti")
+    earlier = estate.stored("file_lines")
+    if earlier is not None:
+        opened = opened.join(_line_counts(earlier, "known_lines"), OBJECT_KEY, "left")
+    lines = estate.store("file_lines", bucket_folders.read_all_lines(materialize(opened), estate.data_dir))
+    estate.append("object_listings", discovery.log_scan(estate.log("object_listings"), files, estate.settings.now))
+    sizes = csv_files.select(*OBJECT_KEY, "size_bytes")
+    return sizes.join(_line_counts(lines, "line_count"), OBJECT_KEY, "left").fillna(0)
+
+
+def report_unreadable_files(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS, *, root: str | None = None
+) -> DataFrame:
+    """Fetch the header of every listed CSV object from its bucket folder, and say why some yield no schema.
+
+    The folders lie under ``root``, by default ``{data_dir}/buckets``. Stores and returns ``unreadable_files``.
+    """
+    estate = Estate(spark, data_dir, settings)
+    root = root or f"{estate.data_dir}/buckets"
+    return report_located_files(estate, bucket_folders.locate(discovery.csv_objects(estate.listings), root), root)
+
+
+def report_located_files(estate: Estate, objects: DataFrame, root: str) -> DataFrame:
+    """Like ``report_unreadable_files``, for objects that come with the ``path`` of their file."""
+    return estate.store("unreadable_files", bucket_folders.read_heads(objects, root, 0)[1])
 
 
 def sync_objects(estate: Estate, bucket: str | None = None) -> DataFrame:
@@ -102,3 +127,7 @@ def sync_objects(estate: Estate, bucket: str | None = None) -> DataFrame:
     plan = estate.store("synced_objects", plan.select(*_SYNCED, *catalog.OBJECT_METADATA, "header"))
     estate.store("catalog_assets", catalog.insert_new_assets(estate.assets, plan, estate.settings), "sync")
     return plan
+
+
+def _line_counts(lines: DataFrame, name: str) -> DataFrame:
+    return lines.groupBy(*OBJECT_KEY).agg(F.max("line_no").alias(name))

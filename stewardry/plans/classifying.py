@@ -32,7 +32,7 @@ def table_classification_metadata(spark: SparkSession, data_dir: str, settings:
     """
     estate = Estate(spark, data_dir, settings)
     classified = estate.store("table_classifications", classification.classify_tables(estate.assets, estate.columns))
-    estate.store("catalog_assets", write_back.with_classifications(estate.assets, classified, settings.now))
+    estate.store("catalog_assets", write_back.with_classifications(estate.assets, classified, estate.settings.now))
     metadata = classified.withColumns(classification.metadata_texts())
     return metadata.select("asset_id", "has_pii", "pii_types", *RATING_COLUMNS, "confidence")
 
@@ -67,7 +67,7 @@ def insight_write_back(spark: SparkSession, data_dir: str, settings: Settings =
     estate = Estate(spark, data_dir, settings)
     records = file_schema.with_headers(discovery.object_records(estate.listings, settings.store_suffix), estate.lines)
     insights = model_insights(estate, catalog.reconcile(records, estate.assets, settings.store_suffix))
-    assets = catalog.insert_new_assets(estate.assets, insights, settings)
+    assets = catalog.insert_new_assets(estate.assets, insights, estate.settings)
     estate.store("catalog_assets", write_back.with_insights(assets, insights, DESCRIPTIONS))
     written = insights.select(*_IDENTITY, "description", "used_fallback", "user_description", "catalog_tags")
     return lists_as_text(written)
@@ -89,12 +89,10 @@ def model_insights(estate: Estate, objects: DataFrame) -> DataFrame:
 
 
 def propagate(estate: Estate, classified: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Store the objects' classifications on their neighbors. Returns the neighbors, and what each asset got."""
-    adjacent = estate.store("lineage_neighbors", propagation.neighbors(classified, estate.processes, estate.assets))
-    failures = adjacent.where(~F.col("is_live")).select(*_IDENTITY, "direction", "neighbor_qn")
-    estate.store("propagation_failures", failures)
-    inherited = propagation.inherited_classifications(adjacent, estate.assets, estate.settings.winning_origin)
-    inherited = estate.store("inherited_classifications", inherited)
+    """Store the objects' classifications on their neighbors. Returns each object's counts, and what each asset got."""
+    neighbors = propagation.Neighbors(classified, estate.processes, estate.assets)
+    estate.store("propagation_failures", neighbors.failures())
+    inherited = estate.store("inherited_classifications", neighbors.inherited(estate.settings.winning_origin))
     updated = write_back.with_classifications(estate.assets, inherited, estate.settings.now)
     estate.store("catalog_assets", updated, "propagate")
-    return adjacent, inherited
+    return neighbors.counts(), inherited

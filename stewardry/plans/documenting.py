@@ -3,14 +3,73 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stewardry import views
 from stewardry.functions import names
-from stewardry.functions.text import translated
-from stewardry.operators import descriptions, edits, table_lineage
-from stewardry.operators.relational import update_rows
+from stewardry.functions.text import first_label, translated
+from stewardry.operators import answers, descriptions, edits, prompts, table_lineage
+from stewardry.operators.descriptions import MISSING, MODEL
+from stewardry.operators.relational import union_all, update_rows
 from stewardry.settings import DEFAULTS, Settings
 from stewardry.sources.estate import Estate
+from stewardry.sources.schemas import OBJECT_KEY
 from stewardry.sources.scratch import materialize
 
+_ITEM = ["item_kind", "item_id"]
+
+
+def documentation_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Save people's edits, then fill the descriptions and readmes still missing from the model's stored answers.
+
+    Stores each catalog table once, refused edits in ``rejected_edits``, and the number of texts by kind and
+    origin in ``documentation_summary``. Returns every item's text and where it came from.
+    """
+    estate = Estate(spark, data_dir, settings)
+    entered, assets, columns = estate.read("description_edits"), estate.assets, estate.columns
+    on_assets = materialize(edits.judge_asset_edits(entered, assets))
+    on_columns = materialize(edits.judge_column_edits(edits.column_edits(entered), columns))
+    edited = materialize(edits.edited_assets(on_assets, assets))
+    winners = materialize(edits.winning_column_edits(on_columns))
+    assets = update_rows(assets, edited.drop("description_edit_id", "readme_edit_id"), ["asset_id"])
+    columns = update_rows(columns, winners.select("column_id", "user_description"), ["column_id"])
+
+    edit_ids = union_all(
+        edited.select(F.lit("asset"), "asset_id", "description_edit_id").toDF(*_ITEM, "edit_id"),
+        edited.select(F.lit("glossary"), "asset_id", "readme_edit_id").toDF(*_ITEM, "edit_id"),
+        winners.select(F.lit("column"), "column_id", "edit_id").toDF(*_ITEM, "edit_id"),
+    )
+    origins = {MISSING: F.col("final_text") == "", MODEL: F.col("filled"), "edit": F.col("edit_id").isNotNull()}
+    items = descriptions.complete_texts(assets, columns, estate.responses).join(edit_ids, _ITEM, "left")
+    items = materialize(items.select(*_ITEM, first_label(origins, "catalog").alias("origin"), "final_text"))
+
+    def with_fills(table: DataFrame, kind: str, id_column: str, *attributes: str) -> DataFrame:
+        fills = items.where((F.col("item_kind") == kind) & (F.col("origin") == MODEL))
+        texts = (F.col("final_text").alias(name) for name in attributes)
+        return update_rows(table, fills.select(F.col("item_id").alias(id_column), *texts), [id_column])
+
+    assets = with_fills(assets, "asset", "asset_id", "description", "user_description")
+    estate.store("catalog_assets", with_fills(assets, "glossary", "asset_id", "readme"))
+    estate.store("catalog_columns", with_fills(columns, "column", "column_id", "user_description"))
+    judged = union_all(on_assets, on_columns.withColumnRenamed("table_qn", "asset_qn"))
+    estate.store("rejected_edits", edits.refused(judged))
+    estate.store("documentation_summary", items.groupBy("item_kind", "origin").agg(F.count("*").alias("texts")))
+    return items
+
+
+def file_column_descriptions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Describe every column of every CSV object from the model's answer, or else from the table column it maps to.
+
+    Stores ``file_column_descriptions``, and in ``file_column_prompts`` what to ask about each file that the
+    model has not described yet. A later run takes up the answers that have arrived since.
+    """
+    estate, suffix = Estate(spark, data_dir, settings), settings.store_suffix
+    matches = materialize(views.matched_objects(estate))
+    described = descriptions.describe_file_columns(matches, estate.columns, estate.responses, suffix)
+    described = estate.store("file_column_descriptions", described)
+    unanswered = matches.join(described.where(F.col("origin") == MODEL), OBJECT_KEY, "left_anti")
+    request = F.lit(answers.COLUMNS_TASK).alias("task_name"), names.object_path(suffix).alias("subject_qn"), "prompt"
+    estate.store("file_column_prompts", prompts.file_column_prompts(unanswered).select(*request))
+    return described
+
 
 def column_description_save(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Merge people's pending edits of column descriptions into the catalog's columns.

@@ -2,21 +2,23 @@
 
 Each phase reads what the phases before it stored. A run that stops is resumed by starting it again
 with the same output folder; it then skips what is done and reports what an unbroken run would have.
+If the time has moved on meanwhile, it is finished under its own ``now``, and a new run follows.
 """
 
 import logging
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stewardry import views
-from stewardry.operators import catalog, lineage_upkeep, table_lineage, write_back
+from stewardry.operators import catalog, lineage_upkeep, run_metrics, table_lineage, write_back
 from stewardry.operators.relational import union_all
 from stewardry.plans import classifying
 from stewardry.plans.cataloging import sync_objects
 from stewardry.plans.journal import Journal
 from stewardry.plans.lineage import Rebuild, rebuild_lineage
+from stewardry.plans.metrics_log import DISCOVERY, ENHANCEMENT, LINEAGE, MetricsLog
 from stewardry.plans.reports import write_inventory
 from stewardry.settings import DEFAULTS, Settings, SettingsError
 from stewardry.sources.estate import Estate
@@ -27,6 +29,9 @@ MODEL = "model"
 
 _INPUTS = ("object_listings", "file_lines", "catalog_assets", "catalog_columns", "lineage_processes")
 
+# The counter that tells how many items each operation handled.
+_ITEM_COUNTERS = {DISCOVERY: "assets_cataloged", LINEAGE: "lineage_objects", ENHANCEMENT: "pii_assets"}
+
 _log = logging.getLogger(__name__)
 
 
@@ -70,26 +75,20 @@ def run(estate: Estate, options: RunOptions) -> RunResult:
         _log.info("dry run with %s", parameters)
         return RunResult({"success": True, "parameters": parameters})
 
-    with Journal(estate.output / "runs", parameters) as journal:
+    journal = Journal(estate.output / "runs", parameters)
+    if journal.now != estate.settings.now:
+        run(Estate(estate.spark, estate.data_dir, replace(estate.settings, now=journal.now)), options)
+        journal = Journal(estate.output / "runs", parameters)
+    with journal:
         estate.run_id = journal.run_id
         with journal.phase("check"):
             estate.check(*inputs)
         journal.register()
-        with journal.phase("catalog"):
-            objects = sync_objects(estate, options.bucket)
-        with journal.phase("lineage"):
-            lineage = rebuild_lineage(estate, _all_cataloged(estate) if options.bucket else objects)
-        tallies = [
-            _tally(objects, assets_cataloged=F.lit(True), assets_created=F.col("action") == catalog.CREATED),
-            _tally(lineage.matches, lineage_objects=table_lineage.has_both_tables()),
-            _tally(lineage.links, column_links=F.lit(True)),
-        ]
-        if options.classifier:
-            tallies += _classify(estate, options, journal, objects.select(*OBJECT_KEY, "qualified_name", "header"))
-        with journal.phase("count"):
-            buckets = estate.store("run_counters", _sums(union_all(*tallies), "bucket_name"))
-            journal.report["counters"] = _sums(buckets.drop("bucket_name")).first().asDict()
-    return RunResult(journal.report, buckets, _per_object(objects, lineage))
+        metrics = MetricsLog(estate, options.bucket)
+        try:
+            return _run_phases(estate, options, journal, metrics)
+        finally:
+            journal.report["metrics"] = {"run_id": metrics.run_id} | metrics.summary()
 
 
 def governance_run(
@@ -131,6 +130,40 @@ def catalog_lineage_run(
     return result.objects
 
 
+def run_phase_metrics(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Do a governance run, and report the records that it added to ``run_metrics`` with each operation's totals."""
+    estate = Estate(spark, data_dir, settings)
+    report = run(estate, RunOptions(RULES)).report
+    log = estate.read("run_metrics")
+    totals = run_metrics.summarize(log).where(F.col("scope") == "operation")
+    phase_no = F.array_position(F.lit(list(_ITEM_COUNTERS)), F.col("operation_name")).cast("int")
+    items = F.element_at(F.lit([report["counters"][name] for name in _ITEM_COUNTERS.values()]), phase_no)
+    own = log.where(F.col("run_id") == report["metrics"]["run_id"]).join(totals, "operation_name")
+    return own.select(
+        *("operation_name", phase_no.alias("phase_no"), "succeeded", "duration_s"),
+        *(items.cast("bigint").alias("item_count"), "total_operations", "failed_operations", "success_rate"),
+    )
+
+
+def _run_phases(estate: Estate, options: RunOptions, journal: Journal, metrics: MetricsLog) -> RunResult:
+    with metrics.operation(DISCOVERY), journal.phase("catalog"):
+        objects = sync_objects(estate, options.bucket)
+    with metrics.operation(LINEAGE), journal.phase("lineage"):
+        lineage = rebuild_lineage(estate, _all_cataloged(estate) if options.bucket else objects)
+    tallies = [
+        _tally(objects, assets_cataloged=F.lit(True), assets_created=F.col("action") == catalog.CREATED),
+        _tally(lineage.matches, lineage_objects=table_lineage.has_both_tables()),
+        _tally(lineage.links, column_links=F.lit(True)),
+    ]
+    if options.classifier:
+        with metrics.operation(ENHANCEMENT):
+            tallies += _classify(estate, options, journal, objects.select(*OBJECT_KEY, "qualified_name", "header"))
+    with journal.phase("count"):
+        buckets = estate.store("run_counters", _sums(union_all(*tallies), "bucket_name"))
+        journal.report["counters"] = _sums(buckets.drop("bucket_name")).first().asDict()
+    return RunResult(journal.report, buckets, _per_object(objects, lineage))
+
+
 def _classify(estate: Estate, options: RunOptions, journal: Journal, objects: DataFrame) -> list[DataFrame]:
     """Run the phases after the lineage, and return their tallies."""
     by_model = options.classifier == MODEL
@@ -149,10 +182,10 @@ def _classify(estate: Estate, options: RunOptions, journal: Journal, objects: Da
         return [_tally(insights, **found, propagated_to=F.lit(False), failed=F.lit(False))]
 
     with journal.phase("propagate"):
-        adjacent, _ = classifying.propagate(estate, insights)
+        counts, _ = classifying.propagate(estate, insights)
     with journal.phase("inventory"):
         write_inventory(estate)
-    return [_tally(insights, **found), _tally(adjacent, propagated_to=F.col("is_live"), failed=~F.col("is_live"))]
+    return [_tally(insights, **found), counts.select("bucket_name", "propagated_to", "failed")]
 
 
 def _all_cataloged(estate: Estate) -> DataFrame:

@@ -6,6 +6,7 @@ import logging
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import datetime
 from types import TracebackType
 from typing import Self
 
@@ -22,7 +23,7 @@ class Journal:
 
     Each run has a folder, with ``result.json`` once it has succeeded and one ``failure*.json`` per
     failed attempt. If the last run has no result and had the same parameters, apart from ``now``, its
-    ``run_id`` is used again, so that the steps it stored are not redone.
+    ``run_id`` and its ``now`` are used again, so that the steps it stored are not redone.
     """
 
     def __init__(self, runs: Folder, parameters: dict) -> None:
@@ -32,8 +33,12 @@ class Journal:
         last_number, _, last_digest = last.partition("-")
         resumed = last_digest == digest and not runs.has(f"{last}/{_RESULT}")
         self.run_id = last if resumed else f"{int(last_number) + 1:08d}-{digest}"
-        self.report = {"run_id": self.run_id, "resumed": resumed, "parameters": parameters, "phases": []}
         self._folder = runs / self.run_id
+        self.now = parameters["now"]
+        if self._folder.has(_PARAMETERS):
+            self.now = datetime.fromisoformat(self._folder.read_json(_PARAMETERS)["now"])
+        parameters = parameters | {"now": self.now}
+        self.report = {"run_id": self.run_id, "resumed": resumed, "parameters": parameters, "phases": []}
         self._started = time.monotonic()
 
     def __enter__(self) -> Self:

@@ -26,7 +26,7 @@ def inventory_report_csv(spark: SparkSession, data_dir: str, settings: Settings
     estate = Estate(spark, data_dir, settings)
     counts = materialize(inventory.count_assets(estate.assets))
     sections = {
-        "summary": counts.select("summary.*", _generated_at(settings)),
+        "summary": counts.select("summary.*", _generated_at(estate.settings)),
         "by_source": inventory.counts_by_source(counts),
         "by_pii_type": inventory.counts_by_type(counts),
         "sensitive_assets": lists_as_text(inventory.sensitive_assets(estate.assets)),
@@ -44,7 +44,7 @@ def schema_comparison_report(spark: SparkSession, data_dir: str, settings: Setti
     folder = estate.stamped_folder("reports", "schema_comparison")
     tables = _write_json(schema_comparison.compare_tables(pairs, estate.columns), f"{folder.path}/tables")
     summary = {
-        "generated_at": settings.now.isoformat(),
+        "generated_at": estate.settings.now.isoformat(),
         "source_connection": settings.source_connection,
         "warehouse_connection": settings.warehouse_connection,
         "tables_analyzed": tables.count(),

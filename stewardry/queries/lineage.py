@@ -69,7 +69,7 @@ def process_deletion_batches(spark: SparkSession, data_dir: str, settings: Setti
 def recent_process_recovery(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The table processes that were just created, for carrying on after a save that was not confirmed."""
     estate = Estate(spark, data_dir, settings)
-    return lineage_upkeep.recent_processes(estate.processes, settings.lineage_connection, settings.now_ms)
+    return lineage_upkeep.recent_processes(estate.processes, settings.lineage_connection, estate.settings.now_ms)
 
 
 def dangling_lineage_references(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -80,8 +80,7 @@ def free_text_pii_scan(spark: SparkSession, data_dir: str, settings: Settings =
 def propagation_counters(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """For each sensitive object, how many lineage neighbors can take its classification and how many cannot."""
     estate = Estate(spark, data_dir, settings)
-    origins = views.sensitive_objects(estate)
-    return propagation.neighbor_counts(origins, propagation.neighbors(origins, estate.processes, estate.assets))
+    return propagation.Neighbors(views.sensitive_objects(estate), estate.processes, estate.assets).counts()
 
 
 def transitive_sensitivity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -1,7 +1,12 @@
 """The settings that every query, job and stream takes."""
 
-from dataclasses import dataclass
+import os
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime
+from typing import Self
+
+# The environment variable in which a scheduler may pass the logical time, as ISO text with a zone.
+NOW_VARIABLE = "STEWARDRY_NOW"
 
 _REQUIRED = ("source_connection", "warehouse_connection", "source_path", "store_suffix")
 _CHOICES = {"fallback_tags": ("rules", "keywords"), "winning_origin": ("last", "most_sensitive")}
@@ -16,8 +21,8 @@ class Settings:
     """Describes the estate and the run. Unusable values are refused here, before any work starts.
 
     Attributes:
-        now: The logical time of the run. Nothing reads the clock in its place, so a run can be
-            repeated exactly. The command line passes the current time.
+        now: The logical time of the run, with which it can be repeated exactly. Unset, each run takes
+            the time in ``STEWARDRY_NOW``, or else the clock as it starts.
         output_dir: The shared folder for stored tables, reports, models and stream checkpoints.
             Unset, each call gets a new folder under ``spark.checkpoint.dir``.
         source_connection: The catalog's name for the database that exports the files.
@@ -33,9 +38,11 @@ class Settings:
         trigger_interval: Keeps streams running at this interval, such as ``1 minute``. Unset, a
             stream takes what has arrived and stops.
         files_per_batch: The most input files in one micro-batch; further files go in the next.
+        state_partitions: The parts into which a stream splits its state, for good, when it first starts.
+            Unset, the session's shuffle partitions if these were set, or else one per core then present.
     """
 
-    now: datetime = datetime(2025, 7, 1, tzinfo=UTC)
+    now: datetime | None = None
     output_dir: str | None = None
     source_connection: str = "postgres-main"
     warehouse_connection: str = "snowflake-main"
@@ -48,6 +55,7 @@ class Settings:
     model_name: str | None = None
     trigger_interval: str | None = None
     files_per_batch: int = 10_000
+    state_partitions: int | None = None
 
     def __post_init__(self) -> None:
         missing = [name for name in _REQUIRED if not getattr(self, name)]
@@ -55,13 +63,19 @@ class Settings:
             missing.append("model_name")
         if missing:
             raise SettingsError(f"missing required settings: {', '.join(missing)}")
-        if self.now.tzinfo is None:
+        if self.now and self.now.tzinfo is None:
             raise SettingsError("now must carry a time zone")
         for name, choices in _CHOICES.items():
             if getattr(self, name) not in choices:
                 raise SettingsError(f"{name} must be one of {choices}, not {getattr(self, name)!r}")
-        if self.lineage_depth < 1 or self.files_per_batch < 1:
-            raise SettingsError("lineage_depth and files_per_batch must be positive")
+        for name in ("lineage_depth", "files_per_batch", "state_partitions"):
+            if getattr(self, name) is not None and getattr(self, name) < 1:
+                raise SettingsError(f"{name} must be positive")
+
+    def started(self) -> Self:
+        """These settings for a run that starts at this moment, with ``now`` fixed."""
+        scheduled = os.getenv(NOW_VARIABLE)
+        return replace(self, now=self.now or (datetime.fromisoformat(scheduled) if scheduled else datetime.now(UTC)))
 
     @property
     def lineage_connection(self) -> str:

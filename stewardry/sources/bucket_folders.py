@@ -9,12 +9,14 @@ import io
 import os
 import re
 import sys
+import time
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import islice
+from itertools import chain, islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -31,17 +33,31 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SPLIT_BYTES = 128 << 20
 
+# Why a file yields no schema.
+NOT_OPENED, UNDECODABLE, EMPTY, BROKEN = "not_opened", "undecodable_header", "empty_header", "broken_header"
+
+_HEADER_FAULTS = {
+    UNDECODABLE: "the header is not valid UTF-8",
+    EMPTY: "the header is empty",
+    BROKEN: "a quoted field of the header is not closed, or is followed by more than a comma",
+}
+
+_HEADS = f"{SCHEMAS['file_lines']}, reason string, size_bytes bigint, error_message string"
+_BLOCKS = "bucket_name string, object_key string, known_lines bigint, lines_before bigint, lines array<binary>"
 _ENTRIES = "path string, is_folder boolean, size_bytes bigint, last_modified timestamp"
 
 # Below this many levels of folders, each folder's whole tree is listed by one task.
 _SPREAD_LEVELS = 3
 _BATCH_ROWS = 4096
-_BUFFER_BYTES = 1 << 20
+_BLOCK_BYTES = 1 << 20
+_BATCH_BLOCKS = 16
+_RETRY_PAUSES_S = (0.2, 1, 5)
+_LASTING_ERRORS = (FileNotFoundError, PermissionError, IsADirectoryError, NotADirectoryError)
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """One row per file in the buckets, with its ``path``, ``size_bytes`` and ``last_modified``."""
-    base = fs.FileSystem.from_uri(_absolute(root))[1].rstrip("/")
+    base = _base(root)
     top = spark.range(1, numPartitions=1).select(F.lit(base).alias("path"), F.lit(True).alias("is_folder"))
     listed = _flat_map(top, root, partial(_entries, recursive=False), _ENTRIES)
     for level in range(2, _SPREAD_LEVELS + 1):
@@ -52,49 +68,70 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def read_leading_rows(listing: DataFrame, root: str, row_count: int) -> DataFrame:
-    """The header and first ``row_count`` data rows of each listed file, in the form of ``file_lines``.
+def locate(objects: DataFrame, root: str) -> DataFrame:
+    """The objects with the ``path`` at which their files should lie."""
+    return objects.withColumn("path", F.concat_ws("/", F.lit(_base(root)), *OBJECT_KEY))
+
 
-    Reading stops as soon as they are found. A file that is unreadable, or cannot be opened, gives no rows.
+def read_heads(listing: DataFrame, root: str, row_count: int) -> tuple[DataFrame, DataFrame]:
+    """The header and first ``row_count`` data rows of each file as ``file_lines``, and the files that have none.
+
+    Reading stops as soon as the rows are found. A read that fails is tried again unless the file is absent
+    or denied. Each failure has its ``reason``, an ``error_message`` and, if the file opened, its ``size_bytes``.
     """
 
-    def leading(files: fs.FileSystem, bucket: str, key: str, path: str) -> list[tuple]:
+    def head(files: fs.FileSystem, bucket: str, key: str, path: str) -> list[tuple]:
         try:
-            with io.BufferedReader(files.open_input_stream(path, compression=None)) as stream:
-                return [(bucket, key, *line) for line in islice(_header_and_rows(stream), row_count + 1)]
-        except OSError:
-            return []
+            return [(bucket, key, *row) for row in _persistently(partial(_head, files, path, row_count))]
+        except (OSError, pa.ArrowInvalid) as error:
+            return [(bucket, key, None, None, NOT_OPENED, None, f"{type(error).__name__}: {error}")]
 
-    return _flat_map(_spread(listing.select(*OBJECT_KEY, "path")), root, leading, SCHEMAS["file_lines"])
+    heads = materialize(_flat_map(_spread(listing.select(*OBJECT_KEY, "path")), root, head, _HEADS))
+    lines = heads.where(F.col("reason").isNull()).select(*OBJECT_KEY, "line_no", "line_text")
+    return lines, heads.where(F.col("reason").isNotNull()).drop("line_no", "line_text")
 
 
 def read_all_lines(listing: DataFrame, root: str, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """The whole content of the listed files as ``file_lines``. A read that fails is retried by Spark, or raised.
 
-    Files are read in splits of ``split_bytes``, each of which owns the lines that start within it. A
-    line's number is its place in its split plus the number of lines in the file's earlier splits.
+    Files are read in splits of ``split_bytes``, each of which owns the lines that start within it. The line
+    ends of all but each file's last split are counted first, so the text is neither stored nor shuffled to
+    be numbered. Arrow cuts whole blocks into lines, and Spark checks their encoding.
+
+    A line ``is_new`` unless the listing has a column ``known_lines`` that counts it among those of its file.
     """
 
-    def lines_of(files: fs.FileSystem, bucket: str, key: str, path: str, start: int) -> Iterator[tuple]:
-        with io.BufferedReader(files.open_input_file(path), _BUFFER_BYTES) as stream:
-            position = stream.seek(start - 1) + len(stream.readline()) if start else 0
-            for place, raw_line in enumerate(stream, 1):
-                if position >= start + split_bytes:
-                    break
-                position += len(raw_line)
-                yield bucket, key, place, _decoded(raw_line), start
+    def count_lines(files: fs.FileSystem, path: str, start: int) -> list[tuple]:
+        blocks = _blocks(files, path, start, start + split_bytes)
+        return [(path, start + split_bytes, sum(block.count(b"\n") for block in blocks))]
+
+    def cut_lines(files: fs.FileSystem, path: str, start: int, before: int, *file: object) -> Iterator[tuple]:
+        for block in _blocks(files, path, start, start + split_bytes):
+            plain = block.replace(b"\r\n", b"\n").removesuffix(b"\n")
+            lines = pc.split_pattern(pa.array([plain], pa.binary()), b"\n")[0]
+            yield *file, before, lines
+            before += len(lines)
 
     starts = F.sequence(F.lit(0), F.col("size_bytes") - 1, F.lit(split_bytes))
-    splits = listing.where(F.col("size_bytes") > 0).select(*OBJECT_KEY, "path", F.explode(starts).alias("start"))
-    total_bytes = listing.agg(F.zeroifnull(F.sum("size_bytes"))).first()[0]
-    schema = f"{SCHEMAS['file_lines']}, start bigint"
-    placed = materialize(_flat_map(_spread(splits, total_bytes // SPLIT_BYTES), root, lines_of, schema))
+    splits = listing.where(F.col("size_bytes") > 0).withColumn("start", F.explode(starts))
+    tasks = listing.agg(F.zeroifnull(F.sum("size_bytes"))).first()[0] // SPLIT_BYTES
+    followed = splits.where(F.col("start") + split_bytes < F.col("size_bytes")).select("path", "start")
+    counts = _flat_map(_spread(followed, tasks), root, count_lines, "path string, start bigint, count bigint")
+    shifts = counts.withColumn("before", F.sum("count").over(Window.partitionBy("path").orderBy("start")))
+    known = F.col("known_lines") if "known_lines" in listing.columns else F.lit(0).alias("known_lines")
+    placed = splits.join(shifts, ["path", "start"], "left").select("path", "start", "before", *OBJECT_KEY, known)
+    blocks = _flat_map(_spread(placed.fillna(0), tasks), root, cut_lines, _BLOCKS, _BATCH_BLOCKS)
+    line_no = F.col("lines_before") + F.col("place") + 1
+    return blocks.select("*", F.posexplode("lines").alias("place", "line")).select(
+        *OBJECT_KEY,
+        line_no.alias("line_no"),
+        F.try_validate_utf8(F.col("line").cast("string")).alias("line_text"),
+        (line_no > F.col("known_lines")).alias("is_new"),
+    )
+
 
-    split = [*OBJECT_KEY, "start"]
-    lines_before = F.sum("count").over(Window.partitionBy(*OBJECT_KEY).orderBy("start")) - F.col("count")
-    shifts = placed.groupBy(*split).count().select(*split, lines_before.alias("shift")).where(F.col("shift") > 0)
-    line_no = (F.col("line_no") + F.zeroifnull("shift")).alias("line_no")
-    return placed.join(materialize(shifts), split, "left").select(*OBJECT_KEY, line_no, "line_text")
+def _base(root: str) -> str:
+    return fs.FileSystem.from_uri(_absolute(root))[1].rstrip("/")
 
 
 def _absolute(root: str) -> str:
@@ -102,26 +139,61 @@ def _absolute(root: str) -> str:
 
 
 def _entries(files: fs.FileSystem, path: str, is_folder: bool, *details: object, recursive: bool) -> Iterator[tuple]:
-    """What a folder holds, or a file as it is."""
-    if is_folder:
+    """What a folder holds, or a file as it is. A mounted folder is streamed, however many files it has."""
+    if not is_folder:
+        yield path, is_folder, *details
+    elif isinstance(files, fs.LocalFileSystem):
+        with os.scandir(path) as found:
+            while page := [entry.path for entry in islice(found, _BATCH_ROWS)]:
+                for entry in files.get_file_info(page):
+                    if recursive and entry.type == fs.FileType.Directory:
+                        yield from _entries(files, entry.path, True, recursive=True)
+                    elif entry.type != fs.FileType.NotFound:
+                        yield entry.path, not entry.is_file, entry.size, entry.mtime
+    else:
         for entry in files.get_file_info(fs.FileSelector(path, recursive=recursive)):
             yield entry.path, not entry.is_file, entry.size, entry.mtime
-    else:
-        yield path, is_folder, *details
 
 
-def _header_and_rows(raw_lines: Iterable[bytes]) -> Iterator[tuple[int, str]]:
-    lines = map(_decoded, raw_lines)
-    header = next(lines, None) or ""
-    width = _field_count(header.removeprefix(BYTE_ORDER_MARK))
-    if width:
-        yield 1, header
-        yield from ((number, line) for number, line in enumerate(lines, 2) if 0 < _field_count(line) <= width)
+def _persistently(read: Callable[[], list[tuple]]) -> list[tuple]:
+    for pause in _RETRY_PAUSES_S:
+        try:
+            return read()
+        except _LASTING_ERRORS:
+            raise
+        except OSError:
+            time.sleep(pause)
+    return read()
+
+
+def _head(files: fs.FileSystem, path: str, row_count: int) -> list[tuple]:
+    if ".." in path.split("/"):
+        raise PermissionError(f"{path} leads out of its folder")
+    with files.open_input_file(path) as raw, io.BufferedReader(raw) as stream:
+        lines = map(_decoded, stream)
+        header = next(lines, "")
+        content = header and header.removeprefix(BYTE_ORDER_MARK)
+        width = _field_count(content)
+        if not width:
+            reason = UNDECODABLE if content is None else BROKEN if content else EMPTY
+            return [(None, None, reason, raw.size(), _HEADER_FAULTS[reason])]
+        rows = ((number, line) for number, line in enumerate(lines, 2) if 0 < _field_count(line) <= width)
+        return [(*line, None, None, None) for line in chain([(1, header)], islice(rows, row_count))]
+
+
+def _blocks(files: fs.FileSystem, path: str, start: int, end: int) -> Iterator[bytes]:
+    """The whole lines that start between these offsets, many at a time."""
+    with io.BufferedReader(files.open_input_file(path), _BLOCK_BYTES) as stream:
+        position = stream.seek(start - 1) + len(stream.readline()) if start else 0
+        while position < end and (block := stream.read(min(_BLOCK_BYTES, end - position))):
+            block += b"" if block.endswith(b"\n") else stream.readline()
+            position += len(block)
+            yield block
 
 
 def _decoded(raw_line: bytes) -> str | None:
     try:
-        return raw_line.removesuffix(b"\r\n").removesuffix(b"\n").decode()
+        return raw_line.removesuffix(b"\n").removesuffix(b"\r").decode()
     except UnicodeDecodeError:
         return None
 
@@ -138,15 +210,24 @@ def _spread(entries: DataFrame, least_tasks: int = 1) -> DataFrame:
     return entries.repartition(max(cores, least_tasks), *entries.columns)
 
 
-def _flat_map(rows: DataFrame, root: str, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
+def _flat_map(
+    rows: DataFrame, root: str, expand: Callable[..., Iterable[tuple]], schema: str, batch_rows: int = _BATCH_ROWS
+) -> DataFrame:
     """Call ``expand`` with the file system and each row's values, and pass on what it yields in batches."""
     location = _absolute(root)
-    record = pa.struct(to_arrow_schema(StructType.fromDDL(schema)))
+    record = to_arrow_schema(StructType.fromDDL(schema))
 
     def expand_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files = fs.FileSystem.from_uri(location)[0]
         results = (result for batch in batches for row in batch.to_pylist() for result in expand(files, *row.values()))
-        while chunk := list(islice(results, _BATCH_ROWS)):
-            yield pa.RecordBatch.from_struct_array(pa.array(chunk, record))
+        while chunk := list(islice(results, batch_rows)):
+            yield pa.record_batch(list(map(_column, zip(*chunk, strict=True), record.types)), record)
 
     return rows.mapInArrow(expand_batches, schema)
+
+
+def _column(values: tuple, kind: pa.DataType) -> pa.Array:
+    """Lists come as Arrow values, and are joined without passing through Python."""
+    if pa.types.is_list(kind):
+        return pa.concat_arrays([pa.repeat(value, 1) for value in values]).cast(kind)
+    return pa.array(values, kind)

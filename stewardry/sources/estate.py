@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stewardry.settings import DEFAULTS, Settings, SettingsError
 from stewardry.sources.folder import Folder
-from stewardry.sources.schemas import SCHEMAS, check_schema, stored_schema
+from stewardry.sources.schemas import APPENDED_LOGS, OBJECT_KEY, SCHEMAS, check_schema, stored_schema
 from stewardry.sources.scratch import shared_folder
 from stewardry.sources.stored import StoredTable
 
@@ -17,7 +17,8 @@ class Estate:
     """Reads the input tables, ``{data_dir}/{table}.parquet``, and stores what jobs make of them.
 
     Inputs are never changed. A job that changes a table stores a copy under the output folder, and
-    from then on that copy is the one that is read.
+    from then on that copy is the one that is read. Logs and file content are different: what jobs add to
+    them is read, and streamed, together with the input.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
@@ -25,7 +26,7 @@ class Estate:
             raise SettingsError("missing required settings: data_dir")
         self.spark = spark
         self.data_dir = str(data_dir).rstrip("/")
-        self.settings = settings
+        self.settings = settings.started()
         self.run_id = uuid4().hex[:12]
         self._output_dir = settings.output_dir
 
@@ -37,11 +38,29 @@ class Estate:
         return Folder(self.spark, str(self._output_dir))
 
     def read(self, table: str) -> DataFrame:
-        """An input table, or its stored copy once there is one."""
+        """An input table with all that jobs have done to it."""
+        reader = self.spark.read.schema(stored_schema(table))
+        given = [self._input_path(table)] if self._is_given(table) else []
+        if self._has_appended(table):
+            return reader.parquet(*given, f"{self._appended(table).path}/run-*")
         stored = self.stored(table)
-        if stored is not None:
-            return stored
-        return self.spark.read.schema(stored_schema(table)).parquet(self._input_path(table))
+        if stored is None:
+            return reader.parquet(self._input_path(table))
+        if table == "file_lines" and given:
+            ingested = stored.where("line_no = 1").select(*OBJECT_KEY)
+            return stored.unionByName(reader.parquet(*given).join(ingested, OBJECT_KEY, "left_anti"))
+        return stored
+
+    def log(self, table: str) -> DataFrame:
+        """Like ``read``, for a log that need not exist yet."""
+        if self._is_given(table) or self._has_appended(table):
+            return self.read(table)
+        return self.spark.createDataFrame([], stored_schema(table)).limit(0)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        """Add rows to a log. Readers see all of them or none."""
+        with self._appended(table).publishing(f"run-{self.run_id}-{uuid4().hex[:8]}") as draft:
+            rows.write.parquet(draft)
 
     def stored(self, table: str) -> DataFrame | None:
         """What was last stored under this name, if anything."""
@@ -55,16 +74,23 @@ class Estate:
         return StoredTable(self.table_folder(table), rows.schema).replace(rows, f"{self.run_id}-{step}")
 
     def stream(self, table: str) -> DataFrame:
-        """An input table as a stream of the files that arrive in it."""
-        reader = self.spark.readStream.schema(SCHEMAS[table])
-        reader = reader.option("maxFilesPerTrigger", self.settings.files_per_batch)
+        """An input table as a stream of the files that arrive in it, and of the rows that jobs add to it."""
+
+        def files(path: str, schema: str = SCHEMAS[table]) -> DataFrame:
+            reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", self.settings.files_per_batch)
+            return reader.parquet(path)
+
         # A plain path must be a folder, while a glob may also match a table that is a single file.
-        return reader.parquet(re.sub(r"[^/]+$", r"{\g<0>}", self._input_path(table)))
+        given = files(re.sub(r"[^/]+$", r"{\g<0>}", self._input_path(table)))
+        if table == "file_lines":
+            ingested = files(f"{self.table_folder(table).path}/*", f"{SCHEMAS[table]}, is_new boolean")
+            return given.union(ingested.where("is_new").drop("is_new"))
+        return given.union(files(f"{self._appended(table).path}/run-*")) if table in APPENDED_LOGS else given
 
     def check(self, *tables: str) -> None:
         """Raise ``SchemaError`` if one of these inputs is in use and departs from its declared schema."""
         for table in tables:
-            if self.stored(table) is None:
+            if self._is_given(table) or not (self._has_appended(table) or self.stored(table) is not None):
                 check_schema(table, self.spark.read.parquet(self._input_path(table)).schema)
 
     def table_folder(self, table: str) -> Folder:
@@ -79,6 +105,17 @@ class Estate:
     def _input_path(self, table: str) -> str:
         return f"{self.data_dir}/{table}.parquet"
 
+    def _is_given(self, table: str) -> bool:
+        return Folder(self.spark, self.data_dir).has(f"{table}.parquet")
+
+    def _appended(self, table: str) -> Folder:
+        return self.output / f"logs/{table}"
+
+    def _has_appended(self, table: str) -> bool:
+        if table not in APPENDED_LOGS or not self._output_dir:
+            return False
+        return any(name.startswith("run-") for name in self._appended(table).names())
+
     @property
     def listings(self) -> DataFrame:
         """Sightings of objects by bucket scans."""

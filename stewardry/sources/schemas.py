@@ -57,8 +57,12 @@ ADDED_COLUMNS = {
                                storage_class: string, content_type: string>,
         classification_confidence string, classified_at timestamp""",
     "lineage_processes": "description string, sql_text string, source_url string",
+    "model_responses": "prompt_hash bigint",
 }
 
+# The logs that jobs add rows to. Those rows are read together with the input, which may go on growing.
+APPENDED_LOGS = ("object_listings", "model_responses", "run_metrics")
+
 
 class SchemaError(ValueError):
     """An input table lacks a declared column, or has it with another type."""

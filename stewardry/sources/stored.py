@@ -1,12 +1,12 @@
-"""Tables that jobs and streams keep: numbered Parquet folders, of which the newest complete ones count.
+"""Tables that jobs and streams keep, as numbered Parquet folders.
 
-A write goes to a new folder and takes effect when Spark marks it with ``_SUCCESS``. So a job can read a
+A write goes to a new folder and takes effect only once it is marked complete. So a job can read a
 table while replacing it, a stopped write changes nothing, and no data is overwritten. Every write has
 a label; one that is repeated under its label, by a resumed run or a replayed batch, is skipped.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -15,15 +15,12 @@ from pyspark.sql.types import StructType
 from stewardry.operators.relational import last_per_key
 from stewardry.sources.folder import Folder
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
-_VERSION_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES})-(.+)")
+_VERSION_NAME = re.compile(r"(\d+)-snapshot-(.+)")
 
 
 class _Version(NamedTuple):
     name: str
     number: int
-    kind: str
     label: str
 
 
@@ -36,45 +33,33 @@ class StoredTable:
 
     def read(self) -> DataFrame | None:
         """The newest snapshot, or None if there is none."""
-        newest = next(self._complete(), None)
-        return self._load([newest.name]) if newest else None
+        newest = next(filter(self._is_complete, self._versions()), None)
+        return _load(self.folder, self._schema, [newest.name]) if newest else None
 
     def replace(self, rows: DataFrame, label: str) -> DataFrame:
         """Store the rows as the table's new content, and return what is stored under the label."""
-        return self._load([self._write(rows, _SNAPSHOT, label)])
+        versions = self._versions()
+        name = next((old.name for old in versions if old.label == label and self._is_complete(old)), None)
+        if name is None:
+            name = f"{versions[0].number + 1 if versions else 1:010d}-snapshot-{label}"
+            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            writer.parquet(f"{self.folder.path}/{name}")
+        return _load(self.folder, self._schema, [name])
 
     def _versions(self) -> list[_Version]:
         matches = filter(None, map(_VERSION_NAME.fullmatch, reversed(self.folder.names())))
-        return [_Version(match[0], int(match[1]), match[2], match[3]) for match in matches]
+        return [_Version(match[0], int(match[1]), match[2]) for match in matches]
 
     def _is_complete(self, version: _Version) -> bool:
         return self.folder.has(f"{version.name}/_SUCCESS")
 
-    def _complete(self) -> Iterator[_Version]:
-        return filter(self._is_complete, self._versions())
 
-    def _write(self, rows: DataFrame, kind: str, label: str) -> str:
-        versions = self._versions()
-        for version in versions:
-            if (version.kind, version.label) == (kind, label) and self._is_complete(version):
-                return version.name
-        name = f"{versions[0].number + 1 if versions else 1:010d}-{kind}-{label}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.folder.path}/{name}")
-        return name
-
-    def _load(self, names: Sequence[str]) -> DataFrame:
-        reader = self.folder.spark.read
-        if self._schema:
-            reader = reader.schema(self._schema)
-        return reader.parquet(*(f"{self.folder.path}/{name}" for name in names))
-
-
-class KeyedTable(StoredTable):
+class KeyedTable:
     """A table that takes upserts. Of the rows with one ``key``, the last by ``order`` counts.
 
-    An upsert writes only the changed rows, so its cost does not depend on the size of the table. After
-    ``compact_every`` upserts they are folded into a snapshot, which keeps reading cheap.
+    An upsert writes only the changed rows, and then a numbered manifest that names the live parts, so its
+    cost depends neither on the size of the table nor on its history. After every ``compact_every`` upserts
+    the newest parts are merged, and an older one joins them only if they have grown to half its size.
     """
 
     def __init__(
@@ -85,35 +70,60 @@ class KeyedTable(StoredTable):
         order: Sequence[str],
         compact_every: int = 32,
     ) -> None:
-        super().__init__(folder, schema)
+        self.folder = folder
+        self._schema = schema
         self._key = key
         self._order = order
         self._compact_every = compact_every
+        self._manifests = folder / "manifests"
+        self._number = 0
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        live = self._live()
-        if not live:
+        parts = self._manifest()["parts"]
+        if not parts:
             # The limit tells the planner that there are no rows, so it can drop joins with them.
             return self.folder.spark.createDataFrame([], self._schema).limit(0)
-        rows = self._load([version.name for version in live])
-        return rows if len(live) == 1 else last_per_key(rows, self._key, self._order)
+        return self._merged(parts)
 
     def initialize(self, rows: DataFrame) -> None:
         """Give the table its first rows, unless it has been written before."""
-        if not self._live():
-            self.replace(rows, "initial")
+        if not self._manifest()["parts"]:
+            self.upsert(rows, "initial")
 
     def upsert(self, rows: DataFrame, label: str) -> None:
-        """Merge in rows with distinct keys."""
-        self._write(rows, _CHANGES, label)
-        if sum(version.kind == _CHANGES for version in self._live()) >= self._compact_every:
-            self.replace(self.read(), label)
-
-    def _live(self) -> list[_Version]:
-        live = []
-        for version in self._complete():
-            live.append(version)
-            if version.kind == _SNAPSHOT:
-                break
-        return live
+        """Merge in rows with distinct keys, unless the last upsert had the same label."""
+        manifest = self._manifest()
+        if manifest["label"] == label:
+            return
+        parts = [*manifest["parts"], self._write(rows, f"changes-{label}")]
+        if (self._number + 1) % self._compact_every == 0:
+            newest = [parts.pop()]
+            while parts and parts[-1]["bytes"] <= 2 * sum(part["bytes"] for part in newest):
+                newest.append(parts.pop())
+            parts.append(self._write(self._merged(newest), f"snapshot-{label}"))
+        self._manifests.write_json(f"{self._number + 1}.json", {"label": label, "parts": parts})
+
+    def _manifest(self) -> dict:
+        """The newest manifest, sought from the last one seen in steps that double."""
+        step = 1
+        while step:
+            if self._manifests.has(f"{self._number + step}.json"):
+                self._number, step = self._number + step, step * 2
+            else:
+                step //= 2
+        return self._manifests.read_json(f"{self._number}.json") if self._number else {"label": None, "parts": []}
+
+    def _write(self, rows: DataFrame, label: str) -> dict:
+        name = self.folder.unused(f"{self._number + 1:010d}-{label}")
+        rows.write.parquet(f"{self.folder.path}/{name}")
+        return {"name": name, "bytes": (self.folder / name).size()}
+
+    def _merged(self, parts: list[dict]) -> DataFrame:
+        rows = _load(self.folder, self._schema, [part["name"] for part in parts])
+        return rows if len(parts) == 1 else last_per_key(rows, self._key, self._order)
+
+
+def _load(folder: Folder, schema: StructType | str | None, names: Sequence[str]) -> DataFrame:
+    reader = folder.spark.read.schema(schema) if schema else folder.spark.read
+    return reader.parquet(*(f"{folder.path}/{name}" for name in names))

@@ -25,7 +25,7 @@ def stream_model_classification(spark: SparkSession, data_dir: str, settings: Se
     table = KeyedTable(estate.table_folder(name), _CLASSIFICATIONS, ["subject_qn"], answers.RESPONSE_ORDER)
 
     def classify(responses: DataFrame, label: str) -> None:
-        table.upsert(answers.pii_answers(responses).drop("verdicts", "sensitive_columns"), label)
+        table.upsert(answers.parse_pii_answers(responses).drop("verdicts", "sensitive_columns"), label)
 
     for_each_batch(estate, name, estate.stream("model_responses"), classify)
     return lists_as_text(table.read().drop("responded_at"))

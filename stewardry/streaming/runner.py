@@ -1,15 +1,18 @@
 """Running a stream into a stored table, with a checkpoint from which it resumes."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from stewardry.functions import json_text
+from stewardry.session import session_option
 from stewardry.sources.estate import Estate
 from stewardry.sources.stored import KeyedTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # State is kept for good, so it belongs on disk, and only its changes in each checkpoint.
 _STATE_DEFAULTS = {
@@ -60,24 +63,17 @@ def touched_by(batch: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFr
 def _run(estate: Estate, name: str, writer: DataStreamWriter) -> None:
     interval = estate.settings.trigger_interval
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    # State is split once and for all when a stream first starts: by default, into one part per core.
-    partitions = {"spark.sql.shuffle.partitions": str(estate.spark.sparkContext.defaultParallelism)}
-    with _unless_set(estate.spark, _STATE_DEFAULTS | partitions):
+    spark = estate.spark
+    defaults = _STATE_DEFAULTS | {_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    options = {option: spark.conf.get(option, None) or value for option, value in defaults.items()}
+    options[_PARTITIONS] = str(estate.settings.state_partitions or options[_PARTITIONS])
+    # A stream copies the session's options as it starts.
+    with ExitStack() as stack:
+        for option, value in options.items():
+            stack.enter_context(session_option(spark, option, value))
+        stack.enter_context(json_text.repeated_keys_allowed(spark))
         query = writer.option("checkpointLocation", f"{estate.output.path}/checkpoints/{name}").start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Apply, for a while, the options that the session leaves open. A stream copies them as it starts."""
-    unset = [option for option in defaults if spark.conf.get(option, None) is None]
-    for option in unset:
-        spark.conf.set(option, defaults[option])
-    try:
-        yield
-    finally:
-        for option in unset:
-            spark.conf.unset(option)

@@ -1,10 +1,19 @@
 import pytest
 
 from stewardry import Settings, build_session
+from stewardry.settings import NOW_VARIABLE
 from tests.odd_estate import add_odd_rows
 from tests.support import SmallEstate
 
 
+@pytest.fixture(scope="session", autouse=True)
+def fixed_time():
+    """Every run takes place at the instant that the test tables were made for."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(NOW_VARIABLE, "2025-07-01T00:00:00Z")
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark():
     options = {

@@ -104,7 +104,7 @@ def _tables(estate: SmallEstate) -> None:
 
 def _lineage(estate: SmallEstate) -> None:
     source, warehouse, people = f"{SOURCE}/PEOPLE", f"{WAREHOUSE}/PEOPLE", path_of("people.csv")
-    now_ms = Settings().now_ms
+    now_ms = Settings().started().now_ms
     derived = {"connection_qn": _OWN_CONNECTION, "process_name": "x Load:"}
     for created in (None, 0, now_ms - 300_000, now_ms - 299_999, now_ms + 5):
         estate.process([source], [people], create_time_ms=created, **derived)

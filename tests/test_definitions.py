@@ -17,6 +17,7 @@ PARTLY_DEFINED = {
     "column_description_prompts": "undescribed_column_lists",
     "glossary_readme_prompts": "readme_prompt_contexts",
     "stream_first_seen_objects": "uncataloged_objects",
+    "run_phase_metrics": "run_phase_totals",
 }
 
 
@@ -35,7 +36,7 @@ def test_fixed_columns_equal_definition(spark, data_dir, name):
     def parsed(rows):
         return [row | {"payload": json.loads(row["payload"])} if "payload" in row else row for row in rows]
 
-    actual = rows_of(COMMANDS[name](spark, data_dir).drop("prompt", "listing_id", "listed_at"))
+    actual = rows_of(COMMANDS[name](spark, data_dir).drop("prompt", "listing_id", "listed_at", "duration_s"))
     assert_same_rows(parsed(actual), parsed(defined_rows(PARTLY_DEFINED[name], data_dir)))
 
 

@@ -1,15 +1,19 @@
 """The whole run: what it stores, its switches, and stopping and resuming it."""
 
 import json
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from stewardry import Estate, Settings
 from stewardry.cli import main
+from stewardry.plans import governance
 from stewardry.plans.governance import catalog_lineage_run, governance_run, governance_run_with_model
+from stewardry.queries.operations import run_metrics_summary
 from stewardry.sources.schemas import SchemaError
-from tests.support import SOURCE, assert_same_rows, json_lines, path_of, rows_of, tuples_of
+from stewardry.streaming.operations import stream_run_metric_windows
+from tests.support import SOURCE, assert_same_rows, day, json_lines, path_of, rows_of, tuples_of
 
 KEPT_TABLES = ("catalog_assets", "lineage_processes")
 
@@ -124,3 +128,27 @@ def test_the_command_line_saves_results_and_refuses_bad_settings(spark, odd_dir,
     with pytest.raises(SystemExit):
         main(["governance_run", odd_dir, "--source-connection", ""])
     assert "missing required settings: source_connection" in capsys.readouterr().err
+
+
+def test_a_failed_run_is_finished_under_its_own_time_before_the_next(spark, small, settings, monkeypatch):
+    def stop(*_):
+        raise OSError("stopped")
+
+    small.file("old.csv", "a")
+    small.metric("s3_discovery", day(1), 5)
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
+        patched.setattr(governance, "rebuild_lineage", stop)
+        catalog_lineage_run(spark, small.write(), replace(settings, now=day(10)))
+    small.file("new.csv", "a")
+    data_dir = small.write()
+    later = catalog_lineage_run(spark, data_dir, replace(settings, now=day(130)))
+    assert tuples_of(later, "object_key", "action") == [("new.csv", "created"), ("old.csv", "existing")]
+    results = [(run["parameters"]["now"], run["resumed"]) for run in run_files(settings, "result.json")]
+    assert results == [(str(day(10)), True), (str(day(130)), False)]
+    assert [run["metrics"]["success_rate"] for run in run_files(settings, "failure*")] == [50]
+
+    counts = ["operation_name", "total_operations", "failed_operations"]
+    expected = [("", 7, 1), ("lineage_building", 3, 1), ("s3_discovery", 4, 0)]
+    assert tuples_of(run_metrics_summary(spark, data_dir, settings), *counts) == expected
+    days = stream_run_metric_windows(spark, data_dir, settings)
+    assert tuples_of(days.groupBy(counts[0]).sum(*counts[1:])) == expected[1:]

@@ -6,9 +6,10 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from stewardry import Estate
+from stewardry import Estate, views
 from stewardry.operators import graph, impact
-from tests.support import SOURCE, tuples_of
+from stewardry.operators.propagation import Neighbors
+from tests.support import SOURCE, path_of, rows_moved, tuples_of
 
 
 @pytest.fixture(params=[1, 2])
@@ -65,7 +66,7 @@ def test_sharing_the_walks_beyond_hubs_changes_no_count(spark, small, tangle, fa
         fed = {name: hops for name, hops in reach[table].items() if hops and kinds[name]}
         return ids[table], len(fed), sum(kinds[name] == "Dashboard" for name in fed), max(fed.values(), default=0)
 
-    counts = impact.dependant_counts(Estate(spark, small.write()).assets, processes, fan_out_limit)
+    counts = impact.dependant_counts(Estate(spark, small.write()).assets, processes, fan_out_limit, gate_pairs=2)
     assert sorted(tuples_of(counts)) == sorted(expected(name) for name, kind in kinds.items() if kind == "Table")
 
 
@@ -115,3 +116,50 @@ def test_shortcuts_keep_distances_and_depth_limits_exact(long_chain):
 def test_a_wide_process_costs_the_sum_of_its_sides(spark, small):
     small.process([f"in{number}" for number in range(200)], [f"out{number}" for number in range(300)])
     assert graph.edges(graph.links(Estate(spark, small.write()).processes, "Process")).count() == 500
+
+
+def test_wide_processes_give_the_neighbors_of_all_their_pairs(spark, small):
+    chance, keys = random.Random(5), [f"{number:02}.csv" for number in range(25)]
+    for key in keys:
+        small.file(key, chance.choice(["email", "ssn", "diagnosis", "amount"]))
+    names = [*map(path_of, keys), *(f"n{number}" for number in range(15))]
+    for name in chance.sample(names, 30):
+        small.asset(name)
+    for size in [8] * 5 + [1] * 25:
+        small.process(chance.sample(names, size), chance.sample(names, size + 2))
+    estate = Estate(spark, small.write())
+    origins = views.sensitive_objects(estate)
+    paired, shared = (Neighbors(origins, estate.processes, estate.assets, limit) for limit in (99, 2))
+    assert tuples_of(shared.counts()) == tuples_of(paired.counts())
+    for winner in ("last", "most_sensitive"):
+        assert tuples_of(shared.inherited(winner)) == tuples_of(paired.inherited(winner))
+
+
+def test_a_thousand_objects_are_not_paired_with_a_thousand_neighbors(spark, small):
+    keys = [f"{number:03}.csv" for number in range(1000)]
+    for key in keys:
+        small.file(key, "email")
+        small.asset(key)
+    small.process(list(map(path_of, keys)), keys)
+    estate = Estate(spark, small.write())
+    with rows_moved(spark) as moved:
+        neighbors = Neighbors(views.sensitive_objects(estate), estate.processes, estate.assets)
+        assert tuples_of(neighbors.inherited(), "origin_qn", "origin_count") == [(path_of("999.csv"), 1000)] * 1000
+        assert tuples_of(neighbors.counts(), "propagated_to", "failed") == [(1000, 0)] * 1000
+    assert 0 < max(moved) < 20_000
+
+
+def test_the_feeders_of_a_hub_are_not_paired_with_its_dependants(spark, small):
+    tables, marts = ([f"{kind}{number}" for number in range(1000)] for kind in "tv")
+    for table, mart in zip(tables, marts, strict=True):
+        small.asset(table, connection_name=SOURCE)
+        small.asset(mart, "View")
+    small.asset("board", "Dashboard")
+    for inputs, outputs in ((tables, ["hub"]), (["hub"], marts), (marts, ["board"])):
+        small.process(inputs, outputs)
+    estate = Estate(spark, small.write())
+    with rows_moved(spark) as moved:
+        counts = impact.dependant_counts(estate.assets, estate.processes)
+        assert tuples_of(counts.drop("asset_id")) == [(1001, 1, 3)] * 1000
+        assert tuples_of(impact.dashboard_sources(estate.assets, estate.processes, SOURCE), "hops") == [(3,)] * 1000
+    assert 0 < max(moved) < 20_000

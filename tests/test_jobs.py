@@ -55,6 +55,8 @@ CLASSIFICATION = {"pii_metadata", "cia_rating", "classification_confidence", "cl
         (classifying.table_classification_metadata, "catalog_assets", CLASSIFICATION),
         (classifying.classification_propagation, "catalog_assets", CLASSIFICATION),
         (documenting.asset_documentation_save, "catalog_assets", {"description", "user_description", "readme"}),
+        (documenting.documentation_run, "catalog_assets", {"description", "user_description", "readme"}),
+        (documenting.documentation_run, "catalog_columns", {"user_description"}),
         (documenting.column_description_save, "catalog_columns", {"user_description"}),
         (documenting.missing_description_fill, "catalog_columns", {"user_description"}),
         (documenting.column_description_repair, "catalog_columns", {"user_description"}),

@@ -10,6 +10,7 @@ import pytest
 from stewardry import Estate
 from stewardry.plans.asking import hosted_model_descriptions, hosted_model_pii_verdicts
 from stewardry.plans.classifying import model_classification
+from stewardry.plans.documenting import file_column_descriptions
 from stewardry.queries import documentation
 from stewardry.sources import language_model
 from tests.odd_estate import pii_answer
@@ -71,18 +72,21 @@ def test_only_open_requests_are_put_to_the_model(spark, small, settings):
     small.response("asset_description", path_of("known.csv"), "Stored.")
     small.response("asset_description", path_of("failed.csv"), None)
     small.table("T", SOURCE, "a")
-    small.asset("Net", "GlossaryTerm")
+    small.response("column_descriptions", f"{SOURCE}/T", "I cannot say.")
+    for kind in ("GlossaryTerm", "View", "Dashboard"):
+        small.asset(kind, kind)
     data_dir = small.write()
 
     without_model = tuples_of(hosted_model_descriptions(spark, data_dir, settings), "status")
-    assert without_model == [("answered",), ("failed",), *[("pending",)] * 3]
-    assert Estate(spark, data_dir, settings).stored("pending_model_requests").count() == 4
+    assert without_model == [("answered",), *[("failed",)] * 2, *[("pending",)] * 6]
+    assert Estate(spark, data_dir, settings).stored("pending_model_requests").count() == 8
 
-    expected = [*[("answered", "Fresh.")] * 4, ("answered", "Stored.")]
-    answered = hosted_model_descriptions(spark, data_dir, settings, model=lambda prompt: " Fresh. ")
+    expected = [("answered", "Stored."), *[("answered", '{"a": "Fresh."}')] * 8]
+    answered = hosted_model_descriptions(spark, data_dir, settings, model=lambda prompt: ' {"a": "Fresh."} ')
     assert tuples_of(answered, "status", "text") == expected
     again = hosted_model_descriptions(spark, data_dir, replace(settings, now=day(300)), model=lambda prompt: "Again.")
     assert tuples_of(again, "status", "text") == expected
+    assert tuples_of(file_column_descriptions(spark, data_dir, settings), "description") == [("Fresh.",)] * 2
 
 
 def test_fresh_verdicts_reach_the_classification(spark, small, settings):
@@ -94,3 +98,25 @@ def test_fresh_verdicts_reach_the_classification(spark, small, settings):
         ("who", "parsed", "name", True),
     ]
     assert tuples_of(model_classification(spark, data_dir, settings), "pii_types") == [("name",)]
+
+    small.response("pii", path_of("t.csv"), pii_answer(("amount", "financial", True)), responded_at=day(400))
+    assert tuples_of(model_classification(spark, small.write(), settings), "pii_types") == [("financial",)]
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys", None) is None
+
+
+def test_unusable_answers_and_changed_files_are_asked_about_once(spark, small, settings):
+    answer = pii_answer(("who", "name", True))
+    for key, text in {"good.csv": answer, "refused.csv": "No.", "cut.csv": answer[:-3], "wider.csv": answer}.items():
+        small.file(key, "who,more" if key == "wider.csv" else "who")
+        small.response("pii", path_of(key), text, responded_at=day(500))
+
+    def asked_so_far():
+        data_dir = small.write()
+        verdicts = hosted_model_pii_verdicts(spark, data_dir, settings, model=lambda prompt: answer)
+        assert set(tuples_of(verdicts, "outcome")) == {("parsed",)}
+        own = Estate(spark, data_dir, settings).responses.dropna(subset="prompt_hash")
+        return [subject.rpartition("/")[2] for (subject,) in tuples_of(own, "subject_qn")]
+
+    assert asked_so_far() == asked_so_far() == ["cut.csv", "refused.csv", "wider.csv"]
+    small.file("cut.csv", "a first row", first_line=2)
+    assert asked_so_far() == ["cut.csv", "cut.csv", "refused.csv", "wider.csv"]

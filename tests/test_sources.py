@@ -1,6 +1,7 @@
 """Settings, input checks, stored tables and bucket folders."""
 
-from datetime import datetime
+from datetime import UTC, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,13 +10,22 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from stewardry import Estate, Settings
-from stewardry.plans.cataloging import catalog_sync, ingest_bucket_folders, scan_bucket_folders, scan_listed_files
-from stewardry.settings import SettingsError
+from stewardry.plans.cataloging import (
+    catalog_sync,
+    ingest_bucket_folders,
+    ingest_listed_files,
+    report_unreadable_files,
+    scan_bucket_folders,
+    scan_listed_files,
+)
+from stewardry.settings import NOW_VARIABLE, SettingsError
 from stewardry.sources import bucket_folders
 from stewardry.sources.folder import Folder
 from stewardry.sources.schemas import SchemaError
 from stewardry.sources.scratch import materialize, shared_folder
 from stewardry.sources.stored import KeyedTable, StoredTable
+from stewardry.streaming.objects import stream_object_discovery
+from stewardry.streaming.personal_data import stream_value_scan
 from tests.support import tuples_of
 
 
@@ -114,11 +124,28 @@ def test_real_files_are_listed_and_their_schemas_inferred(spark, buckets):
     ]
 
 
-def test_files_that_cannot_be_opened_do_not_stop_the_scan(spark, buckets):
+@pytest.mark.parametrize("job", [scan_listed_files, ingest_listed_files])
+def test_files_that_cannot_be_opened_are_reported_and_stop_nothing(spark, buckets, settings, job):
     one_gone = F.replace("path", F.lit("plain.csv"), F.lit("gone"))
-    listing = bucket_folders.list_files(spark, buckets).withColumn("path", one_gone)
-    readable = dict(tuples_of(scan_listed_files(Estate(spark, buckets), listing), "object_key", "readable"))
-    assert (readable["plain.csv"], readable["_hidden.csv"]) == (False, True)
+    estate = Estate(spark, buckets, settings)
+    result = job(estate, bucket_folders.list_files(spark, buckets).withColumn("path", one_gone))
+    has_content = dict(tuples_of(result, "object_key", result.columns[3]))
+    assert has_content["_hidden.csv"] and not has_content["plain.csv"]
+    failures = estate.stored("unreadable_files")
+    assert tuples_of(failures, "object_key", "reason", "size_bytes") == [
+        ("binary.csv", "undecodable_header", 5),
+        ("empty.csv", "empty_header", 0),
+        ("plain.csv", "not_opened", None),
+    ]
+    assert "FileNotFoundError" in dict(tuples_of(failures, "reason", "error_message"))["not_opened"]
+
+
+def test_listed_objects_are_fetched_only_from_inside_their_buckets(spark, small, buckets):
+    Path(buckets, "one", "broken.csv").write_bytes(b'"a,b\r\n')
+    for key in ("plain.csv", "broken.csv", "broken.csv", "../loose.csv", "absent.txt"):
+        small.listing(key, "one")
+    report = report_unreadable_files(spark, small.write(), root=buckets)
+    assert tuples_of(report, "object_key", "reason") == [("../loose.csv", "not_opened"), ("broken.csv", "broken_header")]
 
 
 @pytest.mark.parametrize("split_bytes", [1, 4, 1000])
@@ -139,3 +166,33 @@ def test_ingested_folders_can_be_cataloged(spark, buckets, empty_dir, settings):
     descriptions = dict(tuples_of(catalog_sync(spark, empty_dir, settings), "object_key", "description"))
     assert descriptions.keys() == counts.keys()
     assert descriptions["_hidden.csv"] == "Data for table _HIDDEN\n\nSchema: 1 columns - n (float64) [e.g., 1.5]"
+
+
+def test_streams_see_what_is_ingested_and_each_line_only_once(spark, buckets, settings):
+    for added in (b"", b"\n3,c\n"):
+        with Path(buckets, "one", "plain.csv").open("ab") as file:
+            file.write(added)
+        ingest_bucket_folders(spark, buckets, settings)
+        counts = dict(tuples_of(stream_value_scan(spark, buckets, settings), "object_key", "line_count"))
+    assert (counts["plain.csv"], counts["_hidden.csv"]) == (3, 5001)
+    assert stream_object_discovery(spark, buckets, settings).count() == 10
+
+
+def test_a_run_takes_the_clock_unless_it_is_given_a_time(monkeypatch):
+    assert Settings().started().now == datetime(2025, 7, 1, tzinfo=UTC)
+    monkeypatch.delenv(NOW_VARIABLE)
+    assert datetime.now(UTC) <= Settings().started().now <= datetime.now(UTC)
+
+
+def test_small_upserts_neither_list_the_history_nor_rewrite_a_large_table(spark, tmp_path, monkeypatch):
+    def versioned(count, version):
+        return spark.range(count, numPartitions=1).withColumn("version", F.lit(version))
+
+    monkeypatch.delattr(Folder, "names")
+    table = KeyedTable(Folder(spark, str(tmp_path)), "id bigint, version int", ["id"], ["version"], compact_every=4)
+    table.initialize(versioned(50_000, 0))
+    for batch in range(1, 10):
+        table.upsert(versioned(batch, batch), f"batch{batch}")
+    assert tuples_of(table.read().groupBy("version").count()) == [(0, 49_991), (9, 9)]
+    parts = table.read().inputFiles()
+    assert len(parts) <= 4 and any("initial" in path for path in parts)
