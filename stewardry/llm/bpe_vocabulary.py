@@ -46,7 +46,7 @@ def load_vocabulary(path: str) -> Vocabulary:
     content = json.loads(Path(path).read_text(encoding="utf-8"))
     model, splitter, added = content["model"], content["pre_tokenizer"] or {}, content["added_tokens"]
     extras = [content["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
-    extras += [model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")]
+    extras += map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
     extras += [token[name] for token in added for name in ("single_word", "lstrip", "rstrip")]
     if (model["type"], splitter.get("type")) != ("BPE", "ByteLevel") or any(extras):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
@@ -57,7 +57,8 @@ def load_vocabulary(path: str) -> Vocabulary:
     to_bytes, ids = {ord(letter): byte for byte, letter in enumerate(letters)}, model["vocab"]
     specials = {token["content"].encode(): token["id"] for token in added}
     spelled = {number: text for text, number in specials.items()}
-    spelled |= {number: text.translate(to_bytes).encode("latin-1") for text, number in ids.items() if number not in spelled}
+    plain = {number: text.translate(to_bytes) for text, number in ids.items() if number not in spelled}
+    spelled |= {number: text.encode("latin-1") for number, text in plain.items()}
     spellings = [spelled.get(number, b"") for number in range(max(spelled) + 1)]
 
     merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]

@@ -94,7 +94,7 @@ def _quantiles(packed: DataFrame, values: list[Column], cell_count: int) -> tupl
     def bounds(axis: int) -> Column:
         kind = counts.schema["value"].dataType[axis].dataType
         own = sorted((edge.cell, edge.value[axis]) for edge in edges if edge.axis == axis) or [(0, None)]
-        return F.array(*(F.struct(F.lit(at).alias("cell"), F.lit(least).cast(kind).alias("least")) for at, least in own))
+        return F.array([F.struct(F.lit(at).alias("cell"), F.lit(low).cast(kind).alias("least")) for at, low in own])
 
     return list(map(bounds, axes)), row_count
 

@@ -65,7 +65,8 @@ def top_inner_products(
         lists = parents.agg(F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best"))
         shard_count = ceil(shard_count / FAN_IN)
     hits = lists.select("query_id", F.posexplode("best").alias("place", "hit"))
-    return hits.select("query_id", (F.col("place") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.loss")).alias("score"))
+    rank, score = (F.col("place") + 1).alias("rank"), (-F.col("hit.loss")).alias("score")
+    return hits.select("query_id", rank, "hit.vec_id", score)
 
 
 def _cut(rows: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:

@@ -21,7 +21,7 @@ _CELL = np.dtype("<i8")
 
 
 class Transducer(NamedTuple):
-    """Views of the array. The arcs are sorted by their ``keys``, ``state << 9 | label``; the last state is the start."""
+    """The arcs, sorted by their ``keys``, which are ``state << 9 | label``. The last state is the start."""
 
     keys: np.ndarray
     targets: np.ndarray

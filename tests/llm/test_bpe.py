@@ -46,7 +46,8 @@ def test_splitting_and_merging(library, vocabulary, texts):
 
 def test_the_transducer_shares_endings_and_knows_only_its_words(tmp_path):
     endings = {b"": (), b"s": (7,), b"ing": (8, 9)}
-    lexicon = {stem + end: (token, *ids) for stem, token in ((b"walk", 1), (b"talk", 2)) for end, ids in endings.items()}
+    stems = {b"walk": 1, b"talk": 2}
+    lexicon = {stem + end: (token, *ids) for stem, token in stems.items() for end, ids in endings.items()}
     (tmp_path / "lexicon").write_bytes(compile_transducer(lexicon))
     machine = map_transducer(str(tmp_path / "lexicon"))
     assert len(np.unique(machine.targets)) == len("walk") + len("ing") + 1
@@ -67,7 +68,8 @@ def test_any_lexicon_gives_the_same_ids_and_the_text_back(spark, library, vocabu
 
 def test_decoding_cut_characters_and_unknown_ids(spark, library, vocabulary):
     cut = library.encode("😀 x").ids[1:]
-    rows = spark.createDataFrame([(0, cut), (1, None), (2, [None, -1, 64, 50257, 2**31 - 1])], "n int, token_ids array<int>")
+    lists = [cut, None, [None, -1, 64, 50257, 2**31 - 1]]
+    rows = spark.createDataFrame(list(enumerate(lists)), "n int, token_ids array<int>")
     assert tuples_of(bpe.decode(rows, vocabulary), "n", "decoded") == [(0, library.decode(cut)), (1, ""), (2, "a")]
 
 

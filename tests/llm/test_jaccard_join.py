@@ -51,7 +51,9 @@ def test_the_sparse_product_equals_the_dense_one(density):
     assert np.array_equal(overlap_counts(*sparse), left.astype(int) @ right.T)
 
 
-@pytest.mark.parametrize(("size", "threshold", "crowd", "tile_rows"), [(3, 0.9, 16, 1024), (5, 0.8, 3, 8), (1, 0.2, 6, 64)])
+@pytest.mark.parametrize(
+    ("size", "threshold", "crowd", "tile_rows"), [(3, 0.9, 16, 1024), (5, 0.8, 3, 8), (1, 0.2, 6, 64)]
+)
 def test_groups_and_link_counts_are_exact(spark, monkeypatch, size, threshold, crowd, tile_rows):
     monkeypatch.setattr(jaccard_join, "CROWD", crowd)
     monkeypatch.setattr(jaccard_join, "TILE_ROWS", tile_rows)
@@ -69,7 +71,8 @@ def test_a_tie_with_the_threshold_links_and_long_texts_count_whole(spark):
 
 def test_one_document_of_each_group_stays(spark):
     text, other = prose(1, 200), prose(2, 200)
-    rows = [(None, text), (4, text), (4, text), (4, other), (9, edited(text, 1, 1)), (None, "alone"), (1, None), (2, "")]
+    rows = [(None, text), (4, text), (4, text), (4, other), (9, edited(text, 1, 1))]
+    rows += [(None, "alone"), (1, None), (2, "")]
     kept = rows_of(drop_near_duplicates(corpora.with_clashing_columns(documents(spark, rows))))
     corpora.assert_clashing_columns_survive(kept)
     expected = [(4, text), (4, other), (None, "alone"), (1, None), (2, "")]

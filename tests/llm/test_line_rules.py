@@ -55,5 +55,5 @@ def test_the_report_counts_rightly_and_parts_good_from_bad(spark):
     given = run_sql("SELECT text, quality FROM documents LEFT JOIN labels USING (doc_id) ORDER BY doc_id", data_dir)
     report = sorted(line_quality_report(spark, data_dir).collect())
     assert [row[1:7] for row in report] == [by_counting(row["text"]) for row in given]
-    verdicts = Counter((one["quality"], row.kept) for one, row in zip(given, report, strict=True) if not row.base_failed)
+    verdicts = Counter((given[row.doc_id]["quality"], row.kept) for row in report if not row.base_failed)
     assert verdicts[1, False] <= 0.01 * verdicts[1, True] and verdicts[0, True] <= 0.1 * verdicts[0, False]

@@ -55,7 +55,8 @@ def test_the_seed_decides_the_mix_and_the_partitioning_does_not(corpus):
 
 
 def test_odd_rows(spark):
-    rows = [(None, "a", "x y"), (1, "a", "x"), (1, "a", "x"), (2, "a", prose(1, 100_000)), (3, "b", None), (4, "b", " ")]
+    rows = [(None, "a", "x y"), (1, "a", "x"), (1, "a", "x"), (2, "a", prose(1, 100_000))]
+    rows += [(3, "b", None), (4, "b", " ")]
     found = rows_of(resample_sources(with_clashing_columns(spark.createDataFrame(rows, SCHEMA))))
     assert_clashing_columns_survive(found)
     assert Counter(row["doc_id"] for row in found) == {None: 1, 1: 2, 2: 1}

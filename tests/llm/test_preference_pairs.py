@@ -29,7 +29,8 @@ def test_a_worked_pair(spark):
     assert row["prompt"].endswith("<|im_start|>assistant\nHello<|im_end|>\n<|im_start|>user\n2+2?<|im_end|>\n")
     assert trained(row, "chosen") == ["4 😀<|im_end|>", "Yes<|im_end|>"]
     assert row["rejected"] == "<|im_start|>assistant\n5 <|im_end|>\n"
-    assert (row["n_prompt_turns"], row["n_chosen_turns"], row["n_rejected_turns"], row["is_trainable"]) == (3, 3, 1, True)
+    assert (row["n_prompt_turns"], row["n_chosen_turns"], row["n_rejected_turns"]) == (3, 3, 1)
+    assert row["is_trainable"]
 
 
 @pytest.mark.parametrize("turns_per_row", [2, 1024])
@@ -43,7 +44,10 @@ def test_the_parts_join_to_the_plain_rendering(spark, turns_per_row):
         return "".join(f"[{role}\n{text}]\n" for role, text in messages)
 
     pairs = [(start + talk(), start + talk()) for start in (talk() for _ in range(80))]
-    sides = ([(n, turn, *one) for n, pair in enumerate(pairs) for turn, one in enumerate(pair[side])] for side in (0, 1))
+    sides = (
+        [(number, turn, *message) for number, pair in enumerate(pairs) for turn, message in enumerate(pair[side])]
+        for side in (0, 1)
+    )
     rows = formatted(spark, *sides, template=TEMPLATE, turns_per_row=turns_per_row)
     for number, pair in enumerate(pairs):
         parts, shared = [row for row in rows if row["conv_id"] == number], commonprefix(pair)
@@ -57,7 +61,8 @@ def test_the_parts_join_to_the_plain_rendering(spark, turns_per_row):
 
 def test_nulls_ties_repeats_and_missing_sides(spark):
     long = "x" * 1_000_000
-    chosen = [(None, 0, "user", "lost"), (1, 0, None, None), (1, 0, None, None), (1, None, "user", "z"), (2, 0, "u", long)]
+    chosen = [(None, 0, "user", "lost"), (1, 0, None, None), (1, 0, None, None), (1, None, "user", "z")]
+    chosen += [(2, 0, "u", long)]
     rejected = [(1, 0, "user", ""), (3, 0, "user", "b"), (3, 0, "user", "a")]
     rows = formatted(spark, chosen, rejected, template=TEMPLATE)
     assert [(row["conv_id"], row["prompt"], row["chosen"], row["rejected"]) for row in rows] == [

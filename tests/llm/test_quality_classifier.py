@@ -66,7 +66,8 @@ def test_held_out_labels_are_predicted_and_never_read(spark, tmp_path):
     labels = {row["doc_id"]: row["quality"] for row in run_sql("SELECT * FROM labels", data_dir)}
     found = sorted(quality_scores(spark, data_dir).collect())
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in found)
-    assert np.mean([row.predicted == labels[row.doc_id] for row in found if row.held_out and row.doc_id in labels]) > 0.97
+    tested = [row for row in found if row.held_out and row.doc_id in labels]
+    assert np.mean([row.predicted == labels[row.doc_id] for row in tested]) > 0.97
 
     flipped = [(doc_id, quality ^ found[doc_id].held_out) for doc_id, quality in labels.items()]
     spark.createDataFrame(flipped, LABELS).write.parquet(str(tmp_path / "labels.parquet"))

@@ -14,7 +14,8 @@ from stewardry.llm.arrays import flat_bytes
 from stewardry.llm.queries import repeated_passage_digest
 from stewardry.llm.repeated_passages import remove_repeated_passages
 from stewardry.llm.run_length_index import build_index, matching_statistics, starts_earlier
-from tests.llm.corpora import ODD_TEXTS, assert_clashing_columns_survive, documents, edited, prose, with_clashing_columns
+from tests.llm import corpora
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 from tests.support import rows_of, run_sql, shared_tables
 
 
@@ -34,7 +35,8 @@ def by_brute_force(texts, length):
 
 def assert_exact(spark, texts, length, **options):
     result = remove_repeated_passages(documents(spark, enumerate(texts)), length, **options)
-    found = [(row["removed_spans"], row["kept_bytes"]) for row in sorted(rows_of(result), key=lambda row: row["doc_id"])]
+    rows = sorted(rows_of(result), key=lambda row: row["doc_id"])
+    found = [(row["removed_spans"], row["kept_bytes"]) for row in rows]
     assert found == list(by_brute_force(texts, length))
 
 
@@ -82,8 +84,8 @@ def test_crowded_homes_are_split_without_changing_the_result(spark):
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     text, other = prose(1, 50), prose(2, 50)
     rows = [(None, text), (5, text), (5, text), (5, other), (-3, None)]
-    found = rows_of(remove_repeated_passages(with_clashing_columns(documents(spark, rows))))
-    assert_clashing_columns_survive(found)
+    found = rows_of(remove_repeated_passages(corpora.with_clashing_columns(documents(spark, rows))))
+    corpora.assert_clashing_columns_survive(found)
     kept = [(row["doc_id"], row["kept_bytes"].decode()) for row in found]
     assert sorted(kept, key=repr) == sorted([(None, ""), (5, text), (5, text), (5, other), (-3, "")], key=repr)
 

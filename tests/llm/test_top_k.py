@@ -2,6 +2,7 @@
 
 import math
 import random
+from operator import mul
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,14 +10,14 @@ from pyspark.sql import functions as F
 from stewardry.llm.queries import nearest_embeddings
 from stewardry.llm.top_k import quantised, top_inner_products
 from tests.llm.corpora import with_clashing_columns
-from tests.support import run_sql, shared_tables
+from tests.support import assert_same_rows, defined_rows, rows_of, run_sql, shared_tables
 
 SCHEMA = "vec_id bigint, vector array<bigint>"
 
 
 def by_sorting(queries, vectors, k):
     for query_id, query in queries:
-        losses = sorted((-sum(a * b for a, b in zip(query, row, strict=False)), n) for n, row in vectors if n != query_id)
+        losses = sorted((-sum(map(mul, query, row)), n) for n, row in vectors if n != query_id)
         yield from ((query_id, rank, vec_id, -loss) for rank, (loss, vec_id) in enumerate(losses[:k], 1))
 
 
@@ -58,4 +59,6 @@ def test_the_neighbors_of_the_shared_embeddings(spark):
     rows = run_sql("SELECT vec_id, embedding FROM embeddings ORDER BY vec_id", data_dir)
     vectors = [(row["vec_id"], [math.floor(256 * x) for x in row["embedding"]]) for row in rows]
     queries = [row for row in vectors if row[0] % 50 == 0]
-    assert sorted(nearest_embeddings(spark, data_dir).collect()) == list(by_sorting(queries, vectors, 5))
+    found = rows_of(nearest_embeddings(spark, data_dir))
+    assert sorted(tuple(row.values()) for row in found) == list(by_sorting(queries, vectors, 5))
+    assert_same_rows(found, defined_rows("nearest_embeddings", data_dir))
