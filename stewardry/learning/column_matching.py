@@ -167,6 +167,7 @@ def _pair_tokens() -> Column:
 
     letters, outlines, word_lists, ordinals = map(both, ("letters", "outline", "words", "ordinal"))
     lost, gained = unexplained(*word_lists), unexplained(*reversed(word_lists))
+    distance = F.floor(F.log2(F.abs(ordinals[0].cast("bigint") - ordinals[1]) + 1))
     edit_share = F.try_divide(F.levenshtein(*letters), F.greatest(*map(F.length, letters)))
     return F.array(
         token("contains", letters[0].contains(letters[1]), letters[1].contains(letters[0])),
@@ -175,7 +176,7 @@ def _pair_tokens() -> Column:
         token("synonym_gaps", left_by("replaceable", lost), left_by("synonyms", gained)),
         token("has_synonym", F.arrays_overlap("source.synonyms", "target.words")),
         token("edits", F.floor(edit_share * 5)),
-        token("ordinals_apart", F.least(F.floor(F.log2(F.abs(ordinals[0].cast("bigint") - ordinals[1]) + 1)), F.lit(3))),
+        token("ordinals_apart", F.least(distance, F.lit(3))),
         token("types", *both("data_type")),
         token("taken", "target.has_namesake"),
     )

@@ -145,7 +145,8 @@ def test_listed_objects_are_fetched_only_from_inside_their_buckets(spark, small,
     for key in ("plain.csv", "broken.csv", "broken.csv", "../loose.csv", "absent.txt"):
         small.listing(key, "one")
     report = report_unreadable_files(spark, small.write(), root=buckets)
-    assert tuples_of(report, "object_key", "reason") == [("../loose.csv", "not_opened"), ("broken.csv", "broken_header")]
+    expected = [("../loose.csv", "not_opened"), ("broken.csv", "broken_header")]
+    assert tuples_of(report, "object_key", "reason") == expected
 
 
 @pytest.mark.parametrize("split_bytes", [1, 4, 1000])

@@ -60,7 +60,8 @@ def worked_dir(spark, tmp_path_factory):
     estate.edit(PG, "age", "Edited.")
     estate.edit("Money", None, "", edit_kind="readme")
     asked = [("details", "s3", FILE), ("details", None, SF), ("details", "s3", SF), ("details", "table", "")]
-    for number, (kind, asset_type, name) in enumerate([*asked, ("search", None, "a/USERS"), ("search", None, "%")], 401):
+    asked += [("search", None, "a/USERS"), ("search", None, "%")]
+    for number, (kind, asset_type, name) in enumerate(asked, 401):
         values = {"request_kind": kind, "asset_type": asset_type, "asset_qn": name}
         estate.add("lookup_requests", request_id=number, requested_at=day(1), **values)
     estate.add("documents", doc_id=1, text="a@example.com, b@example.com or (555) 010-0199")
