@@ -89,20 +89,23 @@ class KeyedTable:
     def initialize(self, rows: DataFrame) -> None:
         """Give the table its first rows, unless it has been written before."""
         if not self._manifest()["parts"]:
-            self.upsert(rows, "initial")
+            self._commit("initial", [self._write(rows, "snapshot-initial")], 0)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Merge in rows with distinct keys, unless the last upsert had the same label."""
         manifest = self._manifest()
         if manifest["label"] == label:
             return
-        parts = [*manifest["parts"], self._write(rows, f"changes-{label}")]
-        if (self._number + 1) % self._compact_every == 0:
+        parts, upserts = [*manifest["parts"], self._write(rows, f"changes-{label}")], manifest["upserts"] + 1
+        if upserts % self._compact_every == 0:
             newest = [parts.pop()]
             while parts and parts[-1]["bytes"] <= 2 * sum(part["bytes"] for part in newest):
                 newest.append(parts.pop())
             parts.append(self._write(self._merged(newest), f"snapshot-{label}"))
-        self._manifests.write_json(f"{self._number + 1}.json", {"label": label, "parts": parts})
+        self._commit(label, parts, upserts)
+
+    def _commit(self, label: str, parts: list[dict], upserts: int) -> None:
+        self._manifests.write_json(f"{self._number + 1}.json", {"label": label, "parts": parts, "upserts": upserts})
 
     def _manifest(self) -> dict:
         """The newest manifest, sought from the last one seen in steps that double."""
@@ -112,7 +115,9 @@ class KeyedTable:
                 self._number, step = self._number + step, step * 2
             else:
                 step //= 2
-        return self._manifests.read_json(f"{self._number}.json") if self._number else {"label": None, "parts": []}
+        if not self._number:
+            return {"label": None, "parts": [], "upserts": 0}
+        return self._manifests.read_json(f"{self._number}.json")
 
     def _write(self, rows: DataFrame, label: str) -> dict:
         name = self.folder.unused(f"{self._number + 1:010d}-{label}")
