@@ -9,6 +9,7 @@ occurrence stays.
 
 from dataclasses import dataclass
 from functools import reduce
+from itertools import product, starmap
 from operator import add
 
 from pyspark.sql import Column, DataFrame
@@ -25,8 +26,13 @@ _COUNTERS = 7
 _COUNTER_ONES = sum(1 << _COUNTER_WIDTH * counter for counter in range(_COUNTERS))
 _MOST_VOTES = (1 << _COUNTER_WIDTH) - 1
 
-_SEPARATOR = r"[\p{Punct}\p{Cntrl}]"
-_PIECE_CHARS = 1024
+# The words whose votes are added up within one row, before the aggregation sees them.
+_BALLOT_WORDS = 7
+
+# ASCII punctuation and control characters. Spelled out one by one, they are matched by a single lookup.
+_SEPARATOR = "[" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum() and code != 32) + "]"
+_RUN_WORDS = 24
+_LOOKAHEAD_WORDS = 256
 
 
 @dataclass(frozen=True)
@@ -72,7 +78,8 @@ def _cleared(rows: DataFrame, match: LineMatch) -> DataFrame:
     wording = ["fingerprint", *(f"block_{number}" for number in range(match.blocks))]
     lines = materialize(occurrences.groupBy(*wording).agg(F.min("place").alias("line"), F.count("*").alias("uses")))
 
-    copies = occurrences.join(lines.where(F.col("uses") > 1), wording).where(F.col("place") != F.col("line"))
+    repeated = _hashed(lines.where(F.col("uses") > 1))
+    copies = occurrences.join(repeated, wording).where(F.col("place") != F.col("line"))
     links = _links(_sharing_a_block(lines, wording[1:]), rows, match.min_similarity)
     removed = copies.select("place.*").union(smallest_tied(links).select("name.*"))
     gone = removed.groupBy(*KEY).agg(F.collect_set("line_no").alias("gone"))
@@ -83,7 +90,12 @@ def _cleared(rows: DataFrame, match: LineMatch) -> DataFrame:
 
     text = F.col("row.text").cast("string")
     rest = F.when(F.col("gone").isNull(), text).otherwise(let(F.split(text, "\n"), without_gone))
-    return rows.join(materialize(gone), KEY, "left").select("row", "gone", once(rest).alias("rest"))
+    return rows.join(_hashed(materialize(gone)), KEY, "left").select("row", "gone", once(rest).alias("rest"))
+
+
+def _hashed(lookup: DataFrame) -> DataFrame:
+    """The far smaller side of a join, with one row per key. Hashing its partitions spares sorting the other side."""
+    return lookup.hint("shuffle_hash")
 
 
 def _words(line: Column) -> Column:
@@ -98,17 +110,25 @@ def _simhashes(rows: DataFrame, blocks: int, sums_per_block: int) -> DataFrame:
         *KEY, "line_no", F.xxhash64("words").alias("fingerprint"), F.array_distinct("words").alias("voters")
     )
     line = [*KEY, "line_no", "fingerprint"]
-    voters = distinct.select(*line, F.size("voters").alias("size"), F.posexplode_outer("voters").alias("at", "voter"))
-    stretch = F.expr(f"bigint(at) * ((size - 1) div {_MOST_VOTES} + 1) div size")
+    last_ballot = F.expr(f"(size(voters) - 1) div {_BALLOT_WORDS}").alias("last")
+    numbers = F.explode_outer(F.when(F.size("voters") > 0, F.sequence(F.lit(0), last_ballot))).alias("ballot")
+    ballots = distinct.select(*line, "voters", last_ballot, numbers).where(F.col("ballot").isNotNull())
+    stretch = F.expr(f"ballot * (last div {_MOST_VOTES // _BALLOT_WORDS} + 1) div (last + 1)").alias("stretch")
+    first_voter = (F.col("ballot") * _BALLOT_WORDS).cast("int")
+
+    def bits(seed: int, place: int) -> Column:
+        voter = F.get("voters", first_voter + place)
+        return F.when(voter.isNull(), 0).otherwise(F.xxhash64(F.lit(seed), voter)).alias(f"bits_{seed}_{place}")
 
     def votes(number: int) -> Column:
         seed, shift = divmod(number, _COUNTER_WIDTH)
-        return F.sum(F.shiftrightunsigned(f"bits_{seed}", shift).bitwiseAND(_COUNTER_ONES))
+        shifted = (F.shiftrightunsigned(f"bits_{seed}_{place}", shift) for place in range(_BALLOT_WORDS))
+        return F.sum(reduce(add, (word.bitwiseAND(_COUNTER_ONES) for word in shifted)))
 
     def majorities(number: int) -> Column:
         """Each counter is raised so that a majority carries into its top bit, which is then moved to its lowest."""
         top = _COUNTER_WIDTH - 1
-        lift = ((1 << top) - 1 - F.shiftright(F.count("*"), 1)) * _COUNTER_ONES
+        lift = ((1 << top) - 1 - F.shiftright(F.sum("turnout"), 1)) * _COUNTER_ONES
         return F.shiftrightunsigned(votes(number) + lift, top).bitwiseAND(_COUNTER_ONES)
 
     def block(number: int) -> Column:
@@ -116,9 +136,8 @@ def _simhashes(rows: DataFrame, blocks: int, sums_per_block: int) -> DataFrame:
         return reduce(add, parts).alias(f"block_{number}")
 
     seeds = range((blocks * sums_per_block - 1) // _COUNTER_WIDTH + 1)
-    ballots = voters.where(F.col("at").isNotNull()).select(
-        *line, stretch.alias("stretch"), *(F.xxhash64(F.lit(seed), "voter").alias(f"bits_{seed}") for seed in seeds)
-    )
+    turnout = F.least(F.size("voters") - first_voter, F.lit(_BALLOT_WORDS)).alias("turnout")
+    ballots = ballots.select(*line, stretch, turnout, *starmap(bits, product(seeds, range(_BALLOT_WORDS))))
     counted = ballots.groupBy(*line, "stretch").agg(*map(block, range(blocks)))
     return counted.withColumn("place", F.struct(*KEY, "line_no")).drop(*KEY, "line_no", "stretch")
 
@@ -128,7 +147,7 @@ def _sharing_a_block(lines: DataFrame, blocks: list[str]) -> DataFrame:
     buckets = F.array(*(F.xxhash64(F.lit(number), name) for number, name in enumerate(blocks)))
     entries = lines.select("line", F.explode(buckets).alias("bucket"))
     shared = materialize(entries.groupBy("bucket").count().where(F.col("count") > 1).select("bucket"))
-    return materialize(entries.join(shared, "bucket", "left_semi"))
+    return materialize(entries.join(_hashed(shared), "bucket", "left_semi"))
 
 
 def _links(entries: DataFrame, rows: DataFrame, min_similarity: float) -> DataFrame:
@@ -146,7 +165,8 @@ def _links(entries: DataFrame, rows: DataFrame, min_similarity: float) -> DataFr
 
         return F.transform("wanted", normalised)
 
-    texts = materialize(rows.join(wanted, KEY).select(F.inline_outer(let(F.split(row_text(), "\n"), picked))))
+    holding = rows.join(_hashed(wanted), KEY)
+    texts = materialize(holding.select(F.inline_outer(let(F.split(row_text(), "\n"), picked))))
 
     def judged(pairs: DataFrame) -> DataFrame:
         both = pairs.select("line", "other").distinct().join(texts, "line").join(texts.toDF("other", "rival"), "other")
@@ -164,39 +184,55 @@ def _links(entries: DataFrame, rows: DataFrame, min_similarity: float) -> DataFr
 
 def _similar(one: Column, other: Column, min_similarity: float) -> Column:
     """An edit distance costs the square of the length, so bounds in linear time decide where they can."""
-    longer = F.greatest(F.length(one), F.length(other))
-    allowed = F.floor(longer * (1 - min_similarity) + 1e-9).cast("int")
+    allowed = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - min_similarity) + 1e-9).cast("int")
+    upper_bound = let(F.array(F.split(one, " "), F.split(other, " ")), _edits_word_by_word)
     return (F.abs(F.length(one) - F.length(other)) <= allowed) & (
-        (_edits_around_common_words(one, other) <= allowed).eqNullSafe(True)
-        | (longer > 2 * _PIECE_CHARS) & (_edits_by_pieces(one, other, F.ceil(longer / _PIECE_CHARS)) <= allowed)
-        | (F.call_function("levenshtein", one, other, allowed) >= 0)
+        (upper_bound <= allowed) | (F.call_function("levenshtein", one, other, allowed) >= 0)
     )
 
 
-def _edits_around_common_words(one: Column, other: Column) -> Column:
-    """An upper bound: keep the words that have the same successor in both. Null if their orders differ."""
+def _edits_word_by_word(sides: Column) -> Column:
+    """The characters changed by a greedy alignment of two lists of words.
+
+    Each step passes a run of equal words and settles the difference behind it: the side that has the other's
+    word nearer ahead drops its own. If that is no help, or the next words agree, one replaces the other. The
+    state is both positions and the edits so far, and whatever the steps do not reach counts as changed.
+    """
+
+    def ahead(state: Column, side: int, count: Column | int) -> Column:
+        return F.slice(sides[side], state[side] + 1, count)
+
+    def past_equal_words(state: Column) -> Column:
+        agree = F.zip_with(ahead(state, 0, _RUN_WORDS), ahead(state, 1, _RUN_WORDS), lambda a, b: a.eqNullSafe(b))
+        run = _index_or(_RUN_WORDS, agree, F.lit(False))
+        return let(run, lambda count: F.array(state[0] + count, state[1] + count, state[2]))
 
-    def with_successors(line: Column) -> Column:
-        return let(F.split(line, " "), lambda ws: F.transform(ws, lambda w, at: F.concat_ws(" ", w, F.get(ws, at + 1))))
+    def past_difference(state: Column) -> Column:
+        here, after = ([F.get(sides[side], state[side] + step) for side in (0, 1)] for step in (0, 1))
 
-    def edits(sides: Column) -> Column:
-        def given(common: Column) -> Column:
-            kept = F.length(F.array_join(F.transform(common, lambda pair: F.substring_index(pair, " ", 1)), " "))
-            return F.when(common == F.array_intersect(sides[1], sides[0]), F.length(one) + F.length(other) - 2 * kept)
+        def distance(side: int) -> Column:
+            return _index_or(_LOOKAHEAD_WORDS, ahead(state, side, _LOOKAHEAD_WORDS), here[1 - side])
 
-        return let(F.array_intersect(sides[0], sides[1]), given)
+        def dropping(lead: Column) -> Column:
+            drops = [lead <= 0, lead >= 0]
+            lengths = (F.when(drop, F.length(word) + 1) for drop, word in zip(drops, here, strict=True))
+            positions = (state[side] + drop.cast("int") for side, drop in enumerate(drops))
+            return F.array(*positions, state[2] + F.greatest(*lengths))
 
-    return let(F.array(with_successors(one), with_successors(other)), edits)
+        differing = let(F.when(after[0] == after[1], 0).otherwise(distance(0) - distance(1)), dropping)
+        return F.when(here[0].eqNullSafe(here[1]), state).otherwise(differing)
 
+    def advance(state: Column, _: Column) -> Column:
+        has_ended = (state[0] >= F.size(sides[0])) | (state[1] >= F.size(sides[1]))
+        return F.when(has_ended, state).otherwise(let(past_equal_words(state), past_difference))
 
-def _edits_by_pieces(one: Column, other: Column, count: Column) -> Column:
-    """An upper bound: cut both lines into so many equal pieces, and edit each into its counterpart."""
+    def total(state: Column) -> Column:
+        rest = F.concat(*(ahead(state, side, F.size(sides[side])) for side in (0, 1)))
+        return F.aggregate(rest, state[2], lambda edits, word: edits + F.length(word) + 1)
 
-    def pieces(line: Column) -> Column:
-        pattern = F.format_string("(?s).{1,%d}", F.ceil(F.length(line) / count))
-        return F.regexp_extract_all(line, pattern, 0)
+    return F.aggregate(sides[0], F.lit([0, 0, 0]), advance, total)
 
-    def edits(left: Column, right: Column) -> Column:
-        return F.levenshtein(F.coalesce(left, F.lit("")), F.coalesce(right, F.lit("")))
 
-    return F.aggregate(F.zip_with(pieces(one), pieces(other), edits), F.lit(0), lambda total, more: total + more)
+def _index_or(limit: int, items: Column, item: Column) -> Column:
+    """The item's place from 0 among at most ``limit`` items, or the limit if it is not there."""
+    return F.pmod(F.zeroifnull(F.array_position(items, item)) - 1, F.lit(limit + 1)).cast("int")
