@@ -87,8 +87,8 @@ def test_strict_json_agrees_with_the_standard_library(spark, evaluate):
             for cut in (0, 1)
         }
     )
-    json_text.allow_repeated_keys(spark)
-    results = evaluate(lambda text: F.to_json(json_text.parse_strictly(text)), texts)
+    with json_text.repeated_keys_allowed(spark):
+        results = evaluate(lambda text: F.to_json(json_text.parse_strictly(text)), texts)
     assert [result and parsed(result) for result in results] == [parsed(text) for text in texts]
 
 
