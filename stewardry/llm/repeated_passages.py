@@ -138,9 +138,9 @@ def _anchor_runs(batches: Iterable[pa.RecordBatch], min_bytes: int, anchor_bytes
     """Each run of windows with one ``anchor``, and the number of places where they found it."""
     for chunk in text_chunks(batches, _ANCHOR_CHUNK_BYTES):
         data, offsets = flat_bytes(chunk["text"])
+        hashes = _substring_hashes(data, anchor_bytes)
         # The low bits name the place, so the least value is the leftmost of the least hashes.
-        least = _substring_hashes(data, anchor_bytes) & ~_PLACE_MASK
-        least |= np.arange(len(least), dtype=np.uint64)
+        least = hashes & ~_PLACE_MASK | np.arange(len(hashes), dtype=np.uint64)
         for step in _doubling_steps(1, min_bytes - anchor_bytes + 1):
             least = np.minimum(least[:-step], least[step:])
 
@@ -151,7 +151,7 @@ def _anchor_runs(batches: Iterable[pa.RecordBatch], min_bytes: int, anchor_bytes
         window_ends = offsets[1:] - min_bytes + 1
         inside = moves < window_ends[piece]
         moves, piece = moves[inside], piece[inside]
-        anchors = (least[moves] & ~_PLACE_MASK).view(np.int64)
+        anchors = hashes[least[moves] & _PLACE_MASK].view(np.int64)
 
         heads = np.flatnonzero(run_heads(piece, anchors))
         firsts, piece = moves[heads], piece[heads]
