@@ -5,6 +5,7 @@ later line that is neither empty nor broken, and has no more fields than the hea
 """
 
 import sys
+from collections.abc import Iterator
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
@@ -61,25 +62,12 @@ def file_schemas(lines: DataFrame, broadcast_bytes: int = BROADCAST_BYTES) -> Da
     """
     is_short = F.size("rows") < SAMPLE_ROWS
     sampled, short_bytes = materialize_counting(_leading_rows(lines), F.when(is_short, _key_bytes()))
-
-    def within_reach(files: DataFrame) -> DataFrame:
-        return F.broadcast(files) if short_bytes <= broadcast_bytes else files
-
-    for searched, depth in pairwise([*_SEARCH_DEPTHS, sys.maxsize]):
-        if not short_bytes:
-            break
-        short = sampled.where(is_short).select(*OBJECT_KEY, F.size("header").alias("column_count"))
-        later = lines.where(F.col("line_no") > searched)
-        continued = later.select(*OBJECT_KEY).join(within_reach(short), OBJECT_KEY).distinct()
-        continued, file_count = materialize_counting(continued)
-        if not file_count:
-            break
-        if file_count <= _PUSHED_KEYS:
-            later = later.where(F.col("object_key").isin([file.object_key for file in continued.collect()]))
-        further = _further_rows(later.where(F.col("line_no") <= depth), within_reach(continued))
+    short = sampled.where(is_short).select(
+        *OBJECT_KEY, F.size("header").alias("column_count"), (SAMPLE_ROWS - F.size("rows")).alias("lacking")
+    )
+    for further in _searches(lines, short, may_broadcast=short_bytes <= broadcast_bytes) if short_bytes else ():
         rows = F.slice(F.concat("rows", F.coalesce("further_rows", F.array())), 1, SAMPLE_ROWS)
-        extended = sampled.join(further, OBJECT_KEY, "left").withColumn("rows", rows).drop("further_rows")
-        sampled, short_bytes = materialize_counting(extended, F.when(is_short, _key_bytes()))
+        sampled = sampled.join(further, OBJECT_KEY, "left").withColumn("rows", rows).drop("further_rows")
     return sampled.select(
         *OBJECT_KEY,
         "header",
@@ -128,6 +116,29 @@ def _leading_rows(lines: DataFrame) -> DataFrame:
     return files.where(F.col("first_line") == 1).select(*OBJECT_KEY, header.alias("header"), sample)
 
 
+def _searches(lines: DataFrame, short: DataFrame, may_broadcast: bool) -> Iterator[DataFrame]:
+    """The ``further_rows`` in one range of lines after the other, while some file is ``lacking`` rows and goes on."""
+
+    def hinted(files: DataFrame) -> DataFrame:
+        return F.broadcast(files) if may_broadcast else files
+
+    line_no = F.col("line_no")
+    going_on = lines.where(line_no > _SEARCH_DEPTHS[0]).join(hinted(short), OBJECT_KEY).groupBy(*short.columns)
+    files, file_count = materialize_counting(going_on.agg(F.max(line_no).alias("last_line")))
+    for searched, depth in pairwise([*_SEARCH_DEPTHS, sys.maxsize]):
+        if not file_count:
+            return
+        later = lines.where(line_no.between(searched + 1, depth))
+        if file_count <= _PUSHED_KEYS:
+            later = later.where(F.col("object_key").isin([file.object_key for file in files.collect()]))
+        found = files.join(_further_rows(later, hinted(files)), OBJECT_KEY, "left")
+        found = found.withColumn("lacking", F.col("lacking") - F.zeroifnull(F.array_size("further_rows")))
+        is_open = (F.col("lacking") > 0) & (F.col("last_line") > depth)
+        found, file_count = materialize_counting(found, is_open)
+        yield found.select(*OBJECT_KEY, "further_rows")
+        files = found.where(is_open).drop("further_rows")
+
+
 def _further_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The first data rows among these lines, for files given with their ``column_count``."""
     fits = csv_text.field_count(F.col("line_text")) <= F.col("column_count")

@@ -117,3 +117,9 @@ def test_no_query_pairs_all_rows_or_leaves_the_jvm(spark, odd_dir, plan_of, name
 
 def test_headers_are_read_with_a_pushed_filter(spark, odd_dir, plan_of):
     assert "EqualTo(line_no,1)" in plan_of(QUERIES["rule_classification"](spark, odd_dir))
+
+
+def test_a_value_scan_shuffles_no_line_text(spark, odd_dir, plan_of):
+    steps = plan_of(QUERIES["column_value_scan"](spark, odd_dir)).split("\n\n")
+    shuffles = [step for step in steps if step.split("\n")[0].endswith(") Exchange")]
+    assert shuffles and not any("line_text" in step for step in shuffles)
