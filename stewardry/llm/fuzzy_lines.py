@@ -29,8 +29,10 @@ _MOST_VOTES = (1 << _COUNTER_WIDTH) - 1
 # The words whose votes are added up within one row, before the aggregation sees them.
 _BALLOT_WORDS = 7
 
-# ASCII punctuation and control characters. Spelled out one by one, they are matched by a single lookup.
-_SEPARATOR = "[" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum() and code != 32) + "]"
+# A stretch without ASCII punctuation and control characters. Spelled out one by one, they cost a single lookup.
+_PHRASE = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum() and code != 32) + "]+"
+
+# How far one step of an alignment compares, and how far it looks for a word that it has lost.
 _RUN_WORDS = 24
 _LOOKAHEAD_WORDS = 256
 
@@ -99,7 +101,8 @@ def _hashed(lookup: DataFrame) -> DataFrame:
 
 
 def _words(line: Column) -> Column:
-    return F.array_remove(F.split(F.regexp_replace(F.lower(line), _SEPARATOR, " "), " "), "")
+    phrases = F.regexp_extract_all(F.lower(line), F.lit(_PHRASE), 0)
+    return F.array_remove(F.split(F.array_join(phrases, " "), " "), "")
 
 
 def _simhashes(rows: DataFrame, blocks: int, sums_per_block: int) -> DataFrame:
@@ -184,15 +187,37 @@ def _links(entries: DataFrame, rows: DataFrame, min_similarity: float) -> DataFr
 
 def _similar(one: Column, other: Column, min_similarity: float) -> Column:
     """An edit distance costs the square of the length, so bounds in linear time decide where they can."""
-    allowed = F.floor(F.greatest(F.length(one), F.length(other)) * (1 - min_similarity) + 1e-9).cast("int")
-    upper_bound = let(F.array(F.split(one, " "), F.split(other, " ")), _edits_word_by_word)
-    return (F.abs(F.length(one) - F.length(other)) <= allowed) & (
-        (upper_bound <= allowed) | (F.call_function("levenshtein", one, other, allowed) >= 0)
-    )
+
+    def given(lengths: Column) -> Column:
+        allowed = F.floor(F.array_max(lengths) * (1 - min_similarity) + 1e-9).cast("int")
+
+        def is_near(sides: Column) -> Column:
+            exact = let(_without_common_ends(sides), lambda rest: F.call_function("levenshtein", *_pair(rest), allowed))
+            return (_edits_word_by_word(sides, allowed) <= allowed) | (exact >= 0)
+
+        word_lists = F.array(F.split(one, " "), F.split(other, " "))
+        return (F.abs(lengths[0] - lengths[1]) <= allowed) & let(word_lists, is_near)
+
+    return let(F.array(F.length(one), F.length(other)), given)
+
+
+def _pair(sides: Column) -> tuple[Column, Column]:
+    return sides[0], sides[1]
+
+
+def _without_common_ends(sides: Column) -> Column:
+    """Two lists of words as texts, less the words that both start or end with, which add no edits."""
+
+    def cut_and_reversed(lists: Column) -> Column:
+        fork = F.greatest(F.array_position(F.zip_with(*_pair(lists), lambda a, b: a.eqNullSafe(b)), False), F.lit(1))
+        return let(fork.cast("int"), lambda at: F.transform(lists, lambda ws: F.reverse(F.slice(ws, at, F.size(ws)))))
+
+    middles = let(cut_and_reversed(sides), cut_and_reversed)
+    return F.transform(middles, lambda words: F.concat_ws(" ", words, F.lit("")))
 
 
-def _edits_word_by_word(sides: Column) -> Column:
-    """The characters changed by a greedy alignment of two lists of words.
+def _edits_word_by_word(sides: Column, limit: Column) -> Column:
+    """The characters changed by a greedy alignment of two lists of words, which gives up beyond the limit.
 
     Each step passes a run of equal words and settles the difference behind it: the side that has the other's
     word nearer ahead drops its own. If that is no help, or the next words agree, one replaces the other. The
@@ -223,7 +248,7 @@ def _edits_word_by_word(sides: Column) -> Column:
         return F.when(here[0].eqNullSafe(here[1]), state).otherwise(differing)
 
     def advance(state: Column, _: Column) -> Column:
-        has_ended = (state[0] >= F.size(sides[0])) | (state[1] >= F.size(sides[1]))
+        has_ended = (state[0] >= F.size(sides[0])) | (state[1] >= F.size(sides[1])) | (state[2] > limit)
         return F.when(has_ended, state).otherwise(let(past_equal_words(state), past_difference))
 
     def total(state: Column) -> Column:

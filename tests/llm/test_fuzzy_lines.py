@@ -92,3 +92,15 @@ def test_emptied_documents_are_dropped_and_repeated_rows_are_one_document(spark)
 
 def test_an_empty_table(spark):
     assert cleared(spark, []) == []
+
+
+def test_lines_of_the_same_words_link_by_their_true_edit_distance(spark):
+    chance, texts = random.Random(8), []
+    for family in range(150):
+        words = prose(family, 3).split(" ")
+        line = [*words, *chance.choices(words, k=chance.randrange(40))]
+        other = [new for old in line for new in chance.choice([[old]] * 8 + [[], chance.choices(words, k=2)])]
+        texts += [" ".join(line), " ".join([*other, *sorted(set(words) - set(other))])]
+    expected = by_brute_force(texts, LineMatch())
+    assert 30 < expected.count("") < 120
+    assert cleared(spark, texts) == expected
