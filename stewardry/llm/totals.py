@@ -1,6 +1,7 @@
 """Sums over a whole corpus that pass through no single task."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ from stewardry.llm.arrays import text_chunks
 from stewardry.sources.scratch import materialize
 
 _SLICE_CELLS = 4096
+_BATCH_SLICES = 32
 _SLICES = "start bigint, cells binary"
 
 
@@ -20,26 +22,28 @@ def tally_texts(texts: DataFrame, cell_count: int, add: Callable[[np.ndarray, pa
     Each task fills its own counters, and these are summed slice by slice, so the caller receives one copy.
     """
 
-    def as_batch(slices: dict[int, np.ndarray]) -> pa.RecordBatch:
-        cells = pa.array([values.tobytes() for values in slices.values()], pa.binary())
-        return pa.record_batch({"start": pa.array(list(slices), pa.int64()), "cells": cells})
+    def as_batches(slices: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        waiting = iter(slices)
+        while starts := list(islice(waiting, _BATCH_SLICES)):
+            yield pa.record_batch({"start": starts, "cells": [slices[start].tobytes() for start in starts]})
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters = np.zeros(cell_count, np.int64)
         for chunk in text_chunks(batches):
             add(counters, chunk["text"])
         slices = {start: counters[start : start + _SLICE_CELLS] for start in range(0, cell_count, _SLICE_CELLS)}
-        yield as_batch({start: values for start, values in slices.items() if values.any()})
+        yield from as_batches({start: values for start, values in slices.items() if values.any()})
 
     def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for start, cells in zip(batch["start"].to_pylist(), batch["cells"], strict=True):
                 sums[start] = sums.get(start, 0) + np.frombuffer(cells.as_buffer(), np.int64)
-        yield as_batch(sums)
+        yield from as_batches(sums)
 
+    merged = materialize(texts.mapInArrow(count, _SLICES).repartition("start").mapInArrow(merge, _SLICES))
     total = np.zeros(cell_count, np.int64)
-    for start, cells in texts.mapInArrow(count, _SLICES).repartition("start").mapInArrow(merge, _SLICES).collect():
+    for start, cells in merged.collect():
         total[start : start + _SLICE_CELLS] = np.frombuffer(cells, np.int64)
     return total
 
