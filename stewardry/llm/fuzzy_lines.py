@@ -7,6 +7,7 @@ they agree in a block and their edit similarity is high enough. Of each connecte
 occurrence stays.
 """
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 from itertools import product, starmap
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from stewardry.llm.documents import KEY, keyed, let, once, restored, row_text
 from stewardry.operators.graph import smallest_tied
-from stewardry.operators.relational import skew_join
-from stewardry.sources.scratch import materialize
+from stewardry.operators.relational import skew_join, union_all
+from stewardry.sources.scratch import materialize, materialize_counting
 
 # One 64-bit sum counts the votes on seven bits at once, in counters nine bits wide.
 _COUNTER_WIDTH = 9
@@ -36,6 +37,10 @@ _PHRASE = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code
 _RUN_WORDS = 24
 _LOOKAHEAD_WORDS = 256
 
+# The most lines of a bucket that are simply compared, and the usual side of a tile. Neither changes a result.
+_CROWD = 16
+_TILE_LINES = 256
+
 
 @dataclass(frozen=True)
 class LineMatch:
@@ -82,7 +87,8 @@ def _cleared(rows: DataFrame, match: LineMatch) -> DataFrame:
 
     repeated = _hashed(lines.where(F.col("uses") > 1))
     copies = occurrences.join(repeated, wording).where(F.col("place") != F.col("line"))
-    links = _links(_sharing_a_block(lines, wording[1:]), rows, match.min_similarity)
+    entries = _sharing_a_block(lines, wording[1:])
+    links = _links(entries, _normalised_texts(entries, rows), match.min_similarity)
     removed = copies.select("place.*").union(smallest_tied(links).select("name.*"))
     gone = removed.groupBy(*KEY).agg(F.collect_set("line_no").alias("gone"))
 
@@ -153,12 +159,8 @@ def _sharing_a_block(lines: DataFrame, blocks: list[str]) -> DataFrame:
     return materialize(entries.join(_hashed(shared), "bucket", "left_semi"))
 
 
-def _links(entries: DataFrame, rows: DataFrame, min_similarity: float) -> DataFrame:
-    """Enough verified links, from ``name`` to an earlier ``root``, to connect all lines that link.
-
-    Every line is first compared with the first of its bucket. Those that match it are connected already,
-    so only the others, the strays, need to be compared with the rest of the bucket.
-    """
+def _normalised_texts(entries: DataFrame, rows: DataFrame) -> DataFrame:
+    """Each ``line`` of the entries with its normalised ``text``."""
     wanted = entries.groupBy("line.doc_id", "line.variant").agg(F.collect_set("line.line_no").alias("wanted"))
 
     def picked(split: Column) -> Column:
@@ -169,20 +171,73 @@ def _links(entries: DataFrame, rows: DataFrame, min_similarity: float) -> DataFr
         return F.transform("wanted", normalised)
 
     holding = rows.join(_hashed(wanted), KEY)
-    texts = materialize(holding.select(F.inline_outer(let(F.split(row_text(), "\n"), picked))))
+    return materialize(holding.select(F.inline_outer(let(F.split(row_text(), "\n"), picked))))
+
 
-    def judged(pairs: DataFrame) -> DataFrame:
-        both = pairs.select("line", "other").distinct().join(texts, "line").join(texts.toDF("other", "rival"), "other")
-        return both.select("line", "other", _similar(F.col("text"), F.col("rival"), min_similarity).alias("similar"))
+def _links(entries: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Enough verified links, from ``name`` to an earlier ``root``, to connect all lines that link.
 
+    Every line is compared with a pivot, the first of its bucket. Those that match it are connected already.
+    The others, the strays, face the matching lines that they could reach, and each other. A crowd of strays
+    gets a pivot of its own instead, drawn by lot so that it falls into a large family if there is one,
+    for as long as that settles a tenth of them.
+    """
     line, other = F.col("line"), F.col("other")
-    firsts = entries.groupBy("bucket").agg(F.min("line").alias("other"))
-    followers = materialize(skew_join(entries, firsts, ["bucket"]).where(line != other))
-    with_first = materialize(judged(followers))
-    strays = followers.join(with_first.where(~F.col("similar")), ["line", "other"]).select("bucket", "line")
-    remaining = strays.join(followers.select("bucket", line.alias("other")), "bucket").where(line != other)
-    with_rest = judged(remaining.select(F.greatest(line, other).alias("line"), F.least(line, other).alias("other")))
-    return with_first.union(materialize(with_rest)).where("similar").select(line.alias("name"), other.alias("root"))
+    is_stray, is_crowded = ~F.col("similar"), F.col("strays") > _CROWD
+    tallies = F.count_if("similar").alias("matching"), F.count_if(is_stray).alias("strays")
+    verdicts, open_pairs, pivot, crowd_before = [], [], F.min(line), math.inf
+    while True:
+        pivots = entries.groupBy("bucket").agg(pivot.alias("other"))
+        followers = materialize(skew_join(entries, pivots, ["bucket"]).where(line != other))
+        verdicts.append(materialize(_judged(followers, texts, min_similarity)))
+        compared = followers.join(verdicts[-1], ["line", "other"])
+        mixed = compared.groupBy("bucket").agg(*tallies).where(F.col("strays") > 0)
+        unsettled, crowd = materialize_counting(skew_join(compared, mixed, ["bucket"]), is_stray & is_crowded)
+        strays = unsettled.where(is_stray)
+        open_pairs.append(_facing(_within_reach(strays, texts, min_similarity), unsettled.where("similar"), "matching"))
+
+        goes_on = 0 < crowd <= 0.9 * crowd_before
+        left_over = strays.where(~is_crowded) if goes_on else strays
+        open_pairs.append(_facing(left_over, left_over, "strays").where(line > other))
+        if not goes_on:
+            break
+        entries, crowd_before = strays.where(is_crowded).select("bucket", "line"), crowd
+        pivot = F.min_by(line, F.struct(F.xxhash64(line), line))
+
+    verdicts.append(materialize(_judged(union_all(*open_pairs), texts, min_similarity)))
+    links = union_all(*verdicts).where("similar")
+    return links.select(F.greatest(line, other).alias("name"), F.least(line, other).alias("root"))
+
+
+def _judged(pairs: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """Each distinct pair of a ``line`` and an ``other``, and whether they are ``similar``."""
+    both = pairs.select("line", "other").distinct().join(texts, "line").join(texts.toDF("other", "rival"), "other")
+    return both.select("line", "other", _similar(F.col("text"), F.col("rival"), min_similarity).alias("similar"))
+
+
+def _within_reach(strays: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+    """The strays, less those too far from the pivot of a crowd to link with any line that matches it.
+
+    A line that links with both is at most 1 / ``min_similarity`` times as long as either. That bounds the
+    edits of both links, and by the triangle inequality the edits between the stray and the pivot.
+    """
+    two_links = max(1 - 2 * (1 - min_similarity) / min_similarity, 0)
+    faces_crowd = F.col("matching") > _CROWD
+    reach = materialize(_judged(strays.where(faces_crowd), texts, two_links))
+    return strays.join(reach.where(~F.col("similar")), ["line", "other"], "left_anti")
+
+
+def _facing(strays: DataFrame, others: DataFrame, other_count: str) -> DataFrame:
+    """Each stray ``line`` with each ``other`` of its bucket, in tiles of bounded size that spread over the tasks."""
+
+    def tiled(lines: DataFrame, own: str, own_count: str, facing: str, facing_count: str) -> DataFrame:
+        strip = F.pmod(F.xxhash64("line"), F.ceil(F.col(own_count) / _TILE_LINES))
+        faced = F.explode(F.sequence(F.lit(0), F.ceil(F.col(facing_count) / _TILE_LINES) - 1))
+        return lines.where(F.col(facing_count) > 0).select("bucket", "line", strip.alias(own), faced.alias(facing))
+
+    down = tiled(strays, "down", "strays", "across", other_count)
+    across = tiled(others, "across", other_count, "down", "strays").withColumnRenamed("line", "other")
+    return down.join(across.hint("merge"), ["bucket", "down", "across"]).select("line", "other")
 
 
 def _similar(one: Column, other: Column, min_similarity: float) -> Column:

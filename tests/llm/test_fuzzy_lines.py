@@ -14,7 +14,7 @@ from xxhash import xxh64_intdigest
 from stewardry.llm.fuzzy_lines import LineMatch, drop_repeated_lines, remove_repeated_lines
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, edited, least_connected, prose
-from tests.support import rows_of
+from tests.support import rows_moved, rows_of
 
 
 def normalised(line):
@@ -104,3 +104,23 @@ def test_lines_of_the_same_words_link_by_their_true_edit_distance(spark):
     expected = by_brute_force(texts, LineMatch())
     assert 30 < expected.count("") < 120
     assert cleared(spark, texts) == expected
+
+
+def test_large_families_in_one_bucket_are_not_compared_pair_by_pair(spark):
+    chance, words = random.Random(5), sorted(set(prose(1, 40).split(" ")))
+    outsider, *orders = (chance.sample(words, len(words)) for _ in range(3))
+    endings = chance.sample(list(combinations(words, 2)), 300)
+    families = [[" ".join([*order, *ending]) for ending in endings] for order in orders]
+    with rows_moved(spark) as moved:
+        rest = cleared(spark, [" ".join(outsider), *families[0], *families[1]])
+    assert list(filter(None, rest)) == [" ".join(outsider), families[0][0], families[1][0]]
+    assert max(moved) < 10 * len(rest)
+
+
+def test_a_stray_joins_a_crowd_through_its_one_similar_member(spark):
+    def line(changed):
+        return " ".join(["aaaa", "zzzz", *("zzzz" if place in changed else "aaaa" for place in range(38))])
+
+    crowd = [line(places) for places in list(combinations(range(38), 2))[:300]]
+    first, bridge, stray, beyond = line(()), line(range(9)), line(range(18)), line(range(38))
+    assert list(filter(None, cleared(spark, [first, *crowd, bridge, stray, beyond]))) == [first, beyond]
