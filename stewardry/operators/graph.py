@@ -8,8 +8,8 @@ graph small and even:
 * A hub, a node with very many successors, leads to one relay that deals them out to further relays,
   so that no one task follows them all.
 
-Every pass of an iteration is written to the shared folder: plans stay short, and a lost executor only
-costs its own tasks. All walks go on until nothing changes.
+What a pass of an iteration changes is written to the shared folder: plans stay short, and a lost executor
+only costs its own tasks. All walks go on until nothing changes.
 """
 
 import math
@@ -141,25 +141,31 @@ def spread(
     goes_on = F.lit(True) if goes_on is None else goes_on
     merged = [flow.merge(F.col(name)).alias(name) for name, flow in flows.items()]
     carried = {"node": F.col("next")} | {name: flow.carry for name, flow in flows.items()}
-    passed_on = F.struct(*(flow.merge(F.when(F.col("left"), F.col(name))).alias(name) for name, flow in flows.items()))
+    is_news = ~F.struct(*flows).eqNullSafe(F.col("known"))
     is_open = (F.struct(*flows) != F.col("passed_on")) & goes_on
 
+    def merged_where(flag: str) -> Column:
+        return F.struct(*(flow.merge(F.when(F.col(flag), F.col(name))).alias(name) for name, flow in flows.items()))
+
     def hop(rows: DataFrame, along: DataFrame) -> DataFrame:
         return rows.where(goes_on).join(along, [*scope, "node"]).withColumns(carried).select(*seeds.columns)
 
-    reached = frontier = seeds
+    known = F.when(F.bool_or("is_stored"), merged_where("is_stored")).alias("known")
+    passes, reached, frontier = [], seeds.withColumn("is_stored", F.lit(False)), seeds
     for usable in _with_growing_shortcuts(graph, scope):
         for _ in range(_HOPS_PER_PASS - 1):
             frontier = hop(frontier, usable).groupBy(*key).agg(*merged)
-            reached = reached.unionByName(frontier)
+            reached = union_all(reached, frontier)
         # A node stays open only if the last hop brought it something that has not left it yet.
         arrivals = union_all(reached.withColumn("left", F.lit(True)), hop(frontier, usable))
-        totals = arrivals.groupBy(*key).agg(*merged, passed_on.alias("passed_on"))
-        state, open_count = materialize_counting(totals.select(*seeds.columns, is_open.alias("open")), F.col("open"))
-        reached, frontier = state.drop("open"), state.where("open").drop("open")
+        totals = arrivals.groupBy(*key).agg(*merged, known, merged_where("left").alias("passed_on"))
+        news = totals.where(is_news).select(*seeds.columns, is_open.alias("open"))
+        news, open_count = materialize_counting(news, F.col("open"))
+        passes.append(news.drop("open"))
         if not open_count:
             break
-    return reached
+        reached, frontier = union_all(*passes).withColumn("is_stored", F.lit(True)), news.where("open").drop("open")
+    return passes[0] if len(passes) == 1 else union_all(*passes).groupBy(*key).agg(*merged).select(*seeds.columns)
 
 
 def connected_groups(process_links: DataFrame) -> DataFrame:
