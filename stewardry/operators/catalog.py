@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stewardry.functions import names, schema_text
 from stewardry.functions.attributes import ACTIVE, BUCKET, OBJECT, is_active, is_type
 from stewardry.functions.text import first_label, render, trimmed
-from stewardry.operators.numbering import greatest_id, serial_number
+from stewardry.operators.numbering import last_appended_id, serial_number
 from stewardry.operators.relational import explode_numbered, last_per_key, skew_join, union_all
 from stewardry.settings import Settings
 from stewardry.sources.schemas import OBJECT_KEY
@@ -51,8 +51,8 @@ def sync_plan(records: DataFrame, assets: DataFrame, store_suffix: str) -> DataF
     return plan.withColumn("description", described.otherwise(F.col("description")))
 
 
-def insert_new_assets(assets: DataFrame, plan: DataFrame, settings: Settings) -> DataFrame:
-    """The catalog with an asset for every bucket and object of a ``sync_plan`` that it still lacks."""
+def missing_assets(assets: DataFrame, plan: DataFrame, settings: Settings) -> DataFrame:
+    """An asset for every bucket and object of a ``sync_plan`` that the catalog still lacks."""
     suffix = F.lit(settings.store_suffix)
     objects = plan.where(F.col("action") == CREATED).select(
         F.lit(OBJECT).alias("type_name"),
@@ -73,16 +73,15 @@ def insert_new_assets(assets: DataFrame, plan: DataFrame, settings: Settings) ->
         objects.join(assets.where(is_type(OBJECT)), identity, "left_anti"),
         buckets.distinct().join(assets.where(is_type(BUCKET)), "asset_name", "left_anti"),
     )
-    created = missing.withColumns(
+    return missing.withColumns(
         {
-            "asset_id": greatest_id(assets, "asset_id") + serial_number(identity),
+            "asset_id": last_appended_id(assets, "asset_id") + serial_number(identity),
             "connection_name": render("s3-{suffix}", suffix=suffix),
             "status": F.lit(ACTIVE),
             "create_time_ms": F.lit(settings.now_ms),
             "update_time_ms": F.lit(settings.now_ms),
         }
     )
-    return union_all(assets, created)
 
 
 def recorded_schemas(assets: DataFrame) -> DataFrame:

@@ -69,6 +69,6 @@ def greatest_id(table: DataFrame, id_column: ColumnOrName) -> Column:
     return table.agg(F.zeroifnull(F.max(id_column))).scalar()
 
 
-def last_appended_id(log: DataFrame, id_column: str) -> Column:
-    """Like ``greatest_id``, but far above the ids that the log's other writer will go on to use."""
-    return F.greatest(greatest_id(log, id_column), F.lit(_APPENDED_IDS))
+def last_appended_id(table: DataFrame, id_column: str) -> Column:
+    """Like ``greatest_id``, but far above the ids that the table's other writer will go on to use."""
+    return F.greatest(greatest_id(table, id_column), F.lit(_APPENDED_IDS))

@@ -34,25 +34,30 @@ def skew_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str =
 
 
 def changed(name: str) -> Column:
-    """A column of the change, for use in the assignments of ``update_rows``."""
+    """A column of the change, for use in the assignments of ``changed_rows``."""
     return F.col(f"_change.{name}")
 
 
-def update_rows(
-    table: DataFrame, changes: DataFrame, key: Sequence[str], assignments: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """The table after applying at most one change per key. No row is added or removed.
-
-    By default the change's other columns replace the table's columns of the same name.
-    """
+def update_rows(table: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The table after at most one change per key, whose other columns replace those of the same name."""
     values = [name for name in changes.columns if name not in key]
-    assignments = assignments or {name: changed(name) for name in values}
     merged = table.join(changes.select(*key, F.struct(*values).alias("_change")), list(key), "left")
     is_changed = F.col("_change").isNotNull()
-    updates = {name: F.when(is_changed, value).otherwise(F.col(name)) for name, value in assignments.items()}
+    updates = {name: F.when(is_changed, changed(name)).otherwise(F.col(name)) for name in values}
     return merged.withColumns(updates).select(*table.columns)
 
 
+def changed_rows(
+    table: DataFrame, changes: DataFrame, key: Sequence[str], assignments: Mapping[str, Column] | None = None
+) -> DataFrame:
+    """Only the rows that a change makes different, as they are after it. By default it acts as in ``update_rows``."""
+    values = [name for name in changes.columns if name not in key]
+    assignments = assignments or {name: changed(name) for name in values}
+    merged = table.join(changes.select(*key, F.struct(*values).alias("_change")), list(key))
+    after = F.struct(*(value.alias(name) for name, value in assignments.items()))
+    return merged.where(F.struct(*assignments) != after).withColumns(dict(assignments)).select(*table.columns)
+
+
 def union_all(*parts: DataFrame) -> DataFrame:
     """All rows of all parts. A column that a part lacks is null there."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

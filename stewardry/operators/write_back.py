@@ -8,23 +8,23 @@ from pyspark.sql import functions as F
 
 from stewardry.functions.text import joined
 from stewardry.operators.classification import CLASSIFICATION_COLUMNS, RATING_COLUMNS, metadata_texts
-from stewardry.operators.relational import changed, update_rows
+from stewardry.operators.relational import changed, changed_rows
 
 
-def with_classifications(assets: DataFrame, classified: DataFrame, now: datetime) -> DataFrame:
-    """The catalog with a classification on each given ``asset_id``, where the inventory reads it.
+def reclassified_assets(assets: DataFrame, classified: DataFrame, now: datetime) -> DataFrame:
+    """The assets that change when each given ``asset_id`` gets its classification, where the inventory reads it.
 
     The assets keep their own lists of sensitive columns.
     """
     texts = metadata_texts()
     changes = classified.withColumns(texts).select("asset_id", *texts, *RATING_COLUMNS)
-    return update_rows(assets, changes, ["asset_id"], _classification(F.col("pii_metadata.sensitive_columns"), now))
+    return changed_rows(assets, changes, ["asset_id"], _classification(F.col("pii_metadata.sensitive_columns"), now))
 
 
-def with_insights(
+def enriched_assets(
     assets: DataFrame, insights: DataFrame, texts: Sequence[str] = (), classified_at: datetime | None = None
 ) -> DataFrame:
-    """The catalog with what was learned about reconciled objects.
+    """The assets that change with what was learned about reconciled objects.
 
     Their ``catalog_tags`` are added to the asset's tags, and the named ``texts`` replace the asset's.
     With ``classified_at``, the classification of each object that ``is_classified`` is stored too.
@@ -41,7 +41,7 @@ def with_insights(
             assignments[name] = F.when(changed("is_classified"), value).otherwise(F.col(name))
     key = ["qualified_name", "bucket_name", "asset_name"]
     changes = insights.withColumnRenamed("object_key", "asset_name").select(*key, *values)
-    return update_rows(assets, changes, key, assignments)
+    return changed_rows(assets, changes, key, assignments)
 
 
 def _classification(sensitive_columns: Column, now: datetime) -> dict[str, Column]:

@@ -18,7 +18,7 @@ _SYNCED = [*OBJECT_KEY, "action", "asset_id", "qualified_name", "description"]
 def catalog_sync(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Reconcile the listed CSV objects with the catalog: keep known assets and create the missing ones.
 
-    Stores ``catalog_assets`` with the new bucket and object assets; syncing again creates nothing.
+    Adds the new bucket and object assets to ``catalog_assets``; syncing again creates nothing.
     Returns one row per object, with the id that it had in the catalog before.
     """
     estate = Estate(spark, data_dir, settings)
@@ -125,7 +125,7 @@ def sync_objects(estate: Estate, bucket: str | None = None) -> DataFrame:
     records = discovery.object_records(estate.listings.where(in_scope), suffix)
     plan = catalog.sync_plan(file_schema.with_schemas(records, estate.lines.where(in_scope)), estate.assets, suffix)
     plan = estate.store("synced_objects", plan.select(*_SYNCED, *catalog.OBJECT_METADATA, "header"))
-    estate.store("catalog_assets", catalog.insert_new_assets(estate.assets, plan, estate.settings), "sync")
+    estate.amend("catalog_assets", catalog.missing_assets(estate.assets, plan, estate.settings), "sync", are_new=True)
     return plan
 
 

@@ -32,7 +32,7 @@ def table_classification_metadata(spark: SparkSession, data_dir: str, settings:
     """
     estate = Estate(spark, data_dir, settings)
     classified = estate.store("table_classifications", classification.classify_tables(estate.assets, estate.columns))
-    estate.store("catalog_assets", write_back.with_classifications(estate.assets, classified, estate.settings.now))
+    estate.amend("catalog_assets", write_back.reclassified_assets(estate.assets, classified, estate.settings.now))
     metadata = classified.withColumns(classification.metadata_texts())
     return metadata.select("asset_id", "has_pii", "pii_types", *RATING_COLUMNS, "confidence")
 
@@ -67,8 +67,9 @@ def insight_write_back(spark: SparkSession, data_dir: str, settings: Settings =
     estate = Estate(spark, data_dir, settings)
     records = file_schema.with_headers(discovery.object_records(estate.listings, settings.store_suffix), estate.lines)
     insights = model_insights(estate, catalog.reconcile(records, estate.assets, settings.store_suffix))
-    assets = catalog.insert_new_assets(estate.assets, insights, estate.settings)
-    estate.store("catalog_assets", write_back.with_insights(assets, insights, DESCRIPTIONS))
+    created = catalog.missing_assets(estate.assets, insights, estate.settings)
+    estate.amend("catalog_assets", created, "sync", are_new=True)
+    estate.amend("catalog_assets", write_back.enriched_assets(estate.assets, insights, DESCRIPTIONS))
     written = insights.select(*_IDENTITY, "description", "used_fallback", "user_description", "catalog_tags")
     return lists_as_text(written)
 
@@ -93,6 +94,6 @@ def propagate(estate: Estate, classified: DataFrame) -> tuple[DataFrame, DataFra
     neighbors = propagation.Neighbors(classified, estate.processes, estate.assets)
     estate.store("propagation_failures", neighbors.failures())
     inherited = estate.store("inherited_classifications", neighbors.inherited(estate.settings.winning_origin))
-    updated = write_back.with_classifications(estate.assets, inherited, estate.settings.now)
-    estate.store("catalog_assets", updated, "propagate")
+    updated = write_back.reclassified_assets(estate.assets, inherited, estate.settings.now)
+    estate.amend("catalog_assets", updated, "propagate")
     return neighbors.counts(), inherited

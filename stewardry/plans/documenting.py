@@ -8,7 +8,7 @@ from stewardry.functions import names
 from stewardry.functions.text import first_label, translated
 from stewardry.operators import answers, descriptions, edits, prompts, table_lineage
 from stewardry.operators.descriptions import MISSING, MODEL
-from stewardry.operators.relational import union_all, update_rows
+from stewardry.operators.relational import changed_rows, union_all, update_rows
 from stewardry.settings import DEFAULTS, Settings
 from stewardry.sources.estate import Estate
 from stewardry.sources.schemas import OBJECT_KEY
@@ -20,7 +20,7 @@ _ITEM = ["item_kind", "item_id"]
 def documentation_run(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Save people's edits, then fill the descriptions and readmes still missing from the model's stored answers.
 
-    Stores each catalog table once, refused edits in ``rejected_edits``, and the number of texts by kind and
+    Amends each catalog table once, refused edits in ``rejected_edits``, and the number of texts by kind and
     origin in ``documentation_summary``. Returns every item's text and where it came from.
     """
     estate = Estate(spark, data_dir, settings)
@@ -46,9 +46,15 @@ def documentation_run(spark: SparkSession, data_dir: str, settings: Settings = D
         texts = (F.col("final_text").alias(name) for name in attributes)
         return update_rows(table, fills.select(F.col("item_id").alias(id_column), *texts), [id_column])
 
+    def touched(table: DataFrame, id_column: str, *kinds: str) -> DataFrame:
+        written = union_all(edit_ids, items.where(F.col("origin") == MODEL)).where(F.col("item_kind").isin(*kinds))
+        return table.join(written.select(F.col("item_id").alias(id_column)), id_column, "left_semi")
+
     assets = with_fills(assets, "asset", "asset_id", "description", "user_description")
-    estate.store("catalog_assets", with_fills(assets, "glossary", "asset_id", "readme"))
-    estate.store("catalog_columns", with_fills(columns, "column", "column_id", "user_description"))
+    assets = with_fills(assets, "glossary", "asset_id", "readme")
+    columns = with_fills(columns, "column", "column_id", "user_description")
+    estate.amend("catalog_assets", touched(assets, "asset_id", "asset", "glossary"))
+    estate.amend("catalog_columns", touched(columns, "column_id", "column"))
     judged = union_all(on_assets, on_columns.withColumnRenamed("table_qn", "asset_qn"))
     estate.store("rejected_edits", edits.refused(judged))
     estate.store("documentation_summary", items.groupBy("item_kind", "origin").agg(F.count("*").alias("texts")))
@@ -99,7 +105,7 @@ def asset_documentation_save(spark: SparkSession, data_dir: str, settings: Setti
     judged = materialize(edits.judge_asset_edits(estate.read("description_edits"), estate.assets))
     edited = materialize(edits.edited_assets(judged, estate.assets))
     texts = edited.select("asset_id", "description", "user_description", "readme")
-    estate.store("catalog_assets", update_rows(estate.assets, texts, ["asset_id"]))
+    estate.amend("catalog_assets", changed_rows(estate.assets, texts, ["asset_id"]))
     estate.store("rejected_asset_edits", edits.refused(judged))
     return edited
 
@@ -140,4 +146,5 @@ def column_description_repair(spark: SparkSession, data_dir: str, settings: Sett
 
 def _store_user_descriptions(estate: Estate, texts: DataFrame) -> DataFrame:
     changes = texts.select("column_id", "user_description")
-    return estate.store("catalog_columns", update_rows(estate.columns, changes, ["column_id"]))
+    estate.amend("catalog_columns", changed_rows(estate.columns, changes, ["column_id"]))
+    return estate.columns

@@ -170,8 +170,8 @@ def _classify(estate: Estate, options: RunOptions, journal: Journal, objects: Da
     with journal.phase("classify"):
         insights = (classifying.model_insights if by_model else classifying.rule_insights)(estate, objects)
         texts = classifying.DESCRIPTIONS if by_model else ()
-        updated = write_back.with_insights(estate.assets, insights, texts, classified_at=estate.settings.now)
-        estate.store("catalog_assets", updated, "classify")
+        updated = write_back.enriched_assets(estate.assets, insights, texts, classified_at=estate.settings.now)
+        estate.amend("catalog_assets", updated, "classify")
     found = {"fallback_descriptions": F.col("used_fallback")} if by_model else {}
     found |= {
         "pii_classifications": F.col("is_classified"),

@@ -10,15 +10,18 @@ from stewardry.settings import DEFAULTS, Settings, SettingsError
 from stewardry.sources.folder import Folder
 from stewardry.sources.schemas import APPENDED_LOGS, OBJECT_KEY, SCHEMAS, check_schema, stored_schema
 from stewardry.sources.scratch import shared_folder
-from stewardry.sources.stored import StoredTable
+from stewardry.sources.stored import Amendments, StoredTable
+
+# The tables of which jobs change single rows, and what identifies a row.
+_AMENDED_BY = {"catalog_assets": "asset_id", "catalog_columns": "column_id"}
 
 
 class Estate:
     """Reads the input tables, ``{data_dir}/{table}.parquet``, and stores what jobs make of them.
 
-    Inputs are never changed. A job that changes a table stores a copy under the output folder, and
-    from then on that copy is the one that is read. Logs and file content are different: what jobs add to
-    them is read, and streamed, together with the input.
+    Inputs are never changed. What jobs add to the catalog, the logs and the file content, or change there,
+    is stored under the output folder and read together with the input. Of any other table a job stores
+    a new version, and from then on that is the one that is read.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> None:
@@ -40,6 +43,8 @@ class Estate:
     def read(self, table: str) -> DataFrame:
         """An input table with all that jobs have done to it."""
         reader = self.spark.read.schema(stored_schema(table))
+        if table in _AMENDED_BY and self._output_dir:
+            return self._amendments(table).over(reader.parquet(self._input_path(table)))
         given = [self._input_path(table)] if self._is_given(table) else []
         if self._has_appended(table):
             return reader.parquet(*given, f"{self._appended(table).path}/run-*")
@@ -62,10 +67,16 @@ class Estate:
         with self._appended(table).publishing(f"run-{self.run_id}-{uuid4().hex[:8]}") as draft:
             rows.write.parquet(draft)
 
+    def amend(self, table: str, rows: DataFrame, step: str = "result", *, are_new: bool = False) -> None:
+        """Store new or changed rows of a catalog table. A step that this run has already stored is not redone."""
+        self._amendments(table).write(rows, f"{self.run_id}-{step}", are_new)
+
     def stored(self, table: str) -> DataFrame | None:
-        """What was last stored under this name, if anything."""
+        """The table as jobs have left it, if any has stored something under this name."""
         if not self._output_dir:
             return None
+        if table in _AMENDED_BY:
+            return self.read(table) if self.table_folder(table).names() else None
         schema = stored_schema(table) if table in SCHEMAS else None
         return StoredTable(self.table_folder(table), schema).read()
 
@@ -108,6 +119,9 @@ class Estate:
     def _is_given(self, table: str) -> bool:
         return Folder(self.spark, self.data_dir).has(f"{table}.parquet")
 
+    def _amendments(self, table: str) -> Amendments:
+        return Amendments(self.table_folder(table), stored_schema(table), _AMENDED_BY[table])
+
     def _appended(self, table: str) -> Folder:
         return self.output / f"logs/{table}"
 

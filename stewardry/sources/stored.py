@@ -6,21 +6,23 @@ a label; one that is repeated under its label, by a resumed run or a replayed ba
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stewardry.operators.relational import last_per_key
+from stewardry.operators.relational import last_per_key, union_all
 from stewardry.sources.folder import Folder
 
-_VERSION_NAME = re.compile(r"(\d+)-snapshot-(.+)")
+_VERSION_NAME = re.compile(r"(\d+)-(snapshot|additions|changes)-(.+)")
 
 
 class _Version(NamedTuple):
     name: str
     number: int
+    kind: str
     label: str
 
 
@@ -33,25 +35,55 @@ class StoredTable:
 
     def read(self) -> DataFrame | None:
         """The newest snapshot, or None if there is none."""
-        newest = next(filter(self._is_complete, self._versions()), None)
+        newest = next(_complete(self.folder, _versions(self.folder)), None)
         return _load(self.folder, self._schema, [newest.name]) if newest else None
 
     def replace(self, rows: DataFrame, label: str) -> DataFrame:
         """Store the rows as the table's new content, and return what is stored under the label."""
-        versions = self._versions()
-        name = next((old.name for old in versions if old.label == label and self._is_complete(old)), None)
-        if name is None:
-            name = f"{versions[0].number + 1 if versions else 1:010d}-snapshot-{label}"
-            writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            writer.parquet(f"{self.folder.path}/{name}")
-        return _load(self.folder, self._schema, [name])
+        return _load(self.folder, self._schema, [_write_once(self.folder, rows, "snapshot", label)])
 
-    def _versions(self) -> list[_Version]:
-        matches = filter(None, map(_VERSION_NAME.fullmatch, reversed(self.folder.names())))
-        return [_Version(match[0], int(match[1]), match[2]) for match in matches]
 
-    def _is_complete(self, version: _Version) -> bool:
-        return self.folder.has(f"{version.name}/_SUCCESS")
+class Amendments:
+    """The rows that jobs have added to an input table or changed in it, in layers over that input.
+
+    A row hides those with its ``key`` in the layers below. A write costs only its own rows, the input is
+    never copied, and filters reach the scan of every layer. Beyond ``max_layers``, they are merged into one.
+    """
+
+    def __init__(self, folder: Folder, schema: StructType | str, key: str, max_layers: int = 8) -> None:
+        self.folder = folder
+        self._schema = schema
+        self._key = key
+        self._max_layers = max_layers
+
+    def over(self, given: DataFrame) -> DataFrame:
+        """The given rows as they are after all amendments."""
+        return self._stacked([("additions", given), *self._layers()])
+
+    def write(self, rows: DataFrame, label: str, are_new: bool = False) -> None:
+        """Store whole rows with distinct keys. If all keys ``are_new``, readers are spared a join with them."""
+        kind, layers = "additions" if are_new else "changes", self._layers()
+        if len(layers) >= self._max_layers:
+            kind, rows = "snapshot", self._stacked([*layers, (kind, rows)])
+        _write_once(self.folder, rows, kind, label)
+
+    def _layers(self) -> list[tuple[str, DataFrame]]:
+        """The kind and rows of each layer since the last merge, the oldest first."""
+        layers = []
+        for version in _complete(self.folder, _versions(self.folder)):
+            layers.insert(0, (version.kind, _load(self.folder, self._schema, [version.name])))
+            if version.kind == "snapshot":
+                break
+        return layers
+
+    def _stacked(self, layers: list[tuple[str, DataFrame]]) -> DataFrame:
+        numbered = [(kind, rows.withColumn("_layer", F.lit(number))) for number, (kind, rows) in enumerate(layers)]
+        stack = union_all(*(rows for _, rows in numbered))
+        hiding = [rows.select(self._key, "_layer") for kind, rows in numbered if kind != "additions"]
+        if hiding:
+            is_hidden = (F.col(self._key) == F.col("_key")) & (F.col("_layer") < F.col("_above"))
+            stack = stack.join(union_all(*hiding).toDF("_key", "_above"), is_hidden, "left_anti")
+        return stack.drop("_layer")
 
 
 class KeyedTable:
@@ -129,6 +161,26 @@ class KeyedTable:
         return rows if len(parts) == 1 else last_per_key(rows, self._key, self._order)
 
 
+def _versions(folder: Folder) -> list[_Version]:
+    """The versions in the folder, the newest first."""
+    matches = filter(None, map(_VERSION_NAME.fullmatch, reversed(folder.names())))
+    return [_Version(match[0], int(match[1]), match[2], match[3]) for match in matches]
+
+
+def _complete(folder: Folder, versions: Iterable[_Version]) -> Iterator[_Version]:
+    return (version for version in versions if folder.has(f"{version.name}/_SUCCESS"))
+
+
+def _write_once(folder: Folder, rows: DataFrame, kind: str, label: str) -> str:
+    """The name of the version with this label, which is written unless it is complete already."""
+    versions = _versions(folder)
+    if done := next(_complete(folder, (version for version in versions if version.label == label)), None):
+        return done.name
+    name = f"{versions[0].number + 1 if versions else 1:010d}-{kind}-{label}"
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(f"{folder.path}/{name}")
+    return name
+
+
 def _load(folder: Folder, schema: StructType | str | None, names: Sequence[str]) -> DataFrame:
     reader = folder.spark.read.schema(schema) if schema else folder.spark.read
     return reader.parquet(*(f"{folder.path}/{name}" for name in names))

@@ -61,16 +61,19 @@ def test_the_result_holds_counters_and_the_time_of_each_phase(unbroken):
 
 def test_a_run_that_stops_again_and_again_ends_like_an_unbroken_one(spark, odd_dir, settings, unbroken, monkeypatch):
     stops = [("catalog_assets", "sync"), ("lineage_processes", "result"), ("catalog_assets", "propagate")]
-    store = Estate.store
 
-    def store_and_stop(self, table, rows, step="result"):
-        stored = store(self, table, rows, step)
-        if (table, step) in stops:
-            stops.remove((table, step))
-            raise OSError("stopped")
-        return stored
+    def stopping(write):
+        def write_and_stop(self, table, rows, step="result", **options):
+            written = write(self, table, rows, step, **options)
+            if (table, step) in stops:
+                stops.remove((table, step))
+                raise OSError("stopped")
+            return written
 
-    monkeypatch.setattr(Estate, "store", store_and_stop)
+        return write_and_stop
+
+    monkeypatch.setattr(Estate, "store", stopping(Estate.store))
+    monkeypatch.setattr(Estate, "amend", stopping(Estate.amend))
     while stops:
         with pytest.raises(OSError, match="stopped"):
             governance_run(spark, odd_dir, settings)
@@ -84,6 +87,27 @@ def test_a_run_that_stops_again_and_again_ends_like_an_unbroken_one(spark, odd_d
     assert [result["resumed"] for result in run_files(settings, "result.json")] == [True]
 
 
+def test_a_run_writes_only_the_assets_that_it_changes_and_later_input_still_counts(spark, small, settings):
+    def written():
+        layers = sorted(Path(settings.output_dir, "tables/catalog_assets").iterdir())
+        return [sorted(row.asset_name for row in spark.read.parquet(str(layer)).collect()) for layer in layers]
+
+    small.file("people.csv", "email")
+    small.table("PEOPLE", SOURCE, "email")
+    small.table("UNRELATED", SOURCE, "size")
+    small.process([path_of("people.csv")], [f"{SOURCE}/PEOPLE"])
+    governance_run(spark, small.write(), settings)
+    first_run = [["lake-main", "people.csv"], ["people.csv"], ["PEOPLE"]]
+    assert written() == first_run
+
+    small.table("LATER", SOURCE, "size")
+    data_dir = small.write()
+    governance_run(spark, data_dir, settings)
+    assert written() == [*first_run, [], [], []]
+    names = [name for (name,) in tuples_of(Estate(spark, data_dir, settings).assets, "asset_name")]
+    assert names == ["LATER", "PEOPLE", "UNRELATED", "lake-main", "people.csv"]
+
+
 def test_a_wrong_input_schema_stops_the_run_before_any_table_is_written(spark, tmp_path, settings):
     spark.range(1).write.parquet(f"{tmp_path}/input/object_listings.parquet")
     with pytest.raises(SchemaError):

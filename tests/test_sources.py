@@ -23,7 +23,7 @@ from stewardry.sources import bucket_folders
 from stewardry.sources.folder import Folder
 from stewardry.sources.schemas import SchemaError
 from stewardry.sources.scratch import materialize, shared_folder
-from stewardry.sources.stored import KeyedTable, StoredTable
+from stewardry.sources.stored import Amendments, KeyedTable, StoredTable
 from stewardry.streaming.objects import stream_object_discovery
 from stewardry.streaming.personal_data import stream_value_scan
 from tests.support import tuples_of
@@ -197,3 +197,16 @@ def test_small_upserts_neither_list_the_history_nor_rewrite_a_large_table(spark,
     assert tuples_of(table.read().groupBy("version").count()) == [(0, 49_991), (9, 9)]
     parts = table.read().inputFiles()
     assert len(parts) <= 4 and any("initial" in path for path in parts)
+
+
+@pytest.mark.parametrize("max_layers", [2, 8])
+def test_the_newest_amendment_of_a_row_counts_whether_or_not_layers_are_merged(spark, tmp_path, max_layers):
+    schema = "id bigint, text string"
+    amendments = Amendments(Folder(spark, str(tmp_path)), schema, "id", max_layers)
+    amendments.write(spark.createDataFrame([(8, "added"), (9, "added")], schema), "first", are_new=True)
+    steps = {"second": [(1, "old"), (2, None)], "third": [(1, "new"), (9, "changed")], "fourth": []}
+    for label, rows in [*steps.items(), ("second", [(1, "replayed")])]:
+        amendments.write(spark.createDataFrame(rows, schema), label)
+    (tmp_path / "0000000009-snapshot-unfinished").mkdir()
+    current = amendments.over(spark.createDataFrame([(1, "given"), (2, "given"), (3, "given")], schema))
+    assert tuples_of(current) == [(1, "new"), (2, None), (3, "given"), (8, "added"), (9, "changed")]
