@@ -2,9 +2,10 @@
 
 A line is normalised to its lower-case words without ASCII punctuation, and summed up in a SimHash
 (Charikar, 2002) that is cut into blocks. By the pigeonhole principle, hashes that differ in fewer bits
-than there are blocks agree in a whole block, and many that differ in more do too. Two lines *link* if
-they agree in a block and their edit similarity is high enough. Of each connected group, the first
-occurrence stays.
+than there are blocks agree in a whole block. That connects the closest lines cheaply, but one changed word
+already flips more bits. The rest are sought in the bands of ``line_anchors``, whose number follows from the
+similarity asked for. Two lines *link* if they meet in a block or a band and their edit similarity is high
+enough. Of each connected group, the first occurrence stays.
 """
 
 import math
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stewardry.llm.documents import KEY, keyed, let, once, restored, row_text
+from stewardry.llm.line_anchors import anchored, band_count, with_buckets
 from stewardry.operators.graph import smallest_tied
 from stewardry.operators.relational import skew_join, union_all
 from stewardry.sources.scratch import materialize, materialize_counting
@@ -41,6 +43,9 @@ _LOOKAHEAD_WORDS = 256
 _CROWD = 16
 _TILE_LINES = 256
 
+# The bands that are shuffled together. This bounds the disk in use, and changes no result.
+_BANDS_AT_ONCE = 8
+
 
 @dataclass(frozen=True)
 class LineMatch:
@@ -48,7 +53,7 @@ class LineMatch:
 
     Attributes:
         min_similarity: One less the edit distance of the normalised lines over the longer one's length.
-        blocks: More blocks find more of the similar lines, at proportional cost.
+        blocks: Of the SimHash. More blocks connect more lines before the bands are searched.
         block_bits: A multiple of 7 up to 56. Keep it well above log2 of the number of lines.
     """
 
@@ -87,9 +92,9 @@ def _cleared(rows: DataFrame, match: LineMatch) -> DataFrame:
 
     repeated = _hashed(lines.where(F.col("uses") > 1))
     copies = occurrences.join(repeated, wording).where(F.col("place") != F.col("line"))
-    entries = _sharing_a_block(lines, wording[1:])
-    links = _links(entries, _normalised_texts(entries, rows), match.min_similarity)
-    removed = copies.select("place.*").union(smallest_tied(links).select("name.*"))
+    closest = smallest_tied(_links(_sharing_a_block(lines, wording[1:]), rows, match.min_similarity))
+    further = _links(_sharing_a_band(lines, closest, rows, match.min_similarity), rows, match.min_similarity)
+    removed = copies.select("place.*").union(smallest_tied(union_all(closest, further)).select("name.*"))
     gone = removed.groupBy(*KEY).agg(F.collect_set("line_no").alias("gone"))
 
     def without_gone(split: Column) -> Column:
@@ -159,6 +164,21 @@ def _sharing_a_block(lines: DataFrame, blocks: list[str]) -> DataFrame:
     return materialize(entries.join(_hashed(shared), "bucket", "left_semi"))
 
 
+def _sharing_a_band(lines: DataFrame, ties: DataFrame, rows: DataFrame, min_similarity: float) -> DataFrame:
+    """Each ``line`` in each ``bucket`` of a band, unless the ties connect all lines of that bucket already."""
+    roots = _hashed(ties.select(F.col("name").alias("line"), "root"))
+    anchors = anchored(_normalised_texts(lines, rows), min_similarity).join(roots, "line", "left")
+    anchors = materialize(anchors.withColumn("family", F.xxhash64(F.coalesce("root", "line"))).drop("root"))
+
+    bands = range(band_count(min_similarity))
+    found = [lines.select("line", F.lit(0).cast("bigint").alias("bucket")).limit(0)]
+    for start in bands[::_BANDS_AT_ONCE]:
+        entries = with_buckets(anchors, bands[start : start + _BANDS_AT_ONCE], min_similarity)
+        mixed = entries.groupBy("bucket").agg((F.min("family") != F.max("family")).alias("mixed")).where("mixed")
+        found.append(materialize(skew_join(entries.select("line", "bucket"), _hashed(mixed), ["bucket"], "left_semi")))
+    return materialize(union_all(*found).hint("rebalance"))
+
+
 def _normalised_texts(entries: DataFrame, rows: DataFrame) -> DataFrame:
     """Each ``line`` of the entries with its normalised ``text``."""
     wanted = entries.groupBy("line.doc_id", "line.variant").agg(F.collect_set("line.line_no").alias("wanted"))
@@ -171,10 +191,10 @@ def _normalised_texts(entries: DataFrame, rows: DataFrame) -> DataFrame:
         return F.transform("wanted", normalised)
 
     holding = rows.join(_hashed(wanted), KEY)
-    return materialize(holding.select(F.inline_outer(let(F.split(row_text(), "\n"), picked))))
+    return holding.select(F.inline_outer(let(F.split(row_text(), "\n"), picked)))
 
 
-def _links(entries: DataFrame, texts: DataFrame, min_similarity: float) -> DataFrame:
+def _links(entries: DataFrame, rows: DataFrame, min_similarity: float) -> DataFrame:
     """Enough verified links, from ``name`` to an earlier ``root``, to connect all lines that link.
 
     Every line is compared with a pivot, the first of its bucket. Those that match it are connected already.
@@ -182,6 +202,7 @@ def _links(entries: DataFrame, texts: DataFrame, min_similarity: float) -> DataF
     gets a pivot of its own instead, drawn by lot so that it falls into a large family if there is one,
     for as long as that settles a tenth of them.
     """
+    texts = materialize(_normalised_texts(entries, rows))
     line, other = F.col("line"), F.col("other")
     is_stray, is_crowded = ~F.col("similar"), F.col("strays") > _CROWD
     tallies = F.count_if("similar").alias("matching"), F.count_if(is_stray).alias("strays")

@@ -1,15 +1,13 @@
-"""Line deduplication, against a plain SimHash and comparing every two lines."""
+"""Line deduplication, against the edit similarity of every two lines."""
 
 import random
 import re
 import string
-import struct
 from collections import Counter
 from itertools import combinations
 
 import duckdb
 import pytest
-from xxhash import xxh64_intdigest
 
 from stewardry.llm.fuzzy_lines import LineMatch, drop_repeated_lines, remove_repeated_lines
 from tests.llm import corpora
@@ -21,19 +19,6 @@ def normalised(line):
     return " ".join(re.findall(rf"[^{re.escape(string.punctuation)}\x00-\x20\x7f]+", line.lower()))
 
 
-def blocks_of(line, match):
-    """The blocks of a SimHash whose bits are numbered as the operator packs them."""
-    words = [struct.pack("<Q", xxh64_intdigest(word.encode(), 42)) for word in set(line.split(" "))]
-
-    def bit(number):
-        (seed, shift), counter = divmod(number // 7, 9), number % 7
-        start = xxh64_intdigest(struct.pack("<i", seed), 42)
-        return 2 * sum(xxh64_intdigest(word, start) >> shift + 9 * counter & 1 for word in words) > len(words)
-
-    width = match.block_bits
-    return {(block, *map(bit, range(block * width, (block + 1) * width))) for block in range(match.blocks)}
-
-
 def by_brute_force(texts, match):
     def similar(one, other):
         distance = duckdb.execute("SELECT levenshtein(?, ?)", [one.replace("é", "E"), other.replace("é", "E")])
@@ -41,8 +26,7 @@ def by_brute_force(texts, match):
 
     lines = {(doc, at): line for doc, text in enumerate(texts) for at, line in enumerate(text.split("\n"))}
     worded = {place: normal for place, line in lines.items() if (normal := normalised(line))}
-    blocks = {place: blocks_of(line, match) for place, line in worded.items()}
-    links = [(a, b) for a, b in combinations(worded, 2) if blocks[a] & blocks[b] and similar(worded[a], worded[b])]
+    links = [(a, b) for a, b in combinations(worded, 2) if similar(worded[a], worded[b])]
     staying = [place for place, least in least_connected(list(lines), links).items() if place == least]
     return ["\n".join(lines[place] for place in staying if place[0] == doc) for doc in range(len(texts))]
 
@@ -76,6 +60,28 @@ def test_most_lightly_edited_paragraphs_go_and_unrelated_ones_stay(spark):
     assert rest[100:].count("") >= 70
 
 
+def test_changed_words_typos_and_shifts_are_found_down_to_the_least_similarity(spark):
+    chance = random.Random(11)
+
+    def reworded(line):
+        return edited(line, line, (line.count(" ") + 1) // 6)
+
+    def mistyped(line):
+        places = set(chance.sample(range(len(line)), len(line) // 9))
+        return "".join("x" if place in places else letter for place, letter in enumerate(line))
+
+    def shifted(line):
+        return line[len(line) // 6 :]
+
+    # Corrupted lines that are made up for the test.
+    originals = [prose(seed, chance.randrange(6, 30)) for seed in range(60)]
+    texts = [*originals, *([reworded, mistyped, shifted][at // 20](line) for at, line in enumerate(originals))]
+    rest, expected = cleared(spark, texts), by_brute_force(texts, LineMatch())
+    assert all(found == wanted for found, wanted in zip(rest, expected, strict=True) if wanted)
+    for start in (60, 80, 100):
+        assert rest[start : start + 20].count("") >= 0.9 * expected[start : start + 20].count("") > 15
+
+
 def test_odd_and_very_long_texts(spark):
     long, many = prose(1, 60_000, 10**6), "\n".join(prose(seed, 6) for seed in range(5000))
     rest = cleared(spark, [*ODD_TEXTS, long, f"{long} a", many, f"{many}\nnew"])
