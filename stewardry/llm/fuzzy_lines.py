@@ -71,8 +71,7 @@ def remove_repeated_lines(documents: DataFrame, match: LineMatch = LineMatch())
 
     Lines end at ``\\n``. The occurrence that stays is the first by ``doc_id`` and place. Lines without a
     word always stay, a null text stays null, and a document that loses all its lines stays with an empty
-    text. Repeated rows all get the result of one. A line of over 511 distinct words is hashed in equal
-    stretches, any of which may find it a partner; it is still compared as a whole.
+    text. Repeated rows all get the result of one. A line of any size is hashed and compared as a whole.
     """
     cleared = _cleared(keyed(documents), match)
     return restored(cleared, text=F.col("rest"), n_removed_lines=F.zeroifnull(F.array_size("gone")).cast("bigint"))
@@ -86,7 +85,7 @@ def drop_repeated_lines(documents: DataFrame, match: LineMatch = LineMatch()) ->
 
 def _cleared(rows: DataFrame, match: LineMatch) -> DataFrame:
     """Each ``row`` with the numbers of the lines that are ``gone``, if any, and the ``rest`` of its text."""
-    occurrences = materialize(_simhashes(rows, match.blocks, match.block_bits // _COUNTERS))
+    occurrences = _simhashes(rows, match.blocks, match.block_bits // _COUNTERS)
     wording = ["fingerprint", *(f"block_{number}" for number in range(match.blocks))]
     lines = materialize(occurrences.groupBy(*wording).agg(F.min("place").alias("line"), F.count("*").alias("uses")))
 
@@ -117,7 +116,10 @@ def _words(line: Column) -> Column:
 
 
 def _simhashes(rows: DataFrame, blocks: int, sums_per_block: int) -> DataFrame:
-    """The ``place`` of each line that has words, with their ``fingerprint`` and the blocks of their SimHash."""
+    """The ``place`` of each line that has words, with their ``fingerprint`` and the blocks of their SimHash.
+
+    More votes than a counter holds are counted in stretches, whose counts are added up before any majority is taken.
+    """
     lines = rows.select(*KEY, F.posexplode_outer(F.split(row_text(), "\n")).alias("line_no", "line"))
     hashed = lines.select(*KEY, "line_no", F.transform(_words(F.col("line")), lambda w: F.xxhash64(w)).alias("words"))
     distinct = hashed.select(
@@ -151,9 +153,33 @@ def _simhashes(rows: DataFrame, blocks: int, sums_per_block: int) -> DataFrame:
 
     seeds = range((blocks * sums_per_block - 1) // _COUNTER_WIDTH + 1)
     turnout = F.least(F.size("voters") - first_voter, F.lit(_BALLOT_WORDS)).alias("turnout")
-    ballots = ballots.select(*line, stretch, turnout, *starmap(bits, product(seeds, range(_BALLOT_WORDS))))
-    counted = ballots.groupBy(*line, "stretch").agg(*map(block, range(blocks)))
-    return counted.withColumn("place", F.struct(*KEY, "line_no")).drop(*KEY, "line_no", "stretch")
+    is_long = (F.size("voters") > _MOST_VOTES).alias("is_long")
+    ballots = ballots.select(*line, stretch, is_long, turnout, *starmap(bits, product(seeds, range(_BALLOT_WORDS))))
+    sums = F.when(F.col("is_long"), F.array(*map(votes, range(blocks * sums_per_block)))).alias("sums")
+    counted = ballots.groupBy(*line, "stretch", "is_long").agg(
+        *map(block, range(blocks)), sums, F.sum("turnout").alias("turnout")
+    )
+    counted = materialize(counted.withColumn("place", F.struct(*KEY, "line_no")).drop(*KEY, "line_no", "stretch"))
+    short = counted.where(~F.col("is_long")).drop("is_long", "sums", "turnout")
+    return union_all(short, materialize(_pooled(counted.where("is_long"), blocks, sums_per_block)))
+
+
+def _pooled(stretches: DataFrame, blocks: int, sums_per_block: int) -> DataFrame:
+    """The blocks of each line, from the ``sums`` of all its stretches, added up with 64 bits for every counter."""
+    line, number = ["place", "fingerprint"], F.col("number")
+
+    def majority(shift: int) -> Column:
+        votes = F.sum(F.shiftrightunsigned("sum", shift).bitwiseAND(_MOST_VOTES))
+        return F.shiftleft((2 * votes > F.sum("turnout")).cast("bigint"), shift)
+
+    def block(index: int) -> Column:
+        part = F.call_function("shiftleft", F.col("majorities"), number % sums_per_block)
+        return F.bit_or(F.when(F.floor(number / sums_per_block) == index, part)).alias(f"block_{index}")
+
+    sums = stretches.select(*line, "turnout", F.posexplode("sums").alias("number", "sum"))
+    majorities = reduce(add, (majority(_COUNTER_WIDTH * counter) for counter in range(_COUNTERS)))
+    decided = sums.groupBy(*line, "number").agg(majorities.alias("majorities"))
+    return decided.groupBy(*line).agg(*map(block, range(blocks)))
 
 
 def _sharing_a_block(lines: DataFrame, blocks: list[str]) -> DataFrame:

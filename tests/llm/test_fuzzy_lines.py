@@ -3,13 +3,16 @@
 import random
 import re
 import string
+import struct
 from collections import Counter
 from itertools import combinations
 
 import duckdb
 import pytest
+from xxhash import xxh64_intdigest
 
-from stewardry.llm.fuzzy_lines import LineMatch, drop_repeated_lines, remove_repeated_lines
+from stewardry.llm.documents import keyed
+from stewardry.llm.fuzzy_lines import LineMatch, _simhashes, drop_repeated_lines, remove_repeated_lines
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, edited, least_connected, prose
 from tests.support import rows_moved, rows_of
@@ -19,6 +22,19 @@ def normalised(line):
     return " ".join(re.findall(rf"[^{re.escape(string.punctuation)}\x00-\x20\x7f]+", line.lower()))
 
 
+def blocks_of(line, match):
+    """The blocks of a SimHash whose bits are numbered as the operator packs them."""
+    words = [struct.pack("<Q", xxh64_intdigest(word.encode(), 42)) for word in set(line.split(" "))]
+
+    def bit(number):
+        (seed, shift), counter = divmod(number // 7, 9), number % 7
+        start = xxh64_intdigest(struct.pack("<i", seed), 42)
+        return 2 * sum(xxh64_intdigest(word, start) >> shift + 9 * counter & 1 for word in words) > len(words)
+
+    width = match.block_bits
+    return {(block, *map(bit, range(block * width, (block + 1) * width))) for block in range(match.blocks)}
+
+
 def by_brute_force(texts, match):
     def similar(one, other):
         distance = duckdb.execute("SELECT levenshtein(?, ?)", [one.replace("é", "E"), other.replace("é", "E")])
@@ -82,6 +98,16 @@ def test_changed_words_typos_and_shifts_are_found_down_to_the_least_similarity(s
         assert rest[start : start + 20].count("") >= 0.9 * expected[start : start + 20].count("") > 15
 
 
+def test_a_line_of_any_size_has_one_simhash_over_all_its_words(spark):
+    match, texts = LineMatch(), [" ".join(map(corpora.word, range(n))) for n in (1, 28, 511, 512, 1022, 1023, 3000)]
+    hashed = _simhashes(keyed(documents(spark, enumerate(texts))), match.blocks, match.block_bits // 7).collect()
+    assert sorted(row.place.doc_id for row in hashed) == list(range(len(texts)))
+    shifts = [bit // 7 + 9 * (bit % 7) for bit in range(match.block_bits)]
+    for row in hashed:
+        blocks = {(n, *(row[f"block_{n}"] >> shift & 1 for shift in shifts)) for n in range(match.blocks)}
+        assert blocks == blocks_of(texts[row.place.doc_id], match)
+
+
 def test_odd_and_very_long_texts(spark):
     long, many = prose(1, 60_000, 10**6), "\n".join(prose(seed, 6) for seed in range(5000))
     rest = cleared(spark, [*ODD_TEXTS, long, f"{long} a", many, f"{many}\nnew"])
