@@ -18,6 +18,7 @@ WIDE_LIMIT = 16
 
 _INHERITED = ["has_pii", "pii_types", *RATING_COLUMNS, "confidence"]
 _ENDS = ("inputs", "outputs")
+_PASSAGE = ["process_id", "direction"]
 _ORDERS = {"last": OBJECT_KEY, "most_sensitive": ["rank", *OBJECT_KEY]}
 
 
@@ -40,8 +41,9 @@ class Neighbors:
         self._live = self._targets.select("other", F.lit(True).alias("is_live")).distinct()
 
         links, is_wide = graph.links(processes, ASSET_PROCESS), F.least(*map(F.size, _ENDS)) > wide_limit
+        self._passages = graph.both_ways(links, *_ENDS)
         wide, self._wide_count = materialize_counting(links.where(is_wide))
-        self._wide = graph.both_ways(wide, *_ENDS).withColumn("passage", F.struct("process_id", "direction"))
+        self._wide = graph.both_ways(wide, *_ENDS).withColumn("passage", F.struct(*_PASSAGE))
         narrow = graph.both_ways(links.where(~is_wide), *_ENDS).withColumn("name", F.explode("inputs"))
         pairs = skew_join(narrow, self._origins, ["name"], "left_semi").withColumn("other", F.explode("outputs"))
         pair = ["name", "direction", "other"]
@@ -50,11 +52,20 @@ class Neighbors:
         distinct = pairs.select(*pair).where(F.col("name") != F.col("other")).distinct()
         self._pairs = materialize(self._with_liveness(distinct))
 
-    def failures(self) -> DataFrame:
-        """The neighbors that are no active asset, each with its origins or, across a wide process, the leading ones."""
-        failed = self._pairs.where(~F.col("is_live")).join(self._origins, "name")
-        names_as_given = {"name": "qualified_name", "other": "neighbor_qn"}
-        return failed.select(*OBJECT_KEY, "name", "direction", "other").withColumnsRenamed(names_as_given)
+    def failures(self) -> tuple[DataFrame, DataFrame]:
+        """By ``process_id`` and ``direction``: the neighbors that are no active asset, and the origins facing them.
+
+        Joined on these two columns, the distinct rows with two different names are all the failed pairs.
+        """
+        entering = self._passages.select(*_PASSAGE, F.explode("inputs").alias("name"))
+        leaving = self._passages.select(*_PASSAGE, F.explode("outputs").alias("other"))
+        origins = materialize(skew_join(entering, self._origins.select(*OBJECT_KEY, "name"), ["name"]))
+        dead = materialize(self._with_liveness(leaving).where(~F.col("is_live")))
+        neighbor_qn, qualified_name = F.col("other").alias("neighbor_qn"), F.col("name").alias("qualified_name")
+        return (
+            _facing_another(dead, "other", origins, "name").select(*_PASSAGE, neighbor_qn),
+            _facing_another(origins, "name", dead, "other").select(*_PASSAGE, *OBJECT_KEY, qualified_name),
+        )
 
     def inherited(self, winner: str = "last") -> DataFrame:
         """Per active asset among the neighbors: the classification of its ``last`` or ``most_sensitive`` origin.
@@ -157,6 +168,12 @@ def inherited_column_types(columns: DataFrame, processes: DataFrame) -> DataFram
     )
 
 
+def _facing_another(near: DataFrame, own: str, far: DataFrame, partner: str) -> DataFrame:
+    """The rows on the near side of passages whose far side holds a ``partner`` other than their ``own`` name."""
+    span = far.groupBy(*_PASSAGE).agg(F.min(partner).alias("least"), F.max(partner).alias("greatest"))
+    return skew_join(near, span, _PASSAGE).where((F.col(own) != F.col("least")) | (F.col(own) != F.col("greatest")))
+
+
 def _unpaired(
     near: DataFrame, far: DataFrame, paired: DataFrame, own: str, partner: list[str], kinds: Sequence[str]
 ) -> DataFrame:

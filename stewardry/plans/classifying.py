@@ -52,6 +52,7 @@ def classification_propagation(spark: SparkSession, data_dir: str, settings: Set
     """Copy each sensitive object's classification to its direct neighbors in the stored lineage.
 
     Stores ``catalog_assets``, and the neighbors that are no active asset in ``propagation_failures``.
+    Their origins are in ``propagation_failure_origins``, under the same ``process_id`` and ``direction``.
     """
     estate = Estate(spark, data_dir, settings)
     _, inherited = propagate(estate, views.sensitive_objects(estate))
@@ -92,7 +93,9 @@ def model_insights(estate: Estate, objects: DataFrame) -> DataFrame:
 def propagate(estate: Estate, classified: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Store the objects' classifications on their neighbors. Returns each object's counts, and what each asset got."""
     neighbors = propagation.Neighbors(classified, estate.processes, estate.assets)
-    estate.store("propagation_failures", neighbors.failures())
+    dead, origins = neighbors.failures()
+    estate.store("propagation_failures", dead)
+    estate.store("propagation_failure_origins", origins)
     inherited = estate.store("inherited_classifications", neighbors.inherited(estate.settings.winning_origin))
     updated = write_back.reclassified_assets(estate.assets, inherited, estate.settings.now)
     estate.amend("catalog_assets", updated, "propagate")

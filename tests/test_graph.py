@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stewardry import Estate, views
 from stewardry.operators import graph, impact
 from stewardry.operators.propagation import Neighbors
+from stewardry.plans.classifying import propagate
 from tests.support import SOURCE, path_of, rows_moved, tuples_of
 
 
@@ -135,6 +136,23 @@ def test_wide_processes_give_the_neighbors_of_all_their_pairs(spark, small):
         assert tuples_of(shared.inherited(winner)) == tuples_of(paired.inherited(winner))
 
 
+@pytest.mark.parametrize("width", [16, 17])
+def test_every_failed_pair_can_be_recovered_at_any_width(spark, small, settings, width):
+    keys, dead = ([f"{number:02}.{ending}" for number in range(width)] for ending in ("csv", "gone"))
+    for key in keys:
+        small.file(key, "email")
+    paths = list(map(path_of, keys))
+    small.process(paths, dead)
+    small.process(paths[:1], paths[:1])
+    estate = Estate(spark, small.write(), settings)
+    counts, _ = propagate(estate, views.sensitive_objects(estate))
+    failures = estate.stored("propagation_failures")
+    assert tuples_of(failures, "neighbor_qn") == [(name,) for name in dead]
+    pairs = failures.join(estate.stored("propagation_failure_origins"), ["process_id", "direction"])
+    assert tuples_of(pairs, "qualified_name", "neighbor_qn") == [(path, name) for path in paths for name in dead]
+    assert tuples_of(counts, "failed") == [(width,)] * width
+
+
 def test_a_thousand_objects_are_not_paired_with_a_thousand_neighbors(spark, small):
     keys = [f"{number:03}.csv" for number in range(1000)]
     for key in keys:
