@@ -36,13 +36,16 @@ def blocks_of(line, match):
 
 
 def by_brute_force(texts, match):
-    def similar(one, other):
-        distance = duckdb.execute("SELECT levenshtein(?, ?)", [one.replace("é", "E"), other.replace("é", "E")])
-        return distance.fetchone()[0] <= max(len(one), len(other)) * (1 - match.min_similarity) + 1e-9
-
     lines = {(doc, at): line for doc, text in enumerate(texts) for at, line in enumerate(text.split("\n"))}
     worded = {place: normal for place, line in lines.items() if (normal := normalised(line))}
-    links = [(a, b) for a, b in combinations(worded, 2) if similar(worded[a], worded[b])]
+    similar = duckdb.connect().execute(
+        """WITH lines AS (FROM unnest(?::varchar[]) WITH ORDINALITY AS t(line, n))
+        SELECT a.n - 1, b.n - 1 FROM lines a JOIN lines b ON a.n < b.n
+        WHERE levenshtein(a.line, b.line) <= greatest(length(a.line), length(b.line)) * ?::double + 1e-9""",
+        [[line.replace("é", "E") for line in worded.values()], 1 - match.min_similarity],
+    )
+    places = list(worded)
+    links = [(places[a], places[b]) for a, b in similar.fetchall()]
     staying = [place for place, least in least_connected(list(lines), links).items() if place == least]
     return ["\n".join(lines[place] for place in staying if place[0] == doc) for doc in range(len(texts))]
 
