@@ -11,6 +11,7 @@ import duckdb
 import pytest
 from xxhash import xxh64_intdigest
 
+from stewardry.llm import fuzzy_lines
 from stewardry.llm.documents import keyed
 from stewardry.llm.fuzzy_lines import LineMatch, _simhashes, drop_repeated_lines, remove_repeated_lines
 from tests.llm import corpora
@@ -159,3 +160,18 @@ def test_a_stray_joins_a_crowd_through_its_one_similar_member(spark):
     crowd = [line(places) for places in list(combinations(range(38), 2))[:300]]
     first, bridge, stray, beyond = line(()), line(range(9)), line(range(18)), line(range(38))
     assert list(filter(None, cleared(spark, [first, *crowd, bridge, stray, beyond]))) == [first, beyond]
+
+
+def test_lines_that_share_a_band_by_chance_are_not_compared_by_their_texts(spark, monkeypatch):
+    judged, compared = fuzzy_lines._judged, set()
+
+    def recording(pairs, *arguments):
+        compared.update(map(frozenset, pairs.select("line", "other").collect()))
+        return judged(pairs, *arguments)
+
+    monkeypatch.setattr(fuzzy_lines, "_judged", recording)
+    chance = random.Random(2)
+    unrelated = ["".join(chance.choices("abcde", k=120)) for _ in range(2000)]
+    rest = cleared(spark, [*unrelated, *(line[:100] for line in unrelated[:20])])
+    assert rest == [*unrelated, *[""] * 20]
+    assert len(compared) < 60
