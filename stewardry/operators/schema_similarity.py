@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from stewardry.functions.attributes import TABLE, is_active
 from stewardry.functions.text import ColumnOrName, without
 from stewardry.operators.relational import explode_numbered, skew_join
+from stewardry.session import shuffled_joins
 from stewardry.sources.schemas import OBJECT_KEY
 from stewardry.sources.scratch import materialize
 
@@ -31,15 +32,17 @@ _BOUNDS = (2.0, 0.85, 0.7, MIN_SIMILARITY)
 def suggest_tables(files: DataFrame, assets: DataFrame, columns: DataFrame, connection: str) -> DataFrame:
     """Per file with a ``header``: the connection's most similar active table, if one is similar enough."""
     names = F.array_except(F.transform("header", _normalized), F.array(F.lit("")))
-    files = materialize(files.select(*OBJECT_KEY, names.alias("names")))
-    in_files = files.select(*OBJECT_KEY, F.size("names").alias("file_size"), F.explode("names").alias("name"))
-    in_tables = materialize(_table_names(assets, columns, connection))
-
-    file_sets = materialize(_shared_sets(in_files, in_tables, "file_size"))
-    table_sets = materialize(_table_sets(in_tables, in_files))
-    best = _best_tables(file_sets.drop(*OBJECT_KEY).distinct(), table_sets)
-    suggested = skew_join(file_sets, best, ["shared", "file_size"])
-    return files.join(suggested, OBJECT_KEY, "left").select(*OBJECT_KEY, "candidate_asset_id", "similarity")
+    with shuffled_joins(files.sparkSession):
+        files = materialize(files.select(*OBJECT_KEY, names.alias("names")))
+        in_files = files.select(*OBJECT_KEY, F.size("names").alias("file_size"), F.explode("names").alias("name"))
+        in_tables = materialize(_table_names(assets, columns, connection))
+
+        file_sets = materialize(_shared_sets(in_files, in_tables, "file_size"))
+        table_sets = materialize(_table_sets(in_tables, in_files))
+        best = _best_tables(file_sets.drop(*OBJECT_KEY).distinct(), table_sets)
+        suggested = skew_join(file_sets, best, ["shared", "file_size"])
+        answered = files.join(suggested, OBJECT_KEY, "left")
+        return materialize(answered.select(*OBJECT_KEY, "candidate_asset_id", "similarity"))
 
 
 def _normalized(name: ColumnOrName) -> Column:

@@ -92,6 +92,27 @@ def rows_moved(spark: SparkSession) -> Iterator[list[int]]:
         moved += [stage.shuffleWriteRecords() + stage.outputRecords() for stage in stages]
 
 
+@contextmanager
+def _jobs_run(spark: SparkSession) -> Iterator[list[int]]:
+    context, tag, jobs = spark.sparkContext, uuid4().hex, []
+    context.addJobTag(tag)
+    try:
+        yield jobs
+    finally:
+        context.removeJobTag(tag)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs += context._jsc.sc().statusTracker().getJobIdsForTag(tag)
+
+
+@contextmanager
+def broadcasts_made(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds its jobs that gathered a table to broadcast it."""
+    store, found = spark.sparkContext._jsc.sc().statusStore(), []
+    with _jobs_run(spark) as jobs:
+        yield found
+    found += [job for job in jobs if "broadcast exchange" in store.job(job).jobTags().mkString()]
+
+
 def json_lines(folder: Path) -> list[dict]:
     """The documents in a folder that Spark wrote as JSON."""
     return [json.loads(line) for part in folder.glob("*.json") for line in part.read_bytes().splitlines()]

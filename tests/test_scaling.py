@@ -11,7 +11,7 @@ from stewardry.operators import file_schema, numbering
 from stewardry.operators.fuzzy_match import FuzzyMatch
 from stewardry.operators.relational import skew_join
 from stewardry.operators.substring import aggregate_containing
-from tests.support import assert_same_rows, defined_rows, rows_of, shared_tables, tuples_of
+from tests.support import assert_same_rows, broadcasts_made, defined_rows, rows_of, shared_tables, tuples_of
 
 QUERIES = {name: query for name, query in commands().items() if ".queries." in query.__module__}
 
@@ -123,3 +123,9 @@ def test_a_value_scan_shuffles_no_line_text(spark, odd_dir, plan_of):
     steps = plan_of(QUERIES["column_value_scan"](spark, odd_dir)).split("\n\n")
     shuffles = [step for step in steps if step.split("\n")[0].endswith(") Exchange")]
     assert shuffles and not any("line_text" in step for step in shuffles)
+
+
+def test_similar_schemas_are_found_without_a_broadcast(spark, odd_dir):
+    with broadcasts_made(spark) as broadcasts:
+        assert rows_of(commands()["similar_schema_candidates"](spark, odd_dir))
+    assert not broadcasts
