@@ -113,6 +113,19 @@ def broadcasts_made(spark: SparkSession) -> Iterator[list[int]]:
     found += [job for job in jobs if "broadcast exchange" in store.job(job).jobTags().mkString()]
 
 
+@contextmanager
+def rows_received(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that, after the block, holds the rows which each of its tasks read from a shuffle."""
+    store, tracker, received = spark.sparkContext._jsc.sc().statusStore(), spark.sparkContext.statusTracker(), []
+    with _jobs_run(spark) as jobs:
+        yield received
+    for job in jobs:
+        for stage in filter(None, map(tracker.getStageInfo, tracker.getJobInfo(job).stageIds)):
+            tasks = store.taskList(stage.stageId, stage.currentAttemptId, max(stage.numTasks, 1))
+            metrics = (tasks.apply(number).taskMetrics() for number in range(tasks.size()))
+            received += [task.get().shuffleReadMetrics().recordsRead() for task in metrics if task.isDefined()]
+
+
 def json_lines(folder: Path) -> list[dict]:
     """The documents in a folder that Spark wrote as JSON."""
     return [json.loads(line) for part in folder.glob("*.json") for line in part.read_bytes().splitlines()]
