@@ -10,6 +10,7 @@ from stewardry.functions.attributes import ASSET_PROCESS, COLUMN_PROCESS, is_act
 from stewardry.operators import graph
 from stewardry.operators.classification import RATING_COLUMNS
 from stewardry.operators.relational import last_per_key, skew_join, union_all
+from stewardry.session import shuffled_joins
 from stewardry.sources.schemas import OBJECT_KEY
 from stewardry.sources.scratch import materialize, materialize_counting
 
@@ -50,7 +51,8 @@ class Neighbors:
         if self._wide_count:
             pairs = pairs.select(*pair).union(self._leaders().join(self._side("outputs", "other"), "passage")[pair])
         distinct = pairs.select(*pair).where(F.col("name") != F.col("other")).distinct()
-        self._pairs = materialize(self._with_liveness(distinct))
+        with shuffled_joins(assets.sparkSession):
+            self._pairs = materialize(self._with_liveness(distinct))
 
     def failures(self) -> tuple[DataFrame, DataFrame]:
         """By ``process_id`` and ``direction``: the neighbors that are no active asset, and the origins facing them.
@@ -104,7 +106,7 @@ class Neighbors:
             "failed": ~F.col("is_live"),
         }
         sums = (F.sum(F.when(holds, F.col("count"))).alias(name) for name, holds in conditions.items())
-        counted = self._origins.join(tallies.groupBy("name").agg(*sums), "name", "left")
+        counted = self._origins.join(tallies.groupBy("name").agg(*sums).hint("merge"), "name", "left")
         return counted.select(*OBJECT_KEY, F.col("name").alias("qualified_name"), *conditions).fillna(0)
 
     def _side(self, side: str, name: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from stewardry.operators import catalog, classification, discovery, file_schema, table_lineage
+from stewardry.session import shuffled_joins
 from stewardry.sources.estate import Estate
 from stewardry.sources.schemas import OBJECT_KEY
 from stewardry.sources.scratch import materialize
@@ -40,4 +41,5 @@ def classified_by_model(estate: Estate) -> DataFrame:
 
 def sensitive_objects(estate: Estate) -> DataFrame:
     """The named objects in which the rules find personal data, computed once."""
-    return materialize(classification.classify_by_rules(named_objects(estate)).drop("header")).where("has_pii")
+    with shuffled_joins(estate.spark):
+        return materialize(classification.classify_by_rules(named_objects(estate)).drop("header")).where("has_pii")

@@ -129,3 +129,10 @@ def test_similar_schemas_are_found_without_a_broadcast(spark, odd_dir):
     with broadcasts_made(spark) as broadcasts:
         assert rows_of(commands()["similar_schema_candidates"](spark, odd_dir))
     assert not broadcasts
+
+
+def test_classifications_are_propagated_without_a_broadcast(spark, odd_dir):
+    with broadcasts_made(spark) as broadcasts:
+        rows = rows_of(commands()["classification_propagation"](spark, odd_dir))
+    assert_same_rows(rows, defined_rows("classification_propagation", odd_dir))
+    assert not broadcasts
