@@ -14,6 +14,7 @@ from xxhash import xxh64_intdigest
 from stewardry.llm import fuzzy_lines
 from stewardry.llm.documents import keyed
 from stewardry.llm.fuzzy_lines import LineMatch, _simhashes, drop_repeated_lines, remove_repeated_lines
+from stewardry.sources.scratch import scratch_folder
 from tests.llm import corpora
 from tests.llm.corpora import ODD_TEXTS, documents, edited, least_connected, prose
 from tests.support import rows_moved, rows_of
@@ -175,3 +176,21 @@ def test_lines_that_share_a_band_by_chance_are_not_compared_by_their_texts(spark
     rest = cleared(spark, [*unrelated, *(line[:100] for line in unrelated[:20])])
     assert rest == [*unrelated, *[""] * 20]
     assert len(compared) < 60
+
+
+def test_only_the_result_stays_on_disk(spark):
+    folder, texts = scratch_folder(spark), [prose(seed, 30) for seed in range(300)]
+    before = set(folder.names())
+    assert cleared(spark, [*texts, edited(texts[0], 0, 1)]) == [*texts, ""]
+    assert len(set(folder.names()) - before) == 1
+
+
+def test_many_pairs_are_all_judged_in_portions_that_follow_the_number_of_lines(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_PAIRS_AT_ONCE", 1)
+    lines = [(n, "ab"[n % 2] * 10 + str(n)) for n in range(9)]
+    texts = spark.createDataFrame(lines, "line bigint, text string")
+    pairs = list(combinations(range(len(lines)), 2))
+    twice = spark.createDataFrame(pairs * 2, "line bigint, other bigint")
+    verdicts = fuzzy_lines._judged(twice, texts, len(lines), 0.8)
+    assert sorted(row[:3] for row in verdicts.collect()) == [(a, b, a % 2 == b % 2) for a, b in pairs]
+    assert len({path.rpartition("/")[0] for path in verdicts.inputFiles()}) == len(pairs) / len(lines)

@@ -22,7 +22,7 @@ from stewardry.settings import NOW_VARIABLE, SettingsError
 from stewardry.sources import bucket_folders
 from stewardry.sources.folder import Folder
 from stewardry.sources.schemas import SchemaError
-from stewardry.sources.scratch import materialize, shared_folder
+from stewardry.sources.scratch import materialize, scratch_folder, shared_folder, workspace
 from stewardry.sources.stored import Amendments, KeyedTable, StoredTable
 from stewardry.streaming.objects import stream_object_discovery
 from stewardry.streaming.personal_data import stream_value_scan
@@ -210,3 +210,16 @@ def test_the_newest_amendment_of_a_row_counts_whether_or_not_layers_are_merged(s
     (tmp_path / "0000000009-snapshot-unfinished").mkdir()
     current = amendments.over(spark.createDataFrame([(1, "given"), (2, "given"), (3, "given")], schema))
     assert tuples_of(current) == [(1, "new"), (2, None), (3, "given"), (8, "added"), (9, "changed")]
+
+
+def test_a_workspace_removes_only_its_own_tables_even_after_an_error(spark):
+    folder, earlier = scratch_folder(spark), materialize(spark.range(1))
+    before = set(folder.names())
+    with pytest.raises(ZeroDivisionError), workspace(spark) as keep:
+        with workspace(spark) as hand_on:
+            handed = hand_on(materialize(spark.range(3)))
+        kept = keep(handed)
+        raise ZeroDivisionError
+    later = materialize(spark.range(2))
+    assert len(set(folder.names()) - before) == 2
+    assert [rows.count() for rows in (earlier, later, kept)] == [1, 2, 3]
