@@ -223,3 +223,21 @@ def test_a_workspace_removes_only_its_own_tables_even_after_an_error(spark):
     later = materialize(spark.range(2))
     assert len(set(folder.names()) - before) == 2
     assert [rows.count() for rows in (earlier, later, kept)] == [1, 2, 3]
+
+
+def test_a_workspace_keeps_several_parts_as_one_table(spark):
+    with workspace(spark) as keep:
+        kept = keep(*(spark.range(start, start + 2) for start in (0, 1, 5)))
+    assert sorted(row.id for row in kept.collect()) == [0, 1, 1, 2, 5, 6]
+    assert len({path.rpartition("/")[0] for path in kept.inputFiles()}) == 1
+
+
+def test_a_workspace_gives_back_the_heap_of_its_jobs(spark):
+    runtime, rows = spark.sparkContext._jvm.Runtime.getRuntime(), spark.range(4000)
+    with workspace(spark):
+        pass
+    before = runtime.totalMemory() - runtime.freeMemory()
+    for _ in range(3):
+        with workspace(spark) as keep:
+            keep(rows.select(F.crc32(F.repeat(F.col("id").cast("string"), 15_000).cast("binary")).alias("crc")))
+        assert runtime.totalMemory() - runtime.freeMemory() < before + 150_000_000
