@@ -1,5 +1,6 @@
 """Settings, input checks, stored tables and bucket folders."""
 
+import mmap
 from datetime import UTC, datetime
 from pathlib import Path
 from types import SimpleNamespace
@@ -241,3 +242,24 @@ def test_a_workspace_gives_back_the_heap_of_its_jobs(spark):
         with workspace(spark) as keep:
             keep(rows.select(F.crc32(F.repeat(F.col("id").cast("string"), 15_000).cast("binary")).alias("crc")))
         assert runtime.totalMemory() - runtime.freeMemory() < before + 150_000_000
+
+
+def test_a_workspace_gives_back_the_memory_that_was_freed_outside_the_heap(spark):
+    jvm, size = spark.sparkContext._jvm, 100_000
+    native, status = jvm.org.apache.spark.unsafe.Platform, Path(f"/proc/{jvm.ProcessHandle.current().pid()}/statm")
+
+    def resident_bytes():
+        return int(status.read_text().split()[1]) * mmap.PAGESIZE
+
+    with workspace(spark):
+        blocks = sorted(map(native.allocateMemory, [size] * 2000))
+        for block in blocks:
+            native.setMemory(block, 1, size)
+    before, held = resident_bytes(), blocks[49::50]
+    with workspace(spark):
+        for block in set(blocks) - set(held):
+            native.freeMemory(block)
+    returned = before - resident_bytes()
+    for block in held:
+        native.freeMemory(block)
+    assert returned > size * len(blocks) / 2
