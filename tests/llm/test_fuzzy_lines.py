@@ -9,6 +9,7 @@ from itertools import combinations
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from stewardry.llm import fuzzy_lines
@@ -223,3 +224,29 @@ def test_bands_read_only_their_own_anchors_and_get_the_same_buckets(spark):
         assert sum(name.startswith("anchor_") for name in scan.requiredSchema().fieldNames()) == 32
     at_once = with_buckets(lines, range(24), 0.8).collect()
     assert sorted(row for some in passes for row in some.collect()) == sorted(at_once)
+
+
+def test_unrelated_long_lines_are_told_apart_without_aligning_them(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_edits_word_by_word", lambda *_: F.raise_error("aligned").cast("int"))
+    chance = random.Random(4)
+    lines = [(n, "".join(chance.choices(string.ascii_lowercase + "é    ", k=900 + 20 * n))) for n in range(6)]
+    texts = spark.createDataFrame(lines, "line bigint, text string")
+    pairs = spark.createDataFrame(list(combinations(range(len(lines)), 2)), "line bigint, other bigint")
+    assert [row.similar for row in fuzzy_lines._judged(pairs, texts, len(lines), 0.8).collect()] == [False] * 15
+
+
+def test_missing_pieces_never_outnumber_the_edits(spark):
+    # Corrupted lines that are made up for the test.
+    chance, letters, pairs = random.Random(6), string.ascii_lowercase + " é中😀", []
+    for _ in range(1000):
+        line = chance.choices(letters, k=chance.randrange(1, 90))
+        other = list(line)
+        for _ in range(chance.randrange(5)):
+            at = chance.choice([0, chance.randrange(len(other) + 1), max(len(other) - 3, 0)])
+            other[at : at + chance.randrange(4)] = chance.choices(letters, k=chance.randrange(4))
+        pairs += [("".join(line), "".join(other)), ("".join(other), "".join(line))]
+    one, other, edits = F.col("one"), F.col("other"), F.levenshtein("one", "other")
+    counted = spark.createDataFrame(pairs, "one string, other string").select(
+        edits, fuzzy_lines._edits_at_least(one, other, edits)
+    )
+    assert min(exact - least for exact, least in counted.collect()) == 0
